@@ -1,0 +1,70 @@
+"""Merging the small files that many appends, and each file's stray rows, leave behind."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter, defaultdict
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tripmill.schemas import PICKUP
+from tripmill.sources import storage
+from tripmill.sources.table import Folder, Table
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+# A folder whose files average this share of the target is not worth rewriting.
+_GOOD_ENOUGH = 0.5
+
+
+def file_sizes(table: Table) -> dict[Folder, list[int]]:
+    """The size in bytes of each data file, per folder."""
+    return {
+        folder: list(storage.list_folder(table.spark, table.path_of(folder)).values())
+        for folder in table.folders
+    }
+
+
+def files_per_month(table: Table) -> Counter[str | None]:
+    """The number of data files of each month."""
+    return Counter(folder.month for folder, sizes in file_sizes(table).items() for _ in sizes)
+
+
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
+    """Rewrite each month's small files into fewer of about ``target_bytes``, in pickup order.
+
+    All months are rewritten by one job with a task per new file, and swapped in by one commit,
+    so a stop at any point leaves the table as it was.
+    """
+    small = {
+        folder: sizes
+        for folder, sizes in file_sizes(table).items()
+        if sum(sizes) < _GOOD_ENOUGH * target_bytes * len(sizes)
+    }
+    by_month = defaultdict(list)
+    for folder, sizes in small.items():
+        by_month[folder.month] += sizes
+    wanted = {month: math.ceil(sum(sizes) / target_bytes) for month, sizes in by_month.items()}
+    wanted = {month: count for month, count in wanted.items() if count < len(by_month[month])}
+    if not wanted:
+        return table
+
+    stale = [folder for folder in small if folder.month in wanted]
+    rows = table.read(stale).withColumn("_new_file", _new_file_number(wanted))
+    rows = rows.repartitionById(sum(wanted.values()), "_new_file").drop("_new_file")
+    return table.commit(rows.sortWithinPartitions("month", PICKUP), replacing=stale)
+
+
+def _new_file_number(wanted: dict[str | None, int]) -> Column:
+    """Spread each month's rows over its share of the new files, by where they are stored now.
+
+    Unlike a random draw, the position is the same when a task is retried; unlike a hash of the
+    values, it separates copies of one row.
+    """
+    position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    number, first = F.when(F.lit(False), 0), 0
+    for month, count in wanted.items():
+        number = number.when(F.col("month").eqNullSafe(month), first + F.pmod(position, count))
+        first += count
+    return number.cast("int")
