@@ -1,0 +1,214 @@
+"""Daily Spark jobs over a table of cab trips.
+
+Each command is a function below, and its keyword parameters are its options.
+"""
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.catalog import all_queries
+from tripmill.errors import TripmillError
+from tripmill.plans.daily.jobs import DAILY_JOBS, run_job
+from tripmill.plans.daily.run import Deployment, run_day
+from tripmill.plans.ledger import entries, files, trends
+from tripmill.plans.table import compaction, trip_table
+from tripmill.plans.table.schedule import apply_change
+from tripmill.schemas import TRIP_SCHEMA
+from tripmill.session import build_session
+from tripmill.sources.ledger_csv import CsvLedger, read_ledger_file
+from tripmill.sources.raw_files import read_monthly_file
+from tripmill.sources.table import Table
+from tripmill.streaming.runner import read_arrivals
+from tripmill.streaming.trips import loading
+
+_JOBS = {job.output_name: job for job in DAILY_JOBS}
+
+_OPTION_HELP = {
+    "allow_new_columns": "add columns that the table lacks instead of refusing the file",
+    "batch_usage": "Parquet path of the compute service's batch records",
+    "checkpoint": "folder in which the stream keeps its progress",
+    "data": "dataset folder with one Parquet table per input",
+    "deployment_id": "number under which this installation is logged",
+    "file": "path of a monthly Parquet file of trips",
+    "file_month": "the month that the file was published for, YYYY-MM",
+    "inbox": "folder in which Parquet files of trips land",
+    "interval": "keep running at this interval, such as '1 minute'; else stop once caught up",
+    "job": "the daily job to run",
+    "ledger": "location of the performance ledger",
+    "lookup": "path of the zone lookup CSV",
+    "month": "pickup month, YYYY-MM",
+    "one_by_one": "run the jobs in turn, so that each logged duration is that job's alone",
+    "output": "folder that holds <output name>/<run date> for each job",
+    "progress": "folder in which finished jobs are recorded",
+    "query": "name of a ready-made query",
+    "raw": "folder of the raw monthly files",
+    "run_date": "date of the run, YYYYMMDD",
+    "save_to": "new Parquet folder for the whole result; without it, the first rows are shown",
+    "table": "location of the trip table",
+    "task_results": "Parquet path of the scheduler's task results",
+}
+
+
+def create_table(spark: SparkSession, *, table: str, file: str, file_month: str) -> None:
+    """Create the trip table from a monthly file, replacing any earlier table."""
+    trip_table.create_from_file(spark, table, file, file_month)
+
+
+def append_file(
+    spark: SparkSession, *, table: str, file: str, file_month: str, allow_new_columns: bool = False
+) -> None:
+    """Add a monthly file to the trip table, unless it is loaded already."""
+    trip_table.append_file(Table.open(spark, table), file, file_month, allow_new_columns)
+
+
+def replace_file(spark: SparkSession, *, table: str, file: str, file_month: str) -> None:
+    """Swap a loaded monthly file for its corrected edition."""
+    trip_table.replace_files(Table.open(spark, table), read_monthly_file(spark, file, file_month))
+
+
+def merge_file(spark: SparkSession, *, table: str, file: str, file_month: str) -> None:
+    """Upsert a file's trips by natural key, keeping those that it does not mention."""
+    trip_table.merge_trips(Table.open(spark, table), read_monthly_file(spark, file, file_month))
+
+
+def delete_month(spark: SparkSession, *, table: str, month: str) -> None:
+    """Delete one pickup month from the trip table."""
+    trip_table.delete_months(Table.open(spark, table), {month})
+
+
+def compact(spark: SparkSession, *, table: str) -> None:
+    """Rewrite the trip table's small files into fewer large ones."""
+    compaction.compact(Table.open(spark, table))
+
+
+def stream_files(
+    spark: SparkSession, *, table: str, inbox: str, checkpoint: str, interval: str | None = None
+) -> None:
+    """Load trip files into the trip table as they land."""
+    job = loading(read_arrivals(spark, inbox, TRIP_SCHEMA), table)
+    job.start(checkpoint, interval).awaitTermination()
+
+
+def daily_change(spark: SparkSession, *, table: str, raw: str, run_date: str) -> None:
+    """Make the change to the trip table that is due on a run date."""
+    apply_change(spark, table, raw, run_date)
+
+
+def daily_job(
+    spark: SparkSession, *, job: str, table: str, output: str, run_date: str, lookup: str | None = None
+) -> None:
+    """Run one daily job on the current table and replace its output for a run date."""
+    run_job(spark, _JOBS[job], table, output, run_date, lookup)
+
+
+def daily_run(
+    spark: SparkSession,
+    *,
+    run_date: str,
+    raw: str,
+    lookup: str,
+    table: str,
+    output: str,
+    ledger: str,
+    progress: str,
+    deployment_id: int = 0,
+    one_by_one: bool = False,
+) -> None:
+    """Change the table, run the four jobs and log them; resumes a run that stopped."""
+    deployment = Deployment(raw, lookup, table, output, ledger, progress, deployment_id)
+    run_day(spark, deployment, run_date, concurrent=not one_by_one)
+
+
+def log_usage(spark: SparkSession, *, ledger: str, task_results: str, batch_usage: str) -> None:
+    """Append the compute service's usage of each job to the ledger."""
+    inputs = map(spark.read.parquet, (task_results, batch_usage))
+    entries.log_usage(CsvLedger(spark, ledger), *inputs)
+
+
+def report(spark: SparkSession, *, ledger: str, save_to: str | None = None) -> None:
+    """Give each job's series of durations, from a ledger folder or a single ledger CSV file."""
+    folder = CsvLedger(spark, ledger)
+    if folder.exists:
+        series = trends.duration_series(folder.read(), tie_break="run_id")
+    else:
+        series = trends.duration_series(files.split_lines(read_ledger_file(spark, ledger)))
+    _present(series.sort("deployment_id", "job_type", "point_no"), save_to)
+
+
+def run_query(spark: SparkSession, *, query: str, data: str, save_to: str | None = None) -> None:
+    """Run a ready-made query on a dataset folder."""
+    _present(all_queries()[query](spark, data), save_to)
+
+
+COMMANDS = (
+    create_table,
+    append_file,
+    replace_file,
+    merge_file,
+    delete_month,
+    compact,
+    stream_files,
+    daily_change,
+    daily_job,
+    daily_run,
+    log_usage,
+    report,
+    run_query,
+)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tripmill").setLevel(logging.INFO)
+    try:
+        options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
+    except TripmillError as error:
+        print(f"tripmill: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tripmill", description=__doc__.splitlines()[0])
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    choices = {"job": list(_JOBS), "query": sorted(all_queries())}
+    for command in COMMANDS:
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        _spark, *options = inspect.signature(command).parameters.values()
+        for option in options:
+            _add_option(subparser, option, choices.get(option.name))
+    return parser
+
+
+def _add_option(
+    parser: argparse.ArgumentParser, option: inspect.Parameter, choices: list[str] | None
+) -> None:
+    flag, description = f"--{option.name.replace('_', '-')}", _OPTION_HELP[option.name]
+    if option.annotation is bool:
+        parser.add_argument(flag, action="store_true", help=description)
+        return
+    parser.add_argument(
+        flag,
+        type=int if option.annotation is int else str,
+        required=option.default is option.empty,
+        default=option.default,
+        choices=choices,
+        metavar=option.name.upper(),
+        help=f"{description}: %(choices)s" if choices else description,
+    )
+
+
+def _present(result: DataFrame, save_to: str | None) -> None:
+    if save_to is None:
+        result.show(40, truncate=False)
+    else:
+        result.write.parquet(save_to)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -9,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.errors import MissingInputError
+log = logging.getLogger(__name__)
 
 _CARD, _CASH = 1, 2
 
@@ -18,8 +20,8 @@ _CARD, _CASH = 1, 2
 _PRIOR_SPREAD = 0.3
 
 
-def train_cash_model(trips: DataFrame) -> PipelineModel:
-    """Fit a logistic regression of cash against card on the trips paid either way."""
+def train_cash_model(trips: DataFrame) -> PipelineModel | None:
+    """Fit a logistic regression of cash against card; None if no trip was paid either way."""
     features = _features()
     examples = trips.where(F.col("payment_type").isin(_CARD, _CASH)).select(
         (F.col("payment_type") == _CASH).cast("double").alias("label"),
@@ -27,7 +29,8 @@ def train_cash_model(trips: DataFrame) -> PipelineModel:
     )
     example_count = examples.count()
     if example_count == 0:
-        raise MissingInputError("There are no card or cash trips to learn from.")
+        log.warning("There are no card or cash trips to learn from.")
+        return None
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14)
     regression = LogisticRegression(
         family="binomial",
@@ -38,8 +41,10 @@ def train_cash_model(trips: DataFrame) -> PipelineModel:
     return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
-def with_cash_probability(trips: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``cash_probability``. A feature that is null simply adds no evidence."""
+def with_cash_probability(trips: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add ``cash_probability``. A null feature adds no evidence; without a model, odds are even."""
+    if model is None:
+        return trips.withColumn("cash_probability", F.lit(0.5))
     scored = model.transform(trips.withColumns(_features()))
     return scored.select(*trips.columns, vector_to_array("probability")[1].alias("cash_probability"))
 

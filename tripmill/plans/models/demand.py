@@ -74,9 +74,11 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
 
 def cluster_zones(trips: DataFrame, kinds: int = 4) -> DataFrame:
     """Group zones by their hourly profiles, with the best of several k-means fits."""
-    zones = checkpointed(hourly_profiles(trips)).withColumn("profile", array_to_vector(F.col("profile")))
-    if zones.isEmpty():
+    zones = checkpointed(hourly_profiles(trips))
+    kinds = zones.select("profile").distinct().limit(kinds).count()
+    if kinds < 2:
         return zones.withColumn("cluster_id", F.lit(0)).drop("profile")
+    zones = zones.withColumn("profile", array_to_vector(F.col("profile")))
 
     def fit(seed: int) -> KMeansModel:
         means = KMeans(featuresCol="profile", predictionCol="cluster_id", k=kinds, seed=seed)

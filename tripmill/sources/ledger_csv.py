@@ -23,6 +23,9 @@ LEDGER_COLUMNS = {"deployment_id": "bigint", **LEDGER_FILE_COLUMNS}
 LEDGER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LEDGER_COLUMNS.items())
 JOB_RUN_KEY = ["deployment_id", "run_id", "job_type"]
 
+# Left to guess, the reader takes a carriage return inside a quoted value for the line end.
+_LINE_END = "\n"
+
 
 @dataclass(frozen=True)
 class CsvLedger:
@@ -49,7 +52,7 @@ class CsvLedger:
         new = entries.join(self._read(earlier), JOB_RUN_KEY, "left_anti").select(*LEDGER_COLUMNS)
         path = f"{self.folder}/entries-{len(earlier) + 1:08d}"
         draft = storage.draft_path(path)
-        new.write.options(**csv_format.WRITE_OPTIONS).csv(draft)
+        new.write.options(**csv_format.WRITE_OPTIONS).csv(draft, lineSep=_LINE_END)
         storage.publish(self.spark, draft, path)
 
     def read(self) -> DataFrame:
@@ -67,7 +70,7 @@ class CsvLedger:
             return literal_rows(self.spark, [], LEDGER_SCHEMA)
         reader = self.spark.read.options(**csv_format.READ_OPTIONS).schema(LEDGER_SCHEMA)
         # The text columns are never null, but CSV reads an empty text as null.
-        return reader.csv(paths, mode="FAILFAST").fillna("")
+        return reader.csv(paths, mode="FAILFAST", lineSep=_LINE_END).fillna("")
 
 
 def read_ledger_file(spark: SparkSession, path: str, deployment_id: int = 0) -> DataFrame:
