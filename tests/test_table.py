@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from tripmill.errors import ConcurrentChangeError, MissingInputError
+from tripmill.plans.table.compaction import compact
 from tripmill.sources.table import Table
 
 SCHEMA = "n int, month string"
@@ -64,5 +65,24 @@ def test_annotations_describe_only_their_own_commit(spark, table):
     assert_rows(table.read_annotated().where("note IS NOT NULL"), [(5, None, "new")])
 
 
+def test_the_latest_version_is_found_in_a_history_of_any_length(spark, table):
+    for version in range(2, 19):
+        table = table.commit()
+        assert Table.open(spark, table.location).version == version
+
+
+def test_only_folders_that_no_kept_version_reads_are_obsolete(spark, table):
+    (january,) = table.folders_of({"2023-01"})
+    latest = table.commit().commit(frame(spark, SCHEMA, [(4, "2023-01")]), replacing=[january])
+    assert latest.obsolete_paths(oldest_kept=2) == []
+    assert latest.obsolete_paths(oldest_kept=3) == [table.path_of(january)]
+
+
+def test_a_table_without_months_can_be_compacted(spark, tmp_path):
+    table = compact(Table.open(spark, str(tmp_path)).commit(spark.range(8)).commit(spark.range(2)))
+    assert len(table.read().inputFiles()) == 1
+    assert_rows(table.read(), zip([*range(8), *range(2)]))
+
+
 def test_folders_are_found_by_their_rows(table):
     assert table.folders_where(F.col("n") > 1) == table.folders_of({"2023-02", None})

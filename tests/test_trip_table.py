@@ -8,7 +8,7 @@ from tripmill.plans.table import compaction, queries, trip_table
 from tripmill.plans.table.schedule import Schedule, apply_change, as_of_run
 from tripmill.sources import storage
 from tripmill.sources.frames import read_dataset
-from tripmill.sources.raw_files import export_monthly_files
+from tripmill.sources.raw_files import export_monthly_files, raw_file_reader
 from tripmill.sources.table import Table
 
 # Each trip has its own vendor, which serves as its id in these tests.
@@ -36,6 +36,11 @@ def files(spark, raw_folder):
     return export_monthly_files(trips_frame(spark, TRIPS), raw_folder)
 
 
+@pytest.fixture
+def raw(spark, raw_folder, files):
+    return raw_file_reader(spark, raw_folder)
+
+
 @pytest.fixture
 def january(spark, tmp_path, files):
     return trip_table.create_from_file(spark, f"{tmp_path}/trips", files["2023-01"], "2023-01")
@@ -46,16 +51,16 @@ def everything(spark, tmp_path):
     return trip_table.create_from_trips(spark, f"{tmp_path}/all", trips_frame(spark, TRIPS))
 
 
-def test_creating_again_forgets_earlier_rows_and_files(spark, january, files):
-    trip_table.append_file(january, files["2023-02"], "2023-02")
+def test_creating_again_forgets_earlier_rows_and_files(spark, january, files, raw):
+    trip_table.append_file(january, raw, "2023-02")
     again = trip_table.create_from_file(spark, january.location, files["2023-03"], "2023-03")
     assert ids(again) == [6]
-    assert ids(trip_table.append_file(again, files["2023-02"], "2023-02")) == [4, 5, 6]
+    assert ids(trip_table.append_file(again, raw, "2023-02")) == [4, 5, 6]
 
 
-def test_a_file_is_loaded_once_even_after_its_month_was_deleted(spark, january, files):
+def test_a_file_is_loaded_once_even_after_its_month_was_deleted(spark, january, raw):
     trip_table.delete_months(january, {"2023-01"})
-    table = trip_table.append_file(Table.open(spark, january.location), files["2023-01"], "2023-01")
+    table = trip_table.append_file(Table.open(spark, january.location), raw, "2023-01")
     assert ids(table) == [2, 3]
 
 
@@ -130,8 +135,8 @@ def test_merging_rewrites_only_touched_months_and_can_be_repeated(spark, everyth
 
 
 @pytest.mark.parametrize("months, left", [(1, [3, 6]), (3, [1, 2, 3, 6]), (15, [1, 2, 3, 6])])
-def test_the_window_keeps_recent_and_undated_trips(january, files, months, left):
-    assert ids(trip_table.slide_window(january, files["2023-03"], "2023-03", months)) == left
+def test_the_window_keeps_recent_and_undated_trips(january, raw, months, left):
+    assert ids(trip_table.slide_window(january, raw, "2023-03", months)) == left
 
 
 @pytest.mark.usefixtures("files")

@@ -8,6 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,7 @@ _OPTION_HELP = {
     "inbox": "folder in which Parquet files of trips land",
     "interval": "keep running at this interval, such as '1 minute'; else stop once caught up",
     "job": "the daily job to run",
+    "keep_versions": "how many of the latest versions must stay readable",
     "ledger": "location of the performance ledger",
     "lookup": "path of the zone lookup CSV",
     "month": "pickup month, YYYY-MM",
@@ -46,7 +48,7 @@ _OPTION_HELP = {
     "output": "folder that holds <output name>/<run date> for each job",
     "progress": "folder in which finished jobs are recorded",
     "query": "name of a ready-made query",
-    "raw": "folder of the raw monthly files",
+    "raw": "folder of the raw monthly files, or one *.parquet archive with a file_month column",
     "run_date": "date of the run, YYYYMMDD",
     "save_to": "new Parquet folder for the whole result; without it, the first rows are shown",
     "table": "location of the trip table",
@@ -63,7 +65,8 @@ def append_file(
     spark: SparkSession, *, table: str, file: str, file_month: str, allow_new_columns: bool = False
 ) -> None:
     """Add a monthly file to the trip table, unless it is loaded already."""
-    trip_table.append_file(Table.open(spark, table), file, file_month, allow_new_columns)
+    read_file = partial(read_monthly_file, spark, file)
+    trip_table.append_file(Table.open(spark, table), read_file, file_month, allow_new_columns)
 
 
 def replace_file(spark: SparkSession, *, table: str, file: str, file_month: str) -> None:
@@ -86,6 +89,13 @@ def compact(spark: SparkSession, *, table: str) -> None:
     compaction.compact(Table.open(spark, table))
 
 
+def list_obsolete(spark: SparkSession, *, table: str, keep_versions: int) -> None:
+    """Print the table's folders that none of its latest versions reads. Nothing is removed."""
+    latest = Table.open(spark, table)
+    for path in latest.obsolete_paths(max(1, latest.version - keep_versions + 1)):
+        print(path)
+
+
 def stream_files(
     spark: SparkSession, *, table: str, inbox: str, checkpoint: str, interval: str | None = None
 ) -> None:
@@ -152,6 +162,7 @@ COMMANDS = (
     merge_file,
     delete_month,
     compact,
+    list_obsolete,
     stream_files,
     daily_change,
     daily_job,

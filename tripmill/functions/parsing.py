@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-_TRAILING_DIGITS = r"(?<![0-9])([0-9]++)\z"
-# Groups: date, hour and minute; optional seconds; offset.
-_RUN_INSTANT = r"__(\d{4}-\d\d-\d\dT\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+_TRAILING_DIGITS = r"(?<![0-9])[0-9]++\z"
+_RUN_INSTANT = r"__(\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?))\z"
+_TIME_WITHOUT_SECONDS = r"T\d\d:\d\d(?!:)"
+_LARGEST_BIGINT = 2**63 - 1
 
 
 def whole_number(text: Column) -> Column:
@@ -21,16 +22,15 @@ def finite_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
-def trailing_number(text: Column, data_type: str = "bigint") -> Column:
-    """The value of the digits that end ``text``, null if there are none or they do not fit."""
-    return F.regexp_extract(text, _TRAILING_DIGITS, 1).try_cast(data_type)
+def trailing_number(text: Column) -> Column:
+    """The value of the digits that end ``text``, null if there are none or they exceed 64 bits."""
+    return F.regexp_substr(text, F.lit(_TRAILING_DIGITS)).try_cast("bigint")
 
 
 def run_instant(run_id: Column) -> Column:
     """The ISO 8601 instant that follows ``__`` in a run id, null if there is none."""
-    minute, seconds, offset = (F.regexp_extract(run_id, _RUN_INSTANT, group) for group in (1, 2, 3))
-    seconds = F.when(seconds == "", ":00").otherwise(seconds)
-    return F.when(minute != "", F.concat(minute, seconds, offset).try_cast("timestamp_ltz"))
+    text = F.regexp_extract(run_id, _RUN_INSTANT, 1)
+    return F.try_to_timestamp(F.regexp_replace(text, _TIME_WITHOUT_SECONDS, "$0:00"))
 
 
 def run_order(run_id: Column) -> Column:
@@ -39,22 +39,28 @@ def run_order(run_id: Column) -> Column:
     Ids with an instant come first, by that instant. The rest follow by their trailing number,
     and those without one come last. The id itself breaks ties, so distinct ids never tie.
     """
-    instant = F.unix_micros(run_instant(run_id)).cast("decimal(38, 0)")
-    number = trailing_number(run_id, "decimal(38, 0)")
-    kind = F.when(instant.isNotNull(), 0).when(number.isNotNull(), 1).otherwise(2)
-    return F.struct(
-        kind.alias("kind"), F.coalesce(instant, number).alias("place"), run_id.alias("run_id")
+    # One integer serves all kinds: instants are moved below zero, overlong numbers near the top.
+    place = F.coalesce(
+        F.unix_micros(run_instant(run_id)) - _LARGEST_BIGINT // 2,
+        trailing_number(run_id),
+        F.when(run_id.rlike(_TRAILING_DIGITS), _LARGEST_BIGINT - 1).otherwise(_LARGEST_BIGINT),
     )
+    return F.struct(place.alias("place"), run_id.alias("run_id"))
 
 
 def json_string(text: Column, field: str) -> Column:
     """The top-level string ``field`` of ``text``, null unless ``text`` is one JSON object."""
-    # The parser stops at the end of the first value. Inside an array, with a marker after it,
-    # anything that trails the object either breaks the array or displaces the marker.
+
+    def read(parsed: Column) -> Column:
+        complete = F.try_variant_get(parsed, "$[1]", "string") == "end"
+        value = F.try_variant_get(parsed, f"$[0].{field}", "variant")
+        return F.when(complete & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+
+    # The parser stops at the end of the first value. Inside a list, with a marker after it,
+    # anything that trails the object either breaks the list or displaces the marker.
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    complete = F.try_variant_get(wrapped, "$[1]", "string") == "end"
-    value = F.try_variant_get(wrapped, f"$[0].{field}", "variant")
-    return F.when(complete & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+    # Spark would parse the text again for each use; as a function's argument it is parsed once.
+    return F.transform(F.array(wrapped), read)[0]
 
 
 def last_path_segment(path: Column) -> Column:

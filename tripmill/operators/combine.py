@@ -1,4 +1,4 @@
-"""Joins, unions and merges in which null is a key value like any other."""
+"""Unions, size-checked broadcasts, and joins and merges in which null is a key like any other."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.session import checkpointed
+
+# The most rows of a few narrow columns that a job will broadcast: some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -19,6 +24,16 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute narrow ``rows`` once and count them; mark them for broadcast only if they are few.
+
+    Spark cannot foresee the size of an aggregate, and starts to shuffle the other side of the
+    join before it finds out.
+    """
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

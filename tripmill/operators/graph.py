@@ -10,10 +10,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.combine import union_all
+from tripmill.operators.combine import MAX_BROADCAST_ROWS, broadcast_if_small, union_all
 from tripmill.session import checkpointed
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CHECKPOINT = 8
 
 
 def stationary_distribution(
@@ -39,7 +39,9 @@ def stationary_distribution(
         nodes.select(F.col("source").alias("target"), F.lit(even_share).alias("p")),
     ]
     node, to = (F.struct(F.col(end).alias("id")) for end in ("source", "target"))
-    transitions = checkpointed(union_all(moves).select(node.alias("node"), to.alias("to"), "p"))
+    transitions = union_all(moves).select(node.alias("node"), to.alias("to"), "p")
+    transitions = broadcast_if_small(transitions)
+    tasks = 1 + transitions.count() // MAX_BROADCAST_ROWS
     start = F.when(F.isnotnull("node.id"), even_share).otherwise(0.0)
 
     def step(state: DataFrame) -> DataFrame:
@@ -54,6 +56,7 @@ def stationary_distribution(
     state = nodes.select(node.alias("node")).withColumns({"share": start, "change": F.lit(0.0)})
     state = step(state).withColumn("change", F.col("share") - start)
     while True:
+        state = state.repartition(tasks, "node")
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = step(state)
         state = checkpointed(state)
@@ -68,7 +71,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     only the paths that improved in the pass before, which all have k - 1 legs.
     """
     links = checkpointed(links.select("source", "target", "cost"))
-    onward = links.toDF("target", "next_target", "next_cost")
+    onward = broadcast_if_small(links.toDF("target", "next_target", "next_cost"))
     tasks = links.sparkSession.sparkContext.defaultParallelism
     best = improved = links.withColumn("legs", F.lit(1))
     for legs in count(2):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.combine import join_null_safe
+from tripmill.operators.combine import broadcast_if_small, join_null_safe
 
 
 def balanced_sample(
@@ -15,7 +15,7 @@ def balanced_sample(
     between rows, copies included. Unlike a random stream, that picks the same rows however the
     input is partitioned and whichever tasks are retried.
     """
-    sizes = rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
+    sizes = broadcast_if_small(rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows")))
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2**53
     return (
         join_null_safe(rows.withColumn("_draw", uniform), sizes, [stratum])

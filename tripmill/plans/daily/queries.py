@@ -12,7 +12,7 @@ from tripmill.operators.combine import labelled, union_all
 from tripmill.plans.daily.jobs import DAILY_JOBS, JOINS, MEMORY, SCALING, SKEW, Job, run_job
 from tripmill.plans.daily.run import Deployment, run_day, run_id_of
 from tripmill.plans.table import trip_table
-from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, apply_change
+from tripmill.plans.table.schedule import apply_change
 from tripmill.plans.workspace import RUN_DATES, Workspace
 
 # Per output, the column whose total is checked. All but the average are whole cents.
@@ -84,7 +84,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = _deploy(work)
     *earlier_dates, run_date = RUN_DATES[:3]
     for date in earlier_dates:
-        apply_change(spark, work.table_location, work.raw_folder, date)
+        apply_change(spark, work.table_location, work.trip_archive, date)
 
     with suppress(SparkRuntimeException):
         jobs = [JOINS, SCALING, _stopping(SKEW), MEMORY]
@@ -114,9 +114,8 @@ def _run_on_all_trips(spark: SparkSession, data_dir: str, job: Job) -> DataFrame
 
 
 def _deploy(work: Workspace) -> Deployment:
-    work.monthly_files(DEFAULT_SCHEDULE.files)
     return Deployment(
-        raw_folder=work.raw_folder,
+        raw_location=work.trip_archive,
         lookup_path=work.lookup_csv(),
         table_location=work.table_location,
         output_folder=work.outputs.folder,

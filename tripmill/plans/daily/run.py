@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 class Deployment:
     """One installation of the daily run: where it reads and writes, and its schedule."""
 
-    raw_folder: str
+    raw_location: str
     lookup_path: str
     table_location: str
     output_folder: str
@@ -56,7 +56,7 @@ def run_day(
     the ledger gets its lines only once all jobs have succeeded.
     """
     table = apply_change(
-        spark, deployment.table_location, deployment.raw_folder, run_date, deployment.schedule
+        spark, deployment.table_location, deployment.raw_location, run_date, deployment.schedule
     )
     attempt = _Attempt(spark, deployment, run_date, table)
     pending = [job for job in jobs if not attempt.has_finished(job)]

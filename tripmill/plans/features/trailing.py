@@ -34,7 +34,7 @@ def past_hour_features(trips: DataFrame) -> DataFrame:
     )
     at, is_trip = F.col("at"), F.col("trips") > 0
     leaving = (
-        entering.where(at.isNotNull())
+        entering.where(F.isnotnull(_ZONE) & F.isnotnull(PICKUP))
         .groupBy(_ZONE, (at + 3600 * MICROS_PER_SECOND).alias("at"))
         .agg(*[(-F.sum(name)).alias(name) for name in _TALLIES])
     )

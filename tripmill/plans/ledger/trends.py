@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.amounts import thousandths
 from tripmill.functions.parsing import run_order, trailing_number
-from tripmill.operators.combine import labelled, union_all
-from tripmill.operators.split_window import SplitWindow, highest, lowest, total
+from tripmill.operators.split_window import SplitWindow, highest, lowest
 from tripmill.plans.ledger.entries import latest_lines, reported_lines
 from tripmill.schemas import JOB_TYPES
 from tripmill.session import checkpointed
@@ -33,7 +32,8 @@ def duration_series(entries: DataFrame, tie_break: str = "line_no") -> DataFrame
 
 def usage_trend(lines: DataFrame) -> DataFrame:
     """Each job's usage per run, with that of its first run and the change since its last."""
-    per_run = checkpointed(_with_run_number(_usage_per_run(latest_lines(lines)), lines))
+    runs = _numbered_runs(lines.select(*_RUN).distinct())
+    per_run = checkpointed(_usage_per_run(latest_lines(lines)).join(runs, list(_RUN)))
     point = F.struct("run_number", "millis")
     earlier = SplitWindow.sized_for(per_run, _JOB, F.col("run_number")).before(
         per_run, first=lowest(point), previous=highest(point)
@@ -56,7 +56,7 @@ def usage_matrix(lines: DataFrame) -> DataFrame:
         return (F.sum(millis) / 1000).alias(job_type)
 
     runs = latest_lines(lines).groupBy(*_RUN).agg(*map(usage_of, JOB_TYPES))
-    return _run_window(lines).numbered(runs, "run_number").select(*_RUN, "run_number", *JOB_TYPES)
+    return _numbered_runs(runs).select(*_RUN, "run_number", *JOB_TYPES)
 
 
 def stability(lines: DataFrame) -> DataFrame:
@@ -119,12 +119,9 @@ def _usage_per_run(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*_JOB, "run_id").agg(F.sum(thousandths("duration_seconds")).alias("millis"))
 
 
-def _run_window(lines: DataFrame) -> SplitWindow:
-    return SplitWindow.sized_for(lines, ["deployment_id"], run_order(F.col("run_id")))
-
-
-def _with_run_number(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each run's place among the runs in ``lines``, by counting one marker row per run."""
-    markers = labelled(lines.select(*_RUN).distinct(), marker=1)
-    counted = _run_window(lines).up_to(union_all([rows, markers]), run_number=total(F.col("marker")))
-    return counted.where(F.isnull("marker")).drop("marker")
+def _numbered_runs(runs: DataFrame) -> DataFrame:
+    """Add ``run_number``, the run's place in its deployment, to one row per run."""
+    # Parsing run ids is the costly part, so it is done once.
+    runs = checkpointed(runs.withColumn("order", run_order(F.col("run_id"))))
+    window = SplitWindow.sized_for(runs, ["deployment_id"], F.col("order"))
+    return window.numbered(runs, "run_number").drop("order")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.parsing import run_order
 from tripmill.functions.settings import changed_settings
-from tripmill.operators.combine import labelled, union_all
+from tripmill.operators.combine import broadcast_if_small, labelled, union_all
 from tripmill.plans.ledger.entries import sized_lines
 from tripmill.session import checkpointed
 
@@ -46,7 +46,7 @@ def explain_change(lines: DataFrame, daily_runs: DataFrame, batch_usage: DataFra
     growth = F.coalesce("exponent", F.lit(0.0)) * F.log(latest["input_rows"] / baseline["input_rows"])
     jobs = checkpointed(
         _with_changes(_first_and_last_runs(lines), batch_usage)
-        .join(_growth_exponents(lines), "job_type", "left")
+        .join(broadcast_if_small(_growth_exponents(lines)), "job_type", "left")
         .select(
             *_JOB,
             baseline["run_id"].alias("baseline_run_id"),

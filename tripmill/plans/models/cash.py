@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.session import checkpointed
+
 log = logging.getLogger(__name__)
 
 _CARD, _CASH = 1, 2
@@ -23,18 +25,24 @@ _PRIOR_SPREAD = 0.3
 def train_cash_model(trips: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression of cash against card; None if no trip was paid either way."""
     features = _features()
-    examples = trips.where(F.col("payment_type").isin(_CARD, _CASH)).select(
-        (F.col("payment_type") == _CASH).cast("double").alias("label"),
-        *[value.alias(name) for name, value in features.items()],
+    # Trips with equal features are counted, so the solver's passes do not grow with the data.
+    examples = checkpointed(
+        trips.where(F.col("payment_type").isin(_CARD, _CASH))
+        .groupBy(
+            (F.col("payment_type") == _CASH).cast("double").alias("label"),
+            *[value.alias(name) for name, value in features.items()],
+        )
+        .count()
     )
-    example_count = examples.count()
-    if example_count == 0:
+    trip_count = examples.agg(F.sum("count")).first()[0]
+    if not trip_count:
         log.warning("There are no card or cash trips to learn from.")
         return None
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14)
     regression = LogisticRegression(
         family="binomial",
-        regParam=1 / (_PRIOR_SPREAD**2 * example_count),
+        weightCol="count",
+        regParam=1 / (_PRIOR_SPREAD**2 * trip_count),
         standardization=False,
         tol=1e-5,
     )
@@ -60,5 +68,5 @@ def _features() -> dict[str, Column]:
         "_vendor": F.col("vendorid").cast("string"),
         "_tariff": F.col("ratecodeid").try_cast("bigint").cast("string"),
         "_further_riders": limited(F.col("passenger_count"), 0.0, 9.0) - 1,
-        "_log_fare": F.log(limited(F.abs("fare_amount"), 1.0, 200.0) / 15),
+        "_log_fare": F.rint(4 * F.log(limited(F.abs("fare_amount"), 1.0, 200.0) / 15)) / 4,
     }

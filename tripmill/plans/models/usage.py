@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.combine import join_null_safe
+from tripmill.operators.combine import broadcast_if_small, join_null_safe
 from tripmill.session import checkpointed
 
 _FEWEST_LINES = 10
@@ -59,9 +59,9 @@ def with_predicted_usage(planned: DataFrame, history: DataFrame) -> DataFrame:
     )
     typical = history.agg(F.avg(_log_usage())).first()[0] or 0.0
     exponent = F.coalesce(F.regr_slope(_log_usage(), _log_size()), F.lit(0.0))
-    laws = history.groupBy("job_type").agg(
-        exponent.alias("_exponent"),
-        (F.avg(_log_usage()) - exponent * F.avg(_log_size())).alias("_intercept"),
+    intercept = F.avg(_log_usage()) - exponent * F.avg(_log_size())
+    laws = broadcast_if_small(
+        history.groupBy("job_type").agg(exponent.alias("_exponent"), intercept.alias("_intercept"))
     )
 
     def by_law(rows: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def with_predicted_usage(planned: DataFrame, history: DataFrame) -> DataFrame:
     for level in _OFFSET_LEVELS:
         unexplained = F.sum(_log_usage() - F.col("_estimate"))
         offset = unexplained / (F.count("*") + _LINES_TO_TRUST)
-        offsets = checkpointed(fitted.groupBy(*level).agg(offset.alias("_offset")))
+        offsets = broadcast_if_small(fitted.groupBy(*level).agg(offset.alias("_offset")))
         fitted, predicted = (_shifted(rows, offsets, level) for rows in (fitted, predicted))
     return predicted.select(*planned.columns, F.exp("_estimate").alias("predicted_seconds"))
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType
+from pyspark.sql.types import IntegralType, NumericType
 
 from tripmill.functions.times import month_of
 from tripmill.operators.combine import union_all
@@ -21,8 +21,8 @@ DRIFT_MEASURES = ("fare_amount", "tip_amount", "total_amount", "trip_distance")
 
 def column_profile(trips: DataFrame) -> DataFrame:
     """Per file and numeric column: nulls, negatives, exact distinct values and range."""
-    numeric = [f.name for f in trips.schema if isinstance(f.dataType, IntegralType | FractionalType)]
-    value = F.coalesce("fraction", "whole")
+    numeric = [field.name for field in trips.schema if isinstance(field.dataType, NumericType)]
+    value = F.col("value")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -102,7 +102,7 @@ def drift_between_files(
     the Kolmogorov-Smirnov distance of the non-null values, null if a file has none.
     """
     is_key = F.col("column_name").isin(*keys)
-    counted = is_key | F.coalesce("fraction", "whole").isNotNull()
+    counted = is_key | F.isnotnull("value")
     counts = checkpointed(
         _value_counts(trips, [*keys, *measures]).withColumn(
             "count", F.when(counted, F.col("count")).otherwise(0)
@@ -124,7 +124,7 @@ def drift_between_files(
     paired = checkpointed(
         counts.withColumnRenamed("file_month", "side")
         .join(F.broadcast(comparisons), ["side", "column_name"])
-        .groupBy(*comparison, "size", "previous_size", F.struct("whole", "fraction").alias("value"))
+        .groupBy(*comparison, "size", "previous_size", F.struct("value", "whole").alias("value"))
         .agg(
             F.sum(F.when(own, F.col("count")).otherwise(0)).alias("now"),
             F.sum(F.when(own, 0).otherwise(F.col("count"))).alias("then"),
@@ -143,18 +143,22 @@ def drift_between_files(
 
 
 def _value_counts(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows per file, column and value. Integers go in ``whole``, where no digit is lost."""
+    """Rows per file, column and ``value``, a double.
+
+    Integers are counted as integers and kept as ``whole`` too, so large ones stay distinct.
+    """
     fields = trips.select(*columns).schema
-    whole = [field.name for field in fields if isinstance(field.dataType, IntegralType)]
-    fractions = [name for name in fields.names if name not in whole]
-    values = union_all(
-        trips.select("file_month", *[F.col(name).cast(data_type) for name in names])
-        .unpivot("file_month", names, "column_name", holder)
-        .withColumn(other, F.lit(None))
-        for names, data_type, holder, other in (
-            (whole, "bigint", "whole", "fraction"),
-            (fractions, "double", "fraction", "whole"),
+    integers = [field.name for field in fields if isinstance(field.dataType, IntegralType)]
+    others = [name for name in fields.names if name not in integers]
+
+    def counted(names: list[str], data_type: str, whole: Column) -> DataFrame:
+        return (
+            trips.select("file_month", *[F.col(name).cast(data_type) for name in names])
+            .unpivot("file_month", names, "column_name", "value")
+            .groupBy("file_month", "column_name", "value")
+            .count()
+            .withColumns({"whole": whole, "value": F.col("value").cast("double")})
         )
-        if names
-    )
-    return values.groupBy("file_month", "column_name", "whole", "fraction").count()
+
+    kinds = [(integers, "bigint", F.col("value")), (others, "double", F.lit(0))]
+    return union_all(counted(names, *kind) for names, *kind in kinds if names)

@@ -7,7 +7,7 @@ from tripmill.operators.combine import labelled, union_all
 from tripmill.plans.daily.jobs import running_fare
 from tripmill.plans.revenue import reports, running_totals
 from tripmill.plans.revenue.summary import read_summary, refresh_summary
-from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, apply_change, run_number_of
+from tripmill.plans.table.schedule import apply_change, run_number_of
 from tripmill.plans.workspace import CHANGE_DATES, Workspace
 from tripmill.sources.frames import read_dataset
 
@@ -18,13 +18,13 @@ def running_fare_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_revenue_and_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored revenue and tip summary after each daily change, refreshed from changed rows."""
+    """The stored revenue and tip summary after each daily change, each refresh retried once."""
     work = Workspace(spark, data_dir)
-    work.monthly_files(DEFAULT_SCHEDULE.files)
     states = []
     for run_date in CHANGE_DATES:
-        trips = apply_change(spark, work.table_location, work.raw_folder, run_date)
-        summary = refresh_summary(work.table("summary"), trips)
+        trips = apply_change(spark, work.table_location, work.trip_archive, run_date)
+        for _attempt in range(2):
+            summary = refresh_summary(work.table("summary"), trips)
         states.append(labelled(read_summary(summary), run_number=run_number_of(run_date)))
     return union_all(states)
 

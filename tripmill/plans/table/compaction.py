@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.schemas import PICKUP
 from tripmill.sources import storage
 from tripmill.sources.table import Folder, Table
 
@@ -32,10 +31,10 @@ def files_per_month(table: Table) -> Counter[str | None]:
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
-    """Rewrite each month's small files into fewer of about ``target_bytes``, in pickup order.
+    """Rewrite each month's small files into fewer of about ``target_bytes``.
 
     All months are rewritten by one job with a task per new file, and swapped in by one commit,
-    so a stop at any point leaves the table as it was.
+    so a stop at any point leaves the table as it was. A table without months counts as one.
     """
     small = {
         folder: sizes
@@ -51,12 +50,13 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
         return table
 
     stale = [folder for folder in small if folder.month in wanted]
-    rows = table.read(stale).withColumn("_new_file", _new_file_number(wanted))
+    month = F.col("month") if "month" in table.schema.names else F.lit(None)
+    rows = table.read(stale).withColumn("_new_file", _new_file_number(month, wanted))
     rows = rows.repartitionById(sum(wanted.values()), "_new_file").drop("_new_file")
-    return table.commit(rows.sortWithinPartitions("month", PICKUP), replacing=stale)
+    return table.commit(rows, replacing=stale)
 
 
-def _new_file_number(wanted: dict[str | None, int]) -> Column:
+def _new_file_number(month: Column, wanted: dict[str | None, int]) -> Column:
     """Spread each month's rows over its share of the new files, by where they are stored now.
 
     Unlike a random draw, the position is the same when a task is retried; unlike a hash of the
@@ -64,7 +64,7 @@ def _new_file_number(wanted: dict[str | None, int]) -> Column:
     """
     position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     number, first = F.when(F.lit(False), 0), 0
-    for month, count in wanted.items():
-        number = number.when(F.col("month").eqNullSafe(month), first + F.pmod(position, count))
+    for value, count in wanted.items():
+        number = number.when(month.eqNullSafe(value), first + F.pmod(position, count))
         first += count
     return number.cast("int")

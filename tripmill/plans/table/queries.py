@@ -9,6 +9,7 @@ from tripmill.plans.table import compaction, trip_table, zone_table
 from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, apply_change, as_of_run, run_number_of
 from tripmill.plans.workspace import CHANGE_DATES, RUN_DATES, Workspace
 from tripmill.sources.frames import literal_rows
+from tripmill.sources.raw_files import file_months, raw_file_reader
 
 
 def create_trip_table(spark: SparkSession, data_dir: str, file_month: str = "2023-01") -> DataFrame:
@@ -22,10 +23,10 @@ def append_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the table by February and March; February's second delivery changes nothing."""
     deliveries = ["2023-01", "2023-02", "2023-03", "2023-02"]
     work = Workspace(spark, data_dir)
-    paths = work.monthly_files(deliveries)
-    table = work.table("trips")
+    work.monthly_files(deliveries)
+    table, read_file = work.table("trips"), raw_file_reader(spark, work.raw_folder)
     for file_month in deliveries:
-        table = trip_table.append_file(table, paths[file_month], file_month)
+        table = trip_table.append_file(table, read_file, file_month)
     return table.read()
 
 
@@ -77,20 +78,19 @@ def upsert_reissued_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def slide_month_window(spark: SparkSession, data_dir: str, window_months: int = 2) -> DataFrame:
     """Trips and revenue per month after each file of a table kept as a sliding window."""
     work = Workspace(spark, data_dir)
-    table = work.table("trips")
+    table, read_file = work.table("trips"), raw_file_reader(spark, work.trip_archive)
     states = []
-    for file_month, path in work.monthly_files().items():
-        table = trip_table.slide_window(table, path, file_month, window_months)
+    for file_month in file_months(work.read("trips")) or [DEFAULT_SCHEDULE.first_file]:
+        table = trip_table.slide_window(table, read_file, file_month, window_months)
         states.append(labelled(trip_table.month_totals(table), after_file=file_month))
-    return union_all(states or [labelled(trip_table.month_totals(work.trip_table()), after_file="")])
+    return union_all(states)
 
 
 def rebuild_past_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tip output of each past run, from the table's history after all changes are made."""
     work = Workspace(spark, data_dir)
-    work.monthly_files(DEFAULT_SCHEDULE.files)
     for run_date in CHANGE_DATES:
-        apply_change(spark, work.table_location, work.raw_folder, run_date)
+        apply_change(spark, work.table_location, work.trip_archive, run_date)
     table = work.table("trips")
     return union_all(
         labelled(tip_per_payment(as_of_run(table, date).read()), run_number=run_number_of(date))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.errors import MissingInputError
 from tripmill.plans.table import trip_table
 from tripmill.sources.outputs import checked_run_date
-from tripmill.sources.raw_files import monthly_file_path
+from tripmill.sources.raw_files import raw_file_reader
 from tripmill.sources.table import Table
 
 
@@ -44,14 +44,6 @@ class Schedule:
                 held &= ~F.col("month").eqNullSafe(self.deletes[number])
         return held
 
-    def per_run(self, cells: DataFrame, run_numbers: Iterable[int]) -> DataFrame:
-        """Repeat each aggregate of a file and month for every ``run_number`` that holds it.
-
-        Figures for any number of table states so come from one scan of the trips.
-        """
-        runs = F.array_compact(F.array(*[F.when(self.holds(n), n) for n in run_numbers]))
-        return cells.withColumn("run_number", F.explode(runs))
-
 
 # A baseline month, two runs of growth, and one that drops the oldest month.
 DEFAULT_SCHEDULE = Schedule("2023-01", appends={2: "2023-02", 3: "2023-03"}, deletes={4: "2023-01"})
@@ -65,7 +57,7 @@ def run_number_of(run_date: str) -> int:
 def apply_change(
     spark: SparkSession,
     location: str,
-    raw_folder: str,
+    raw_location: str,
     run_date: str,
     schedule: Schedule = DEFAULT_SCHEDULE,
 ) -> Table:
@@ -77,16 +69,12 @@ def apply_change(
     table = Table.open(spark, location)
     if _run_mark(run_date) in table.marks:
         return as_of_run(table, run_date)
-    number = run_number_of(run_date)
-
-    def with_file(current: Table, file_month: str) -> Table:
-        return trip_table.append_file(current, monthly_file_path(raw_folder, file_month), file_month)
-
+    number, read_file = run_number_of(run_date), raw_file_reader(spark, raw_location)
     if not table.exists:
-        table = with_file(table, schedule.first_file)
+        table = trip_table.append_file(table, read_file, schedule.first_file)
     changed = table.marking(_run_mark(run_date), table.version + 1)
     if number in schedule.appends:
-        changed = with_file(changed, schedule.appends[number])
+        changed = trip_table.append_file(changed, read_file, schedule.appends[number])
     if number in schedule.deletes:
         changed = trip_table.delete_months(changed, {schedule.deletes[number]})
     return changed if changed.version > table.version else changed.commit()

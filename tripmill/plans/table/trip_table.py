@@ -9,22 +9,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.amounts import exact_sum
 from tripmill.functions.times import month_of
-from tripmill.operators.combine import upsert
+from tripmill.operators.combine import union_all, upsert
 from tripmill.schemas import DROPOFF, PICKUP
 from tripmill.sources.layout import NewColumns, conform
-from tripmill.sources.raw_files import file_months, read_monthly_file
+from tripmill.sources.raw_files import FileReader, file_months, read_monthly_file
 from tripmill.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# Trips have no id. These columns identify one within its file.
-NATURAL_KEY = ("file_month", "vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid")
+# Trips have no id, so these columns identify one. The most telling come first, for quick sorts.
+NATURAL_KEY = (PICKUP, DROPOFF, "pulocationid", "dolocationid", "vendorid", "file_month")
 
 
 def with_month(trips: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def create_from_trips(spark: SparkSession, location: str, trips: DataFrame) -> T
 
 def create_from_file(spark: SparkSession, location: str, path: str, file_month: str) -> Table:
     """Create the table from one monthly file, replacing whatever table stood at ``location``."""
-    return append_file(Table.open(spark, location).cleared(), path, file_month)
+    read_file = partial(read_monthly_file, spark, path)
+    return append_file(Table.open(spark, location).cleared(), read_file, file_month)
 
 
 def append_trips(table: Table, trips: DataFrame, allow_new_columns: bool = False) -> Table:
@@ -50,13 +52,14 @@ def append_trips(table: Table, trips: DataFrame, allow_new_columns: bool = False
     return table.commit(_as_table_rows(table, trips, "add" if allow_new_columns else "refuse"))
 
 
-def append_file(table: Table, path: str, file_month: str, allow_new_columns: bool = False) -> Table:
-    """Add the monthly file at ``path``, unless that month's file has been loaded before."""
+def append_file(
+    table: Table, read_file: FileReader, file_month: str, allow_new_columns: bool = False
+) -> Table:
+    """Add a month's file. One that has been loaded before is not even opened."""
     if _file_mark(file_month) in table.marks:
         log.info("The file of %s is already loaded into %s.", file_month, table.location)
         return table
-    trips = read_monthly_file(table.spark, path, file_month)
-    return append_trips(_noting_file(table, file_month), trips, allow_new_columns)
+    return append_trips(_noting_file(table, file_month), read_file(file_month), allow_new_columns)
 
 
 def delete_months(table: Table, months: Collection[str | None]) -> Table:
@@ -70,7 +73,7 @@ def read_month(table: Table, month: str | None) -> DataFrame:
     return table.read(table.folders_of({month}))
 
 
-def slide_window(table: Table, path: str, file_month: str, window_months: int) -> Table:
+def slide_window(table: Table, read_file: FileReader, file_month: str, window_months: int) -> Table:
     """Add a file, then delete the months before the ``window_months`` that end with its own.
 
     Undated trips and trips dated in the future stay.
@@ -80,7 +83,7 @@ def slide_window(table: Table, path: str, file_month: str, window_months: int) -
     year, month = map(int, file_month.split("-"))
     first_year, first_month = divmod(year * 12 + month - window_months, 12)
     first_kept = f"{first_year:04d}-{first_month + 1:02d}"
-    table = append_file(table, path, file_month)
+    table = append_file(table, read_file, file_month)
     return delete_months(table, {month for month in table.months if month and month < first_kept})
 
 
@@ -103,13 +106,16 @@ def merge_trips(table: Table, corrections: DataFrame) -> Table:
     """Upsert trips by natural key, keeping those not mentioned; new columns are left out.
 
     The key fixes a row's file and month, so only folders that share both with the corrections
-    are joined and rewritten. ``merge_outcome`` tells what happened to each row.
+    are rewritten, and only those files' rows are shuffled. ``merge_outcome`` tells what happened.
     """
     rows = _as_table_rows(table, corrections, "ignore")
     touched = rows.select("file_month", "month").distinct().collect()
     in_touched_file = F.col("file_month").isin(sorted({row.file_month for row in touched}))
     stale = table.folders_of({row.month for row in touched}) & table.folders_where(in_touched_file)
-    merged = upsert(table.read(stale), rows, NATURAL_KEY)
+    stored = table.read(stale)
+    merged = union_all(
+        [upsert(stored.where(in_touched_file), rows, NATURAL_KEY), stored.where(~in_touched_file)]
+    )
     return table.commit(merged, replacing=stale, annotations=["merge_action"])
 
 

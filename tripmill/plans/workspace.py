@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.plans.table import trip_table
 from tripmill.session import scratch_folder
-from tripmill.sources.frames import read_dataset
+from tripmill.sources.frames import dataset_path, read_dataset
 from tripmill.sources.ledger_csv import CsvLedger
 from tripmill.sources.outputs import Outputs
 from tripmill.sources.raw_files import export_monthly_files
@@ -32,6 +32,7 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self.folder = scratch_folder(spark)
+        self.trip_archive = dataset_path(data_dir, "trips")
         self.raw_folder = self.path("raw")
         self.table_location = self.path("trips")
         self.outputs = Outputs(spark, self.path("output"))
@@ -49,8 +50,8 @@ class Workspace:
         """The latest version of a table in the workspace, which need not exist yet."""
         return Table.open(self.spark, self.path(name))
 
-    def monthly_files(self, months: Collection[str] | None = None) -> dict[str, str]:
-        """Write the trips of the named files, or of all, into the raw folder; returns the paths."""
+    def monthly_files(self, months: Collection[str]) -> dict[str, str]:
+        """Write the named monthly files into the raw folder, and return their paths."""
         return export_monthly_files(self.read("trips"), self.raw_folder, months)
 
     def lookup_csv(self) -> str:

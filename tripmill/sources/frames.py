@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
+def dataset_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a dataset folder, which holds one ``<name>.parquet`` per table."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a dataset folder, which holds one ``<name>.parquet`` per table."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """The table ``name`` of a dataset folder."""
+    return spark.read.parquet(dataset_path(data_dir, name))
 
 
 def literal_rows(

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.errors import MissingInputError
 from tripmill.sources import storage
 
+# Some clusters turn the _SUCCESS file off, but it is how a finished output is recognised.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def checked_run_date(run_date: str) -> str:
     """Return ``run_date`` if it is a real date written ``YYYYMMDD``; else raise ``ValueError``."""
@@ -38,7 +41,7 @@ class Outputs:
     def write(self, name: str, run_date: str, rows: DataFrame) -> DataFrame:
         """Replace one date's output, and no other, by ``rows``; return it as stored."""
         path = self.path(name, run_date)
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self, name: str, run_date: str) -> DataFrame:

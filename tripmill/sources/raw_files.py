@@ -1,8 +1,8 @@
-"""The folder of raw monthly trip files."""
+"""The raw monthly trip files."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,18 @@ from tripmill.sources import storage
 # The name under which a month's trips are published.
 FILE_NAME = "yellow_tripdata_{month}.parquet"
 
+# Gives the rows of the file of a month, written YYYY-MM.
+FileReader = Callable[[str], DataFrame]
 
-def monthly_file_path(raw_folder: str, file_month: str, file_name: str = FILE_NAME) -> str:
-    """Where the file of ``file_month`` (``YYYY-MM``) lies."""
-    return f"{raw_folder.rstrip('/')}/{file_name.format(month=file_month)}"
+
+def raw_file_reader(spark: SparkSession, location: str) -> FileReader:
+    """Read from a folder of monthly files, or from an archive of them all named ``*.parquet``.
+
+    An archive tells its files apart by the column ``file_month``.
+    """
+    if location.endswith(".parquet"):
+        return lambda month: spark.read.parquet(location).where(F.col("file_month") == month)
+    return lambda month: read_monthly_file(spark, _file_path(location, month, FILE_NAME), month)
 
 
 def read_monthly_file(spark: SparkSession, path: str, file_month: str) -> DataFrame:
@@ -56,9 +64,13 @@ def export_monthly_files(
     written = {name.removeprefix("file=") for name in storage.list_folder(spark, draft)}
     paths = {}
     for file_month in sorted(written.union(months or ())):
-        paths[file_month] = monthly_file_path(raw_folder, file_month, file_name)
+        paths[file_month] = _file_path(raw_folder, file_month, file_name)
         if file_month in written:
             storage.publish(spark, f"{draft}/file={file_month}", paths[file_month])
         else:
             rows.limit(0).write.parquet(paths[file_month])
     return paths
+
+
+def _file_path(raw_folder: str, file_month: str, file_name: str) -> str:
+    return f"{raw_folder.rstrip('/')}/{file_name.format(month=file_month)}"

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
@@ -58,8 +59,16 @@ class Table:
     def open(cls, spark: SparkSession, location: str) -> Table:
         """The latest version at ``location``; version 0 if nothing was written there yet."""
         table = cls(spark, location.rstrip("/"))
-        names = storage.list_folder(spark, f"{table.location}/versions")
-        return table.at(int(max(names).removesuffix(".json"))) if names else table
+
+        def is_absent(version: int) -> bool:
+            return not storage.exists(spark, table._version_path(version))
+
+        # Versions count up without gaps, so a long history is searched and never listed.
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+        return table.at(latest) if latest else table
 
     def at(self, version: int) -> Table:
         """The same table at another version."""
@@ -117,6 +126,12 @@ class Table:
         notes = [F.when(written_now, F.col(name)).alias(name) for name in self.annotations.names]
         return self._scan(self.folders).select(*self.schema.names, *notes)
 
+    def obsolete_paths(self, oldest_kept: int) -> list[str]:
+        """The folders that only versions before ``oldest_kept`` read, for the owner to remove."""
+        needed = self.at(oldest_kept).folders
+        expired = map(self.at, range(1, oldest_kept))
+        return sorted({old.path_of(folder) for old in expired for folder in old.folders - needed})
+
     def marking(self, name: str, value: int) -> Table:
         """This version with a mark that the next commit saves."""
         return replace(self, marks={**self.marks, name: value})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,11 +29,15 @@ def read_arrivals(
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and by table location the update that each micro-batch makes, in that order."""
+    """A stream, and by table location the update that each micro-batch makes, in that order.
+
+    ``cache_batches`` is for a stream whose rows cost more to compute again than to keep.
+    """
 
     stream: DataFrame
     updates: Mapping[str, Update]
     output_mode: str = "append"
+    cache_batches: bool = False
 
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an ``interval`` like "1 minute".
@@ -40,28 +45,32 @@ class StreamJob:
         After a stop, Spark repeats the micro-batch that was under way. Each table saves the
         number of its last micro-batch together with the rows, so it is skipped where it is done.
         """
-
-        def apply(rows: DataFrame, number: int) -> None:
-            spark = rows.sparkSession
-            # Numbers start again with a new checkpoint, so they are kept per query id.
-            mark = f"stream {json.loads(storage.read_text(spark, f'{checkpoint}/metadata'))['id']}"
-            for location, update in self.updates.items():
-                table = Table.open(spark, location)
-                if table.marks.get(mark, -1) < number:
-                    update(table.marking(mark, number), rows)
-                elif self.output_mode != "append":
-                    # An aggregation's state advances only when its rows are consumed.
-                    rows.write.format("noop").mode("append").save()
-
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
-            .foreachBatch(apply)
+            .foreachBatch(partial(self._apply, checkpoint))
             .start()
         )
 
     def catch_up(self, checkpoint: str) -> None:
         """Process everything that has arrived since the checkpoint, and wait for that."""
         self.start(checkpoint).awaitTermination()
+
+    def _apply(self, checkpoint: str, rows: DataFrame, number: int) -> None:
+        spark = rows.sparkSession
+        # Numbers start again with a new checkpoint, so they are kept per query id.
+        mark = "stream " + json.loads(storage.read_text(spark, f"{checkpoint}/metadata"))["id"]
+        if self.cache_batches:
+            rows.persist()
+        try:
+            for location, update in self.updates.items():
+                table = Table.open(spark, location)
+                if table.marks.get(mark, -1) < number:
+                    update(table.marking(mark, number), rows)
+                elif self.output_mode != "append":
+                    # An aggregation's state advances only when its rows are consumed.
+                    rows.write.format("noop").mode("append").save()
+        finally:
+            rows.unpersist()

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.combine import labelled
+from tripmill.operators.combine import MAX_BROADCAST_ROWS, labelled
 from tripmill.plans.daily.jobs import join_pickup_borough
 from tripmill.plans.table.trip_table import append_trips, with_month
+from tripmill.schemas import PICKUP
 from tripmill.sources.table import Table
 from tripmill.streaming.runner import StreamJob
 
@@ -39,18 +40,34 @@ def dropping_repeats(trips: DataFrame, table_location: str) -> StreamJob:
 def append_first_sightings(table: Table, trips: DataFrame) -> Table:
     """Append the trips that the table lacks; rows that differ only in ``file_month`` are one trip.
 
-    The table is its own memory of what has been seen. A repeat has the month of its original, so
-    only the arriving months are read. One aggregation both merges copies and finds known trips.
+    The table is its own memory of what has been seen. One aggregation of the arriving rows with
+    their possible originals both merges copies and finds the known trips.
     """
     arriving = with_month(trips)
-    candidates = labelled(arriving, seen=False)
+    # The aggregation sorts, which is quickest with the most telling column first.
+    content = [PICKUP, *(name for name in arriving.columns if name not in (PICKUP, "file_month"))]
+    rows = labelled(arriving, seen=False)
     if table.folders:
-        stored = table.read(table.folders_sharing_months(arriving))
-        candidates = candidates.unionByName(labelled(stored, seen=True))
-    content = [name for name in arriving.columns if name != "file_month"]
+        rows = rows.unionByName(labelled(_possible_originals(table, arriving, content), seen=True))
     return table.commit(
-        candidates.groupBy(*content)
+        rows.groupBy(*content)
         .agg(F.min("file_month").alias("file_month"), F.bool_or("seen").alias("seen"))
         .where(~F.col("seen"))
         .select(*arriving.columns)
     )
+
+
+def _possible_originals(table: Table, arriving: DataFrame, content: list[str]) -> DataFrame:
+    """The stored rows of the arriving months, since a repeat has the month of its original.
+
+    If few enough rows arrive for stored months, their hashes are broadcast to narrow that down
+    before the shuffle.
+    """
+    rows_per_month = dict(arriving.groupBy("month").count().collect())
+    months = table.months & rows_per_month.keys()
+    stored = table.read(table.folders_of(months))
+    if sum(rows_per_month[month] for month in months) > MAX_BROADCAST_ROWS:
+        return stored
+    in_stored_month = F.coalesce("month", F.lit("")).isin([month or "" for month in months])
+    hashes = arriving.where(in_stored_month).select(F.xxhash64(*content).alias("hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*content) == F.col("hash"), "left_semi")

@@ -23,7 +23,7 @@ def usage_ledger(
     for ever. Two narrow tables under ``state_folder`` hold instead what is still needed: the known
     batches, and the tries that are waiting for theirs.
     """
-    tries = job_tries(task_results).where(F.isnotnull("batch_id"))
+    tries = job_tries(task_results)
     batches = batch_figures(batch_usage)
     stream = union_all([labelled(tries, is_try=True), labelled(batches, is_try=False)])
     batches_location, waiting_location = f"{state_folder}/batches", f"{state_folder}/waiting"
@@ -32,7 +32,7 @@ def usage_ledger(
         return Table.open(arrived.sparkSession, batches_location).read()
 
     def open_tries(arrived: DataFrame) -> DataFrame:
-        rows = arrived.where("is_try").select(tries.columns)
+        rows = arrived.where(F.col("is_try") & F.isnotnull("batch_id")).select(tries.columns)
         waiting = Table.open(arrived.sparkSession, waiting_location)
         return (rows.unionByName(waiting.read()) if waiting.exists else rows).distinct()
 
@@ -57,4 +57,5 @@ def usage_ledger(
             ledger_location: log_matches,
             waiting_location: keep_waiting,
         },
+        cache_batches=True,
     )
