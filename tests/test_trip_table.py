@@ -8,7 +8,7 @@ from tripmill.plans.table import compaction, queries, trip_table
 from tripmill.plans.table.schedule import Schedule, apply_change, as_of_run
 from tripmill.sources import storage
 from tripmill.sources.frames import read_dataset
-from tripmill.sources.raw_files import export_monthly_files, raw_file_reader
+from tripmill.sources.raw_files import FILE_NAME, export_monthly_files, raw_file_reader
 from tripmill.sources.table import Table
 
 # Each trip has its own vendor, which serves as its id in these tests.
@@ -107,8 +107,9 @@ def test_columns_match_in_any_order_case_and_number_type(spark, january):
 
 
 def test_a_file_without_its_month_is_stamped_with_it(spark, january, tmp_path):
-    trips_frame(spark, TRIPS[5:]).drop("file_month").write.parquet(f"{tmp_path}/bare")
-    table = trip_table.append_file(january, f"{tmp_path}/bare", "2023-04")
+    path = tmp_path / FILE_NAME.format(month="2023-04")
+    trips_frame(spark, TRIPS[5:]).drop("file_month").write.parquet(str(path))
+    table = trip_table.append_file(january, raw_file_reader(spark, str(tmp_path)), "2023-04")
     assert trip_table.read_month(table, "2023-03").first().file_month == "2023-04"
 
 
