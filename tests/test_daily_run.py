@@ -19,7 +19,8 @@ from tripmill.sources.table import Table
 @pytest.fixture
 def deployment(spark, tmp_path):
     trips = trips_frame(spark, [trip("2023-01-09"), trip("2023-02-09", file_month="2023-02")])
-    export_monthly_files(trips.withColumnRenamed("pulocationid", "PULocationID"), f"{tmp_path}/raw")
+    published = trips.withColumnRenamed("pulocationid", "PULocationID")
+    export_monthly_files(published, f"{tmp_path}/raw", ["2023-01", "2023-02"])
     (tmp_path / "zones.csv").write_text('"LocationID","Borough","Zone","service_zone"\n1,"North",,\n')
     names = ("raw", "zones.csv", "trips", "output", "ledger", "progress")
     return Deployment(*(str(tmp_path / name) for name in names))

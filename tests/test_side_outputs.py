@@ -46,7 +46,7 @@ def test_merging_the_lookup_quarantines_bad_ids_and_can_be_repeated(work):
 
 def test_every_job_is_logged_or_reported_as_skipped(work, caplog):
     tasks = work.read("task_results")
-    skipped = entries.log_usage(work.ledger, tasks, work.read("batch_usage"))
+    skipped = entries.log_usage(work.ledger, entries.resolve_jobs(tasks, work.read("batch_usage")))
     assert_rows(
         skipped.select(JOB_RUN_KEY).union(work.ledger.read().select(JOB_RUN_KEY)),
         rows_of(entries.job_tries(tasks).select(JOB_RUN_KEY).distinct()),

@@ -62,13 +62,15 @@ def test_before_leaves_ties_out(spark, tiny_slices, rows):
 
 @pytest.mark.parametrize("count", [1, 5])
 def test_previous_reaches_across_several_slices(spark, tiny_slices, count):
-    rows = [(key, place, place * 10) for key in (1, None) for place in range(25)] + [(2, 0, 7)]
+    rows = [(key, place, place * 10) for key in (1, None) for place in range(25)]
+    rows += [(1, 25, None), (1, 26, 260), (2, 0, 7)]
+    values = {(key, place): value for key, place, value in rows}
     data = frame(spark, SCHEMA, rows)
     window = SplitWindow.sized_for(data, ["key"], F.col("place"))
     assert window.most_cuts > count
     assert_rows(
         window.previous(data, "earlier", F.col("value"), count),
-        [(*r, [v for k, p, v in rows if k == r[0] and p < r[1]][-count:]) for r in rows],
+        [(k, p, v, [values.get((k, p - 1 - back)) for back in range(count)]) for k, p, v in rows],
     )
 
 
@@ -85,6 +87,13 @@ def test_without_a_hot_key_the_plan_is_one_plain_window(spark):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+@pytest.mark.parametrize("key_count, tasks, is_split", [(3, 8, True), (9, 8, False), (9, 64, True)])
+def test_keys_are_split_once_they_exceed_a_tasks_share(spark, configure, key_count, tasks, is_split):
+    configure("spark.sql.shuffle.partitions", tasks)
+    data = spark.range(900_000).withColumn("key", F.col("id") % key_count)
+    assert (SplitWindow.sized_for(data, ["key"], F.col("id")).most_cuts > 0) == is_split
+
+
 @pytest.mark.parametrize(
     "place",
     ["id", "if(id % 2 = 0, 5, id)", "if(id % 2 = 0, null, id)"],

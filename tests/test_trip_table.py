@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, dataset, rows_of, trip, trips_frame
 from tripmill.errors import MissingInputError, SchemaError
 from tripmill.plans.table import compaction, queries, trip_table
-from tripmill.plans.table.schedule import Schedule, apply_change, as_of_run
+from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, Schedule, apply_change, as_of_run
 from tripmill.sources import storage
 from tripmill.sources.frames import read_dataset
 from tripmill.sources.raw_files import FILE_NAME, export_monthly_files, raw_file_reader
@@ -33,7 +33,7 @@ def raw_folder(tmp_path):
 
 @pytest.fixture
 def files(spark, raw_folder):
-    return export_monthly_files(trips_frame(spark, TRIPS), raw_folder)
+    return export_monthly_files(trips_frame(spark, TRIPS), raw_folder, DEFAULT_SCHEDULE.files)
 
 
 @pytest.fixture
@@ -52,15 +52,15 @@ def everything(spark, tmp_path):
 
 
 def test_creating_again_forgets_earlier_rows_and_files(spark, january, files, raw):
-    trip_table.append_file(january, raw, "2023-02")
+    trip_table.append_files(january, raw, "2023-02")
     again = trip_table.create_from_file(spark, january.location, files["2023-03"], "2023-03")
     assert ids(again) == [6]
-    assert ids(trip_table.append_file(again, raw, "2023-02")) == [4, 5, 6]
+    assert ids(trip_table.append_files(again, raw, "2023-02")) == [4, 5, 6]
 
 
 def test_a_file_is_loaded_once_even_after_its_month_was_deleted(spark, january, raw):
     trip_table.delete_months(january, {"2023-01"})
-    table = trip_table.append_file(Table.open(spark, january.location), raw, "2023-01")
+    table = trip_table.append_files(Table.open(spark, january.location), raw, "2023-01")
     assert ids(table) == [2, 3]
 
 
@@ -109,7 +109,7 @@ def test_columns_match_in_any_order_case_and_number_type(spark, january):
 def test_a_file_without_its_month_is_stamped_with_it(spark, january, tmp_path):
     path = tmp_path / FILE_NAME.format(month="2023-04")
     trips_frame(spark, TRIPS[5:]).drop("file_month").write.parquet(str(path))
-    table = trip_table.append_file(january, raw_file_reader(spark, str(tmp_path)), "2023-04")
+    table = trip_table.append_files(january, raw_file_reader(spark, str(tmp_path)), "2023-04")
     assert trip_table.read_month(table, "2023-03").first().file_month == "2023-04"
 
 

@@ -66,7 +66,8 @@ def append_file(
 ) -> None:
     """Add a monthly file to the trip table, unless it is loaded already."""
     read_file = partial(read_monthly_file, spark, file)
-    trip_table.append_file(Table.open(spark, table), read_file, file_month, allow_new_columns)
+    policy = "add" if allow_new_columns else "refuse"
+    trip_table.append_files(Table.open(spark, table), read_file, file_month, new_columns=policy)
 
 
 def replace_file(spark: SparkSession, *, table: str, file: str, file_month: str) -> None:
@@ -137,7 +138,7 @@ def daily_run(
 def log_usage(spark: SparkSession, *, ledger: str, task_results: str, batch_usage: str) -> None:
     """Append the compute service's usage of each job to the ledger."""
     inputs = map(spark.read.parquet, (task_results, batch_usage))
-    entries.log_usage(CsvLedger(spark, ledger), *inputs)
+    entries.log_usage(CsvLedger(spark, ledger), entries.resolve_jobs(*inputs))
 
 
 def report(spark: SparkSession, *, ledger: str, save_to: str | None = None) -> None:

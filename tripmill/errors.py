@@ -5,6 +5,10 @@ class TripmillError(Exception):
     """Base of the errors raised on purpose by this library."""
 
 
+class ArgumentError(TripmillError, ValueError):
+    """A date, name or number given to a job is not one that it can work with."""
+
+
 class MissingInputError(TripmillError, FileNotFoundError):
     """A file, table, version or output that a job needs does not exist."""
 

@@ -4,33 +4,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def settings_in_force(settings: Column) -> Column:
+    """The list as the other functions here take it: complete entries only, the latest first.
+
+    Of two entries for one setting the later holds, so a search can stop at its first match.
+    """
+    return F.filter(
+        F.reverse(settings),
+        lambda entry: entry["setting"].isNotNull() & entry["chosen"].isNotNull(),
+    )
+
+
+def chosen_value(in_force: Column, setting: Column | str) -> Column:
+    """The value of one setting, null if the list lacks it."""
+    place = F.array_position(in_force["setting"], setting).cast("int")
+    return F.get(in_force, place - 1)["chosen"]
+
+
 def changed_settings(old: Column, new: Column) -> Column:
     """The ``setting``, ``old_value`` and ``new_value`` of each difference between two lists.
 
-    Entries with a null are ignored, and of two entries for one setting the later holds. A value
-    is null where its list lacks the setting. The result is null if either list is.
+    A value is null where its list lacks the setting. The result is null if either list is.
     """
-    old, new = _latest_first(old), _latest_first(new)
 
-    def comparison(name: Column) -> Column:
+    def comparison(setting: Column) -> Column:
         return F.struct(
-            name.alias("setting"),
-            _chosen(old, name).alias("old_value"),
-            _chosen(new, name).alias("new_value"),
+            setting.alias("setting"),
+            chosen_value(old, setting).alias("old_value"),
+            chosen_value(new, setting).alias("new_value"),
         )
 
     return F.filter(
         F.transform(F.array_union(old["setting"], new["setting"]), comparison),
         lambda compared: ~compared["old_value"].eqNullSafe(compared["new_value"]),
     )
-
-
-def _latest_first(settings: Column) -> Column:
-    return F.filter(
-        F.reverse(settings),
-        lambda entry: entry["setting"].isNotNull() & entry["chosen"].isNotNull(),
-    )
-
-
-def _chosen(settings: Column, name: Column) -> Column:
-    return F.get(F.filter(settings, lambda entry: entry["setting"] == name), 0)["chosen"]

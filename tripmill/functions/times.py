@@ -28,7 +28,10 @@ def start_of_hour(time: str) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """The microseconds from ``start`` to ``end``."""
-    return ((end - start).cast("decimal(18, 6)") * MICROS_PER_SECOND).cast("bigint")
+    # Casting an interval to an integer keeps whole seconds only, so the rest is scaled up first.
+    seconds = (end - start).cast("bigint")
+    rest = end - start - seconds.cast("interval second")
+    return seconds * MICROS_PER_SECOND + (rest * MICROS_PER_SECOND).cast("bigint")
 
 
 def epoch_micros(time: str) -> Column:

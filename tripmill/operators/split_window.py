@@ -3,34 +3,43 @@
 ``Window.partitionBy(key)`` sorts all rows of a key in one task, and adaptive execution cannot
 split it. ``SplitWindow`` gives the same results with one shuffle of the rows, at any skew:
 
-1. A sample gives each oversized key *cuts* in its order, about one slice's worth of rows apart.
+1. A sample gives each large key *cuts* in its order, about one slice's worth of rows apart.
 2. Rows are windowed per key and *slice*. Rows between two cuts form an even-numbered slice. Rows
    equal to a cut, or with a null order, form an odd-numbered one: they all tie and share one
    result, so they stay spread over many tasks however many they are.
 3. What the earlier slices contribute is aggregated separately and carried in by a broadcast.
 
+For a key with cuts at 10 and 20::
+
+    order    null    below 10    10    between    20    above 20
+    slice     -1        0         1       2        3       4
+
 Cuts affect only the balance of the work, never a result. Without an oversized key there are no
 cuts, and the plan is the plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmill.operators.combine import join_null_safe
-from tripmill.session import checkpointed
+from tripmill.session import checkpointed, shuffle_tasks
 
+# Fixes the rows per slice, which otherwise follow from the input's size and the shuffle's tasks.
 SLICE_ROWS_SETTING = "spark.tripmill.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
 
 # Slices grow once an input would need more cuts than this. That bounds the sample, and also
 # everything that is broadcast here, which has a few rows per cut.
 MAX_CUTS = 65_536
+
+# A key of up to this many rows is sorted in no time, whatever its share of the input.
+_NEVER_SPLIT_ROWS = 50_000
+_SLICES_PER_TASK = 8
 _SAMPLE_ROWS_PER_CUT = 16
 
 
@@ -59,7 +68,11 @@ def lowest(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class SplitWindow:
-    """A window partitioned by ``keys`` and ordered by ``order``, nulls first; null is a key."""
+    """A window partitioned by ``keys`` and ordered by ``order``, nulls first; null is a key.
+
+    ``cuts`` holds a sorted array for each key that is split, and ``most_cuts`` is the length of
+    the longest. Use ``sized_for`` to find them.
+    """
 
     keys: Sequence[str]
     order: Column
@@ -68,23 +81,22 @@ class SplitWindow:
 
     @classmethod
     def sized_for(cls, rows: DataFrame, keys: Sequence[str], order: Column) -> SplitWindow:
-        """Measure the keys of ``rows`` and choose cuts for those that exceed a slice.
+        """Measure the keys of ``rows``, and choose cuts if one exceeds a task's fair share.
 
         The window may then be applied to these rows or to any that are spread like them, such
         as an aggregate of them. Measuring reads ``rows`` once or twice, so pass a plain scan or
         a checkpoint.
         """
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         row_count, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        slice_rows = max(slice_rows, (row_count or 0) // MAX_CUTS)
-        if (largest or 0) <= slice_rows:
+        fair_share, slice_rows = _share_and_slice_rows(rows.sparkSession, row_count or 0)
+        if (largest or 0) <= max(fair_share, slice_rows):
             return cls(keys, order)
 
         spacing = min(_SAMPLE_ROWS_PER_CUT, slice_rows)
         cuts = checkpointed(
             rows.sample(spacing / slice_rows, seed=0)
             .select(*keys, order.alias("_order"))
-            .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("_order")))
+            .withColumn("_place", F.row_number().over(_in_order(*keys)))
             .where(F.col("_place") % spacing == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_set("_order")).alias("_cuts"))
@@ -108,62 +120,62 @@ class SplitWindow:
         return self.up_to(rows, **{name: total(F.lit(1))})
 
     def previous(self, rows: DataFrame, name: str, value: Column, count: int = 1) -> DataFrame:
-        """Add an array of the non-null ``value`` of up to ``count`` rows before, oldest first.
+        """Add an array with the ``value`` of each of the ``count`` rows before, nearest first.
 
-        The order must be without ties.
+        Its entries are null where the key has no such row. The order must be without ties.
         """
+        steps = range(1, count + 1)
 
-        def earlier_values(*keys: str) -> Column:
-            return F.collect_list(value).over(_in_order(*keys).rowsBetween(-count, -1))
+        def lags(*keys: str) -> Column:
+            return F.array(*[F.lag(value, step).over(_in_order(*keys)) for step in steps])
 
         ordered = rows.withColumn("_order", self.order)
         if self.cuts is None:
-            return ordered.select(*rows.columns, earlier_values(*self.keys).alias(name))
+            return ordered.select(*rows.columns, lags(*self.keys).alias(name))
 
-        slice_key = [*self.keys, "_slice"]
+        sliced, slice_key = self._sliced(ordered), [*self.keys, "_slice"]
         backwards = Window.partitionBy(*slice_key).orderBy(F.desc("_order"))
         # Spark applies this limit before the shuffle. Among the tails of all slices, the rows
         # just before one slice's tail are the last rows before that slice.
         carried = (
-            self._sliced(ordered, "inner")
+            sliced.where("_is_split")
             .withColumn("_from_end", F.row_number().over(backwards))
             .where(F.col("_from_end") <= count)
-            .withColumn("_carried", earlier_values(*self.keys))
+            .withColumn("_carried", lags(*self.keys))
             .groupBy(*slice_key)
             .agg(F.max_by("_carried", "_from_end").alias("_carried"))
         )
-        local = self._sliced(ordered, "left").withColumn("_local", earlier_values(*slice_key))
-        values = F.coalesce(F.concat("_carried", "_local"), "_local")
-        latest = F.reverse(F.slice(F.reverse(values), 1, count))
+        in_slice = F.row_number().over(_in_order(*slice_key)) - 1
+        local = sliced.withColumn("_local", F.slice(lags(*slice_key), 1, in_slice))
+        earlier = F.concat("_local", F.coalesce("_carried", F.array_repeat(F.lit(None), count)))
         joined = join_null_safe(local, F.broadcast(carried), slice_key, "left")
-        return joined.select(*rows.columns, latest.alias(name))
+        return joined.select(*rows.columns, F.slice(earlier, 1, count).alias(name))
 
     def _running(
-        self, rows: DataFrame, columns: dict[str, Running], include_ties: bool
+        self, rows: DataFrame, columns: Mapping[str, Running], include_ties: bool
     ) -> DataFrame:
+        last_in_frame = Window.currentRow if include_ties else -1
+
         def so_far(running: Running, *keys: str) -> Column:
-            frame = _in_order(*keys).rangeBetween(Window.unboundedPreceding, 0 if include_ties else -1)
+            frame = _in_order(*keys).rangeBetween(Window.unboundedPreceding, last_in_frame)
             result = running.aggregate(running.value).over(frame)
-            return result if include_ties else F.when(F.col("_order").isNotNull(), result)
+            return result if include_ties else F.when(F.isnotnull("_order"), result)
 
         ordered = rows.withColumn("_order", self.order)
         if self.cuts is None:
             results = [so_far(running, *self.keys).alias(name) for name, running in columns.items()]
             return ordered.select(*rows.columns, *results)
 
-        slice_key = [*self.keys, "_slice"]
-        # The salt does not depend on the order of rows, so a retried task assigns it alike.
-        local = (
-            self._sliced(ordered, "left")
-            .withColumn("_salt", F.when(_in_tied_slice(), F.spark_partition_id()))
-            .withColumns(
-                {
-                    name: F.when(~_in_tied_slice(), so_far(running, *slice_key, "_salt"))
-                    for name, running in columns.items()
-                }
-            )
+        sliced, slice_key, tied = self._sliced(ordered), [*self.keys, "_slice"], _in_tied_slice()
+        # Tied rows need nothing of each other, so they are salted apart. The salt does not depend
+        # on the order in which rows are read, so a retried task assigns it alike.
+        local = sliced.withColumn("_salt", F.when(tied, F.spark_partition_id())).withColumns(
+            {
+                name: F.when(~tied, so_far(running, *slice_key, "_salt"))
+                for name, running in columns.items()
+            }
         )
-        carried = self._carried(ordered, columns, include_ties)
+        carried = self._carried(sliced.where("_is_split"), columns, include_ties)
         results = [
             running.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name)
             for name, running in columns.items()
@@ -172,40 +184,51 @@ class SplitWindow:
         return joined.select(*rows.columns, *results)
 
     def _carried(
-        self, ordered: DataFrame, columns: dict[str, Running], include_ties: bool
+        self, sliced: DataFrame, columns: Mapping[str, Running], include_ties: bool
     ) -> DataFrame:
         """Per slice, the part of each aggregate that is the same for all of its rows."""
-        per_slice = (
-            self._sliced(ordered, "inner")
-            .groupBy(*self.keys, "_slice")
-            .agg(*[running.aggregate(running.value).alias(name) for name, running in columns.items()])
+        per_slice = sliced.groupBy(*self.keys, "_slice").agg(
+            *[running.aggregate(running.value).alias(name) for name, running in columns.items()]
         )
-        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        by_slice = Window.partitionBy(*self.keys).orderBy("_slice")
+        earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
         carried = []
         for name, running in columns.items():
-            value = running.aggregate(F.col(name)).over(
-                slices.rowsBetween(Window.unboundedPreceding, -1)
-            )
+            value = running.aggregate(F.col(name)).over(earlier_slices)
             if include_ties:
                 value = running.combine(value, F.when(_in_tied_slice(), F.col(name)))
             carried.append(value.alias(f"_carried_{name}"))
         return per_slice.select(*self.keys, "_slice", *carried)
 
-    def _sliced(self, ordered: DataFrame, how: str) -> DataFrame:
-        """Add ``_slice``. Keys without cuts get slice 0 if ``how`` is left, and go if inner."""
-        cuts, order, below = F.col("_cuts"), F.col("_order"), F.col("_cuts_below")
-        rows = join_null_safe(ordered, F.broadcast(self.cuts), self.keys, how)
-        rows = rows.withColumn("_cuts_below", F.lit(0))
-        # A binary search with one projection per step, which stays in generated code.
+    def _sliced(self, ordered: DataFrame) -> DataFrame:
+        """Add ``_is_split`` and ``_slice``. A key that is not split lies whole in slice 0."""
+        rows = join_null_safe(ordered, F.broadcast(self.cuts), self.keys, "left")
+        # A binary search for the number of cuts below the row's order. With one projection per
+        # step it stays in generated code, which reads the broadcast array without copying it.
+        rows = rows.withColumn("_below", F.lit(0))
         for power in reversed(range(self.most_cuts.bit_length())):
-            further = F.get(cuts, below + (2**power - 1)) < order
-            rows = rows.withColumn("_cuts_below", below + F.when(further, 2**power).otherwise(0))
-        number = (
-            F.when(cuts.isNotNull() & order.isNull(), -1)
-            .when(F.get(cuts, below) == order, 2 * below + 1)
-            .otherwise(2 * below)
+            step = 2**power
+            further = f"if(get(_cuts, _below + {step - 1}) < _order, _below + {step}, _below)"
+            rows = rows.withColumn("_below", F.expr(further))
+        number = F.expr(
+            """CASE
+                WHEN _cuts IS NOT NULL AND _order IS NULL THEN -1
+                WHEN get(_cuts, _below) = _order THEN 2 * _below + 1
+                ELSE 2 * _below
+            END"""
         )
-        return rows.withColumn("_slice", number).drop("_cuts", "_cuts_below")
+        is_split = F.isnotnull("_cuts")
+        return rows.select(*ordered.columns, is_split.alias("_is_split"), number.alias("_slice"))
+
+
+def _share_and_slice_rows(spark: SparkSession, row_count: int) -> tuple[int, int]:
+    """How many rows a key may have before any is split, and how many go into a slice."""
+    if fixed := spark.conf.get(SLICE_ROWS_SETTING, None):
+        fair_share = slice_rows = int(fixed)
+    else:
+        fair_share = max(row_count // shuffle_tasks(spark), _NEVER_SPLIT_ROWS)
+        slice_rows = fair_share // _SLICES_PER_TASK
+    return fair_share, max(slice_rows, row_count // MAX_CUTS)
 
 
 def _in_order(*keys: str) -> WindowSpec:

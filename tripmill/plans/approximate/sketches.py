@@ -58,7 +58,7 @@ def store_sketches(sketches: Table, trips: DataFrame, file_month: str) -> Table:
         F.count("*").alias("trip_count"),
         *[sketch(*pair).alias(name) for name, pair in _DISTINCT_PAIRS.items()],
     )
-    return sketches.marking(file_month, sketches.version + 1).commit(rows)
+    return sketches.marking(file_month).commit(rows)
 
 
 def distinct_per_run(

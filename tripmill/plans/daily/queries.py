@@ -1,68 +1,51 @@
 """The daily jobs, run end to end on a dataset folder. Each result is read back from storage."""
 
-from contextlib import suppress
-from dataclasses import replace
-
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.amounts import cents
 from tripmill.operators.combine import labelled, union_all
+from tripmill.plans.daily.controls import control_totals
+from tripmill.plans.daily.drill import run_until_stopped
 from tripmill.plans.daily.jobs import DAILY_JOBS, JOINS, MEMORY, SCALING, SKEW, Job, run_job
 from tripmill.plans.daily.run import Deployment, run_day, run_id_of
 from tripmill.plans.table import trip_table
-from tripmill.plans.table.schedule import apply_change
 from tripmill.plans.workspace import RUN_DATES, Workspace
-
-# Per output, the column whose total is checked. All but the average are whole cents.
-_CONTROL_COLUMNS = {
-    "joins": "total_amount",
-    "scaling": "total_revenue",
-    "skew": "average_tip",
-    "memory": "running_total_fare",
-}
+from tripmill.sources.frames import literal_rows
 
 
 def enrich_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join job: every trip with its pickup borough from the zone lookup CSV."""
-    return _run_on_all_trips(spark, data_dir, JOINS)
+    return _run_on_all_trips(Workspace(spark, data_dir), JOINS)
 
 
 def revenue_by_zone_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume job: revenue and trips per pickup zone and payment type."""
-    return _run_on_all_trips(spark, data_dir, SCALING)
+    return _run_on_all_trips(Workspace(spark, data_dir), SCALING)
 
 
 def tip_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skew job: average tip and trips per payment type."""
-    return _run_on_all_trips(spark, data_dir, SKEW)
+    return _run_on_all_trips(Workspace(spark, data_dir), SKEW)
 
 
 def running_fare_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The memory job: the running total of fares per pickup zone, in pickup order."""
-    return _run_on_all_trips(spark, data_dir, MEMORY)
+    return _run_on_all_trips(Workspace(spark, data_dir), MEMORY)
 
 
 def overwrite_run_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two dates' revenue outputs, after the later one was redone on a table without January."""
+    """Two dates' revenue outputs, after the later one was redone on the trips without January."""
     work = Workspace(spark, data_dir)
-    trips = work.read("trips")
-    in_first_files = F.col("file_month").isin("2023-01", "2023-02")
-
-    def run_revenue_job(run_date: str) -> None:
-        run_job(spark, SCALING, work.table_location, work.outputs.folder, run_date)
-
-    table = trip_table.create_from_trips(spark, work.table_location, trips.where(in_first_files))
-    run_revenue_job("20230102")
-    table = trip_table.append_trips(table, trips.where(~in_first_files))
-    run_revenue_job("20230103")
-    trip_table.delete_months(table, {"2023-01"})
-    run_revenue_job("20230103")
-    return union_all(
-        labelled(work.outputs.read(SCALING.output_name, run_date), run_date=run_date)
-        for run_date in ("20230102", "20230103")
-    )
+    trips = trip_table.with_month(work.read("trips"))
+    runs = [
+        ("20230102", trips.where(F.col("file_month").isin("2023-01", "2023-02"))),
+        ("20230103", trips),
+        ("20230103", trips.where(~F.col("month").eqNullSafe("2023-01"))),
+    ]
+    for run_date, rows in runs:
+        work.outputs.write(SCALING.output_name, run_date, SCALING.compute(rows))
+    written = work.outputs.read_runs(SCALING.output_name, ["20230102", "20230103"])
+    return union_all(labelled(rows, run_date=run_date) for run_date, rows in written.items())
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,46 +54,35 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = _deploy(work)
     for run_date in RUN_DATES:
         run_day(spark, deployment, run_date)
-    return union_all(
-        labelled(_control_totals(work, job, date), run_date=date, output_name=job.output_name)
-        for date in RUN_DATES
-        for job in DAILY_JOBS
-    )
+    return control_totals(work.outputs, RUN_DATES)
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the third run is stopped while it writes its third output, and resumed."""
     work = Workspace(spark, data_dir)
-    deployment = _deploy(work)
-    *earlier_dates, run_date = RUN_DATES[:3]
-    for date in earlier_dates:
-        apply_change(spark, work.table_location, work.trip_archive, date)
-
-    with suppress(SparkRuntimeException):
-        jobs = [JOINS, SCALING, _stopping(SKEW), MEMORY]
-        run_day(spark, deployment, run_date, jobs, concurrent=False)
+    deployment, run_date = _deploy(work), "20230103"
+    trip_table.append_files(work.table("trips"), work.read_file, "2023-01", "2023-02")
+    run_until_stopped(spark, deployment, run_date, at=SKEW)
     redone = run_day(spark, deployment, run_date)
 
-    figures = union_all(
-        labelled(
-            _control_totals(work, job, run_date), job_type=job.job_type, output_name=job.output_name
-        ).withColumn("written_on_restart", F.lit(job in redone))
-        for job in DAILY_JOBS
+    jobs = literal_rows(
+        spark,
+        [(job.job_type, job.output_name, job in redone) for job in DAILY_JOBS],
+        "job_type string, output_name string, written_on_restart boolean",
     )
-    lines = (
-        work.ledger.read()
-        .where(F.col("run_id") == run_id_of(run_date))
-        .groupBy("job_type")
-        .agg(F.count("*").alias("ledger_lines"))
+    logged = work.ledger.read().where(F.col("run_id") == run_id_of(run_date))
+    outcomes = (
+        jobs.join(logged, "job_type", "left")
+        .groupBy("output_name", "written_on_restart")
+        .agg(F.count("run_id").alias("ledger_lines"))
     )
-    return figures.join(lines, "job_type", "left").drop("job_type").fillna({"ledger_lines": 0})
+    return control_totals(work.outputs, [run_date]).drop("run_date").join(outcomes, "output_name")
 
 
-def _run_on_all_trips(spark: SparkSession, data_dir: str, job: Job) -> DataFrame:
-    work = Workspace(spark, data_dir)
+def _run_on_all_trips(work: Workspace, job: Job) -> DataFrame:
     table = work.trip_table()
     lookup_path = work.lookup_csv() if job.needs_lookup else None
-    return run_job(spark, job, table.location, work.outputs.folder, RUN_DATES[0], lookup_path)
+    return run_job(work.spark, job, table.location, work.outputs.folder, RUN_DATES[0], lookup_path)
 
 
 def _deploy(work: Workspace) -> Deployment:
@@ -122,18 +94,3 @@ def _deploy(work: Workspace) -> Deployment:
         ledger_folder=work.ledger.folder,
         progress_folder=work.path("progress"),
     )
-
-
-def _stopping(job: Job) -> Job:
-    """``job``, made to fail in the tasks that write its output."""
-    stop = F.raise_error("Stopped on purpose by the recovery drill.").cast("string")
-    return replace(job, compute=lambda *inputs: job.compute(*inputs).withColumn("stop", stop))
-
-
-def _control_totals(work: Workspace, job: Job, run_date: str) -> DataFrame:
-    column = _CONTROL_COLUMNS[job.output_name]
-    # A total of running totals grows with the square of the rows, so it needs a wide decimal.
-    total = F.sum(column) if job is SKEW else F.sum(cents(column).cast("decimal(28, 0)")) / 100
-    return work.outputs.read(job.output_name, run_date).agg(
-        F.count("*").alias("row_count"), total.cast("double").alias("column_total")
-    )

@@ -15,7 +15,7 @@ from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, Schedule, apply_chan
 from tripmill.session import side_by_side
 from tripmill.sources import storage
 from tripmill.sources.frames import literal_rows
-from tripmill.sources.ledger_csv import LEDGER_SCHEMA, CsvLedger
+from tripmill.sources.ledger_csv import LEDGER_SCHEMA, CsvLedger, LedgerEntry
 from tripmill.sources.outputs import Outputs
 from tripmill.sources.table import Table
 
@@ -72,7 +72,7 @@ def run_day(
 
 @dataclass(frozen=True)
 class _Attempt:
-    """Runs jobs for one date, and keeps each finished job's ledger entry as its record."""
+    """Runs jobs for one date, and keeps a record of where and how long each finished one ran."""
 
     spark: SparkSession
     deployment: Deployment
@@ -89,18 +89,18 @@ class _Attempt:
         seconds = round(time.monotonic() - started, 3)
         log.info("Wrote %s for %s in %.1f s.", job.output_name, self.run_date, seconds)
         if not self._has_record(job):
-            application = self.spark.sparkContext.applicationId
-            entry = {
-                "deployment_id": self.deployment.deployment_id,
-                "run_id": run_id_of(self.run_date),
-                "job_type": job.job_type,
-                "batch_id": f"{application}-{job.output_name}-{self.run_date}",
-                "duration_seconds": seconds,
-            }
-            storage.publish_text(self.spark, self._record_path(job), json.dumps(entry))
-
-    def ledger_entry(self, job: Job) -> dict[str, object]:
-        return json.loads(storage.read_text(self.spark, self._record_path(job)))
+            record = {"application": self.spark.sparkContext.applicationId, "seconds": seconds}
+            storage.publish_text(self.spark, self._record_path(job), json.dumps(record))
+
+    def ledger_entry(self, job: Job) -> LedgerEntry:
+        record = json.loads(storage.read_text(self.spark, self._record_path(job)))
+        return LedgerEntry(
+            deployment_id=self.deployment.deployment_id,
+            run_id=run_id_of(self.run_date),
+            job_type=job.job_type,
+            batch_id=f"{record['application']}-{job.output_name}-{self.run_date}",
+            duration_seconds=record["seconds"],
+        )
 
     @property
     def _outputs(self) -> Outputs:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.amounts import cents
 from tripmill.functions.times import MICROS_PER_SECOND, epoch_micros
-from tripmill.operators.combine import union_all
 from tripmill.operators.split_window import SplitWindow, highest, total
 from tripmill.schemas import PICKUP
 
 _ZONE = "pulocationid"
-_TALLIES = ("trips", "fares", "cents")
+_HOUR = 3600 * MICROS_PER_SECOND
+_ENTERS, _LEAVES = 1, -1
 
 
 def past_hour_features(trips: DataFrame) -> DataFrame:
@@ -22,28 +22,24 @@ def past_hour_features(trips: DataFrame) -> DataFrame:
     enters a running total at its pickup and leaves it an hour later, so the work is linear and
     a hot zone can be split.
     """
-    placed = F.when(F.col(_ZONE).isNotNull(), epoch_micros(PICKUP))
-    entering = trips.select(
-        _ZONE,
-        PICKUP,
-        "fare_amount",
-        placed.alias("at"),
-        F.lit(1).alias("trips"),
-        F.col("fare_amount").isNotNull().cast("int").alias("fares"),
-        cents("fare_amount").alias("cents"),
+    at, move = F.col("at"), F.col("move")
+    placed = trips.select(
+        _ZONE, PICKUP, "fare_amount", F.when(F.isnotnull(_ZONE), epoch_micros(PICKUP)).alias("at")
     )
-    at, is_trip = F.col("at"), F.col("trips") > 0
-    leaving = (
-        entering.where(F.isnotnull(_ZONE) & F.isnotnull(PICKUP))
-        .groupBy(_ZONE, (at + 3600 * MICROS_PER_SECOND).alias("at"))
-        .agg(*[(-F.sum(name)).alias(name) for name in _TALLIES])
+    moves = (
+        placed.withColumn("move", F.explode(F.lit([_ENTERS, _LEAVES])))
+        .where((move == _ENTERS) | at.isNotNull())
+        .withColumn("at", F.when(move == _LEAVES, at + _HOUR).otherwise(at))
     )
-    so_far = SplitWindow.sized_for(entering, [_ZONE], at).before(
-        union_all([entering, leaving]),
-        previous_pickup=highest(F.when(is_trip, at)),
-        **{f"open_{name}": total(F.when(at.isNotNull(), F.col(name))) for name in _TALLIES},
+    sign = F.when(at.isNotNull(), move)
+    so_far = SplitWindow.sized_for(moves, [_ZONE], at).before(
+        moves,
+        previous_pickup=highest(F.when(move == _ENTERS, at)),
+        open_trips=total(sign),
+        open_fares=total(F.when(F.isnotnull("fare_amount"), sign)),
+        open_cents=total(sign * cents("fare_amount")),
     )
-    return so_far.where(is_trip).select(
+    return so_far.where(move == _ENTERS).select(
         _ZONE,
         PICKUP,
         "fare_amount",

@@ -47,11 +47,14 @@ def batch_figures(batch_usage: DataFrame) -> DataFrame:
 
 
 def resolve_jobs(task_results: DataFrame, batch_usage: DataFrame) -> DataFrame:
-    """Per run and job, the usage of its last try, or the ``skip_reason`` why there is none."""
+    """Per run and job, the usage of its last try, or the ``skip_reason`` why there is none.
+
+    The result is checkpointed, because it is both logged and searched for skipped jobs.
+    """
     skip_reason = F.when(F.isnull("batch_id"), "no_batch_name").when(
         F.isnull("duration_seconds"), "unknown_batch"
     )
-    return (
+    return checkpointed(
         job_tries(task_results)
         .groupBy(*JOB_RUN_KEY)
         .agg(F.max_by("batch_id", "try_number").alias("batch_id"))
@@ -60,9 +63,8 @@ def resolve_jobs(task_results: DataFrame, batch_usage: DataFrame) -> DataFrame:
     )
 
 
-def log_usage(ledger: CsvLedger, task_results: DataFrame, batch_usage: DataFrame) -> DataFrame:
-    """Append every job's usage to the ledger, once. Returns the jobs that had to be skipped."""
-    jobs = checkpointed(resolve_jobs(task_results, batch_usage))
+def log_usage(ledger: CsvLedger, jobs: DataFrame) -> DataFrame:
+    """Append the usage of resolved ``jobs`` to the ledger, once. Returns those it had to skip."""
     ledger.append(jobs.where(F.isnull("skip_reason")))
     skipped = jobs.where(F.isnotnull("skip_reason")).drop(*FIGURES)
     for reason, count in skipped.groupBy("skip_reason").count().collect():

@@ -11,9 +11,9 @@ from tripmill.sources.frames import read_dataset
 def log_run_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV ledger after each job's batch was found and its usage logged, retry included."""
     work = Workspace(spark, data_dir)
-    task_results, batch_usage = work.read("task_results"), work.read("batch_usage")
+    jobs = entries.resolve_jobs(work.read("task_results"), work.read("batch_usage"))
     for _attempt in range(2):
-        entries.log_usage(work.ledger, task_results, batch_usage)
+        entries.log_usage(work.ledger, jobs)
     return work.ledger.read()
 
 

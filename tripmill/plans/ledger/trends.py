@@ -100,7 +100,7 @@ def regressions(lines: DataFrame, history: int = 5, factor: float = 2.0) -> Data
     duration = F.col("duration_seconds")
     return (
         window.previous(reported_lines(lines), "recent", duration, history)
-        .withColumn("usual_seconds", F.when(F.size("recent") == history, usual))
+        .withColumn("usual_seconds", F.when(F.col("recent")[history - 1].isNotNull(), usual))
         .where(duration > factor * F.col("usual_seconds"))
         .select(
             "deployment_id",

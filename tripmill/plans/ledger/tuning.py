@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.amounts import thousandths
-from tripmill.functions.settings import changed_settings
+from tripmill.functions.settings import changed_settings, settings_in_force
 from tripmill.functions.times import seconds_between
 from tripmill.operators.combine import join_null_safe
 from tripmill.operators.quantiles import exact_quantiles
@@ -41,22 +41,28 @@ def cost_by_tuning(lines: DataFrame, daily_runs: DataFrame) -> DataFrame:
 
 def changes_between_batches(batch_usage: DataFrame) -> DataFrame:
     """Each setting that differs from the job's previous successful batch, and how usage moved."""
-    usage = F.col(MILLI_DCU_SECONDS)
+    usage, settings = F.col(MILLI_DCU_SECONDS), F.col("settings")
     batches = (
         batch_usage.where(F.col("batch_state") == "SUCCEEDED")
-        .where(F.isnotnull("job_type") & F.isnotnull("settings"))
-        .select(*_JOB, "create_time", "batch_id", "settings", F.when(usage > 0, usage).alias("usage"))
+        .where(F.isnotnull("job_type") & settings.isNotNull())
+        .select(
+            *_JOB,
+            "create_time",
+            "batch_id",
+            settings_in_force(settings).alias("settings"),
+            F.when(usage > 0, usage).alias("usage"),
+        )
     )
     window = SplitWindow.sized_for(batches, _JOB, F.struct("create_time", "batch_id"))
-    before = F.get("earlier", 0)
+    before = F.col("earlier")[0]
     return (
         window.previous(batches, "earlier", F.struct("batch_id", "settings", "usage"))
-        .where(before.isNotNull())
+        .where(before["settings"] != settings)
         .select(
             *_JOB,
             "batch_id",
             before["batch_id"].alias("previous_batch_id"),
-            F.inline(changed_settings(before["settings"], F.col("settings"))),
+            F.inline(changed_settings(before["settings"], settings)),
             (F.col("usage") / before["usage"]).alias("usage_ratio"),
         )
     )

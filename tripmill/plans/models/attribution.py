@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.parsing import run_order
-from tripmill.functions.settings import changed_settings
+from tripmill.functions.settings import changed_settings, settings_in_force
 from tripmill.operators.combine import broadcast_if_small, labelled, union_all
 from tripmill.plans.ledger.entries import sized_lines
 from tripmill.session import checkpointed
@@ -111,7 +111,9 @@ def _with_changes(jobs: DataFrame, batch_usage: DataFrame) -> DataFrame:
     The service keeps recent batches only. Where the baseline's record is gone, the job's oldest
     successful batch that remains stands in for it.
     """
-    known = batch_usage.where(F.isnotnull("settings"))
+    known = batch_usage.where(F.isnotnull("settings")).withColumn(
+        "settings", settings_in_force(F.col("settings"))
+    )
     for end in ("baseline", "latest"):
         record = known.select("batch_id", "settings").toDF(f"{end}_batch", f"{end}_settings")
         jobs = jobs.join(record, F.col(f"{end}.batch_id") == F.col(f"{end}_batch"), "left")

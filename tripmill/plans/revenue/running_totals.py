@@ -34,7 +34,7 @@ def add_trips(totals: Table, trips: DataFrame, delivery: str) -> Table:
     if stale:
         stored = totals.read(stale).withColumnRenamed(_TOTAL, "previous_total")
         rows = rows.unionByName(labelled(stored, is_new=False))
-    return totals.marking(delivery, totals.version + 1).commit(
+    return totals.marking(delivery).commit(
         _with_totals(rows, _window_for(rows), totals, stale),
         replacing=stale,
         annotations=["is_new", "previous_total"],

@@ -21,13 +21,11 @@ def create_trip_table(spark: SparkSession, data_dir: str, file_month: str = "202
 
 def append_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the table by February and March; February's second delivery changes nothing."""
-    deliveries = ["2023-01", "2023-02", "2023-03", "2023-02"]
     work = Workspace(spark, data_dir)
-    work.monthly_files(deliveries)
-    table, read_file = work.table("trips"), raw_file_reader(spark, work.raw_folder)
-    for file_month in deliveries:
-        table = trip_table.append_file(table, read_file, file_month)
-    return table.read()
+    work.monthly_files(DEFAULT_SCHEDULE.files)
+    read_file = raw_file_reader(spark, work.raw_folder)
+    table = trip_table.append_files(work.table("trips"), read_file, *DEFAULT_SCHEDULE.files)
+    return trip_table.append_files(table, read_file, "2023-02").read()
 
 
 def delete_month(spark: SparkSession, data_dir: str, month: str = "2023-01") -> DataFrame:
@@ -56,32 +54,30 @@ def apply_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_drifted_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a file with another column order, other number types and one new column."""
     work = Workspace(spark, data_dir)
-    first_file = work.read("trips").where(F.col("file_month") == DEFAULT_SCHEDULE.first_file)
-    table = trip_table.create_from_trips(spark, work.table_location, first_file)
-    reissued = work.read("trips_reissued")
-    return trip_table.append_trips(table, reissued, allow_new_columns=True).read()
+    first_file = work.read_file(DEFAULT_SCHEDULE.first_file)
+    deliveries = {"first file": first_file, "drifted file": work.read("trips_reissued")}
+    return trip_table.append_deliveries(work.table("trips"), deliveries, new_columns="add").read()
 
 
 def replace_reissued_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap a loaded file for its corrected edition, keeping other files' rows in its months."""
     work = Workspace(spark, data_dir)
-    return trip_table.replace_files(work.trip_table(), work.read("trips_reissued")).read()
+    return trip_table.replace_files(work.trip_table_by_file(), work.read("trips_reissued")).read()
 
 
 def upsert_reissued_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrected and new trips into the table by natural key, and label every row."""
     work = Workspace(spark, data_dir)
-    merged = trip_table.merge_trips(work.trip_table(), work.read("trips_reissued"))
+    merged = trip_table.merge_trips(work.trip_table_by_file(), work.read("trips_reissued"))
     return trip_table.merge_outcome(merged)
 
 
 def slide_month_window(spark: SparkSession, data_dir: str, window_months: int = 2) -> DataFrame:
     """Trips and revenue per month after each file of a table kept as a sliding window."""
     work = Workspace(spark, data_dir)
-    table, read_file = work.table("trips"), raw_file_reader(spark, work.trip_archive)
-    states = []
+    table, states = work.table("trips"), []
     for file_month in file_months(work.read("trips")) or [DEFAULT_SCHEDULE.first_file]:
-        table = trip_table.slide_window(table, read_file, file_month, window_months)
+        table = trip_table.slide_window(table, work.read_file, file_month, window_months)
         states.append(labelled(trip_table.month_totals(table), after_file=file_month))
     return union_all(states)
 
@@ -102,17 +98,20 @@ def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a table loaded by one append per file and vendor; totals and files per month."""
     work = Workspace(spark, data_dir)
     trips = work.read("trips")
-    table = work.table("trips")
-    for file_month, vendor in trips.select("file_month", "vendorid").distinct().collect():
-        delivery = (F.col("file_month") == file_month) & F.col("vendorid").eqNullSafe(vendor)
-        table = trip_table.append_trips(table, trips.where(delivery))
+    deliveries = {
+        f"file {month} of vendor {vendor}": trips.where(
+            (F.col("file_month") == month) & F.col("vendorid").eqNullSafe(vendor)
+        )
+        for month, vendor in trips.select("file_month", "vendorid").distinct().collect()
+    }
+    table = trip_table.append_deliveries(work.table("trips"), deliveries)
     fragmented = table if table.exists else work.trip_table()
 
     compacted = compaction.compact(fragmented)
     before, after = compaction.files_per_month(fragmented), compaction.files_per_month(compacted)
     files = literal_rows(
         spark,
-        [{"month": m, "files_before": before[m], "files_after": after[m]} for m in after],
+        [(month, before[month], after[month]) for month in after],
         "month string, files_before bigint, files_after bigint",
     )
     return join_null_safe(trip_table.month_totals(compacted), files, ["month"])

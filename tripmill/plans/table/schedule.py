@@ -8,9 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.errors import MissingInputError
+from tripmill.dates import checked_run_date
+from tripmill.errors import ArgumentError, MissingInputError
 from tripmill.plans.table import trip_table
-from tripmill.sources.outputs import checked_run_date
 from tripmill.sources.raw_files import raw_file_reader
 from tripmill.sources.table import Table
 
@@ -25,9 +25,9 @@ class Schedule:
 
     def __post_init__(self) -> None:
         if self.appends.keys() & self.deletes.keys():
-            raise ValueError("A run either appends a file or deletes a month, not both.")
+            raise ArgumentError("A run either appends a file or deletes a month, not both.")
         if len(set(self.files)) < len(self.files):
-            raise ValueError("A file can be loaded only once.")
+            raise ArgumentError("A file can be loaded only once.")
 
     @property
     def files(self) -> list[str]:
@@ -71,10 +71,10 @@ def apply_change(
         return as_of_run(table, run_date)
     number, read_file = run_number_of(run_date), raw_file_reader(spark, raw_location)
     if not table.exists:
-        table = trip_table.append_file(table, read_file, schedule.first_file)
-    changed = table.marking(_run_mark(run_date), table.version + 1)
+        table = trip_table.append_files(table, read_file, schedule.first_file)
+    changed = table.marking(_run_mark(run_date))
     if number in schedule.appends:
-        changed = trip_table.append_file(changed, read_file, schedule.appends[number])
+        changed = trip_table.append_files(changed, read_file, schedule.appends[number])
     if number in schedule.deletes:
         changed = trip_table.delete_months(changed, {schedule.deletes[number]})
     return changed if changed.version > table.version else changed.commit()

@@ -7,23 +7,23 @@ Every change is one commit, and making it twice equals making it once.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tripmill.errors import ArgumentError
 from tripmill.functions.amounts import exact_sum
 from tripmill.functions.times import month_of
 from tripmill.operators.combine import union_all, upsert
 from tripmill.schemas import DROPOFF, PICKUP
+from tripmill.session import side_by_side
 from tripmill.sources.layout import NewColumns, conform
 from tripmill.sources.raw_files import FileReader, file_months, read_monthly_file
 from tripmill.sources.table import Table
 
-log = logging.getLogger(__name__)
-
 # Trips have no id, so these columns identify one. The most telling come first, for quick sorts.
 NATURAL_KEY = (PICKUP, DROPOFF, "pulocationid", "dolocationid", "vendorid", "file_month")
 
@@ -41,30 +41,47 @@ def create_from_trips(spark: SparkSession, location: str, trips: DataFrame) -> T
 def create_from_file(spark: SparkSession, location: str, path: str, file_month: str) -> Table:
     """Create the table from one monthly file, replacing whatever table stood at ``location``."""
     read_file = partial(read_monthly_file, spark, path)
-    return append_file(Table.open(spark, location).cleared(), read_file, file_month)
+    return append_files(Table.open(spark, location).cleared(), read_file, file_month)
 
 
-def append_trips(table: Table, trips: DataFrame, allow_new_columns: bool = False) -> Table:
+def append_trips(table: Table, trips: DataFrame, new_columns: NewColumns = "refuse") -> Table:
     """Add trips, without a shuffle, after checking their columns against the table's.
 
-    An allowed new column joins the table and is null in its older rows.
+    With ``new_columns="add"``, a new column joins the table and is null in its older rows.
     """
-    return table.commit(_as_table_rows(table, trips, "add" if allow_new_columns else "refuse"))
+    return table.commit(_as_table_rows(trips, table.schema, new_columns))
+
 
+def append_deliveries(
+    table: Table, deliveries: Mapping[str, DataFrame], new_columns: NewColumns = "refuse"
+) -> Table:
+    """Add each named delivery of trips by a commit of its own, unless it was added before.
 
-def append_file(
-    table: Table, read_file: FileReader, file_month: str, allow_new_columns: bool = False
+    All are checked first, then written side by side, and then committed in the order given.
+    """
+    schema, pending = table.schema, {}
+    for name, trips in deliveries.items():
+        if name not in table.marks:
+            pending[name] = _as_table_rows(trips, schema, new_columns)
+            schema = pending[name].schema
+    writes = side_by_side(table.spark, table.write, pending.values())
+    for name, write in zip(pending, writes, strict=True):
+        table = table.marking(name).commit(write)
+    return table
+
+
+def append_files(
+    table: Table, read_file: FileReader, *months: str, new_columns: NewColumns = "refuse"
 ) -> Table:
-    """Add a month's file. One that has been loaded before is not even opened."""
-    if _file_mark(file_month) in table.marks:
-        log.info("The file of %s is already loaded into %s.", file_month, table.location)
-        return table
-    return append_trips(_noting_file(table, file_month), read_file(file_month), allow_new_columns)
+    """Add the files of the given months. One that has been loaded before is not even opened."""
+    unloaded = [month for month in months if _file_mark(month) not in table.marks]
+    deliveries = {_file_mark(month): read_file(month) for month in unloaded}
+    return append_deliveries(table, deliveries, new_columns)
 
 
 def delete_months(table: Table, months: Collection[str | None]) -> Table:
     """Delete all trips picked up in the given months. No data is read or rewritten."""
-    folders = table.folders_of(months)
+    folders = table.required().folders_of(months)
     return table.commit(replacing=folders) if folders else table
 
 
@@ -79,26 +96,27 @@ def slide_window(table: Table, read_file: FileReader, file_month: str, window_mo
     Undated trips and trips dated in the future stay.
     """
     if window_months < 1:
-        raise ValueError("The window must be at least one month long.")
+        raise ArgumentError("The window must be at least one month long.")
     year, month = map(int, file_month.split("-"))
     first_year, first_month = divmod(year * 12 + month - window_months, 12)
     first_kept = f"{first_year:04d}-{first_month + 1:02d}"
-    table = append_file(table, read_file, file_month)
-    return delete_months(table, {month for month in table.months if month and month < first_kept})
+    table = append_files(table, read_file, file_month)
+    return delete_months(table, {held for held in table.months if held and held < first_kept})
 
 
 def replace_files(table: Table, reissued: DataFrame) -> Table:
     """Swap every file that occurs in ``reissued`` for its new edition; new columns are left out.
 
-    Only folders that hold rows of the old edition are rewritten.
+    Only folders that hold rows of the old edition are touched. Those that hold nothing else are
+    dropped; those that compaction has mixed with other files are rewritten.
     """
-    rows = _as_table_rows(table, reissued, "ignore")
+    rows = _as_table_rows(reissued, table.schema, "ignore")
     files = file_months(rows)
     in_old_edition = F.col("file_month").isin(files)
     stale = table.folders_where(in_old_edition)
     survivors = table.read(stale).where(~in_old_edition)
     for file_month in files:
-        table = _noting_file(table, file_month)
+        table = table.marking(_file_mark(file_month))
     return table.commit(survivors.unionByName(rows), replacing=stale)
 
 
@@ -108,7 +126,7 @@ def merge_trips(table: Table, corrections: DataFrame) -> Table:
     The key fixes a row's file and month, so only folders that share both with the corrections
     are rewritten, and only those files' rows are shuffled. ``merge_outcome`` tells what happened.
     """
-    rows = _as_table_rows(table, corrections, "ignore")
+    rows = _as_table_rows(corrections, table.schema, "ignore")
     touched = rows.select("file_month", "month").distinct().collect()
     in_touched_file = F.col("file_month").isin(sorted({row.file_month for row in touched}))
     stale = table.folders_of({row.month for row in touched}) & table.folders_where(in_touched_file)
@@ -133,17 +151,15 @@ def month_totals(table: Table) -> DataFrame:
     )
 
 
-def _as_table_rows(table: Table, trips: DataFrame, new_columns: NewColumns) -> DataFrame:
-    if not table.exists:
+def _as_table_rows(trips: DataFrame, schema: StructType, new_columns: NewColumns) -> DataFrame:
+    """``trips`` in the layout of a table with ``schema``. A new table takes theirs."""
+    if not schema.names:
         return with_month(trips)
-    rows = with_month(conform(trips, table.read(()).drop("month").schema, new_columns))
-    added = [name for name in rows.columns if name not in table.schema.names]
-    return rows.select(*table.schema.names, *added)
+    delivered = StructType([column for column in schema if column.name != "month"])
+    rows = with_month(conform(trips, delivered, new_columns))
+    added = [name for name in rows.columns if name not in schema.names]
+    return rows.select(*schema.names, *added)
 
 
 def _file_mark(file_month: str) -> str:
     return f"file {file_month}"
-
-
-def _noting_file(table: Table, file_month: str) -> Table:
-    return table.marking(_file_mark(file_month), table.version + 1)

@@ -16,7 +16,7 @@ from tripmill.session import scratch_folder
 from tripmill.sources.frames import dataset_path, read_dataset
 from tripmill.sources.ledger_csv import CsvLedger
 from tripmill.sources.outputs import Outputs
-from tripmill.sources.raw_files import export_monthly_files
+from tripmill.sources.raw_files import export_monthly_files, file_months, raw_file_reader
 from tripmill.sources.table import Table
 from tripmill.sources.zone_csv import write_zone_lookup
 
@@ -33,6 +33,7 @@ class Workspace:
         self.data_dir = data_dir
         self.folder = scratch_folder(spark)
         self.trip_archive = dataset_path(data_dir, "trips")
+        self.read_file = raw_file_reader(spark, self.trip_archive)
         self.raw_folder = self.path("raw")
         self.table_location = self.path("trips")
         self.outputs = Outputs(spark, self.path("output"))
@@ -59,5 +60,11 @@ class Workspace:
         return write_zone_lookup(self.read("zone_lookup"), self.path("zone_lookup.csv"))
 
     def trip_table(self) -> Table:
-        """Create the month-partitioned table from all trips."""
+        """Create the month-partitioned table from all trips, in one pass."""
         return trip_table.create_from_trips(self.spark, self.table_location, self.read("trips"))
+
+    def trip_table_by_file(self) -> Table:
+        """Create the same table file by file, which gives each file folders of its own."""
+        months = file_months(self.read("trips"))
+        table = trip_table.append_files(self.table("trips"), self.read_file, *months)
+        return table if table.exists else self.trip_table()

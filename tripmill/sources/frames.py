@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def literal_rows(
-    spark: SparkSession, records: Sequence[Mapping[str, object]], schema: StructType | str
+    spark: SparkSession, records: Sequence[Sequence[object]], schema: StructType | str
 ) -> DataFrame:
-    """A few records as a DataFrame. Unlike ``createDataFrame`` it starts no Python worker."""
+    """A few tuples as a DataFrame. Unlike ``createDataFrame`` it starts no Python worker."""
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = F.inline(F.from_json(F.lit(json.dumps(list(records))), ArrayType(row_type)))
+    text = json.dumps([dict(zip(row_type.names, record, strict=True)) for record in records])
+    rows = F.inline(F.from_json(F.lit(text), ArrayType(row_type)))
     # The limit tells the optimizer how many rows there are, so it can drop an empty input.
     return spark.range(1, numPartitions=1).select(rows).limit(len(records))

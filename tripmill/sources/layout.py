@@ -49,11 +49,11 @@ def conform(rows: DataFrame, schema: StructType, new_columns: NewColumns = "refu
     return rows.select(*columns, *(new if new_columns == "add" else []))
 
 
-def _converted(given: StructField, wanted: StructField) -> Column:
+def _converted(given: StructField, wanted: StructField) -> Column | str:
+    if (given.name, given.dataType) == (wanted.name, wanted.dataType):
+        return given.name
     value = F.col(given.name)
-    if given.dataType == wanted.dataType:
-        return value.alias(wanted.name)
     converted = value.try_cast(wanted.dataType)
-    refusal = F.raise_error(f"A value of {given.name} does not fit {wanted.dataType.simpleString()}")
     lossless = converted.try_cast(given.dataType).eqNullSafe(value)
-    return F.when(lossless, converted).otherwise(refusal).alias(wanted.name)
+    refusal = f"A value of {given.name} does not fit {wanted.dataType.simpleString()}"
+    return F.when(lossless, converted).otherwise(F.raise_error(refusal)).alias(wanted.name)

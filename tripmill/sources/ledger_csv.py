@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ JOB_RUN_KEY = ["deployment_id", "run_id", "job_type"]
 _LINE_END = "\n"
 
 
+class LedgerEntry(NamedTuple):
+    """One line of the ledger. Only a compute service can report ``total_dcu_hours``."""
+
+    deployment_id: int
+    run_id: str
+    job_type: str
+    batch_id: str
+    duration_seconds: float
+    total_dcu_hours: float | None = None
+
+
 @dataclass(frozen=True)
 class CsvLedger:
     """The ledger of any number of deployments, as a folder that Spark appends to in parallel.

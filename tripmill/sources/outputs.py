@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.errors import MissingInputError
+from tripmill.dates import checked_run_date
+from tripmill.errors import ArgumentError, MissingInputError
 from tripmill.sources import storage
 
 # Some clusters turn the _SUCCESS file off, but it is how a finished output is recognised.
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def checked_run_date(run_date: str) -> str:
-    """Return ``run_date`` if it is a real date written ``YYYYMMDD``; else raise ``ValueError``."""
-    if datetime.strptime(run_date, "%Y%m%d").strftime("%Y%m%d") != run_date:
-        raise ValueError(f"A run date is written YYYYMMDD, not {run_date!r}.")
-    return run_date
-
-
 @dataclass(frozen=True)
 class Outputs:
     """The folders ``<folder>/<output name>/<run date>``."""
@@ -31,7 +25,7 @@ class Outputs:
     def path(self, name: str, run_date: str) -> str:
         """The folder of one output. Both parts are checked, so it is never a wider folder."""
         if not name.isidentifier():
-            raise ValueError(f"An output name is a single word, not {name!r}.")
+            raise ArgumentError(f"An output name is a single word, not {name!r}.")
         return f"{self.folder.rstrip('/')}/{name}/{checked_run_date(run_date)}"
 
     def is_complete(self, name: str, run_date: str) -> bool:
@@ -46,6 +40,14 @@ class Outputs:
 
     def read(self, name: str, run_date: str) -> DataFrame:
         """One date's output. A partly written one is refused."""
+        return self.spark.read.parquet(self._finished_path(name, run_date))
+
+    def read_runs(self, name: str, run_dates: Sequence[str]) -> dict[str, DataFrame]:
+        """The output of each of several dates, all in the layout of the latest."""
+        reader = self.spark.read.schema(self.read(name, max(run_dates)).schema)
+        return {date: reader.parquet(self._finished_path(name, date)) for date in run_dates}
+
+    def _finished_path(self, name: str, run_date: str) -> str:
         if not self.is_complete(name, run_date):
             raise MissingInputError(f"There is no finished output at {self.path(name, run_date)}.")
-        return self.spark.read.parquet(self.path(name, run_date))
+        return self.path(name, run_date)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.dates import checked_month
 from tripmill.errors import MissingInputError
 from tripmill.sources import storage
 
@@ -23,8 +25,9 @@ def raw_file_reader(spark: SparkSession, location: str) -> FileReader:
     An archive tells its files apart by the column ``file_month``.
     """
     if location.endswith(".parquet"):
-        return lambda month: spark.read.parquet(location).where(F.col("file_month") == month)
-    return lambda month: read_monthly_file(spark, _file_path(location, month, FILE_NAME), month)
+        archive = cache(lambda: spark.read.parquet(location))
+        return lambda month: archive().where(F.col("file_month") == month)
+    return lambda month: read_monthly_file(spark, _file_path(location, month), month)
 
 
 def read_monthly_file(spark: SparkSession, path: str, file_month: str) -> DataFrame:
@@ -34,7 +37,7 @@ def read_monthly_file(spark: SparkSession, path: str, file_month: str) -> DataFr
     trips = spark.read.parquet(path)
     if "file_month" in (name.lower() for name in trips.columns):
         return trips
-    return trips.select(F.lit(file_month).alias("file_month"), "*")
+    return trips.select(F.lit(checked_month(file_month)).alias("file_month"), "*")
 
 
 def file_months(trips: DataFrame) -> list[str]:
@@ -43,34 +46,25 @@ def file_months(trips: DataFrame) -> list[str]:
 
 
 def export_monthly_files(
-    rows: DataFrame,
-    raw_folder: str,
-    months: Collection[str] | None = None,
-    month: Column | None = None,
-    file_name: str = FILE_NAME,
+    trips: DataFrame, raw_folder: str, months: Collection[str]
 ) -> dict[str, str]:
-    """Split an archive back into its monthly files, in one pass and changing no row.
+    """Split the files of the given months out of an archive, in one pass and changing no row.
 
-    A row's file is given by ``month``, by default its ``file_month``. If ``months`` are named,
-    exactly those files are written, empty ones too. Returns each file's path, by ascending month.
+    A month without rows gets an empty file. Returns each month's path.
     """
-    spark = rows.sparkSession
-    labelled = rows.withColumn("file", F.col("file_month") if month is None else month)
-    if months is not None:
-        labelled = labelled.where(F.col("file").isin(list(months)))
+    spark = trips.sparkSession
     draft = storage.draft_path(f"{raw_folder.rstrip('/')}/files")
-    labelled.write.partitionBy("file").parquet(draft)
-
-    written = {name.removeprefix("file=") for name in storage.list_folder(spark, draft)}
-    paths = {}
-    for file_month in sorted(written.union(months or ())):
-        paths[file_month] = _file_path(raw_folder, file_month, file_name)
-        if file_month in written:
-            storage.publish(spark, f"{draft}/file={file_month}", paths[file_month])
+    wanted = trips.where(F.col("file_month").isin(list(months)))
+    wanted.withColumn("file", F.col("file_month")).write.partitionBy("file").parquet(draft)
+
+    paths = {month: _file_path(raw_folder, month) for month in months}
+    for month, path in paths.items():
+        if storage.exists(spark, f"{draft}/file={month}"):
+            storage.publish(spark, f"{draft}/file={month}", path)
         else:
-            rows.limit(0).write.parquet(paths[file_month])
+            trips.limit(0).write.parquet(path)
     return paths
 
 
-def _file_path(raw_folder: str, file_month: str, file_name: str) -> str:
-    return f"{raw_folder.rstrip('/')}/{file_name.format(month=file_month)}"
+def _file_path(raw_folder: str, file_month: str) -> str:
+    return f"{raw_folder.rstrip('/')}/{FILE_NAME.format(month=checked_month(file_month))}"

@@ -7,7 +7,8 @@ change writes a new folder, and then a small version file that lists the folders
     <location>/versions/00000003.json
 
 Until that file appears, readers see the previous version. A table that has a ``month`` column
-is partitioned by it. No data file is ever changed or removed.
+is partitioned by it. All rows are read and written by Spark's Parquet source, and no data file
+is ever changed or removed.
 """
 
 from __future__ import annotations
@@ -38,22 +39,34 @@ class Folder(NamedTuple):
     month: str | None = None
 
 
+class Write(NamedTuple):
+    """Rows that have been stored, but that no reader sees until they are committed."""
+
+    id: str
+    schema: StructType
+    folders: frozenset[Folder]
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table as it stood at one version. Changing it returns the next version.
 
-    ``marks`` are named numbers that are saved in the same step as the data. Jobs note there
-    what they have applied (a file, a run, a micro-batch), which makes a retry harmless.
-    ``annotations`` are columns that say what this version's change did to each row it wrote.
+    Attributes:
+        folders: The folders that hold this version's rows.
+        marks: Named numbers that are saved in the same step as the data. Jobs note there what
+            they have applied (a file, a run, a micro-batch), which makes a retry harmless.
+        annotations: Columns that say what this version's change did to each row it wrote.
+        last_write: The id of the write that made this version, empty if it added no rows.
     """
 
     spark: SparkSession
     location: str
     version: int = 0
     schema: StructType = field(default_factory=StructType)
-    annotations: StructType = field(default_factory=StructType)
     folders: frozenset[Folder] = frozenset()
     marks: Mapping[str, int] = field(default_factory=dict)
+    annotations: StructType = field(default_factory=StructType)
+    last_write: str = ""
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Table:
@@ -80,9 +93,10 @@ class Table:
             self,
             version=version,
             schema=StructType.fromJson(saved["schema"]),
-            annotations=StructType.fromJson(saved["annotations"]),
             folders=frozenset(Folder(*folder) for folder in saved["folders"]),
             marks=saved["marks"],
+            annotations=StructType.fromJson(saved["annotations"]),
+            last_write=saved["last_write"],
         )
 
     @property
@@ -95,6 +109,12 @@ class Table:
         """The months that have rows."""
         return {folder.month for folder in self.folders}
 
+    def required(self) -> Table:
+        """This version; raises ``MissingInputError`` if the table has not been created."""
+        if not self.exists:
+            raise MissingInputError(f"There is no table at {self.location}.")
+        return self
+
     def folders_of(self, months: Collection[str | None]) -> frozenset[Folder]:
         """The folders of the given months; None stands for undated rows."""
         return frozenset(folder for folder in self.folders if folder.month in months)
@@ -122,7 +142,7 @@ class Table:
 
     def read_annotated(self) -> DataFrame:
         """All rows with this version's annotations, null for rows that it did not write."""
-        written_now = F.col("write").startswith(f"{self.version:08d}-")
+        written_now = F.col("write") == self.last_write
         notes = [F.when(written_now, F.col(name)).alias(name) for name in self.annotations.names]
         return self._scan(self.folders).select(*self.schema.names, *notes)
 
@@ -132,17 +152,29 @@ class Table:
         expired = map(self.at, range(1, oldest_kept))
         return sorted({old.path_of(folder) for old in expired for folder in old.folders - needed})
 
-    def marking(self, name: str, value: int) -> Table:
-        """This version with a mark that the next commit saves."""
+    def marking(self, name: str, value: int | None = None) -> Table:
+        """This version with a mark for the next commit to save; by default that commit's version."""
+        value = self.version + 1 if value is None else value
         return replace(self, marks={**self.marks, name: value})
 
     def cleared(self) -> Table:
         """This version without columns, rows or marks, so that the next commit starts afresh."""
         return Table(self.spark, self.location, self.version)
 
+    def write(self, rows: DataFrame) -> Write:
+        """Store ``rows`` for a later commit. Several writes may run at the same time."""
+        write_id, partition_columns = uuid.uuid4().hex, _partition_columns(rows.schema)
+        path = self._write_path(write_id)
+        rows.write.partitionBy(partition_columns).parquet(path)
+        months: list[str | None] = [None]
+        if partition_columns:
+            names = [name.removeprefix("month=") for name in storage.list_folder(self.spark, path)]
+            months = [None if name == _NULL_MONTH else name for name in names]
+        return Write(write_id, rows.schema, frozenset(Folder(write_id, month) for month in months))
+
     def commit(
         self,
-        rows: DataFrame | None = None,
+        rows: DataFrame | Write | None = None,
         replacing: Collection[Folder] = (),
         annotations: Sequence[str] = (),
     ) -> Table:
@@ -151,37 +183,31 @@ class Table:
         The columns of ``rows``, other than ``annotations``, become the table's columns. Raises
         ``ConcurrentChangeError`` if this is no longer the latest version.
         """
-        version = self.version + 1
-        fields = self.schema.fields if rows is None else rows.schema.fields
-        written = [] if rows is None else self._write(rows, f"{version:08d}-{uuid.uuid4().hex}")
+        if isinstance(rows, DataFrame):
+            rows = self.write(rows)
+        added = rows or Write("", self.schema, frozenset())
+        columns = StructType([column for column in added.schema if column.name not in annotations])
+        notes = StructType([column for column in added.schema if column.name in annotations])
         saved = {
-            "schema": StructType([f for f in fields if f.name not in annotations]).jsonValue(),
-            "annotations": StructType([f for f in fields if f.name in annotations]).jsonValue(),
-            "folders": sorted(self.folders.difference(replacing).union(written), key=str),
+            "schema": columns.jsonValue(),
+            "folders": sorted(self.folders.difference(replacing) | added.folders, key=str),
             "marks": self.marks,
+            "annotations": notes.jsonValue(),
+            "last_write": added.id,
         }
-        storage.publish_text(self.spark, self._version_path(version), json.dumps(saved))
-        return self.at(version)
-
-    def _write(self, rows: DataFrame, write: str) -> list[Folder]:
-        path, partition_columns = self._write_path(write), _partition_columns(rows.schema)
-        rows.write.partitionBy(partition_columns).parquet(path)
-        if not partition_columns:
-            return [Folder(write)]
-        months = (name.removeprefix("month=") for name in storage.list_folder(self.spark, path))
-        return [Folder(write, None if month == _NULL_MONTH else month) for month in months]
+        storage.publish_text(self.spark, self._version_path(self.version + 1), json.dumps(saved))
+        return self.at(self.version + 1)
 
     def _scan(self, folders: Collection[Folder]) -> DataFrame:
-        if not self.exists:
-            raise MissingInputError(f"There is no table at {self.location}.")
-        schema = StructType([*self.schema, *self.annotations, StructField("write", StringType())])
+        columns = [*self.required().schema, *self.annotations]
+        schema = StructType([*columns, StructField("write", StringType())])
         if not folders:
             return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/data")
         return reader.parquet(*sorted(map(self.path_of, folders)))
 
-    def _write_path(self, write: str) -> str:
-        return f"{self.location}/data/write={write}"
+    def _write_path(self, write_id: str) -> str:
+        return f"{self.location}/data/write={write_id}"
 
     def _version_path(self, version: int) -> str:
         return f"{self.location}/versions/{version:08d}.json"

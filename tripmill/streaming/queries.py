@@ -1,120 +1,101 @@
 """The streaming jobs, run end to end on a dataset folder.
 
-The dataset's files land in an inbox one month after another. The job is stopped after each and
-started again from its checkpoint, and the result is read from the tables that it wrote.
+Each job gets the dataset's first monthly file, is stopped, and is started again from its
+checkpoint once the other files have landed. The result is read from the tables that it wrote.
 """
 
-from __future__ import annotations
-
-import posixpath
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import month_of
 from tripmill.operators.combine import union_all
 from tripmill.plans.revenue.running_totals import read_timeline
 from tripmill.plans.workspace import Workspace
-from tripmill.schemas import BATCH_USAGE_SCHEMA, TASK_RESULT_SCHEMA, TRIP_SCHEMA
-from tripmill.sources import storage
-from tripmill.sources.raw_files import export_monthly_files
-from tripmill.sources.table import Table
+from tripmill.schemas import BATCH_USAGE_SCHEMA, PICKUP, TASK_RESULT_SCHEMA
 from tripmill.streaming import spells, totals, trips, usage
-from tripmill.streaming.runner import StreamJob, read_arrivals
+from tripmill.streaming.replay import Inbox, replay_trips
+
+_FARE = ("pulocationid", PICKUP, "fare_amount")
 
 
 def stream_load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load trip files into the month-partitioned table as they land, each row exactly once."""
-    return _replay_trips(Workspace(spark, data_dir), trips.loading).read()
+    work = Workspace(spark, data_dir)
+    replay_trips(work, lambda arriving: trips.loading(arriving, work.path("trips")))
+    return work.table("trips").read()
 
 
 def stream_enrich_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the pickup borough to arriving trips, and set aside those the lookup does not know."""
     work = Workspace(spark, data_dir)
-    lookup, unmatched = work.read("zone_lookup"), work.path("unmatched")
-    enriched = _replay_trips(work, lambda rows, to: trips.enriching(rows, lookup, to, unmatched))
+    lookup, locations = work.read("zone_lookup"), (work.path("enriched"), work.path("unmatched"))
+    replay_trips(work, lambda arriving: trips.enriching(arriving, lookup, *locations))
     return union_all(
-        table.read().withColumn("matched", F.lit(matched))
-        for table, matched in ((enriched, True), (work.table("unmatched"), False))
+        [
+            work.table("enriched").read().withColumn("matched", F.lit(True)),
+            work.table("unmatched").read().withColumn("matched", F.lit(False)),
+        ]
     )
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each trip on once, although cabs send some again in the same or a later file."""
-    return _replay_trips(Workspace(spark, data_dir), trips.dropping_repeats).read().drop("month")
+    work = Workspace(spark, data_dir)
+    replay_trips(work, lambda arriving: trips.dropping_repeats(arriving, work.path("distinct")))
+    return work.table("distinct").read().drop("month")
 
 
 def stream_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue and trips per zone and payment type current while trips arrive."""
-    return _replay_trips(Workspace(spark, data_dir), totals.revenue_totals).read()
+    work = Workspace(spark, data_dir)
+    needed = ("pulocationid", "payment_type", "total_amount")
+    replay_trips(work, lambda arriving: totals.revenue_totals(arriving, work.path("sums")), needed)
+    return work.table("sums").read()
 
 
 def stream_sliding_tip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the average tip per payment type over seven-day windows that slide by a day."""
-    return totals.read_sliding_tips(_replay_trips(Workspace(spark, data_dir), totals.sliding_tips))
+    work = Workspace(spark, data_dir)
+    needed = (PICKUP, "payment_type", "tip_amount")
+    replay_trips(work, lambda arriving: totals.sliding_tips(arriving, work.path("tips")), needed)
+    return totals.read_sliding_tips(work.table("tips"))
 
 
 def stream_running_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each zone's running fare total, correcting it when late trips come in."""
-    return read_timeline(_replay_trips(Workspace(spark, data_dir), totals.running_fares))
+    work = Workspace(spark, data_dir)
+    replay_trips(work, lambda arriving: totals.running_fares(arriving, work.path("fares")), _FARE)
+    return read_timeline(work.table("fares"))
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly trips and fares per zone, setting aside trips more than a day late."""
     work = Workspace(spark, data_dir)
-    set_aside = work.path("set_aside")
-    hours = _replay_trips(work, lambda rows, to: totals.hourly_demand(rows, to, set_aside))
-    return totals.read_hourly_demand(hours)
+    locations = (work.path("hours"), work.path("set_aside"))
+    replay_trips(work, lambda arriving: totals.hourly_demand(arriving, *locations))
+    return totals.read_hourly_demand(work.table("hours"))
 
 
 def stream_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each zone's unbroken spells of pickups, joining those that a late trip bridges."""
-    return spells.read_spells(_replay_trips(Workspace(spark, data_dir), spells.busy_spells))
+    work = Workspace(spark, data_dir)
+    replay_trips(work, lambda arriving: spells.busy_spells(arriving, work.path("spells")), _FARE)
+    return spells.read_spells(work.table("spells"))
 
 
 def stream_usage_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every try of a job as soon as both its task result and its usage record are in.
 
-    The first month's task results land before any usage record, and all other files after them.
+    The first month's task results land before any usage record, and all other files after a stop.
     """
     work = Workspace(spark, data_dir)
-    tasks = _Inbox(work, "task_results", TASK_RESULT_SCHEMA, month_of("pushed_at"))
-    batches = _Inbox(work, "batch_usage", BATCH_USAGE_SCHEMA, month_of("create_time"))
-    job = usage.usage_ledger(tasks.stream, batches.stream, work.path("result"), work.path("state"))
+    tasks = Inbox(work, "task_results", TASK_RESULT_SCHEMA, month_of("pushed_at"))
+    batches = Inbox(work, "batch_usage", BATCH_USAGE_SCHEMA, month_of("create_time"))
+    job = usage.usage_ledger(tasks.stream, batches.stream, work.path("tries"), work.path("state"))
 
     tasks.land_next()
     job.catch_up(work.path("checkpoint"))
-    for inbox in (batches, tasks):
-        while inbox.pending:
-            inbox.land_next()
+    batches.land_rest()
+    tasks.land_rest()
     job.catch_up(work.path("checkpoint"))
-    return work.table("result").read()
-
-
-class _Inbox:
-    """A folder that receives one table of the dataset file by file, and the stream that reads it."""
-
-    def __init__(self, work: Workspace, name: str, schema: str, month: Column) -> None:
-        self._spark = work.spark
-        self._folder = work.path(f"inbox/{name}")
-        rows, staging = work.read(name), work.path(f"staging/{name}")
-        files = export_monthly_files(rows, staging, month=month, file_name="{month}.parquet")
-        if not files:
-            files = export_monthly_files(rows, staging, ["empty"], month, "{month}.parquet")
-        self.pending = list(files.values())
-        storage.make_folder(self._spark, self._folder)
-        self.stream = read_arrivals(self._spark, self._folder, schema)
-
-    def land_next(self) -> None:
-        path = self.pending.pop(0)
-        storage.publish(self._spark, path, f"{self._folder}/{posixpath.basename(path)}")
-
-
-def _replay_trips(work: Workspace, build: Callable[[DataFrame, str], StreamJob]) -> Table:
-    inbox = _Inbox(work, "trips", TRIP_SCHEMA, F.col("file_month"))
-    job = build(inbox.stream, work.path("result"))
-    while inbox.pending:
-        inbox.land_next()
-        job.catch_up(work.path("checkpoint"))
-    return work.table("result")
+    return work.table("tries").read()

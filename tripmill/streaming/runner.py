@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tripmill.sources import storage
 from tripmill.sources.table import Table
@@ -18,7 +19,7 @@ Update = Callable[[Table, DataFrame], Table]
 
 
 def read_arrivals(
-    spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that land anywhere under ``inbox``, as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
