@@ -10,7 +10,7 @@ from tripmill.plans.ledger import entries, files
 from tripmill.plans.quality.trips import validate
 from tripmill.plans.table.zone_table import merge_lookup
 from tripmill.plans.workspace import Workspace
-from tripmill.sources.ledger_csv import JOB_RUN_KEY
+from tripmill.schemas import JOB_RUN_KEY
 
 
 @pytest.fixture

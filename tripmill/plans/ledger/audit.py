@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.schemas import JOB_TYPES
-from tripmill.sources.ledger_csv import JOB_RUN_KEY
+from tripmill.schemas import JOB_RUN_KEY, JOB_TYPES
 
 
 def ledger_findings(lines: DataFrame, daily_runs: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.parsing import json_string, last_path_segment
-from tripmill.schemas import JOB_TYPES
+from tripmill.schemas import JOB_RUN_KEY, JOB_TYPES, RUN_KEY
 from tripmill.session import checkpointed
-from tripmill.sources.ledger_csv import JOB_RUN_KEY, CsvLedger
+from tripmill.sources.ledger_csv import CsvLedger
 from tripmill.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -27,15 +27,21 @@ FIGURES = ("duration_seconds", "total_dcu_hours")
 
 def job_tries(task_results: DataFrame) -> DataFrame:
     """Each try of a daily job with the ``batch_id`` it handed back, null if it named none."""
-    return task_results.where(F.col("task_id").isin([TASK_PREFIX + job for job in JOB_TYPES])).select(
-        "deployment_id",
-        "run_id",
+    job_tasks = [TASK_PREFIX + job_type for job_type in JOB_TYPES]
+    return task_results.where(F.col("task_id").isin(job_tasks)).select(
+        *RUN_KEY,
         F.substr("task_id", F.lit(len(TASK_PREFIX) + 1)).alias("job_type"),
         "try_number",
         last_path_segment(json_string(F.col("return_value"), "name")).alias("batch_id"),
     )
 
 
+def last_tries(task_results: DataFrame) -> DataFrame:
+    """Per run and job, the ``batch_id`` of its last try. Earlier tries do not stand in for it."""
+    last_batch = F.max_by("batch_id", "try_number")
+    return job_tries(task_results).groupBy(*JOB_RUN_KEY).agg(last_batch.alias("batch_id"))
+
+
 def batch_figures(batch_usage: DataFrame) -> DataFrame:
     """Each batch's state and ledger figures. A figure that is not reported yet is 0."""
     return batch_usage.select(
@@ -55,9 +61,7 @@ def resolve_jobs(task_results: DataFrame, batch_usage: DataFrame) -> DataFrame:
         F.isnull("duration_seconds"), "unknown_batch"
     )
     return checkpointed(
-        job_tries(task_results)
-        .groupBy(*JOB_RUN_KEY)
-        .agg(F.max_by("batch_id", "try_number").alias("batch_id"))
+        last_tries(task_results)
         .join(batch_figures(batch_usage), "batch_id", "left")
         .select(*ENTRY_KEY, *FIGURES, skip_reason.alias("skip_reason"))
     )
@@ -87,10 +91,8 @@ def reported_lines(lines: DataFrame) -> DataFrame:
 
 def sized_lines(lines: DataFrame, daily_runs: DataFrame) -> DataFrame:
     """Reported lines of runs of known size, with ``run_date``, ``input_rows`` and ``tuned``."""
-    runs = daily_runs.where(F.col("input_rows") > 0).select(
-        "deployment_id", "run_id", "run_date", "input_rows", "tuned"
-    )
-    return reported_lines(lines).join(runs, ["deployment_id", "run_id"])
+    runs = daily_runs.select(*RUN_KEY, "run_date", "input_rows", "tuned")
+    return reported_lines(lines).join(runs.where(F.col("input_rows") > 0), RUN_KEY)
 
 
 def with_late_usage(lines: DataFrame, batch_usage: DataFrame) -> DataFrame:

@@ -9,12 +9,9 @@ from tripmill.functions.amounts import thousandths
 from tripmill.functions.parsing import run_order, trailing_number
 from tripmill.operators.split_window import SplitWindow, highest, lowest
 from tripmill.plans.ledger.entries import latest_lines, reported_lines
-from tripmill.schemas import JOB_TYPES
+from tripmill.schemas import JOB_KEY, JOB_TYPES, RUN_KEY
 from tripmill.session import checkpointed
 
-_RUN = ("deployment_id", "run_id")
-_JOB = ("deployment_id", "job_type")
-
 
 def duration_series(entries: DataFrame, tie_break: str = "line_no") -> DataFrame:
     """The daily jobs' entries as numbered points, ready to plot one series per job.
@@ -26,20 +23,20 @@ def duration_series(entries: DataFrame, tie_break: str = "line_no") -> DataFrame
         "run_number", trailing_number(F.col("run_id"))
     )
     order = F.struct(F.isnull("run_number"), "run_number", tie_break)
-    numbered = SplitWindow.sized_for(points, _JOB, order).numbered(points, "point_no")
-    return numbered.select(*_JOB, "point_no", "run_id", "run_number", "duration_seconds")
+    numbered = SplitWindow.sized_for(points, JOB_KEY, order).numbered(points, "point_no")
+    return numbered.select(*JOB_KEY, "point_no", "run_id", "run_number", "duration_seconds")
 
 
 def usage_trend(lines: DataFrame) -> DataFrame:
     """Each job's usage per run, with that of its first run and the change since its last."""
-    runs = _numbered_runs(lines.select(*_RUN).distinct())
-    per_run = checkpointed(_usage_per_run(latest_lines(lines)).join(runs, list(_RUN)))
+    runs = _numbered_runs(lines.select(*RUN_KEY).distinct())
+    per_run = checkpointed(_usage_per_run(latest_lines(lines)).join(runs, RUN_KEY))
     point = F.struct("run_number", "millis")
-    earlier = SplitWindow.sized_for(per_run, _JOB, F.col("run_number")).before(
+    earlier = SplitWindow.sized_for(per_run, JOB_KEY, F.col("run_number")).before(
         per_run, first=lowest(point), previous=highest(point)
     )
     return earlier.select(
-        *_JOB,
+        *JOB_KEY,
         "run_id",
         "run_number",
         (F.col("millis") / 1000).alias("duration_seconds"),
@@ -55,8 +52,8 @@ def usage_matrix(lines: DataFrame) -> DataFrame:
         millis = F.when(F.col("job_type") == job_type, thousandths("duration_seconds"))
         return (F.sum(millis) / 1000).alias(job_type)
 
-    runs = latest_lines(lines).groupBy(*_RUN).agg(*map(usage_of, JOB_TYPES))
-    return _numbered_runs(runs).select(*_RUN, "run_number", *JOB_TYPES)
+    runs = latest_lines(lines).groupBy(*RUN_KEY).agg(*map(usage_of, JOB_TYPES))
+    return _numbered_runs(runs).select(*RUN_KEY, "run_number", *JOB_TYPES)
 
 
 def stability(lines: DataFrame) -> DataFrame:
@@ -69,7 +66,7 @@ def stability(lines: DataFrame) -> DataFrame:
     per_job = (
         _usage_per_run(reported_lines(lines))
         .withColumn("order", run_order(F.col("run_id")))
-        .groupBy(*_JOB)
+        .groupBy(*JOB_KEY)
         .agg(
             F.count("*").alias("run_count"),
             F.min_by(millis, "order").alias("first"),
@@ -83,7 +80,7 @@ def stability(lines: DataFrame) -> DataFrame:
     scatter = (later_runs * later_squares - later_sum * later_sum).cast("double")
     variance = F.try_divide(scatter, later_runs * (later_runs - 1.0))
     return per_job.select(
-        *_JOB,
+        *JOB_KEY,
         "run_count",
         (first.cast("double") / 1000).alias("baseline_seconds"),
         (F.col("last").cast("double") / first).alias("last_over_baseline"),
@@ -94,7 +91,7 @@ def stability(lines: DataFrame) -> DataFrame:
 
 def regressions(lines: DataFrame, history: int = 5, factor: float = 2.0) -> DataFrame:
     """The batches that used over ``factor`` times the median of the job's ``history`` before."""
-    window = SplitWindow.sized_for(lines, _JOB, F.col("line_no"))
+    window = SplitWindow.sized_for(lines, JOB_KEY, F.col("line_no"))
     recent = F.sort_array("recent")
     usual = (recent[(history - 1) // 2] + recent[history // 2]) / 2
     duration = F.col("duration_seconds")
@@ -116,7 +113,7 @@ def regressions(lines: DataFrame, history: int = 5, factor: float = 2.0) -> Data
 
 
 def _usage_per_run(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*_JOB, "run_id").agg(F.sum(thousandths("duration_seconds")).alias("millis"))
+    return lines.groupBy(*JOB_KEY, "run_id").agg(F.sum(thousandths("duration_seconds")).alias("millis"))
 
 
 def _numbered_runs(runs: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from tripmill.operators.combine import join_null_safe
 from tripmill.operators.quantiles import exact_quantiles
 from tripmill.operators.split_window import SplitWindow
 from tripmill.plans.ledger.entries import MILLI_DCU_SECONDS, sized_lines
-
-_JOB = ("deployment_id", "job_type")
+from tripmill.schemas import JOB_KEY
 
 
 def cost_by_tuning(lines: DataFrame, daily_runs: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def cost_by_tuning(lines: DataFrame, daily_runs: DataFrame) -> DataFrame:
     return (
         sized_lines(lines, daily_runs)
         .where(tuned.isNotNull())
-        .groupBy(*_JOB)
+        .groupBy(*JOB_KEY)
         .agg(
             F.count_if(~tuned).alias("untuned_batches"),
             F.count_if(tuned).alias("tuned_batches"),
@@ -46,20 +45,20 @@ def changes_between_batches(batch_usage: DataFrame) -> DataFrame:
         batch_usage.where(F.col("batch_state") == "SUCCEEDED")
         .where(F.isnotnull("job_type") & settings.isNotNull())
         .select(
-            *_JOB,
+            *JOB_KEY,
             "create_time",
             "batch_id",
             settings_in_force(settings).alias("settings"),
             F.when(usage > 0, usage).alias("usage"),
         )
     )
-    window = SplitWindow.sized_for(batches, _JOB, F.struct("create_time", "batch_id"))
+    window = SplitWindow.sized_for(batches, JOB_KEY, F.struct("create_time", "batch_id"))
     before = F.col("earlier")[0]
     return (
         window.previous(batches, "earlier", F.struct("batch_id", "settings", "usage"))
         .where(before["settings"] != settings)
         .select(
-            *_JOB,
+            *JOB_KEY,
             "batch_id",
             before["batch_id"].alias("previous_batch_id"),
             F.inline(changed_settings(before["settings"], settings)),

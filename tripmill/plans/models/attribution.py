@@ -22,10 +22,9 @@ from tripmill.functions.parsing import run_order
 from tripmill.functions.settings import changed_settings, settings_in_force
 from tripmill.operators.combine import broadcast_if_small, labelled, union_all
 from tripmill.plans.ledger.entries import sized_lines
+from tripmill.schemas import JOB_KEY
 from tripmill.session import checkpointed
 
-_JOB = ["deployment_id", "job_type"]
-
 # The effect of a change is trusted by half when this many jobs have made it.
 _JOBS_TO_TRUST = 10
 
@@ -48,7 +47,7 @@ def explain_change(lines: DataFrame, daily_runs: DataFrame, batch_usage: DataFra
         _with_changes(_first_and_last_runs(lines), batch_usage)
         .join(broadcast_if_small(_growth_exponents(lines)), "job_type", "left")
         .select(
-            *_JOB,
+            *JOB_KEY,
             baseline["run_id"].alias("baseline_run_id"),
             latest["run_id"].alias("latest_run_id"),
             baseline["duration_seconds"].alias("baseline_seconds"),
@@ -68,7 +67,7 @@ def explain_change(lines: DataFrame, daily_runs: DataFrame, batch_usage: DataFra
     # The logarithmic mean of the two usages turns effects into seconds that add up exactly.
     scale = F.coalesce(F.try_divide("change_seconds", "log_change"), "baseline_seconds")
     return effects.select(
-        *_JOB,
+        *JOB_KEY,
         "baseline_run_id",
         "latest_run_id",
         "baseline_seconds",
@@ -85,7 +84,7 @@ def _first_and_last_runs(lines: DataFrame) -> DataFrame:
     line = F.struct("run_id", "batch_id", "duration_seconds", "input_rows", "tuned")
     return (
         lines.withColumn("order", F.struct("run_date", run_order(F.col("run_id"))))
-        .groupBy(*_JOB)
+        .groupBy(*JOB_KEY)
         .agg(
             F.min_by(line, F.struct("order", -F.col("line_no"))).alias("baseline"),
             F.max_by(line, F.struct("order", "line_no")).alias("latest"),
@@ -98,7 +97,7 @@ def _growth_exponents(lines: DataFrame) -> DataFrame:
     """Per job type, how usage follows size within one deployment and tuning state."""
     points = (F.log("duration_seconds"), F.log("input_rows"))
     return (
-        lines.groupBy(*_JOB, "tuned")
+        lines.groupBy(*JOB_KEY, "tuned")
         .agg(F.regr_sxy(*points).alias("together"), F.regr_sxx(*points).alias("spread"))
         .groupBy("job_type")
         .agg(F.try_divide(F.sum("together"), F.sum("spread")).alias("exponent"))
@@ -119,7 +118,7 @@ def _with_changes(jobs: DataFrame, batch_usage: DataFrame) -> DataFrame:
         jobs = jobs.join(record, F.col(f"{end}.batch_id") == F.col(f"{end}_batch"), "left")
     oldest = (
         known.where(F.col("batch_state") == "SUCCEEDED")
-        .groupBy(*_JOB)
+        .groupBy(*JOB_KEY)
         .agg(F.min_by("settings", F.struct("create_time", "batch_id")).alias("oldest_settings"))
     )
 
@@ -132,7 +131,7 @@ def _with_changes(jobs: DataFrame, batch_usage: DataFrame) -> DataFrame:
         changed_settings(F.coalesce("baseline_settings", "oldest_settings"), F.col("latest_settings")),
         changed_settings(tuning("baseline"), tuning("latest")),
     )
-    return jobs.join(oldest, _JOB, "left").withColumn(
+    return jobs.join(oldest, JOB_KEY, "left").withColumn(
         "changes", F.flatten(F.array_compact(differences))
     )
 

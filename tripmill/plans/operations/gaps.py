@@ -1,0 +1,29 @@
+"""Days on which a deployment produced no output. The scheduler does not make up for them."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def days_without_success(daily_runs: DataFrame) -> DataFrame:
+    """Each stretch of run dates without a successful run, between two that have one.
+
+    ``attempted_days`` of the ``missed_days`` had runs that failed or never ended; on the others
+    none was started. The window holds one row per date, however many runs a deployment has.
+    """
+    day = F.try_to_date("run_date", "yyyyMMdd")
+    in_order = Window.partitionBy("deployment_id").orderBy("day")
+    return (
+        daily_runs.groupBy("deployment_id", day.alias("day"))
+        .agg(F.bool_or(F.col("run_state") == "success").alias("succeeded"))
+        .where(F.isnotnull("day"))
+        .withColumn("place", F.row_number().over(in_order))
+        .where("succeeded")
+        .select(
+            "deployment_id",
+            F.date_add(F.lag("day").over(in_order), 1).alias("first_missed"),
+            F.date_sub("day", 1).alias("last_missed"),
+            (F.datediff("day", F.lag("day").over(in_order)) - 1).alias("missed_days"),
+            (F.col("place") - F.lag("place").over(in_order) - 1).alias("attempted_days"),
+        )
+        .where(F.col("missed_days") > 0)
+    )

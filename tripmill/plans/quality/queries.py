@@ -6,7 +6,7 @@ from tripmill.plans.daily.jobs import JOINS, MEMORY, SCALING, run_job
 from tripmill.plans.quality import profiles
 from tripmill.plans.quality.lookup import join_coverage, lookup_verdicts
 from tripmill.plans.quality.reconcile import reconcile
-from tripmill.plans.quality.trips import delivery_audit, edition_difference, validate
+from tripmill.plans.quality.trips import billing_audit, delivery_audit, edition_difference, validate
 from tripmill.plans.workspace import RUN_DATES, Workspace
 from tripmill.session import side_by_side
 from tripmill.sources.frames import read_dataset
@@ -35,6 +35,11 @@ def audit_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_audit(read_dataset(spark, data_dir, "trips"))
 
 
+def audit_billed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file and meter vendor, the trips whose total is not the sum of its eight parts."""
+    return billing_audit(read_dataset(spark, data_dir, "trips"))
+
+
 def diff_reissued_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the rows that differ between a loaded file and its corrected edition."""
     trips = read_dataset(spark, data_dir, "trips")

@@ -1,4 +1,4 @@
-"""Checks of raw trip files: unusable rows, repeated deliveries and reissued editions."""
+"""Checks of raw trip files: unusable rows, repeated deliveries, wrong totals and new editions."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, TimestampNTZType
 
-from tripmill.functions.amounts import exact_sum
+from tripmill.functions.amounts import cents, exact_sum
 from tripmill.functions.times import month_index, month_of
 from tripmill.operators.combine import labelled
 from tripmill.schemas import PICKUP
@@ -16,6 +16,16 @@ from tripmill.sources.layout import conform, require_columns
 from tripmill.sources.raw_files import file_months
 
 _AMOUNTS = ("fare_amount", "tip_amount", "total_amount")
+_PARTS_OF_TOTAL = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
 _NEEDED_COLUMNS = {
     "file_month": StringType,
     PICKUP: TimestampNTZType,
@@ -114,6 +124,33 @@ def delivery_audit(trips: DataFrame) -> DataFrame:
     )
 
 
+def billing_audit(trips: DataFrame) -> DataFrame:
+    """Per file and vendor, how far billed totals are from the sum of their parts, to the cent.
+
+    A missing part counts as 0, and trips without a total are left out. ``usual_gap`` is the most
+    frequent difference, the lowest on a tie; it tends to name the charge that a meter mishandles.
+    """
+    parts = sum(F.coalesce(cents(name), F.lit(0)) for name in _PARTS_OF_TOTAL)
+    gap, count = F.col("gap"), F.col("count")
+
+    def sum_where(condition: Column, value: Column) -> Column:
+        return F.sum(F.when(condition, value).otherwise(0))
+
+    return (
+        trips.where(F.isnotnull("total_amount"))
+        .groupBy("file_month", "vendorid", (cents("total_amount") - parts).alias("gap"))
+        .count()
+        .groupBy("file_month", "vendorid")
+        .agg(
+            F.sum(count).alias("trip_count"),
+            sum_where(gap != 0, count).alias("mismatched_trips"),
+            (sum_where(gap > 0, gap * count) / 100).alias("overbilled"),
+            (sum_where(gap < 0, -gap * count) / 100).alias("underbilled"),
+            (F.min_by(gap, F.when(gap != 0, F.struct(-count, gap))) / 100).alias("usual_gap"),
+        )
+    )
+
+
 def edition_difference(trips: DataFrame, reissued: DataFrame) -> DataFrame:
     """The distinct rows whose number of copies differs between a file and its new edition."""
     new = conform(reissued, trips.schema, new_columns="ignore")

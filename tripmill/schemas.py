@@ -6,6 +6,11 @@ DROPOFF = "tpep_dropoff_datetime"
 # The four daily jobs, as the scheduler and the ledger name them.
 JOB_TYPES = ("job_a_joins", "job_b_scaling", "job_c_skew", "job_d_memory")
 
+# Run ids and job types recur across deployments, so each is identified within its deployment.
+RUN_KEY = ["deployment_id", "run_id"]
+JOB_KEY = ["deployment_id", "job_type"]
+JOB_RUN_KEY = ["deployment_id", "run_id", "job_type"]
+
 TRIP_SCHEMA = """
     file_month string, vendorid bigint,
     tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz,

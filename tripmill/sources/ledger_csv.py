@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.errors import MissingInputError
+from tripmill.schemas import JOB_RUN_KEY
 from tripmill.sources import csv_format, storage
 from tripmill.sources.frames import literal_rows
 
@@ -22,7 +23,6 @@ LEDGER_FILE_COLUMNS = {
 }
 LEDGER_COLUMNS = {"deployment_id": "bigint", **LEDGER_FILE_COLUMNS}
 LEDGER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LEDGER_COLUMNS.items())
-JOB_RUN_KEY = ["deployment_id", "run_id", "job_type"]
 
 # Left to guess, the reader takes a carriage return inside a quoted value for the line end.
 _LINE_END = "\n"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.combine import labelled, union_all
 from tripmill.plans.ledger.entries import batch_figures, job_tries
-from tripmill.sources.ledger_csv import JOB_RUN_KEY
+from tripmill.schemas import JOB_RUN_KEY
 from tripmill.sources.table import Table
 from tripmill.streaming.runner import StreamJob
 
