@@ -53,6 +53,7 @@ RUN_IDS = [
     "",
 ]
 
+BAD_IDS = ["4.0", "\t4", "4\n", "٤", "9" * 22, "  ", None]
 LOOKUP = [
     ("1", "North", "One", "Core"),
     ("1", "North", "One", "Core"),
@@ -60,7 +61,7 @@ LOOKUP = [
     ("2", None, "Twö\nagain", "N/A"),
     ("-3", " ", "Back\\slash", "#Outer"),
     ("7", "South", "Unused", "Outer"),
-    *[(bad, "South", "Bad id", "Outer") for bad in ("4.0", "\t4", "4\n", "٤", "9" * 22, "  ", None)],
+    *[(bad, "South", "Bad id", "Outer") for bad in BAD_IDS],
     (None, None, None, None),
 ]
 
@@ -143,7 +144,10 @@ def _trip(pick) -> dict:
 def _daily_run(pick, deployment: int, run_id: str) -> tuple:
     state = pick(["success", "success", "failed", "running"])
     size, tuned = pick([10, 5000, 10**12, 10**12, 0, None]), pick([True, True, False, False, None])
-    return (deployment, run_id, pick(["20230101", "20230320"]), state, None, None, size, tuned)
+    run_date = pick(["20230101", "20230102", "20230105", "20230320", "20230320"])
+    started = at(pick(PICKUPS[14:17]))
+    ended = pick([None, *(started + timedelta(seconds=s) for s in (-1, 0, 0.25, 600, 3600, 4200))])
+    return (deployment, run_id, run_date, state, started, ended, size, tuned)
 
 
 def _return_value(pick) -> str | None:

@@ -48,8 +48,8 @@ def trips_frame(spark: SparkSession, trips: Iterable[Mapping]) -> DataFrame:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    columns = _as_arrow(result).columns
+    return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
@@ -70,9 +70,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL gives."""
-    got, wanted = actual.toArrow(), run_sql(sql, data_dir)
+    got, wanted = _as_arrow(actual), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     assert_rows(got, rows_of(wanted))
 
@@ -82,6 +82,10 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float | None)]
     inexact = [float(f"{value:.9g}") for value in row if isinstance(value, float)]

@@ -20,7 +20,8 @@ def trips(data_dir):
 
 
 def by_key(values: pd.Series, keys: pd.Series) -> dict:
-    return {None if pd.isna(key) else key: group for key, group in values.groupby(keys, dropna=False)}
+    groups = values.groupby(keys, dropna=False)
+    return {None if pd.isna(key) else key: group for key, group in groups}
 
 
 def test_fare_quantiles_are_real_fares_near_their_rank(spark, data_dir, trips):
@@ -48,11 +49,11 @@ def test_distinct_counts_follow_the_table(spark, data_dir, trips):
 
 
 def test_sketches_skip_nulls_forget_deleted_months_and_load_once(spark, tmp_path):
-    january = [trip("2023-01-05"), trip(None, dolocationid=None), trip("2023-02-01", dolocationid=7)]
-    stored = Table.open(spark, str(tmp_path))
-    for _ in range(2):
-        stored = sketches.store_sketches(stored, trips_frame(spark, january), "2023-01")
-    stored = sketches.store_sketches(stored, trips_frame(spark, january[2:]), "2023-02")
+    resent = trip("2023-02-01", dolocationid=7)
+    january = [trip("2023-01-05"), trip(None, dolocationid=None), resent]
+    files = {"2023-01": trips_frame(spark, january), "2023-02": trips_frame(spark, [resent])}
+    stored = sketches.store_sketches(Table.open(spark, str(tmp_path)), files.get, "2023-01")
+    stored = sketches.store_sketches(stored, files.get, "2023-01", "2023-02")
     assert_rows(
         sketches.distinct_per_run(stored, [1, 2, 4]), [(1, 3, 2, 2), (2, 4, 2, 2), (4, 3, 1, 1)]
     )
@@ -62,7 +63,8 @@ def test_sketches_skip_nulls_forget_deleted_months_and_load_once(spark, tmp_path
 def test_hot_routes_are_all_found_with_close_counts(spark, data_dir, trips, partitions):
     exact = trips.groupby(["file_month", "pulocationid", "dolocationid"]).size()
     sizes = exact.groupby("file_month").sum()
-    routes = sketches.hot_routes(spark.read.parquet(f"{data_dir}/trips.parquet").repartition(partitions))
+    spread = spark.read.parquet(f"{data_dir}/trips.parquet").repartition(partitions)
+    routes = sketches.hot_routes(spread)
     found = {row[:3]: row[3:] for row in rows_of(routes)}
 
     assert {key for key, count in exact.items() if count >= 0.002 * sizes[key[0]]} <= found.keys()
@@ -97,7 +99,7 @@ def test_sample_depends_on_the_seed_but_not_on_partitioning(spark, tmp_path, con
 
 
 def test_copies_of_one_row_are_drawn_separately(spark, tmp_path):
-    copies = spark.range(10_000).select(F.lit(1).alias("payment_type"), F.lit(2.0).alias("tip_amount"))
-    copies.write.parquet(str(tmp_path / "copies"))
+    copies = spark.range(10_000).withColumns({"payment_type": F.lit(1), "tip_amount": F.lit(2.0)})
+    copies.drop("id").write.parquet(str(tmp_path / "copies"))
     stored = spark.read.parquet(str(tmp_path / "copies"))
     assert 400 < write_tip_sample(stored, str(tmp_path / "sample"), 500, 0).count() < 600

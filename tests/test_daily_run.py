@@ -21,7 +21,8 @@ def deployment(spark, tmp_path):
     trips = trips_frame(spark, [trip("2023-01-09"), trip("2023-02-09", file_month="2023-02")])
     published = trips.withColumnRenamed("pulocationid", "PULocationID")
     export_monthly_files(published, f"{tmp_path}/raw", ["2023-01", "2023-02"])
-    (tmp_path / "zones.csv").write_text('"LocationID","Borough","Zone","service_zone"\n1,"North",,\n')
+    lookup = '"LocationID","Borough","Zone","service_zone"\n1,"North",,\n'
+    (tmp_path / "zones.csv").write_text(lookup)
     names = ("raw", "zones.csv", "trips", "output", "ledger", "progress")
     return Deployment(*(str(tmp_path / name) for name in names))
 
@@ -48,7 +49,8 @@ def test_running_fares_tie_skip_nulls_and_start_with_undated_trips(spark):
     trips = trips_frame(spark, [trip(time, fare_amount=fare) for time, fare in fares])
     totals = [None, 0.3, 0.3, 0.3]
     assert_rows(
-        running_fare(trips), [(1, at(time), fare, total) for (time, fare), total in zip(fares, totals)]
+        running_fare(trips),
+        [(1, at(time), fare, total) for (time, fare), total in zip(fares, totals)],
     )
 
 
@@ -96,7 +98,9 @@ def test_only_a_real_date_names_an_output_folder(spark, run_date):
         Outputs(spark, "output").path("joins", run_date)
 
 
-def test_the_command_line_runs_days_and_reports_on_them(spark, deployment, outputs, tmp_path, capsys):
+def test_the_command_line_runs_days_and_reports_on_them(
+    spark, deployment, outputs, tmp_path, capsys
+):
     report = ["report", "--ledger", deployment.ledger_folder, "--save-to", f"{tmp_path}/report"]
     assert main(report) == 1
     assert "There is no ledger" in capsys.readouterr().err
@@ -110,3 +114,7 @@ def test_the_command_line_runs_days_and_reports_on_them(spark, deployment, outpu
     assert main(report) == 0
     points = spark.read.parquet(f"{tmp_path}/report").where("job_type = 'job_c_skew'")
     assert_rows(points.select("point_no", "run_number"), [(1, 20230101), (2, 20230102)])
+
+    assert main([*report[:-1], f"{tmp_path}/matrix", "--view", "matrix"]) == 0
+    runs = spark.read.parquet(f"{tmp_path}/matrix").dropna().select("run_id", "run_number")
+    assert_rows(runs, [("run_20230101", 1), ("run_20230102", 2)])

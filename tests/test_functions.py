@@ -60,7 +60,8 @@ def test_runs_are_ordered_by_instant_then_number_then_text(spark):
         "ü",
     ]
     run_ids = frame(spark, "run_id string", [(run_id,) for run_id in reversed(in_order)])
-    assert [row.run_id for row in run_ids.sort(parsing.run_order(F.col("run_id"))).collect()] == in_order
+    ordered = run_ids.sort(parsing.run_order(F.col("run_id")))
+    assert [row.run_id for row in ordered.collect()] == in_order
 
 
 def test_sums_are_exact_and_null_without_values(spark):

@@ -9,7 +9,7 @@ from tests.support import assert_rows, dataset, frame, rows_of, run_sql, trip, t
 from tripmill.plans.ledger.entries import sized_lines
 from tripmill.plans.models import cash, demand, queries, tips, usage
 from tripmill.plans.models.attribution import explain_change
-from tripmill.plans.models.tariff import fit_tariffs
+from tripmill.plans.models.tariff import fit_tariffs, off_tariff_trips
 from tripmill.schemas import BATCH_USAGE_SCHEMA, DROPOFF, JOB_TYPES, PICKUP
 from tripmill.sources.frames import read_dataset
 from tripmill.sources.table import Table
@@ -29,7 +29,7 @@ def read_trips(size: str) -> pd.DataFrame:
 
 @every_size
 def test_tip_model_beats_the_mean_tip_on_the_next_file(spark, size):
-    card = read_trips(size).query("payment_type == 1 and 0 < fare_amount <= 500 and tip_amount >= 0")
+    card = read_trips(size).query("payment_type == 1 & 0 < fare_amount <= 500 & tip_amount >= 0")
     result = queries.predict_card_tip(spark, dataset(size)).toPandas()
 
     assert len(result) == (card.file_month == "2023-03").sum()
@@ -46,7 +46,8 @@ def test_tip_model_has_own_rates_for_busy_zones_only(spark, tmp_path):
         + [trip(None, pulocationid=2, tip_amount=9.0)]
     )
     model = tips.train_tip_model(Table.open(spark, str(tmp_path)), trips_frame(spark, history))
-    new = frame(spark, "pulocationid long, fare_amount double", [(z, 20.0) for z in (1, 2, 3, None)])
+    fares = [(zone, 20.0) for zone in (1, 2, 3, None)]
+    new = frame(spark, "pulocationid long, fare_amount double", fares)
     assert_rows(
         tips.with_predicted_tip(new, model),
         [(1, 20.0, 6.0), (2, 20.0, 2.0), (3, 20.0, 2.0), (None, 20.0, 2.0)],
@@ -104,12 +105,45 @@ def test_tariffs_equal_a_direct_least_squares_fit(spark):
     assert_rows(queries.fit_fare_tariff(spark, dataset("sf0.01")), expected)
 
 
-def test_tariff_is_exact_for_a_perfect_meter_and_null_where_not_unique(spark):
-    def metered(vendor, miles, minutes):
-        fare = 3 + 2 * miles + 0.5 * minutes
-        values = {"ratecodeid": 1.0, "trip_distance": miles, "fare_amount": fare}
-        return trip("2023-01-01 10:00", f"2023-01-01 10:{minutes:02d}", vendorid=vendor, **values)
+def metered(vendor, miles, minutes):
+    fare = 3 + 2 * miles + 0.5 * minutes
+    values = {"ratecodeid": 1.0, "trip_distance": miles, "fare_amount": fare}
+    return trip("2023-01-01 10:00", f"2023-01-01 10:{minutes:02d}", vendorid=vendor, **values)
+
+
+def test_off_tariff_fares_equal_those_of_a_direct_fit(spark):
+    trips = read_trips("sf0.01").query("ratecodeid == 1 and fare_amount > 0")
+    trips = trips.assign(one=1, minutes=(trips[DROPOFF] - trips[PICKUP]).dt.total_seconds() / 60)
+    terms, expected = ["one", "trip_distance", "minutes"], []
+    for _, group in trips.groupby(["file_month", "vendorid"], dropna=False):
+        usable = group.query("fare_amount <= 500 & 0 < trip_distance <= 100 & 0 < minutes <= 180")
+        if len(usable) >= 30:
+            prices, squares, *_ = np.linalg.lstsq(usable[terms], usable.fare_amount)
+            due = group[terms] @ prices
+            off = (group.fare_amount - due).abs() > max(5 * (squares[0] / len(usable)) ** 0.5, 5)
+            expected += zip(group.fare_amount[off], due[off])
+    result = queries.flag_off_tariff_fares(spark, dataset("sf0.01"))
+    assert expected
+    assert_rows(result.select("fare_amount", "tariff_fare"), expected)
+
+
+def test_only_standard_charges_with_readings_and_a_tariff_can_be_off_it(spark):
+    usual = metered(None, 2.0, 10)
+    oddities = [
+        {"fare_amount": 900.0},
+        {"trip_distance": 1000.0},
+        {"fare_amount": 14.0},
+        {"fare_amount": -900.0},
+        {"fare_amount": 900.0, "ratecodeid": 5.0},
+        {"fare_amount": 900.0, "trip_distance": None},
+        {"fare_amount": 900.0, "vendorid": 7},
+    ]
+    trips = [metered(None, 1.0 + n % 7, n) for n in range(1, 60)]
+    flagged = off_tariff_trips(trips_frame(spark, trips + [usual | odd for odd in oddities]))
+    assert_rows(flagged.select("fare_amount", "trip_distance"), [(900.0, 2.0), (12.0, 1000.0)])
 
+
+def test_tariff_is_exact_for_a_perfect_meter_and_null_where_not_unique(spark):
     trips = [metered(None, 1.0 + n % 7, n) for n in range(1, 31)]
     trips += [metered(1, n * 0.3, n) for n in range(1, 31)]
     trips += [metered(2, 1.1, n) for n in range(1, 31)]
@@ -138,10 +172,10 @@ def test_forecast_against_each_zones_mean(spark, size, limit):
 def test_forecast_does_not_see_the_forecast_week(spark):
     trips, zones = (read_dataset(spark, dataset("sf0.001"), name) for name in ("trips", "zones"))
     with_week, without = (
-        demand.forecast_demand(rows, zones, date(2023, 1, 1), date(2023, 3, 25)).drop("actual_trips")
+        demand.forecast_demand(rows, zones, date(2023, 1, 1), date(2023, 3, 25))
         for rows in (trips, trips.where(F.col(PICKUP) < "2023-03-25"))
     )
-    assert rows_of(with_week) == rows_of(without)
+    assert rows_of(with_week.drop("actual_trips")) == rows_of(without.drop("actual_trips"))
 
 
 @every_size
@@ -172,7 +206,8 @@ def test_few_profiles_each_get_their_own_cluster(spark, hours):
 
 @every_size
 def test_usage_model_beats_each_jobs_geometric_mean(spark, size):
-    tables = (read_dataset(spark, dataset(size), name) for name in ("performance_log", "daily_runs"))
+    names = ("performance_log", "daily_runs")
+    tables = (read_dataset(spark, dataset(size), name) for name in names)
     lines = sized_lines(*tables).where(F.col("job_type").isin(*JOB_TYPES)).toPandas()
     history = lines[lines.run_date < "20230320"]
     result = queries.predict_job_usage(spark, dataset(size)).toPandas()
@@ -244,4 +279,5 @@ def test_planted_causes_are_recovered(spark):
     )
     grown_and_changed = result.where("deployment_id = 1").collect()
     shares = {row.setting or row.cause: row.share for row in grown_and_changed}
-    assert shares == pytest.approx({"data_growth": 2, "memory": -1, "label": 0, "chance": 0}, abs=0.06)
+    planted = {"data_growth": 2, "memory": -1, "label": 0, "chance": 0}
+    assert shares == pytest.approx(planted, abs=0.06)

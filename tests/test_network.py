@@ -76,7 +76,7 @@ def test_travel_times_take_lower_medians_and_the_fewest_legs(spark):
     [
         {node: node + 1 if node < 70 else None for node in range(71)},
         {node: (node + 1) % 37 for node in range(37)},
-        {node: random.Random(node).choice([None, *range(60)] if node % 4 else [None]) for node in range(60)},
+        {n: random.Random(n).choice([None, *range(60)] if n % 4 else [None]) for n in range(60)},
     ],
     ids=["long chain", "long cycle", "forest"],
 )

@@ -8,7 +8,10 @@ import pytest
 from tests.support import dataset, physical_plan
 from tripmill.plans.daily.jobs import JOINS, MEMORY, SCALING, SKEW
 from tripmill.plans.features.zone_days import day_features
-from tripmill.plans.quality.trips import delivery_audit, edition_difference
+from tripmill.plans.ledger.files import judged_lines
+from tripmill.plans.ledger.trends import file_duration_series
+from tripmill.plans.quality.editions import edition_difference
+from tripmill.plans.quality.trips import delivery_audit
 from tripmill.plans.revenue.reports import top_routes
 from tripmill.plans.workspace import Workspace
 
@@ -70,7 +73,7 @@ def test_a_month_filter_prunes_partitions(table):
 
 
 def test_the_date_range_reaches_the_scan(work):
-    features = day_features(work.read("trips"), work.read("zones"), date(2023, 2, 8), date(2023, 2, 9))
+    features = day_features(work.trips, work.read("zones"), date(2023, 2, 8), date(2023, 2, 9))
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2023-02-01T00:00)" in physical_plan(features)
 
 
@@ -83,3 +86,9 @@ def test_whole_rows_are_shuffled_once_in_audits(work):
 def test_rankings_are_cut_before_their_shuffle(work):
     plan = physical_plan(top_routes(work.read("trips"), work.read("zones")))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize("parse", [judged_lines, file_duration_series])
+def test_ledger_files_are_shuffled_once_and_before_they_are_split(work, parse):
+    plan = physical_plan(parse(work.read("log_files")))
+    assert len(shuffles(plan)) == 1 and plan.index("posexplode") < plan.index("Exchange")

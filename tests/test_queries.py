@@ -1,14 +1,32 @@
-"""Every ready-made query against the plain SQL that states its result."""
+"""Every ready-made query against the plain SQL that states its result.
+
+A query on a few rows leaves most cores idle. So the queries selected for a test are all started
+at once, each in a session of its own, and each test case waits for its own result.
+"""
+
+import math
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_data import write_dataset
-from tests.support import assert_matches_sql, dataset
+from tests.support import assert_matches_sql, dataset, physical_plan, rows_of
 from tripmill.catalog import all_queries, plain_sql
+from tripmill.operators.split_window import SLICE_ROWS_SETTING
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 
+# Every key of more than two rows is hot, no join is small, and the clock has gaps.
+ADVERSE_SETTINGS = {
+    SLICE_ROWS_SETTING: 2,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
+SLOW_OPERATORS = "CartesianProduct|NestedLoopJoin|EvalPython"
+
 # These report on fixed runs or outputs, and so have rows even when there is no input.
 ROWS_WITHOUT_INPUT = {
     "approx_distinct_by_run": 4,
@@ -18,33 +36,59 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def started_queries(request, spark, data_dir, settings):
+    """Yields the future result of each query that a test using the calling fixture will ask for."""
+
+    def run(name):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        result = QUERIES[name](session, data_dir)
+        assert not re.search(SLOW_OPERATORS, physical_plan(result))
+        return result.toArrow()
+
+    cases = [case for case in request.session.items if request.fixturename in case.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(run, name) for name in (c.callspec.params["name"] for c in cases)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"), empty=True)
+def on_given(request, spark):
+    yield from started_queries(request, spark, dataset("sf0.01"), {})
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    yield from started_queries(request, spark, awkward_dir, ADVERSE_SETTINGS)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, tmp_path_factory):
+    empty_dir = write_dataset(tmp_path_factory.mktemp("empty"), empty=True)
+    yield from started_queries(request, spark, empty_dir, {})
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_given_dataset(spark, name):
-    query, data_dir = QUERIES[name], dataset("sf0.01")
-    assert_matches_sql(query(spark, data_dir), plain_sql(query), data_dir)
+def test_on_the_given_dataset(on_given, name):
+    assert_matches_sql(on_given[name].result(), plain_sql(QUERIES[name]), dataset("sf0.01"))
 
 
-@pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_rows_with_hot_keys_and_daylight_saving(spark, configure, awkward_dir, name):
-    configure("spark.sql.session.timeZone", "America/New_York")
-    result = QUERIES[name](spark, awkward_dir)
+def test_on_awkward_rows_with_hot_keys_and_daylight_saving(on_awkward, awkward_dir, name):
+    result = on_awkward[name].result()
     if name in WITH_SQL:
         assert_matches_sql(result, plain_sql(QUERIES[name]), awkward_dir)
     else:
-        assert result.toArrow().column_names == result.columns
+        numbers = [value for row in rows_of(result) for value in row if isinstance(value, float)]
+        assert all(map(math.isfinite, numbers))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_on_empty_tables(on_empty, name):
+    assert len(on_empty[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

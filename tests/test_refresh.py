@@ -19,7 +19,9 @@ def test_the_summary_follows_every_kind_of_change(spark, tmp_path):
         lambda t: trip_table.append_trips(t, rows(trip("2023-01-02", pulocationid=None))),
         compaction.compact,
         lambda t: trip_table.delete_months(t, {"2023-01"}),
-        lambda t: trip_table.merge_trips(trip_table.append_trips(t, rows(unpriced)), rows(corrected)),
+        lambda t: trip_table.merge_trips(
+            trip_table.append_trips(t, rows(unpriced)), rows(corrected)
+        ),
         lambda t: trip_table.create_from_trips(spark, t.location, rows(trip(None, payment_type=2))),
     ]
     trips, summary = (Table.open(spark, f"{tmp_path}/{name}") for name in ("trips", "summary"))
@@ -27,16 +29,17 @@ def test_the_summary_follows_every_kind_of_change(spark, tmp_path):
         trips = change(trips)
         summary = refresh_summary(summary, trips)
         assert refresh_summary(Table.open(spark, summary.location), trips) == summary
-        assert_rows(
-            read_summary(summary).select("pulocationid", "payment_type", "total_revenue", "trip_count"),
-            rows_of(revenue_per_zone_and_payment(trips.read())),
-        )
+        recomputed = revenue_per_zone_and_payment(trips.read())
+        assert_rows(read_summary(summary).select(recomputed.columns), rows_of(recomputed))
 
 
 def test_late_trips_correct_later_totals_and_leave_earlier_months_alone(spark, tmp_path):
-    stored = [trip(None), trip("2023-01-05"), trip("2023-02-09"), trip("2023-01-05", pulocationid=None)]
-    late = [trip("2023-02-01", fare_amount=1.0), trip("2023-03-01", pulocationid=None, fare_amount=None)]
-    first = running_totals.add_trips(Table.open(spark, str(tmp_path)), trips_frame(spark, stored), "a")
+    stored = [trip(None), trip("2023-01-05"), trip("2023-02-09")]
+    stored += [trip("2023-01-05", pulocationid=None)]
+    late = [trip("2023-02-01", fare_amount=1.0)]
+    late += [trip("2023-03-01", pulocationid=None, fare_amount=None)]
+    empty = Table.open(spark, str(tmp_path))
+    first = running_totals.add_trips(empty, trips_frame(spark, stored), "a")
     second = running_totals.add_trips(first, trips_frame(spark, late), "b")
 
     assert_rows(

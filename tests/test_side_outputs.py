@@ -40,7 +40,8 @@ def test_merging_the_lookup_quarantines_bad_ids_and_can_be_repeated(work):
     once = merge_lookup(work.table("zones").commit(work.read("zones")), lookup_path, quarantine)
     twice = merge_lookup(once, lookup_path, quarantine)
     assert_rows(twice.read(), rows_of(once.read()))
-    assert_rows(twice.read_annotated().select("merge_action").distinct(), [("kept",), ("unchanged",)])
+    actions = twice.read_annotated().select("merge_action").distinct()
+    assert_rows(actions, [("kept",), ("unchanged",)])
     assert_rows(work.table("quarantine").read().groupBy("zone").count(), [("Bad id", 7), (None, 1)])
 
 

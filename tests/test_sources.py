@@ -6,13 +6,13 @@ import pytest
 
 from tests.support import assert_rows, frame
 from tripmill.errors import MissingInputError, SchemaError, TripmillError
-from tripmill.plans.ledger.files import split_lines
-from tripmill.plans.ledger.trends import duration_series
+from tripmill.plans.ledger.trends import file_duration_series
 from tripmill.session import CHECKPOINT_DIR_SETTING, shared_folder
 from tripmill.sources.ledger_csv import LEDGER_COLUMNS, LEDGER_SCHEMA, CsvLedger, read_ledger_file
 from tripmill.sources.zone_csv import ZONE_COLUMNS, read_zone_lookup, write_zone_lookup
 
-ODD_TEXTS = [" padded ", " ", 'a "b", c', '"', "back\\", "two\nlines", "cr\rlf\r\n", "#1", "Zé", "N/A"]
+ODD_TEXTS = [" padded ", " ", 'a "b", c', '"', "back\\", "two\nlines", "cr\rlf\r\n"]
+ODD_TEXTS += ["#1", "Zé", "N/A"]
 LOOKUP_SCHEMA = ", ".join(f"{name} string" for name in ZONE_COLUMNS)
 
 
@@ -23,7 +23,8 @@ def test_lookup_text_survives_the_file(spark, tmp_path):
 
 
 def test_lookup_columns_are_found_by_name(spark, tmp_path):
-    (tmp_path / "zones.csv").write_text("Zone,note,LocationID,service_zone,Borough\r\nz,n,007,,b\r\n")
+    text = "Zone,note,LocationID,service_zone,Borough\r\nz,n,007,,b\r\n"
+    (tmp_path / "zones.csv").write_text(text)
     assert_rows(read_zone_lookup(spark, f"{tmp_path}/zones.csv"), [("007", "b", "z", None)])
 
 
@@ -58,9 +59,10 @@ def test_the_ledgers_files_make_one_csv_with_one_header(spark, tmp_path):
 def test_a_single_ledger_file_is_reported_in_run_order(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no ledger"):
         read_ledger_file(spark, f"{tmp_path}/log.csv")
-    (tmp_path / "log.csv").write_text("run_10,job_c_skew,b,1,0\nrun_9,job_c_skew,b,None,0\ntorn,job")
+    text = "run_10,job_c_skew,b,1,0\nrun_9,job_c_skew,b,None,0\ntorn,job"
+    (tmp_path / "log.csv").write_text(text)
     assert_rows(
-        duration_series(split_lines(read_ledger_file(spark, f"{tmp_path}/log.csv", 5))),
+        file_duration_series(read_ledger_file(spark, f"{tmp_path}/log.csv", 5)),
         [(5, "job_c_skew", 1, "run_9", 9, None), (5, "job_c_skew", 2, "run_10", 10, 1.0)],
     )
 

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -42,8 +44,11 @@ def test_up_to_includes_ties_and_puts_nulls_first(spark, tiny_slices, rows):
 
     data = frame(spark, SCHEMA, rows).repartition(3)
     assert_rows(
-        SplitWindow.sized_for(data, ["key"], F.col("place")).up_to(data, **all_three()),
-        [(*r, *aggregates([v for k, p, v in rows if k == r[0] and reaches(r[1], p)])) for r in rows],
+        SplitWindow.over(data, ["key"], F.col("place")).up_to(**all_three()),
+        [
+            (*row, *aggregates([v for k, p, v in rows if k == row[0] and reaches(row[1], p)]))
+            for row in rows
+        ],
     )
 
 
@@ -55,8 +60,11 @@ def test_before_leaves_ties_out(spark, tiny_slices, rows):
 
     data = frame(spark, SCHEMA, rows).repartition(3)
     assert_rows(
-        SplitWindow.sized_for(data, ["key"], F.col("place")).before(data, **all_three()),
-        [(*r, *aggregates([v for k, p, v in rows if k == r[0] and follows(r[1], p)])) for r in rows],
+        SplitWindow.over(data, ["key"], F.col("place")).before(**all_three()),
+        [
+            (*row, *aggregates([v for k, p, v in rows if k == row[0] and follows(row[1], p)]))
+            for row in rows
+        ],
     )
 
 
@@ -66,32 +74,44 @@ def test_previous_reaches_across_several_slices(spark, tiny_slices, count):
     rows += [(1, 25, None), (1, 26, 260), (2, 0, 7)]
     values = {(key, place): value for key, place, value in rows}
     data = frame(spark, SCHEMA, rows)
-    window = SplitWindow.sized_for(data, ["key"], F.col("place"))
+    window = SplitWindow.over(data, ["key"], F.col("place"))
     assert window.most_cuts > count
     assert_rows(
-        window.previous(data, "earlier", F.col("value"), count),
+        window.previous("earlier", F.col("value"), count),
         [(k, p, v, [values.get((k, p - 1 - back)) for back in range(count)]) for k, p, v in rows],
     )
 
 
+def test_preceding_rows_of_an_aggregate_whose_source_has_a_hot_key(spark, tiny_slices):
+    rows = [(key, place, place % 7 or None) for key in (1, None) for place in range(20)]
+    source = frame(spark, SCHEMA, rows * 2)
+    window = SplitWindow.over(source.distinct(), ["key"], F.struct("place"), source)
+    assert window.most_cuts > 1
+    assert_rows(
+        window.preceding(**all_three()),
+        [(*r, *aggregates([v for k, p, v in rows if k == r[0] and p < r[1]])) for r in rows],
+    )
+
+
 def test_cuts_from_other_rows_change_no_result(spark, tiny_slices):
     measured = frame(spark, SCHEMA, [(1, place, 0) for place in range(0, 40, 3)])
     rows = [(key, place, 0) for key in (1, 2) for place in range(-5, 50)]
-    window = SplitWindow.sized_for(measured, ["key"], F.col("place"))
-    assert_rows(window.numbered(frame(spark, SCHEMA, rows), "n"), [(*r, r[1] + 6) for r in rows])
+    window = SplitWindow.over(measured, ["key"], F.col("place"))
+    window = replace(window, rows=frame(spark, SCHEMA, rows))
+    assert_rows(window.numbered("n"), [(*r, r[1] + 6) for r in rows])
 
 
 def test_without_a_hot_key_the_plan_is_one_plain_window(spark):
     data = frame(spark, SCHEMA, [(1, 1, 1), (2, 1, 1)])
-    plan = physical_plan(SplitWindow.sized_for(data, ["key"], F.col("place")).numbered(data, "n"))
+    plan = physical_plan(SplitWindow.over(data, ["key"], F.col("place")).numbered("n"))
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
 @pytest.mark.parametrize("key_count, tasks, is_split", [(3, 8, True), (9, 8, False), (9, 64, True)])
-def test_keys_are_split_once_they_exceed_a_tasks_share(spark, configure, key_count, tasks, is_split):
+def test_keys_are_split_beyond_a_tasks_share(spark, configure, key_count, tasks, is_split):
     configure("spark.sql.shuffle.partitions", tasks)
     data = spark.range(900_000).withColumn("key", F.col("id") % key_count)
-    assert (SplitWindow.sized_for(data, ["key"], F.col("id")).most_cuts > 0) == is_split
+    assert (SplitWindow.over(data, ["key"], F.col("id")).most_cuts > 0) == is_split
 
 
 @pytest.mark.parametrize(
@@ -102,8 +122,9 @@ def test_keys_are_split_once_they_exceed_a_tasks_share(spark, configure, key_cou
 def test_one_huge_key_is_spread_over_all_tasks(spark, configure, place):
     configure(SLICE_ROWS_SETTING, 500)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    data = spark.range(0, 200_000, numPartitions=64).selectExpr("1 AS key", f"{place} AS place", "id")
-    split = SplitWindow.sized_for(data, ["key"], F.col("place")).up_to(data, sum=total(F.col("id")))
+    ids = spark.range(0, 200_000, numPartitions=64)
+    data = ids.selectExpr("1 AS key", f"{place} AS place", "id")
+    split = SplitWindow.over(data, ["key"], F.col("place")).up_to(sum=total(F.col("id")))
 
     per_task = split.groupBy(F.spark_partition_id()).agg(F.count("sum").alias("rows")).collect()
     assert max(task.rows for task in per_task) < 200_000 / 5

@@ -99,7 +99,7 @@ def test_a_try_is_logged_as_soon_as_both_sides_are_in(spark, tmp_path):
     schemas = {"tasks": TASK_RESULT_SCHEMA, "batches": BATCH_USAGE_SCHEMA}
     for name in schemas:
         (tmp_path / name).mkdir()
-    streams = [read_arrivals(spark, f"{tmp_path}/{name}", schema) for name, schema in schemas.items()]
+    streams = [read_arrivals(spark, f"{tmp_path}/{name}", schemas[name]) for name in schemas]
     job = usage.usage_ledger(*streams, f"{tmp_path}/ledger", f"{tmp_path}/state")
 
     def task(number):
@@ -108,7 +108,8 @@ def test_a_try_is_logged_as_soon_as_both_sides_are_in(spark, tmp_path):
     def logged_after(name, *rows):
         frame(spark, schemas[name], rows).write.mode("append").parquet(f"{tmp_path}/{name}")
         job.catch_up(f"{tmp_path}/checkpoint")
-        return sorted(row.batch_id for row in Table.open(spark, f"{tmp_path}/ledger").read().collect())
+        ledger = Table.open(spark, f"{tmp_path}/ledger")
+        return sorted(row.batch_id for row in ledger.read().collect())
 
     assert logged_after("batches", {"batch_id": "b1"}) == []
     assert logged_after("tasks", task(1), task(2)) == ["b1"]

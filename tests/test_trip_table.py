@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -92,8 +94,9 @@ def test_a_file_that_does_not_fit_is_refused(spark, january, drift, complaint):
 
 
 def test_a_number_that_would_change_is_refused(spark, january):
+    fractional = trips_frame(spark, TRIPS).withColumn("vendorid", F.lit(1.5))
     with pytest.raises(SparkRuntimeException, match="vendorid does not fit bigint"):
-        trip_table.append_trips(january, trips_frame(spark, TRIPS).withColumn("vendorid", F.lit(1.5)))
+        trip_table.append_trips(january, fractional)
     assert Table.open(spark, january.location) == january
 
 
@@ -169,14 +172,14 @@ def fragmented(spark, tmp_path):
 
 
 def test_compaction_meets_the_target_and_changes_no_row(fragmented):
-    (february,) = fragmented.folders_of({"2023-02"})
-    target = sum(compaction.file_sizes(fragmented)[february]) // 3 + 1
+    february = Path(fragmented.location).glob("data/*/month=2023-02/*.parquet")
+    target = sum(file.stat().st_size for file in february) // 3 + 1
     compacted = compaction.compact(fragmented, target)
-    assert compaction.files_per_month(compacted)["2023-02"] == 3
+    assert dict(compaction.files_per_month(compacted).collect())["2023-02"] == 3
     assert_rows(compacted.read(), rows_of(fragmented.read()))
 
     whole = compaction.compact(compacted)
-    assert set(compaction.files_per_month(whole).values()) == {1}
+    assert {row.file_count for row in compaction.files_per_month(whole).collect()} == {1}
     assert compaction.compact(whole) == whole
 
 

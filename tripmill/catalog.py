@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +21,20 @@ def all_queries() -> dict[str, Query]:
     found = {}
     for info in pkgutil.walk_packages(tripmill.__path__, "tripmill."):
         if info.name.endswith(".queries"):
-            for name, member in vars(importlib.import_module(info.name)).items():
-                defined_here = inspect.isfunction(member) and member.__module__ == info.name
-                if defined_here and not name.startswith("_"):
-                    found[name] = member
+            found |= public_functions(importlib.import_module(info.name))
     return found
 
 
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines itself, by name and in their order."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
+    }
+
+
 def plain_sql(query: Query) -> str | None:
     """DuckDB SQL over the dataset's tables with the same result, if SQL can state it."""
     package = query.__module__.rpartition(".")[0]

@@ -1,4 +1,8 @@
-"""Strict readers for values that arrive as text. Bad text gives null, never an error."""
+"""Strict readers for values that arrive as text. Bad text gives null, never an error.
+
+Text is matched against a pattern before it is cast. Spark's casts accept more than is meant here,
+and each one that fails costs an exception inside the task.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,7 +10,7 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 _TRAILING_DIGITS = r"(?<![0-9])[0-9]++\z"
-_RUN_INSTANT = r"__(\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?))\z"
+_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _TIME_WITHOUT_SECONDS = r"T\d\d:\d\d(?!:)"
 _LARGEST_BIGINT = 2**63 - 1
 
@@ -18,8 +22,8 @@ def whole_number(text: Column) -> Column:
 
 def finite_number(text: Column) -> Column:
     """A decimal number with optional sign and exponent. ``nan`` and overflows give null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def trailing_number(text: Column) -> Column:
@@ -29,8 +33,9 @@ def trailing_number(text: Column) -> Column:
 
 def run_instant(run_id: Column) -> Column:
     """The ISO 8601 instant that follows ``__`` in a run id, null if there is none."""
-    text = F.regexp_extract(run_id, _RUN_INSTANT, 1)
-    return F.try_to_timestamp(F.regexp_replace(text, _TIME_WITHOUT_SECONDS, "$0:00"))
+    text = F.substring_index(run_id, "__", -1)
+    instant = F.try_to_timestamp(F.regexp_replace(text, _TIME_WITHOUT_SECONDS, "$0:00"))
+    return F.when(run_id.contains("__") & text.rlike(_INSTANT), instant)
 
 
 def run_order(run_id: Column) -> Column:

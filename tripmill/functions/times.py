@@ -15,6 +15,11 @@ def month_of(time: str) -> Column:
     return F.col(time).cast("date").cast("string").substr(1, 7)
 
 
+def start_of_month(time: str) -> Column:
+    """The first day of a time column's month. It is a much cheaper grouping key than the text."""
+    return F.trunc(F.col(time).cast("date"), "month")
+
+
 def month_index(month: str) -> Column:
     """A ``YYYY-MM`` column as a number that grows by one each calendar month."""
     return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")

@@ -34,6 +34,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def narrowed_to(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the ``stored`` rows whose keys occur in ``arrivals``, for an exact match to follow.
+
+    If the arrivals are few, their hashes are broadcast, so that a long history is scanned but not
+    shuffled. Otherwise all stored rows are returned.
+    """
+    if arrivals.count() > MAX_BROADCAST_ROWS:
+        return stored
+    hashes = F.broadcast(arrivals.select(F.xxhash64(*keys).alias("_hash")))
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

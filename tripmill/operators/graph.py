@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.errors import ArgumentError
 from tripmill.operators.combine import MAX_BROADCAST_ROWS, broadcast_if_small, union_all
 from tripmill.session import checkpointed
 
@@ -26,8 +27,8 @@ def stationary_distribution(
     iterated until one step moves less than ``tolerance`` in all.
     """
     if not 0 <= damping < 1:
-        raise ValueError("The damping must be at least 0 and below 1.")
-    ends = union_all([links.select("source", "weight"), links.select(F.col("target").alias("source"))])
+        raise ArgumentError("The damping must be at least 0 and below 1.")
+    ends = union_all([links.select("source", "weight"), links.select("target").toDF("source")])
     nodes = checkpointed(ends.groupBy("source").agg(F.sum("weight").alias("outflow")))
     even_share = 1 / max(nodes.count(), 1)
 
@@ -43,14 +44,12 @@ def stationary_distribution(
     transitions = broadcast_if_small(transitions)
     tasks = 1 + transitions.count() // MAX_BROADCAST_ROWS
     start = F.when(F.isnotnull("node.id"), even_share).otherwise(0.0)
+    share = (F.sum(F.col("share") * F.col("p")) + (1 - damping) * start).alias("share")
+    change = F.sum(F.col("change") * F.col("p")).alias("change")
 
     def step(state: DataFrame) -> DataFrame:
-        return (
-            state.join(transitions, "node")
-            .groupBy(F.col("to").alias("node"))
-            .agg(*[F.sum(F.col(name) * F.col("p")).alias(name) for name in ("share", "change")])
-            .withColumn("share", F.col("share") + (1 - damping) * start)
-        )
+        moved = state.join(transitions, "node").drop("node").withColumnRenamed("to", "node")
+        return moved.groupBy("node").agg(share, change)
 
     # The difference between successive steps obeys the same recurrence, so it is carried along.
     state = nodes.select(node.alias("node")).withColumns({"share": start, "change": F.lit(0.0)})

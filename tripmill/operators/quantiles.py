@@ -27,16 +27,11 @@ def exact_quantiles(
     Spark's ``percentile`` gathers a group's values in one task's memory. Here equal values are
     counted before the shuffle, and a running count over them finds each position.
     """
-    histogram = checkpointed(
-        rows.where(value.isNotNull()).groupBy(*keys, value.alias("_value")).count()
-    )
+    histogram = rows.where(value.isNotNull()).groupBy(*keys, value.alias("_value")).count()
     # A key's size travels as a row with a null value, which sorts first. That saves a join.
     sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("_size"))
-    counted = SplitWindow.sized_for(histogram, keys, F.col("_value")).up_to(
-        union_all([histogram, sizes]),
-        _reached=total(F.col("count")),
-        value_count=total(F.col("_size")),
-    )
+    window = SplitWindow.over(checkpointed(union_all([histogram, sizes])), keys, F.col("_value"))
+    counted = window.up_to(_reached=total(F.col("count")), value_count=total(F.col("_size")))
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_reached") > position, F.col("_value")))

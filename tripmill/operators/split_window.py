@@ -68,30 +68,36 @@ def lowest(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class SplitWindow:
-    """A window partitioned by ``keys`` and ordered by ``order``, nulls first; null is a key.
+    """``rows`` partitioned by ``keys`` and ordered by ``order``, nulls first; null is a key.
 
     ``cuts`` holds a sorted array for each key that is split, and ``most_cuts`` is the length of
-    the longest. Use ``sized_for`` to find them.
+    the longest. Use ``over`` to find them.
     """
 
+    rows: DataFrame
     keys: Sequence[str]
     order: Column
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
     @classmethod
-    def sized_for(cls, rows: DataFrame, keys: Sequence[str], order: Column) -> SplitWindow:
+    def over(
+        cls, rows: DataFrame, keys: Sequence[str], order: Column, source: DataFrame | None = None
+    ) -> SplitWindow:
         """Measure the keys of ``rows``, and choose cuts if one exceeds a task's fair share.
 
-        The window may then be applied to these rows or to any that are spread like them, such
-        as an aggregate of them. Measuring reads ``rows`` once or twice, so pass a plain scan or
-        a checkpoint.
+        That reads ``rows`` several times, which suits a plain scan or a checkpoint. For costlier
+        rows, name the ``source`` scan that they were reduced from. It is measured in their place,
+        and only if it has an oversized key are they checkpointed.
         """
-        row_count, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+        sizes = (rows if source is None else source).groupBy(*keys).count()
+        row_count, largest = sizes.agg(F.sum("count"), F.max("count")).first()
         fair_share, slice_rows = _share_and_slice_rows(rows.sparkSession, row_count or 0)
         if (largest or 0) <= max(fair_share, slice_rows):
-            return cls(keys, order)
+            return cls(rows, keys, order)
 
+        if source is not None:
+            rows = checkpointed(rows)
         spacing = min(_SAMPLE_ROWS_PER_CUT, slice_rows)
         cuts = checkpointed(
             rows.sample(spacing / slice_rows, seed=0)
@@ -102,36 +108,42 @@ class SplitWindow:
             .agg(F.sort_array(F.collect_set("_order")).alias("_cuts"))
         )
         most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        return cls(keys, order) if most_cuts is None else cls(keys, order, cuts, most_cuts)
+        if most_cuts is None:
+            return cls(rows, keys, order)
+        return cls(rows, keys, order, cuts, most_cuts)
 
-    def up_to(self, rows: DataFrame, **columns: Running) -> DataFrame:
+    def up_to(self, **columns: Running) -> DataFrame:
         """Add aggregates over the key's rows up to this one, all rows tied with it included."""
-        return self._running(rows, columns, include_ties=True)
+        return self._running(columns, by_range=True, inclusive=True)
 
-    def before(self, rows: DataFrame, **columns: Running) -> DataFrame:
+    def before(self, **columns: Running) -> DataFrame:
         """Add aggregates over the key's strictly earlier rows, for an integer order.
 
         They are null for a row whose order is null.
         """
-        return self._running(rows, columns, include_ties=False)
+        return self._running(columns, by_range=True, inclusive=False)
 
-    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+    def preceding(self, **columns: Running) -> DataFrame:
+        """Add aggregates over the key's earlier rows, for an order of any type without ties."""
+        return self._running(columns, by_range=False, inclusive=False)
+
+    def numbered(self, name: str) -> DataFrame:
         """Number each key's rows from 1, for an order without ties."""
-        return self.up_to(rows, **{name: total(F.lit(1))})
+        return self._running({name: total(F.lit(1))}, by_range=False, inclusive=True)
 
-    def previous(self, rows: DataFrame, name: str, value: Column, count: int = 1) -> DataFrame:
+    def previous(self, name: str, value: Column, count: int = 1) -> DataFrame:
         """Add an array with the ``value`` of each of the ``count`` rows before, nearest first.
 
         Its entries are null where the key has no such row. The order must be without ties.
         """
-        steps = range(1, count + 1)
 
         def lags(*keys: str) -> Column:
-            return F.array(*[F.lag(value, step).over(_in_order(*keys)) for step in steps])
+            window = _in_order(*keys)
+            return F.array(*[F.lag(value, step).over(window) for step in range(1, count + 1)])
 
-        ordered = rows.withColumn("_order", self.order)
+        ordered = self.rows.withColumn("_order", self.order)
         if self.cuts is None:
-            return ordered.select(*rows.columns, lags(*self.keys).alias(name))
+            return ordered.select(*self.rows.columns, lags(*self.keys).alias(name))
 
         sliced, slice_key = self._sliced(ordered), [*self.keys, "_slice"]
         backwards = Window.partitionBy(*slice_key).orderBy(F.desc("_order"))
@@ -149,42 +161,41 @@ class SplitWindow:
         local = sliced.withColumn("_local", F.slice(lags(*slice_key), 1, in_slice))
         earlier = F.concat("_local", F.coalesce("_carried", F.array_repeat(F.lit(None), count)))
         joined = join_null_safe(local, F.broadcast(carried), slice_key, "left")
-        return joined.select(*rows.columns, F.slice(earlier, 1, count).alias(name))
+        return joined.select(*self.rows.columns, F.slice(earlier, 1, count).alias(name))
 
     def _running(
-        self, rows: DataFrame, columns: Mapping[str, Running], include_ties: bool
+        self, columns: Mapping[str, Running], by_range: bool, inclusive: bool
     ) -> DataFrame:
-        last_in_frame = Window.currentRow if include_ties else -1
-
-        def so_far(running: Running, *keys: str) -> Column:
-            frame = _in_order(*keys).rangeBetween(Window.unboundedPreceding, last_in_frame)
-            result = running.aggregate(running.value).over(frame)
-            return result if include_ties else F.when(F.isnotnull("_order"), result)
-
-        ordered = rows.withColumn("_order", self.order)
+        def so_far(*keys: str) -> dict[str, Column]:
+            window = _in_order(*keys)
+            between = window.rangeBetween if by_range else window.rowsBetween
+            frame = between(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+            results = {}
+            for name, running in columns.items():
+                result = running.aggregate(running.value).over(frame)
+                results[name] = result if inclusive else F.when(F.isnotnull("_order"), result)
+            return results
+
+        ordered = self.rows.withColumn("_order", self.order)
         if self.cuts is None:
-            results = [so_far(running, *self.keys).alias(name) for name, running in columns.items()]
-            return ordered.select(*rows.columns, *results)
+            return ordered.withColumns(so_far(*self.keys)).drop("_order")
 
         sliced, slice_key, tied = self._sliced(ordered), [*self.keys, "_slice"], _in_tied_slice()
         # Tied rows need nothing of each other, so they are salted apart. The salt does not depend
         # on the order in which rows are read, so a retried task assigns it alike.
         local = sliced.withColumn("_salt", F.when(tied, F.spark_partition_id())).withColumns(
-            {
-                name: F.when(~tied, so_far(running, *slice_key, "_salt"))
-                for name, running in columns.items()
-            }
+            {name: F.when(~tied, result) for name, result in so_far(*slice_key, "_salt").items()}
         )
-        carried = self._carried(sliced.where("_is_split"), columns, include_ties)
+        carried = self._carried(sliced.where("_is_split"), columns, inclusive)
         results = [
             running.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name)
             for name, running in columns.items()
         ]
         joined = join_null_safe(local, F.broadcast(carried), slice_key, "left")
-        return joined.select(*rows.columns, *results)
+        return joined.select(*self.rows.columns, *results)
 
     def _carried(
-        self, sliced: DataFrame, columns: Mapping[str, Running], include_ties: bool
+        self, sliced: DataFrame, columns: Mapping[str, Running], inclusive: bool
     ) -> DataFrame:
         """Per slice, the part of each aggregate that is the same for all of its rows."""
         per_slice = sliced.groupBy(*self.keys, "_slice").agg(
@@ -195,7 +206,7 @@ class SplitWindow:
         carried = []
         for name, running in columns.items():
             value = running.aggregate(F.col(name)).over(earlier_slices)
-            if include_ties:
+            if inclusive:
                 value = running.combine(value, F.when(_in_tied_slice(), F.col(name)))
             carried.append(value.alias(f"_carried_{name}"))
         return per_slice.select(*self.keys, "_slice", *carried)
@@ -236,4 +247,4 @@ def _in_order(*keys: str) -> WindowSpec:
 
 
 def _in_tied_slice() -> Column:
-    return F.col("_slice") % 2 != 0
+    return F.expr("_slice % 2 != 0")

@@ -1,7 +1,6 @@
 """The approximate jobs, run end to end on a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmill.plans.approximate import sketches
 from tripmill.plans.approximate.tip_sample import estimate_tips, write_tip_sample
@@ -18,9 +17,8 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct routes and zone-time keys after each change, from stored sketches."""
     work = Workspace(spark, data_dir)
-    trips, stored = work.read("trips"), work.table("sketches")
-    for month in DEFAULT_SCHEDULE.files:
-        stored = sketches.store_sketches(stored, trips.where(F.col("file_month") == month), month)
+    files = DEFAULT_SCHEDULE.files
+    stored = sketches.store_sketches(work.table("sketches"), work.read_file, *files)
     return sketches.distinct_per_run(stored, [run_number_of(date) for date in CHANGE_DATES])
 
 
@@ -34,4 +32,4 @@ def approx_tip_from_sample(
 ) -> DataFrame:
     """The average tip per payment type, from a written sample in which rare types survive."""
     work = Workspace(spark, data_dir)
-    return estimate_tips(write_tip_sample(work.read("trips"), work.path("sample"), size, seed))
+    return estimate_tips(write_tip_sample(work.trips, work.path("sample"), size, seed))

@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import month_of
+from tripmill.operators.combine import labelled
 from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, Schedule
+from tripmill.plans.table.trip_table import per_month
 from tripmill.schemas import PICKUP
+from tripmill.sources.raw_files import FileReader
 from tripmill.sources.table import Table
 
 # The rank of an approximate quantile is off by at most one part in this many.
@@ -30,7 +32,8 @@ _MERGE_GROUPS = 256
 
 def fare_quantiles(trips: DataFrame) -> DataFrame:
     """Each pickup zone's median and tail fares; each is a real fare, within 0.05% in rank."""
-    quantiles = F.percentile_approx("fare_amount", list(_FARE_QUANTILES.values()), _QUANTILE_ACCURACY)
+    fractions = list(_FARE_QUANTILES.values())
+    quantiles = F.percentile_approx("fare_amount", fractions, _QUANTILE_ACCURACY)
     return (
         trips.where(F.isnotnull("fare_amount"))
         .groupBy("pulocationid")
@@ -41,24 +44,24 @@ def fare_quantiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def store_sketches(sketches: Table, trips: DataFrame, file_month: str) -> Table:
-    """Add a row count and distinct-count sketches per pickup month of one file, once.
+def store_sketches(sketches: Table, read_file: FileReader, *months: str) -> Table:
+    """Add a row count and distinct-count sketches per pickup month of each given file, once.
 
     Sketches cannot subtract. Keeping one per file and month lets a deleted month be left out.
     """
-    if file_month in sketches.marks:
-        return sketches
 
     def sketch(first: str, second: str) -> Column:
         pair = F.when(F.isnotnull(first) & F.isnotnull(second), F.xxhash64(first, second))
         return F.hll_sketch_agg(pair, _SKETCH_BITS)
 
-    rows = trips.groupBy(month_of(PICKUP).alias("pickup_month")).agg(
-        F.lit(file_month).alias("file_month"),
-        F.count("*").alias("trip_count"),
-        *[sketch(*pair).alias(name) for name, pair in _DISTINCT_PAIRS.items()],
-    )
-    return sketches.marking(file_month).commit(rows)
+    figures = [sketch(*pair).alias(name) for name, pair in _DISTINCT_PAIRS.items()]
+
+    def summary(file_month: str) -> DataFrame:
+        cells = per_month(read_file(file_month), [], F.count("*").alias("trip_count"), *figures)
+        # Under its own name the month would partition the table into files of one row each.
+        return labelled(cells, file_month=file_month).withColumnRenamed("month", "pickup_month")
+
+    return sketches.append_once({month: summary(month) for month in months})
 
 
 def distinct_per_run(
@@ -67,8 +70,10 @@ def distinct_per_run(
     """The table's rows and estimated distinct pairs after each run, from the sketches alone."""
 
     def state(number: int) -> Column:
+        is_held = schedule.holds(number)
+
         def held(name: str) -> Column:
-            return F.when(schedule.holds(number), F.col(name))
+            return F.when(is_held, F.col(name))
 
         return F.struct(
             F.lit(number).alias("run_number"),

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.amounts import cents
 from tripmill.operators.combine import labelled, union_all
+from tripmill.operators.summary import add_up
 from tripmill.plans.daily.jobs import JOINS, MEMORY, SCALING, SKEW
+from tripmill.sources.frames import literal_rows
 from tripmill.sources.outputs import Outputs
 
 
@@ -21,12 +23,15 @@ def control_totals(outputs: Outputs, run_dates: Sequence[str]) -> DataFrame:
         SKEW.output_name: F.sum("average_tip"),
         MEMORY.output_name: _money_total("running_total_fare"),
     }
-    figures = []
+    # Every output starts at zero rows, so that an empty one is reported too.
+    zeros = [(run_date, name, 0) for run_date in run_dates for name in totals]
+    layout = "run_date string, output_name string, row_count bigint"
+    figures = [literal_rows(outputs.spark, zeros, layout)]
     for name, total in totals.items():
-        controls = [F.count("*").alias("row_count"), total.alias("column_total")]
-        for run_date, rows in outputs.read_runs(name, run_dates).items():
-            figures.append(labelled(rows.agg(*controls), run_date=run_date, output_name=name))
-    return union_all(figures)
+        per_run = outputs.read_runs(name, run_dates).groupBy("run_date")
+        controls = per_run.agg(F.count("*").alias("row_count"), total.alias("column_total"))
+        figures.append(labelled(controls, output_name=name))
+    return add_up(union_all(figures), ["run_date", "output_name"])
 
 
 def _money_total(amount: str) -> Column:

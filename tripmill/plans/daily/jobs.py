@@ -56,8 +56,8 @@ def running_fare(trips: DataFrame, key: str = "pulocationid") -> DataFrame:
     Undated trips come first. A key too large for one task is split over many.
     """
     fares = trips.select(key, PICKUP, "fare_amount")
-    window = SplitWindow.sized_for(fares, [key], F.col(PICKUP))
-    totals = window.up_to(fares, running_cents=total(cents("fare_amount")))
+    window = SplitWindow.over(fares, [key], F.col(PICKUP))
+    totals = window.up_to(running_cents=total(cents("fare_amount")))
     return totals.select(*fares.columns, (F.col("running_cents") / 100).alias("running_total_fare"))
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.operators.combine import labelled, union_all
 from tripmill.plans.daily.controls import control_totals
 from tripmill.plans.daily.drill import run_until_stopped
 from tripmill.plans.daily.jobs import DAILY_JOBS, JOINS, MEMORY, SCALING, SKEW, Job, run_job
 from tripmill.plans.daily.run import Deployment, run_day, run_id_of
 from tripmill.plans.table import trip_table
 from tripmill.plans.workspace import RUN_DATES, Workspace
+from tripmill.schemas import PICKUP
 from tripmill.sources.frames import literal_rows
 
 
@@ -20,23 +20,26 @@ def enrich_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_zone_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume job: revenue and trips per pickup zone and payment type."""
-    return _run_on_all_trips(Workspace(spark, data_dir), SCALING)
+    work = Workspace(spark, data_dir, (PICKUP, "pulocationid", "payment_type", "total_amount"))
+    return _run_on_all_trips(work, SCALING)
 
 
 def tip_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skew job: average tip and trips per payment type."""
-    return _run_on_all_trips(Workspace(spark, data_dir), SKEW)
+    work = Workspace(spark, data_dir, (PICKUP, "payment_type", "tip_amount"))
+    return _run_on_all_trips(work, SKEW)
 
 
 def running_fare_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The memory job: the running total of fares per pickup zone, in pickup order."""
-    return _run_on_all_trips(Workspace(spark, data_dir), MEMORY)
+    work = Workspace(spark, data_dir, (PICKUP, "pulocationid", "fare_amount"))
+    return _run_on_all_trips(work, MEMORY)
 
 
 def overwrite_run_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two dates' revenue outputs, after the later one was redone on the trips without January."""
     work = Workspace(spark, data_dir)
-    trips = trip_table.with_month(work.read("trips"))
+    trips = trip_table.with_month(work.trips)
     runs = [
         ("20230102", trips.where(F.col("file_month").isin("2023-01", "2023-02"))),
         ("20230103", trips),
@@ -44,8 +47,7 @@ def overwrite_run_output(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     for run_date, rows in runs:
         work.outputs.write(SCALING.output_name, run_date, SCALING.compute(rows))
-    written = work.outputs.read_runs(SCALING.output_name, ["20230102", "20230103"])
-    return union_all(labelled(rows, run_date=run_date) for run_date, rows in written.items())
+    return work.outputs.read_runs(SCALING.output_name, ["20230102", "20230103"])
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

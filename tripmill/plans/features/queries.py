@@ -18,7 +18,7 @@ def zone_day_features(
 ) -> DataFrame:
     """Write the feature table per zone and day, with trailing-week figures and no day missing."""
     work = Workspace(spark, data_dir)
-    features = day_features(work.read("trips"), work.read("zones"), first_day, last_day)
+    features = day_features(work.trips, work.read("zones"), first_day, last_day)
     return work.outputs.write("zone_day_features", f"{last_day:%Y%m%d}", features)
 
 

@@ -32,8 +32,7 @@ def past_hour_features(trips: DataFrame) -> DataFrame:
         .withColumn("at", F.when(move == _LEAVES, at + _HOUR).otherwise(at))
     )
     sign = F.when(at.isNotNull(), move)
-    so_far = SplitWindow.sized_for(moves, [_ZONE], at).before(
-        moves,
+    so_far = SplitWindow.over(moves, [_ZONE], at).before(
         previous_pickup=highest(F.when(move == _ENTERS, at)),
         open_trips=total(sign),
         open_fares=total(F.when(F.isnotnull("fare_amount"), sign)),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.parsing import finite_number
-from tripmill.session import checkpointed
+from tripmill.session import checkpointed, shuffle_tasks
 from tripmill.sources.ledger_csv import LEDGER_FILE_COLUMNS
 from tripmill.sources.table import Table
 
@@ -41,6 +41,8 @@ def split_lines(files: DataFrame) -> DataFrame:
     """Each non-empty line with its ``line_no``, its ``text`` and the ledger's five typed columns.
 
     The five are null unless the line has exactly five fields, as is a number that does not parse.
+    Whole files are shuffled before they are split. That moves fewer bytes than their parsed lines
+    would, and windows within a deployment then need no shuffle of their own.
     """
     fields = F.when(F.size("fields") == len(LEDGER_FILE_COLUMNS), F.col("fields"))
     columns = [
@@ -49,7 +51,8 @@ def split_lines(files: DataFrame) -> DataFrame:
     ]
     lines = F.posexplode(F.split("csv_text", r"\r?\n")).alias("place", "text")
     return (
-        files.select("deployment_id", lines)
+        files.repartition(shuffle_tasks(files.sparkSession), "deployment_id")
+        .select("deployment_id", lines)
         .where(F.col("text") != "")
         .withColumn("line_no", F.col("place").cast("bigint") + 1)
         .withColumn("fields", F.split("text", ","))
@@ -79,7 +82,7 @@ def judged_lines(files: DataFrame) -> DataFrame:
 
 
 def import_files(files: DataFrame, ledger_location: str, quarantine_location: str) -> DataFrame:
-    """Build a typed ledger table from the good lines, and a quarantine from the broken and repeated.
+    """Put the good lines into a typed ledger table, and the broken and repeated into a quarantine.
 
     Each table is replaced by one commit. Returns every line with its verdict.
     """

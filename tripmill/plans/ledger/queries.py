@@ -21,7 +21,7 @@ def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's series of durations over runs, from the raw ledger files, ready to plot."""
     ledger_files = read_dataset(spark, data_dir, "log_files")
     files.report_missing(ledger_files)
-    return trends.duration_series(files.split_lines(ledger_files))
+    return trends.file_duration_series(ledger_files)
 
 
 def import_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,12 @@ def tuning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.cost_by_tuning(lines, read_dataset(spark, data_dir, "daily_runs"))
 
 
+def tuning_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each job's cost falls with every tuned run, against its own untuned runs."""
+    lines = read_dataset(spark, data_dir, "performance_log")
+    return tuning.learning_curve(lines, read_dataset(spark, data_dir, "daily_runs"))
+
+
 def setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings that changed between a job's successive batches, and how usage moved."""
     return tuning.changes_between_batches(read_dataset(spark, data_dir, "batch_usage"))

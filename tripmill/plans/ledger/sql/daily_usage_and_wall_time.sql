@@ -5,6 +5,7 @@ SELECT create_time::DATE AS usage_date, job_type, count(*) AS batch_count,
     median((epoch_us(end_time) - epoch_us(create_time)) / 1000000)
         FILTER (batch_state = 'SUCCEEDED' AND end_time >= create_time) AS median_wall_seconds
 FROM (
-    SELECT *, coalesce(runtime_info.approximate_usage.milli_dcu_seconds, 0) AS usage FROM batch_usage
+    SELECT *, coalesce(runtime_info.approximate_usage.milli_dcu_seconds, 0) AS usage
+    FROM batch_usage
 )
 GROUP BY ALL

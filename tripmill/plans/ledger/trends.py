@@ -2,39 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.amounts import thousandths
 from tripmill.functions.parsing import run_order, trailing_number
 from tripmill.operators.split_window import SplitWindow, highest, lowest
 from tripmill.plans.ledger.entries import latest_lines, reported_lines
+from tripmill.plans.ledger.files import split_lines
 from tripmill.schemas import JOB_KEY, JOB_TYPES, RUN_KEY
-from tripmill.session import checkpointed
 
+_POINT_COLUMNS = (*JOB_KEY, "point_no", "run_id", "run_number", "duration_seconds")
 
-def duration_series(entries: DataFrame, tie_break: str = "line_no") -> DataFrame:
-    """The daily jobs' entries as numbered points, ready to plot one series per job.
+
+def duration_series(entries: DataFrame) -> DataFrame:
+    """A ledger's entries for the daily jobs as numbered points, ready to plot one series per job.
 
     ``run_number`` is the number that ends the run id. Points follow it, those without one last,
-    and then ``tie_break``, a column that is unique within a deployment and job.
+    and then the run id.
     """
-    points = entries.where(F.col("job_type").isin(*JOB_TYPES)).withColumn(
-        "run_number", trailing_number(F.col("run_id"))
+    window = SplitWindow.over(_points(entries), JOB_KEY, F.struct(*_plot_order(), "run_id"))
+    return window.numbered("point_no").select(*_POINT_COLUMNS)
+
+
+def file_duration_series(ledger_files: DataFrame) -> DataFrame:
+    """The same series from raw ledger files, in which equal run numbers keep their line order.
+
+    A series comes from a single file, so its window is never larger than one input row.
+    """
+    in_order = Window.partitionBy(*JOB_KEY).orderBy(*_plot_order(), "line_no")
+    return (
+        _points(split_lines(ledger_files))
+        .withColumn("point_no", F.row_number().over(in_order).cast("bigint"))
+        .select(*_POINT_COLUMNS)
     )
-    order = F.struct(F.isnull("run_number"), "run_number", tie_break)
-    numbered = SplitWindow.sized_for(points, JOB_KEY, order).numbered(points, "point_no")
-    return numbered.select(*JOB_KEY, "point_no", "run_id", "run_number", "duration_seconds")
+
+
+def as_lines(entries: DataFrame) -> DataFrame:
+    """Give a ledger folder's entries the ``line_no`` that the reports below need, in run order."""
+    order = F.struct(run_order(F.col("run_id")), "job_type")
+    return SplitWindow.over(entries, ["deployment_id"], order).numbered("line_no")
 
 
 def usage_trend(lines: DataFrame) -> DataFrame:
     """Each job's usage per run, with that of its first run and the change since its last."""
-    runs = _numbered_runs(lines.select(*RUN_KEY).distinct())
-    per_run = checkpointed(_usage_per_run(latest_lines(lines)).join(runs, RUN_KEY))
+    runs = _numbered_runs(lines.select(*RUN_KEY).distinct(), lines)
+    per_run = _usage_per_run(latest_lines(lines)).join(runs, RUN_KEY)
     point = F.struct("run_number", "millis")
-    earlier = SplitWindow.sized_for(per_run, JOB_KEY, F.col("run_number")).before(
-        per_run, first=lowest(point), previous=highest(point)
-    )
+    window = SplitWindow.over(per_run, JOB_KEY, F.col("run_number"), source=lines)
+    earlier = window.preceding(first=lowest(point), previous=highest(point))
     return earlier.select(
         *JOB_KEY,
         "run_id",
@@ -53,7 +69,7 @@ def usage_matrix(lines: DataFrame) -> DataFrame:
         return (F.sum(millis) / 1000).alias(job_type)
 
     runs = latest_lines(lines).groupBy(*RUN_KEY).agg(*map(usage_of, JOB_TYPES))
-    return _numbered_runs(runs).select(*RUN_KEY, "run_number", *JOB_TYPES)
+    return _numbered_runs(runs, lines).select(*RUN_KEY, "run_number", *JOB_TYPES)
 
 
 def stability(lines: DataFrame) -> DataFrame:
@@ -91,12 +107,12 @@ def stability(lines: DataFrame) -> DataFrame:
 
 def regressions(lines: DataFrame, history: int = 5, factor: float = 2.0) -> DataFrame:
     """The batches that used over ``factor`` times the median of the job's ``history`` before."""
-    window = SplitWindow.sized_for(lines, JOB_KEY, F.col("line_no"))
+    window = SplitWindow.over(reported_lines(lines), JOB_KEY, F.col("line_no"), source=lines)
     recent = F.sort_array("recent")
     usual = (recent[(history - 1) // 2] + recent[history // 2]) / 2
     duration = F.col("duration_seconds")
     return (
-        window.previous(reported_lines(lines), "recent", duration, history)
+        window.previous("recent", duration, history)
         .withColumn("usual_seconds", F.when(F.col("recent")[history - 1].isNotNull(), usual))
         .where(duration > factor * F.col("usual_seconds"))
         .select(
@@ -112,13 +128,21 @@ def regressions(lines: DataFrame, history: int = 5, factor: float = 2.0) -> Data
     )
 
 
+def _points(entries: DataFrame) -> DataFrame:
+    daily = entries.where(F.col("job_type").isin(*JOB_TYPES))
+    return daily.withColumn("run_number", trailing_number(F.col("run_id")))
+
+
+def _plot_order() -> list[Column]:
+    return [F.isnull("run_number"), F.col("run_number")]
+
+
 def _usage_per_run(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*JOB_KEY, "run_id").agg(F.sum(thousandths("duration_seconds")).alias("millis"))
+    millis = F.sum(thousandths("duration_seconds"))
+    return lines.groupBy(*JOB_KEY, "run_id").agg(millis.alias("millis"))
 
 
-def _numbered_runs(runs: DataFrame) -> DataFrame:
-    """Add ``run_number``, the run's place in its deployment, to one row per run."""
-    # Parsing run ids is the costly part, so it is done once.
-    runs = checkpointed(runs.withColumn("order", run_order(F.col("run_id"))))
-    window = SplitWindow.sized_for(runs, ["deployment_id"], F.col("order"))
-    return window.numbered(runs, "run_number").drop("order")
+def _numbered_runs(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``run_number``, the run's place in its deployment, to one row per run of ``lines``."""
+    window = SplitWindow.over(runs, ["deployment_id"], run_order(F.col("run_id")), source=lines)
+    return window.numbered("run_number")

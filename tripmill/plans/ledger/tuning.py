@@ -10,9 +10,9 @@ from tripmill.functions.settings import changed_settings, settings_in_force
 from tripmill.functions.times import seconds_between
 from tripmill.operators.combine import join_null_safe
 from tripmill.operators.quantiles import exact_quantiles
-from tripmill.operators.split_window import SplitWindow
+from tripmill.operators.split_window import SplitWindow, total
 from tripmill.plans.ledger.entries import MILLI_DCU_SECONDS, sized_lines
-from tripmill.schemas import JOB_KEY
+from tripmill.schemas import JOB_KEY, JOB_RUN_KEY
 
 
 def cost_by_tuning(lines: DataFrame, daily_runs: DataFrame) -> DataFrame:
@@ -38,6 +38,42 @@ def cost_by_tuning(lines: DataFrame, daily_runs: DataFrame) -> DataFrame:
     )
 
 
+def learning_curve(lines: DataFrame, daily_runs: DataFrame) -> DataFrame:
+    """Per job type, what its first, second and later ``tuned_run`` cost against its untuned runs.
+
+    Cost is usage per input row. Each run is compared with the untuned runs of the same job in the
+    same deployment, so jobs without any are left out. ``cost_ratio`` and ``spread_factor`` are the
+    geometric mean and standard deviation of that ratio over the deployments.
+    """
+    tuned, log_cost = F.col("tuned"), F.col("log_cost")
+    runs = (
+        sized_lines(lines, daily_runs)
+        .where(tuned.isNotNull())
+        .groupBy(*JOB_RUN_KEY, "run_date", "tuned")
+        .agg(
+            F.avg(F.log(F.col("duration_seconds") / F.col("input_rows"))).alias("log_cost"),
+            F.min("line_no").alias("first_line"),
+        )
+    )
+    # Untuned runs have a null order, which puts all of them before every tuned run.
+    order = F.when(tuned, F.struct("run_date", "first_line"))
+    numbered = SplitWindow.over(runs, JOB_KEY, order, source=lines).up_to(
+        tuned_run=total(F.when(tuned, 1)),
+        untuned_runs=total(F.when(~tuned, 1)),
+        untuned_log_costs=total(F.when(~tuned, log_cost)),
+    )
+    log_ratio = log_cost - F.col("untuned_log_costs") / F.col("untuned_runs")
+    return (
+        numbered.where(tuned & F.isnotnull("untuned_runs"))
+        .groupBy("job_type", "tuned_run")
+        .agg(
+            F.count("*").alias("deployment_count"),
+            F.exp(F.avg(log_ratio)).alias("cost_ratio"),
+            F.exp(F.stddev_samp(log_ratio)).alias("spread_factor"),
+        )
+    )
+
+
 def changes_between_batches(batch_usage: DataFrame) -> DataFrame:
     """Each setting that differs from the job's previous successful batch, and how usage moved."""
     usage, settings = F.col(MILLI_DCU_SECONDS), F.col("settings")
@@ -52,10 +88,10 @@ def changes_between_batches(batch_usage: DataFrame) -> DataFrame:
             F.when(usage > 0, usage).alias("usage"),
         )
     )
-    window = SplitWindow.sized_for(batches, JOB_KEY, F.struct("create_time", "batch_id"))
+    window = SplitWindow.over(batches, JOB_KEY, F.struct("create_time", "batch_id"))
     before = F.col("earlier")[0]
     return (
-        window.previous(batches, "earlier", F.struct("batch_id", "settings", "usage"))
+        window.previous("earlier", F.struct("batch_id", "settings", "usage"))
         .where(before["settings"] != settings)
         .select(
             *JOB_KEY,

@@ -42,7 +42,8 @@ def explain_change(lines: DataFrame, daily_runs: DataFrame, batch_usage: DataFra
     lines = checkpointed(sized_lines(lines, daily_runs))
     baseline, latest = F.col("baseline"), F.col("latest")
     log_change = F.log(latest["duration_seconds"] / baseline["duration_seconds"])
-    growth = F.coalesce("exponent", F.lit(0.0)) * F.log(latest["input_rows"] / baseline["input_rows"])
+    log_growth = F.log(latest["input_rows"] / baseline["input_rows"])
+    growth = F.coalesce("exponent", F.lit(0.0)) * log_growth
     jobs = checkpointed(
         _with_changes(_first_and_last_runs(lines), batch_usage)
         .join(broadcast_if_small(_growth_exponents(lines)), "job_type", "left")
@@ -58,11 +59,9 @@ def explain_change(lines: DataFrame, daily_runs: DataFrame, batch_usage: DataFra
         )
     )
 
+    of_growth = F.col("log_change") - F.col("beyond_growth")
     effects = union_all(
-        [
-            labelled(jobs, cause="data_growth", effect=F.col("log_change") - F.col("beyond_growth")),
-            _setting_and_chance_effects(jobs),
-        ]
+        [labelled(jobs, cause="data_growth", effect=of_growth), _setting_and_chance_effects(jobs)]
     )
     # The logarithmic mean of the two usages turns effects into seconds that add up exactly.
     scale = F.coalesce(F.try_divide("change_seconds", "log_change"), "baseline_seconds")
@@ -127,8 +126,9 @@ def _with_changes(jobs: DataFrame, batch_usage: DataFrame) -> DataFrame:
         entry = F.struct(F.lit("tuned").alias("setting"), state.alias("chosen"))
         return F.when(state.isNotNull(), F.array(entry))
 
+    first_settings = F.coalesce("baseline_settings", "oldest_settings")
     differences = F.array(
-        changed_settings(F.coalesce("baseline_settings", "oldest_settings"), F.col("latest_settings")),
+        changed_settings(first_settings, F.col("latest_settings")),
         changed_settings(tuning("baseline"), tuning("latest")),
     )
     return jobs.join(oldest, JOB_KEY, "left").withColumn(

@@ -54,7 +54,8 @@ def with_cash_probability(trips: DataFrame, model: PipelineModel | None) -> Data
     if model is None:
         return trips.withColumn("cash_probability", F.lit(0.5))
     scored = model.transform(trips.withColumns(_features()))
-    return scored.select(*trips.columns, vector_to_array("probability")[1].alias("cash_probability"))
+    of_cash = vector_to_array("probability")[1]
+    return scored.select(*trips.columns, of_cash.alias("cash_probability"))
 
 
 def _features() -> dict[str, Column]:

@@ -43,7 +43,8 @@ def forecast_demand(
     seen = F.coalesce(F.sum(past(count)).over(weekday), F.lit(0))
     expected = F.avg(past(count)).over(zone) * F.count(past(count)).over(weekday)
     factor = (seen + _TRIPS_TO_TRUST_WEEKDAY) / (expected + _TRIPS_TO_TRUST_WEEKDAY)
-    level = F.sum(past(weight * count)).over(zone) / F.sum(past(weight * F.col("factor"))).over(zone)
+    recent_trips = F.sum(past(weight * count)).over(zone)
+    level = recent_trips / F.sum(past(weight * F.col("factor"))).over(zone)
     return (
         figures.withColumn("factor", factor)
         .withColumn("forecast_trips", F.coalesce(level * F.col("factor"), F.lit(0.0)))

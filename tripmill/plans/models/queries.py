@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.plans.ledger.entries import ENTRY_KEY, sized_lines
-from tripmill.plans.models import cash, demand, tips, usage
+from tripmill.plans.models import cash, demand, tariff, tips, usage
 from tripmill.plans.models.attribution import explain_change
-from tripmill.plans.models.tariff import fit_tariffs
 from tripmill.plans.workspace import Workspace
 from tripmill.schemas import JOB_TYPES, PICKUP
 from tripmill.sources.frames import read_dataset
@@ -19,7 +18,7 @@ _TRIP = ("pulocationid", PICKUP, "fare_amount")
 def predict_card_tip(spark: SparkSession, data_dir: str, file_month: str = "2023-03") -> DataFrame:
     """Predict the card tips of one file with a saved model learnt from the files before it."""
     work = Workspace(spark, data_dir)
-    trips = work.read("trips")
+    trips = work.trips
     tips.train_tip_model(work.table("model"), trips.where(F.col("file_month") < file_month))
     held_out = tips.card_trips(trips.where(F.col("file_month") == file_month))
     return tips.with_predicted_tip(held_out.select(*_TRIP, "tip_amount"), work.table("model"))
@@ -39,7 +38,12 @@ def predict_cash_payment(
 
 def fit_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard tariff as each vendor's meters charged it in each file."""
-    return fit_tariffs(read_dataset(spark, data_dir, "trips"))
+    return tariff.fit_tariffs(read_dataset(spark, data_dir, "trips"))
+
+
+def flag_off_tariff_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard-rate trips whose fare is far from the tariff for their miles and minutes."""
+    return tariff.off_tariff_trips(read_dataset(spark, data_dir, "trips"))
 
 
 def forecast_zone_demand(
@@ -63,7 +67,9 @@ def fit_usage_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.fit_scaling(_sized_lines(spark, data_dir))
 
 
-def predict_job_usage(spark: SparkSession, data_dir: str, first_date: str = "20230320") -> DataFrame:
+def predict_job_usage(
+    spark: SparkSession, data_dir: str, first_date: str = "20230320"
+) -> DataFrame:
     """Predict the daily jobs' usage from ``first_date`` on, from the runs before it."""
     lines = _sized_lines(spark, data_dir).where(F.col("job_type").isin(*JOB_TYPES))
     is_history = F.col("run_date") < first_date

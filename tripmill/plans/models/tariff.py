@@ -1,13 +1,17 @@
-"""Recovering the standard tariff from what the meters charged."""
+"""Recovering the standard tariff from what the meters charged, and the fares that break it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import seconds_between
+from tripmill.operators.combine import broadcast_if_small, join_null_safe
 from tripmill.schemas import DROPOFF, PICKUP
 
+_METER = ("file_month", "vendorid")
+_FARE, _MILES, _MINUTES = "fare_amount", "trip_distance", "minutes"
+
 _STANDARD_RATE = 1
-_PLAUSIBLE_UP_TO = {"fare": 500, "miles": 100, "minutes": 180}
+_PLAUSIBLE_UP_TO = {_FARE: 500, _MILES: 100, _MINUTES: 180}
 _FEWEST_TRIPS = 30
 
 # Below this, 1 - r² between miles and minutes is floating-point noise: they are collinear.
@@ -20,36 +24,55 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
     One aggregation gives each group's means and covariances, and the two normal equations are
     solved from them in place. The fit is null where miles and minutes cannot be told apart.
     """
-    metered = trips.where(F.col("ratecodeid") == _STANDARD_RATE).select(
-        "file_month",
-        "vendorid",
-        F.col("fare_amount").alias("fare"),
-        F.col("trip_distance").alias("miles"),
-        (seconds_between(PICKUP, DROPOFF) / 60).alias("minutes"),
-    )
+    plausible = _metered(trips)
     for name, highest in _PLAUSIBLE_UP_TO.items():
-        metered = metered.where((F.col(name) > 0) & (F.col(name) <= highest))
+        plausible = plausible.where((F.col(name) > 0) & (F.col(name) <= highest))
 
-    both = F.covar_pop("miles", "minutes")
-    spread = F.var_pop("miles") * F.var_pop("minutes")
+    both = F.covar_pop(_MILES, _MINUTES)
+    spread = F.var_pop(_MILES) * F.var_pop(_MINUTES)
     determinant = F.when(spread - both * both > _COLLINEAR * spread, spread - both * both)
 
     def price_of(own: str, other: str) -> Column:
-        with_own, with_other = F.covar_pop("fare", own), F.covar_pop("fare", other)
+        with_own, with_other = F.covar_pop(_FARE, own), F.covar_pop(_FARE, other)
         return (with_own * F.var_pop(other) - with_other * both) / determinant
 
-    per_mile, per_minute = price_of("miles", "minutes"), price_of("minutes", "miles")
-    base_fare = F.avg("fare") - per_mile * F.avg("miles") - per_minute * F.avg("minutes")
-    explained = per_mile * F.covar_pop("fare", "miles") + per_minute * F.covar_pop("fare", "minutes")
+    per_mile, per_minute = price_of(_MILES, _MINUTES), price_of(_MINUTES, _MILES)
+    base_fare = F.avg(_FARE) - per_mile * F.avg(_MILES) - per_minute * F.avg(_MINUTES)
+    explained = per_mile * F.covar_pop(_FARE, _MILES) + per_minute * F.covar_pop(_FARE, _MINUTES)
     return (
-        metered.groupBy("file_month", "vendorid")
+        plausible.groupBy(*_METER)
         .agg(
             F.count("*").alias("trip_count"),
             base_fare.alias("base_fare"),
             per_mile.alias("per_mile"),
             per_minute.alias("per_minute"),
             # A perfect fit can leave a variance a hair below zero.
-            F.sqrt(F.abs(F.var_pop("fare") - explained)).alias("rmse"),
+            F.sqrt(F.abs(F.var_pop(_FARE) - explained)).alias("rmse"),
         )
         .where(F.col("trip_count") >= _FEWEST_TRIPS)
     )
+
+
+def off_tariff_trips(trips: DataFrame, errors: float = 5.0, least_gap: float = 5.0) -> DataFrame:
+    """The standard-rate trips whose fare does not fit their miles and minutes.
+
+    A fare must differ from ``tariff_fare``, what its vendor's meters charge in that file, by more
+    than ``errors`` times the fit's typical error and by more than the amount ``least_gap``.
+    Readings too absurd to enter the fit are checked against it like all others.
+    """
+    tariffs = broadcast_if_small(fit_tariffs(trips))
+    tariff_fare = F.expr(f"base_fare + per_mile * {_MILES} + per_minute * {_MINUTES}")
+    allowed = F.greatest(errors * F.col("rmse"), F.lit(least_gap))
+    metered = _metered(trips)
+    return (
+        join_null_safe(metered, tariffs, _METER)
+        .where(F.abs(F.col(_FARE) - tariff_fare) > allowed)
+        .select(*metered.columns, tariff_fare.alias("tariff_fare"))
+    )
+
+
+def _metered(trips: DataFrame) -> DataFrame:
+    """The charges at the standard rate, with their length in minutes."""
+    minutes = (seconds_between(PICKUP, DROPOFF) / 60).alias(_MINUTES)
+    charged = trips.where((F.col("ratecodeid") == _STANDARD_RATE) & (F.col(_FARE) > 0))
+    return charged.select(*_METER, "pulocationid", PICKUP, _MILES, minutes, _FARE)

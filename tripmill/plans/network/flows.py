@@ -45,9 +45,10 @@ def catchments(trips: DataFrame) -> DataFrame:
     """Areas of zones that hang together when each zone is linked to its main destination."""
     routes = _between_zones(trips).groupBy(*_ROUTE).count()
     # Every route also enters its end as a zone, with a destination that any real one outranks.
+    nowhere = (F.lit(None).alias("target"), F.lit(0).alias("count"))
     choices = F.array(
         F.struct(F.col("source").alias("node"), "target", "count"),
-        F.struct(F.col("target").alias("node"), F.lit(None).alias("target"), F.lit(0).alias("count")),
+        F.struct(F.col("target").alias("node"), *nowhere),
     )
     main_destinations = (
         routes.select(F.inline(choices))

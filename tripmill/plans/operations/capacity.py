@@ -26,9 +26,9 @@ def daily_peaks(batch_usage: DataFrame) -> DataFrame:
         .where(F.isnotnull("at"))
         .withColumn("usage_date", F.col("at").cast("date"))
     )
-    window = SplitWindow.sized_for(events, ["usage_date"], F.col("at"))
     days = (
-        window.up_to(events, rise=total(F.col("change")))
+        SplitWindow.over(events, ["usage_date"], F.col("at"))
+        .up_to(rise=total(F.col("change")))
         .groupBy("usage_date")
         .agg(
             F.count_if(F.col("change") > 0).alias("started"),

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.plans.operations import choices, tries
+from tripmill.plans.operations import choices, runs, tries
 from tripmill.plans.operations.capacity import daily_peaks
-from tripmill.plans.operations.gaps import days_without_success
 from tripmill.sources.frames import read_dataset
 
 
@@ -38,4 +37,9 @@ def peak_concurrent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of dates on which a deployment had no successful run, to be backfilled."""
-    return days_without_success(read_dataset(spark, data_dir, "daily_runs"))
+    return runs.days_without_success(read_dataset(spark, data_dir, "daily_runs"))
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that began before an earlier run of the same deployment had ended."""
+    return runs.runs_begun_too_early(read_dataset(spark, data_dir, "daily_runs"))

@@ -1,8 +1,12 @@
-"""Days on which a deployment produced no output. The scheduler does not make up for them."""
+"""Runs that the scheduler left out, and runs that it let get in each other's way."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.functions.times import MICROS_PER_SECOND, micros_between
+from tripmill.operators.split_window import SplitWindow, highest
+from tripmill.schemas import RUN_KEY
+
 
 def days_without_success(daily_runs: DataFrame) -> DataFrame:
     """Each stretch of run dates without a successful run, between two that have one.
@@ -27,3 +31,25 @@ def days_without_success(daily_runs: DataFrame) -> DataFrame:
         )
         .where(F.col("missed_days") > 0)
     )
+
+
+def runs_begun_too_early(daily_runs: DataFrame) -> DataFrame:
+    """Each finished run that began while an earlier one of its deployment was still going.
+
+    Such runs race for one table and one ledger. ``overlapped_run_id`` is the earlier run that
+    ended last; a running maximum finds it without comparing runs in pairs.
+    """
+    start, end, latest = F.col("started_at"), F.col("ended_at"), F.col("latest")
+    finished = daily_runs.where(end > start).select(*RUN_KEY, start, end)
+    overlap = micros_between(start, F.least(end, latest["ended_at"])) / MICROS_PER_SECOND
+    return (
+        SplitWindow.over(finished, ["deployment_id"], F.struct(start, "run_id"))
+        .preceding(latest=highest(F.struct(end, "run_id")))
+        .where(latest["ended_at"] > start)
+        .select(
+            *RUN_KEY,
+            start,
+            latest["run_id"].alias("overlapped_run_id"),
+            overlap.alias("overlap_seconds"),
+        )
+    )

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from tripmill.functions.times import month_of
 from tripmill.operators.combine import union_all
 from tripmill.operators.split_window import SplitWindow, total
 from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, Schedule
-from tripmill.schemas import PICKUP
+from tripmill.plans.table.trip_table import per_month
 from tripmill.session import checkpointed
 
 JOB_KEYS = ("pulocationid", "payment_type")
@@ -45,25 +44,23 @@ def volume_per_run(
     trips: DataFrame, run_count: int, schedule: Schedule = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Rows and months in the table after each run, and the change since the run before."""
-    run_numbers = range(1, run_count + 1)
-    cells = trips.groupBy("file_month", month_of(PICKUP).alias("month")).count()
-
-    def rows_after(number: int) -> Column:
-        return F.coalesce(F.sum(F.when(schedule.holds(number), F.col("count"))), F.lit(0))
-
-    def state(number: int) -> Column:
-        before = rows_after(number - 1) if number > 1 else F.lit(None).cast("bigint")
-        delta = rows_after(number) - before
-        months = F.collect_set(F.when(schedule.holds(number), F.col("month")))
-        return F.struct(
+    cells = per_month(trips, ["file_month"], F.count("*").alias("count"))
+    states, before = [], F.lit(None).cast("bigint")
+    for number in range(1, run_count + 1):
+        held = schedule.holds(number)
+        rows = F.coalesce(F.sum(F.when(held, F.col("count"))), F.lit(0))
+        months = F.size(F.collect_set(F.when(held, F.col("month")))).cast("bigint")
+        delta = rows - before
+        state = F.struct(
             F.lit(number).alias("run_number"),
-            rows_after(number).alias("trip_count"),
-            F.size(months).cast("bigint").alias("month_count"),
+            rows.alias("trip_count"),
+            months.alias("month_count"),
             delta.alias("delta"),
             F.try_divide(100 * delta, before).alias("pct_delta"),
         )
-
-    return cells.agg(F.array(*map(state, run_numbers)).alias("states")).select(F.inline("states"))
+        states.append(state)
+        before = rows
+    return cells.agg(F.array(*states).alias("states")).select(F.inline("states"))
 
 
 def skew_profile(trips: DataFrame, keys: Sequence[str] = JOB_KEYS) -> DataFrame:
@@ -130,8 +127,8 @@ def drift_between_files(
             F.sum(F.when(own, 0).otherwise(F.col("count"))).alias("then"),
         )
     )
-    cumulated = SplitWindow.sized_for(paired, comparison, F.col("value")).up_to(
-        paired, up_to_now=total(F.col("now")), up_to_then=total(F.col("then"))
+    cumulated = SplitWindow.over(paired, comparison, F.col("value")).up_to(
+        up_to_now=total(F.col("now")), up_to_then=total(F.col("then"))
     )
 
     def gap(now: str, then: str) -> Column:
@@ -152,12 +149,19 @@ def _value_counts(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
     others = [name for name in fields.names if name not in integers]
 
     def counted(names: list[str], data_type: str, whole: Column) -> DataFrame:
+        # Columns are counted by their place, which hashes faster than their name.
+        values = F.array(*[F.col(name).cast(data_type) for name in names])
         return (
-            trips.select("file_month", *[F.col(name).cast(data_type) for name in names])
-            .unpivot("file_month", names, "column_name", "value")
-            .groupBy("file_month", "column_name", "value")
+            trips.select("file_month", F.posexplode(values).alias("place", "value"))
+            .groupBy("file_month", "place", "value")
             .count()
-            .withColumns({"whole": whole, "value": F.col("value").cast("double")})
+            .select(
+                "file_month",
+                F.get(F.lit(names), "place").alias("column_name"),
+                F.col("value").cast("double"),
+                whole.alias("whole"),
+                "count",
+            )
         )
 
     kinds = [(integers, "bigint", F.col("value")), (others, "double", F.lit(0))]

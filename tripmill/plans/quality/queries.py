@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.plans.daily.jobs import JOINS, MEMORY, SCALING, run_job
-from tripmill.plans.quality import profiles
+from tripmill.plans.quality import editions, profiles
 from tripmill.plans.quality.lookup import join_coverage, lookup_verdicts
 from tripmill.plans.quality.reconcile import reconcile
-from tripmill.plans.quality.trips import billing_audit, delivery_audit, edition_difference, validate
+from tripmill.plans.quality.trips import billing_audit, delivery_audit, validate
 from tripmill.plans.workspace import RUN_DATES, Workspace
 from tripmill.session import side_by_side
 from tripmill.sources.frames import read_dataset
@@ -16,7 +16,7 @@ from tripmill.sources.zone_csv import read_zone_lookup
 def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the trips into usable rows and a quarantine; trips and revenue per file and verdict."""
     work = Workspace(spark, data_dir)
-    return validate(work.read("trips"), work.read("zones"), work.path("validated")).summary
+    return validate(work.trips, work.read("zones"), work.path("validated")).summary
 
 
 def validate_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,13 @@ def audit_billed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_reissued_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the rows that differ between a loaded file and its corrected edition."""
     trips = read_dataset(spark, data_dir, "trips")
-    return edition_difference(trips, read_dataset(spark, data_dir, "trips_reissued"))
+    return editions.edition_difference(trips, read_dataset(spark, data_dir, "trips_reissued"))
+
+
+def reissue_changes_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns a file's corrected edition has changed, and in how many trips."""
+    trips = read_dataset(spark, data_dir, "trips")
+    return editions.changes_by_column(trips, read_dataset(spark, data_dir, "trips_reissued"))
 
 
 def profile_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:

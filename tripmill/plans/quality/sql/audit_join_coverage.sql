@@ -4,7 +4,8 @@ WITH lookup AS (
             THEN try_cast(locationid AS BIGINT) END AS zone_id
     FROM zone_lookup
 ), counts AS (
-    SELECT locationid, coalesce(trip_count, 0) AS trip_count, coalesce(lookup_rows, 0) AS lookup_rows
+    SELECT locationid, coalesce(trip_count, 0) AS trip_count,
+        coalesce(lookup_rows, 0) AS lookup_rows
     FROM (SELECT pulocationid AS locationid, count(*) AS trip_count FROM trips GROUP BY 1)
     FULL JOIN (
         SELECT zone_id AS locationid, count(*) AS lookup_rows

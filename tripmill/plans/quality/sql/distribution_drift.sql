@@ -5,7 +5,8 @@ WITH files AS (
 ), cells AS (
     SELECT * FROM (
         SELECT file_month AS source_file, pulocationid::DOUBLE AS pulocationid,
-            payment_type::DOUBLE AS payment_type, fare_amount, tip_amount, total_amount, trip_distance
+            payment_type::DOUBLE AS payment_type,
+            fare_amount, tip_amount, total_amount, trip_distance
         FROM trips
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (source_file))))
 ), counts AS (

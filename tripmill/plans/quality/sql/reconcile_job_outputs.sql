@@ -10,7 +10,8 @@ WITH lookup AS (
     FROM trips
     GROUP BY ALL
 )
-SELECT pulocationid, trips * (SELECT count(*) FROM lookup WHERE zone_id = pulocationid) AS joined_rows,
+SELECT pulocationid,
+    trips * (SELECT count(*) FROM lookup WHERE zone_id = pulocationid) AS joined_rows,
     trips AS counted_trips, trips AS running_rows, total_revenue, closing_fare,
     (SELECT count(*) FROM lookup WHERE zone_id = pulocationid) = 1 AS counts_agree
 FROM per_zone

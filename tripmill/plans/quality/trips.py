@@ -1,4 +1,4 @@
-"""Checks of raw trip files: unusable rows, repeated deliveries, wrong totals and new editions."""
+"""Checks of raw trip files: unusable rows, repeated deliveries and wrong totals."""
 
 from __future__ import annotations
 
@@ -10,9 +10,8 @@ from pyspark.sql.types import IntegralType, NumericType, StringType, TimestampNT
 
 from tripmill.functions.amounts import cents, exact_sum
 from tripmill.functions.times import month_index, month_of
-from tripmill.operators.combine import labelled
 from tripmill.schemas import PICKUP
-from tripmill.sources.layout import conform, require_columns
+from tripmill.sources.layout import require_columns
 from tripmill.sources.raw_files import file_months
 
 _AMOUNTS = ("fare_amount", "tip_amount", "total_amount")
@@ -151,21 +150,5 @@ def billing_audit(trips: DataFrame) -> DataFrame:
     )
 
 
-def edition_difference(trips: DataFrame, reissued: DataFrame) -> DataFrame:
-    """The distinct rows whose number of copies differs between a file and its new edition."""
-    new = conform(reissued, trips.schema, new_columns="ignore")
-    old = trips.where(F.col("file_month").isin(file_months(new)))
-    return (
-        labelled(old, is_new=False)
-        .unionByName(labelled(new, is_new=True))
-        .groupBy(*trips.columns)
-        .agg(
-            F.count_if(~F.col("is_new")).alias("old_copies"),
-            F.count_if("is_new").alias("new_copies"),
-        )
-        .where(F.col("old_copies") != F.col("new_copies"))
-    )
-
-
 def _first_positive(counts: Column) -> Column:
     return F.array_position(F.transform(counts, lambda count: count > 0), True) - 1

@@ -7,8 +7,9 @@ from tripmill.operators.combine import labelled, union_all
 from tripmill.plans.daily.jobs import running_fare
 from tripmill.plans.revenue import reports, running_totals
 from tripmill.plans.revenue.summary import read_summary, refresh_summary
-from tripmill.plans.table.schedule import apply_change, run_number_of
+from tripmill.plans.table.schedule import change_table, run_number_of
 from tripmill.plans.workspace import CHANGE_DATES, Workspace
+from tripmill.schemas import PICKUP
 from tripmill.sources.frames import read_dataset
 
 
@@ -19,10 +20,11 @@ def running_fare_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_revenue_and_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored revenue and tip summary after each daily change, each refresh retried once."""
-    work = Workspace(spark, data_dir)
+    summed = (PICKUP, "pulocationid", "payment_type", "total_amount", "tip_amount")
+    work = Workspace(spark, data_dir, summed)
     states = []
     for run_date in CHANGE_DATES:
-        trips = apply_change(spark, work.table_location, work.trip_archive, run_date)
+        trips = change_table(work.table("trips"), work.read_file, run_date)
         for _attempt in range(2):
             summary = refresh_summary(work.table("summary"), trips)
         states.append(labelled(read_summary(summary), run_number=run_number_of(run_date)))
@@ -32,7 +34,7 @@ def refresh_revenue_and_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_running_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend stored running totals by the newest file, correcting those its late rows change."""
     work = Workspace(spark, data_dir)
-    trips = work.read("trips")
+    trips = work.trips
     newest = trips.agg(F.max("file_month")).first()[0]
     is_new = F.col("file_month") == newest
     totals = running_totals.add_trips(work.table("totals"), trips.where(~is_new), "earlier files")

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.amounts import cents, exact_sum
-from tripmill.functions.times import month_of
 from tripmill.operators.quantiles import exact_quantiles
 from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, Schedule
+from tripmill.plans.table.trip_table import per_month
 from tripmill.schemas import DROPOFF, PICKUP
 
 _GROUP = ("pulocationid", "payment_type")
@@ -21,8 +21,11 @@ def changes_between_runs(
     trips: DataFrame, run_numbers: Sequence[int], schedule: Schedule = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """The zone and payment groups that each run ``added``, ``removed`` or ``changed``."""
-    cells = trips.groupBy("file_month", month_of(PICKUP).alias("month"), *_GROUP).agg(
-        F.count("*").alias("trips"), F.sum(cents("total_amount")).alias("cents")
+    cells = per_month(
+        trips,
+        ["file_month", *_GROUP],
+        F.count("*").alias("trips"),
+        F.sum(cents("total_amount")).alias("cents"),
     )
     runs = [
         F.struct(
@@ -92,7 +95,9 @@ def borough_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ``rollup_level`` counts the columns grouped by, which tells a subtotal from a real null.
     """
     levels = ("month", "pickupborough", "payment_type")
-    per_zone = trips.groupBy(month_of(PICKUP).alias("month"), *_GROUP).agg(
+    per_zone = per_month(
+        trips,
+        _GROUP,
         F.count("*").alias("trips"),
         F.sum(cents("total_amount")).alias("revenue_cents"),
         F.sum(cents("tip_amount")).alias("tip_cents"),

@@ -14,6 +14,7 @@ from tripmill.operators.combine import labelled, union_all
 from tripmill.operators.split_window import SplitWindow, total
 from tripmill.plans.table.trip_table import with_month
 from tripmill.schemas import PICKUP
+from tripmill.session import checkpointed
 from tripmill.sources.table import Folder, Table
 
 _ZONE = "pulocationid"
@@ -35,7 +36,7 @@ def add_trips(totals: Table, trips: DataFrame, delivery: str) -> Table:
         stored = totals.read(stale).withColumnRenamed(_TOTAL, "previous_total")
         rows = rows.unionByName(labelled(stored, is_new=False))
     return totals.marking(delivery).commit(
-        _with_totals(rows, _window_for(rows), totals, stale),
+        _with_totals(rows, totals, stale),
         replacing=stale,
         annotations=["is_new", "previous_total"],
     )
@@ -58,10 +59,12 @@ def add_to_timeline(timeline: Table, trips: DataFrame) -> Table:
     stale = _folders_reached(timeline, rows)
     if stale:
         rows = rows.unionByName(timeline.read(stale).drop(_TOTAL))
-    points = rows.groupBy(_ZONE, PICKUP, "month").agg(
-        F.sum("trip_count").alias("trip_count"), exact_sum("fare_amount").alias("fare_amount")
+    points = (
+        _with_totals(rows.drop("month"), timeline, stale)
+        .groupBy(_ZONE, PICKUP, _TOTAL)
+        .agg(F.sum("trip_count").alias("trip_count"), exact_sum("fare_amount").alias("fare_amount"))
     )
-    return timeline.commit(_with_totals(points, _window_for(rows), timeline, stale), replacing=stale)
+    return timeline.commit(with_month(points), replacing=stale)
 
 
 def read_timeline(timeline: Table) -> DataFrame:
@@ -77,21 +80,17 @@ def _folders_reached(totals: Table, arrivals: DataFrame) -> frozenset[Folder]:
     return totals.folders_of({m for m in totals.months if first is not None and (m or "") >= first})
 
 
-def _window_for(rows: DataFrame) -> SplitWindow:
-    return SplitWindow.sized_for(rows, [_ZONE], F.col(PICKUP))
-
-
-def _with_totals(
-    rows: DataFrame, window: SplitWindow, stored: Table, stale: frozenset[Folder]
-) -> DataFrame:
+def _with_totals(rows: DataFrame, stored: Table, stale: frozenset[Folder]) -> DataFrame:
     """Add running totals that continue from the stored months that are not ``stale``."""
     fares = labelled(rows, is_balance=False)
     if settled := stored.folders - stale:
         # A balance has no pickup time, so it sorts before every trip of its zone.
-        balances = stored.read(settled).groupBy(_ZONE).agg(exact_sum("fare_amount"))
-        fares = union_all([fares, labelled(balances.toDF(_ZONE, "fare_amount"), is_balance=True)])
+        balance = exact_sum("fare_amount").alias("fare_amount")
+        balances = checkpointed(stored.read(settled).groupBy(_ZONE).agg(balance))
+        fares = union_all([fares, labelled(balances, is_balance=True)])
     return (
-        window.up_to(fares, running_cents=total(cents("fare_amount")))
+        SplitWindow.over(fares, [_ZONE], F.col(PICKUP))
+        .up_to(running_cents=total(cents("fare_amount")))
         .where(~F.col("is_balance"))
         .select(*rows.columns, (F.col("running_cents") / 100).alias(_TOTAL))
     )

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.sources import storage
 from tripmill.sources.table import Folder, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -17,17 +16,9 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 _GOOD_ENOUGH = 0.5
 
 
-def file_sizes(table: Table) -> dict[Folder, list[int]]:
-    """The size in bytes of each data file, per folder."""
-    return {
-        folder: list(storage.list_folder(table.spark, table.path_of(folder)).values())
-        for folder in table.folders
-    }
-
-
-def files_per_month(table: Table) -> Counter[str | None]:
+def files_per_month(table: Table, name: str = "file_count") -> DataFrame:
     """The number of data files of each month."""
-    return Counter(folder.month for folder, sizes in file_sizes(table).items() for _ in sizes)
+    return table.files().groupBy("month").agg(F.count("*").alias(name))
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
@@ -36,20 +27,23 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
     All months are rewritten by one job with a task per new file, and swapped in by one commit,
     so a stop at any point leaves the table as it was. A table without months counts as one.
     """
-    small = {
-        folder: sizes
-        for folder, sizes in file_sizes(table).items()
-        if sum(sizes) < _GOOD_ENOUGH * target_bytes * len(sizes)
-    }
-    by_month = defaultdict(list)
-    for folder, sizes in small.items():
-        by_month[folder.month] += sizes
-    wanted = {month: math.ceil(sum(sizes) / target_bytes) for month, sizes in by_month.items()}
-    wanted = {month: count for month, count in wanted.items() if count < len(by_month[month])}
+    small_folders = (
+        table.files()
+        .groupBy("write", "month")
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        .where(F.col("bytes") < _GOOD_ENOUGH * target_bytes * F.col("files"))
+        .collect()
+    )
+    files, size = Counter(), Counter()
+    for folder in small_folders:
+        files[folder.month] += folder.files
+        size[folder.month] += folder.bytes
+    wanted = {month: math.ceil(size[month] / target_bytes) for month in size}
+    wanted = {month: count for month, count in wanted.items() if count < files[month]}
     if not wanted:
         return table
 
-    stale = [folder for folder in small if folder.month in wanted]
+    stale = [Folder(each.write, each.month) for each in small_folders if each.month in wanted]
     month = F.col("month") if "month" in table.schema.names else F.lit(None)
     rows = table.read(stale).withColumn("_new_file", _new_file_number(month, wanted))
     rows = rows.repartitionById(sum(wanted.values()), "_new_file").drop("_new_file")
@@ -65,6 +59,7 @@ def _new_file_number(month: Column, wanted: dict[str | None, int]) -> Column:
     position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     number, first = F.when(F.lit(False), 0), 0
     for value, count in wanted.items():
-        number = number.when(month.eqNullSafe(value), first + F.pmod(position, count))
+        spread = F.pmod(position, count) if count > 1 else 0
+        number = number.when(month.eqNullSafe(value), first + spread)
         first += count
     return number.cast("int")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.operators.combine import join_null_safe, labelled, union_all
+from tripmill.operators.combine import labelled, union_all
+from tripmill.operators.summary import add_up
 from tripmill.plans.daily.jobs import tip_per_payment
 from tripmill.plans.table import compaction, trip_table, zone_table
 from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, apply_change, as_of_run, run_number_of
 from tripmill.plans.workspace import CHANGE_DATES, RUN_DATES, Workspace
-from tripmill.sources.frames import literal_rows
 from tripmill.sources.raw_files import file_months, raw_file_reader
 
 
@@ -76,7 +76,7 @@ def slide_month_window(spark: SparkSession, data_dir: str, window_months: int =
     """Trips and revenue per month after each file of a table kept as a sliding window."""
     work = Workspace(spark, data_dir)
     table, states = work.table("trips"), []
-    for file_month in file_months(work.read("trips")) or [DEFAULT_SCHEDULE.first_file]:
+    for file_month in file_months(work.trips) or [DEFAULT_SCHEDULE.first_file]:
         table = trip_table.slide_window(table, work.read_file, file_month, window_months)
         states.append(labelled(trip_table.month_totals(table), after_file=file_month))
     return union_all(states)
@@ -97,7 +97,7 @@ def rebuild_past_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a table loaded by one append per file and vendor; totals and files per month."""
     work = Workspace(spark, data_dir)
-    trips = work.read("trips")
+    trips = work.trips
     deliveries = {
         f"file {month} of vendor {vendor}": trips.where(
             (F.col("file_month") == month) & F.col("vendorid").eqNullSafe(vendor)
@@ -108,13 +108,12 @@ def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     fragmented = table if table.exists else work.trip_table()
 
     compacted = compaction.compact(fragmented)
-    before, after = compaction.files_per_month(fragmented), compaction.files_per_month(compacted)
-    files = literal_rows(
-        spark,
-        [(month, before[month], after[month]) for month in after],
-        "month string, files_before bigint, files_after bigint",
-    )
-    return join_null_safe(trip_table.month_totals(compacted), files, ["month"])
+    figures = [
+        trip_table.month_totals(compacted),
+        compaction.files_per_month(fragmented, "files_before"),
+        compaction.files_per_month(compacted, "files_after"),
+    ]
+    return add_up(union_all(figures), ["month"])
 
 
 def merge_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

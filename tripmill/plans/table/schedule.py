@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.dates import checked_run_date
+from tripmill.dates import checked_month, checked_run_date
 from tripmill.errors import ArgumentError, MissingInputError
 from tripmill.plans.table import trip_table
-from tripmill.sources.raw_files import raw_file_reader
+from tripmill.sources import storage
+from tripmill.sources.raw_files import FileReader, raw_file_reader
 from tripmill.sources.table import Table
 
 
@@ -49,6 +51,24 @@ class Schedule:
 DEFAULT_SCHEDULE = Schedule("2023-01", appends={2: "2023-02", 3: "2023-03"}, deletes={4: "2023-01"})
 
 
+def read_schedule(spark: SparkSession, path: str | None) -> Schedule:
+    """The schedule in a JSON file with the fields of ``Schedule``; without a path, the default."""
+    if path is None:
+        return DEFAULT_SCHEDULE
+    if not storage.exists(spark, path):
+        raise MissingInputError(f"There is no schedule at {path}.")
+    try:
+        saved = json.loads(storage.read_text(spark, path))
+        first_file = checked_month(saved.pop("first_file"))
+        changes = {
+            kind: {int(number): checked_month(month) for number, month in by_run.items()}
+            for kind, by_run in saved.items()
+        }
+        return Schedule(first_file, **changes)
+    except (AttributeError, KeyError, TypeError, ValueError) as error:
+        raise ArgumentError(f"The schedule at {path} is not valid: {error}") from error
+
+
 def run_number_of(run_date: str) -> int:
     """The number of the run on ``run_date`` (``YYYYMMDD``): its day of the month."""
     return int(checked_run_date(run_date)[6:])
@@ -60,16 +80,23 @@ def apply_change(
     raw_location: str,
     run_date: str,
     schedule: Schedule = DEFAULT_SCHEDULE,
+) -> Table:
+    """Run ``change_table`` on the table at ``location`` with the files at ``raw_location``."""
+    read_file = raw_file_reader(spark, raw_location)
+    return change_table(Table.open(spark, location), read_file, run_date, schedule)
+
+
+def change_table(
+    table: Table, read_file: FileReader, run_date: str, schedule: Schedule = DEFAULT_SCHEDULE
 ) -> Table:
     """Make the change due on ``run_date`` and return the table as it stands for that run.
 
     An absent table is first created from the schedule's first file. The date is saved in the
     same commit as its change, so a retry changes nothing and gets the same version.
     """
-    table = Table.open(spark, location)
     if _run_mark(run_date) in table.marks:
         return as_of_run(table, run_date)
-    number, read_file = run_number_of(run_date), raw_file_reader(spark, raw_location)
+    number = run_number_of(run_date)
     if not table.exists:
         table = trip_table.append_files(table, read_file, schedule.first_file)
     changed = table.marking(_run_mark(run_date))

@@ -7,32 +7,35 @@ Every change is one commit, and making it twice equals making it once.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmill.dates import checked_month
 from tripmill.errors import ArgumentError
 from tripmill.functions.amounts import exact_sum
-from tripmill.functions.times import month_of
+from tripmill.functions.times import month_of, start_of_month
 from tripmill.operators.combine import union_all, upsert
-from tripmill.schemas import DROPOFF, PICKUP
-from tripmill.session import side_by_side
+from tripmill.schemas import PICKUP, TRIP_KEY
 from tripmill.sources.layout import NewColumns, conform
 from tripmill.sources.raw_files import FileReader, file_months, read_monthly_file
 from tripmill.sources.table import Table
 
-# Trips have no id, so these columns identify one. The most telling come first, for quick sorts.
-NATURAL_KEY = (PICKUP, DROPOFF, "pulocationid", "dolocationid", "vendorid", "file_month")
-
 
 def with_month(trips: DataFrame) -> DataFrame:
     """Add ``month``, the pickup's month as ``YYYY-MM``, null for an undated trip."""
     return trips.withColumn("month", month_of(PICKUP))
 
 
+def per_month(trips: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate raw trips by ``month`` and ``keys``, spelling each month out only afterwards."""
+    groups = trips.groupBy(start_of_month(PICKUP).alias("month"), *keys)
+    return groups.agg(*aggregates).withColumn("month", month_of("month"))
+
+
 def create_from_trips(spark: SparkSession, location: str, trips: DataFrame) -> Table:
     """Create the table from any trips, replacing whatever table stood at ``location``."""
     return append_trips(Table.open(spark, location).cleared(), trips)
@@ -57,17 +60,14 @@ def append_deliveries(
 ) -> Table:
     """Add each named delivery of trips by a commit of its own, unless it was added before.
 
-    All are checked first, then written side by side, and then committed in the order given.
+    The columns of all are checked before any is written.
     """
     schema, pending = table.schema, {}
     for name, trips in deliveries.items():
         if name not in table.marks:
             pending[name] = _as_table_rows(trips, schema, new_columns)
             schema = pending[name].schema
-    writes = side_by_side(table.spark, table.write, pending.values())
-    for name, write in zip(pending, writes, strict=True):
-        table = table.marking(name).commit(write)
-    return table
+    return table.append_once(pending)
 
 
 def append_files(
@@ -97,7 +97,7 @@ def slide_window(table: Table, read_file: FileReader, file_month: str, window_mo
     """
     if window_months < 1:
         raise ArgumentError("The window must be at least one month long.")
-    year, month = map(int, file_month.split("-"))
+    year, month = map(int, checked_month(file_month).split("-"))
     first_year, first_month = divmod(year * 12 + month - window_months, 12)
     first_kept = f"{first_year:04d}-{first_month + 1:02d}"
     table = append_files(table, read_file, file_month)
@@ -132,7 +132,7 @@ def merge_trips(table: Table, corrections: DataFrame) -> Table:
     stale = table.folders_of({row.month for row in touched}) & table.folders_where(in_touched_file)
     stored = table.read(stale)
     merged = union_all(
-        [upsert(stored.where(in_touched_file), rows, NATURAL_KEY), stored.where(~in_touched_file)]
+        [upsert(stored.where(in_touched_file), rows, TRIP_KEY), stored.where(~in_touched_file)]
     )
     return table.commit(merged, replacing=stale, annotations=["merge_action"])
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.parsing import whole_number
+from tripmill.schemas import ZONE_SCHEMA
+from tripmill.sources.frames import literal_rows
 from tripmill.sources.table import Table
 from tripmill.sources.zone_csv import ZONE_VALUES, read_zone_lookup
 
@@ -49,11 +51,13 @@ def merged_zones(zones: DataFrame, lookup: DataFrame) -> DataFrame:
 def merge_lookup(zones: Table, lookup_path: str, quarantine_location: str) -> Table:
     """Upsert the lookup CSV into the zone table, annotating each row with its ``merge_action``.
 
-    The quarantine table gets a new version that holds this lookup's rows without a usable id.
+    An absent zone table is created. The quarantine table gets a new version that holds this
+    lookup's rows without a usable id.
     """
     lookup = read_zone_lookup(zones.spark, lookup_path)
     unusable = with_zone_id(lookup).where(F.col("zone_id").isNull()).drop("zone_id")
     Table.open(zones.spark, quarantine_location).cleared().commit(unusable)
+    stored = zones.read() if zones.exists else literal_rows(zones.spark, [], ZONE_SCHEMA)
     return zones.commit(
-        merged_zones(zones.read(), lookup), replacing=zones.folders, annotations=["merge_action"]
+        merged_zones(stored, lookup), replacing=zones.folders, annotations=["merge_action"]
     )

@@ -7,16 +7,18 @@ in a fresh folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmill.plans.table import trip_table
 from tripmill.session import scratch_folder
 from tripmill.sources.frames import dataset_path, read_dataset
 from tripmill.sources.ledger_csv import CsvLedger
 from tripmill.sources.outputs import Outputs
-from tripmill.sources.raw_files import export_monthly_files, file_months, raw_file_reader
+from tripmill.sources.raw_files import export_monthly_files, file_months
 from tripmill.sources.table import Table
 from tripmill.sources.zone_csv import write_zone_lookup
 
@@ -26,14 +28,20 @@ RUN_DATES = (*CHANGE_DATES, "20230105")
 
 
 class Workspace:
-    """Fresh locations for one run of some jobs on the dataset in ``data_dir``."""
+    """Fresh locations for one run of some jobs on the dataset in ``data_dir``.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    Jobs that only read the trip table can name its ``table_columns``, the pickup time among them,
+    which saves copying the others.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, table_columns: Sequence[str] = ("*",)
+    ) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self.table_columns = table_columns
         self.folder = scratch_folder(spark)
         self.trip_archive = dataset_path(data_dir, "trips")
-        self.read_file = raw_file_reader(spark, self.trip_archive)
         self.raw_folder = self.path("raw")
         self.table_location = self.path("trips")
         self.outputs = Outputs(spark, self.path("output"))
@@ -47,13 +55,22 @@ class Workspace:
         """A table of the dataset."""
         return read_dataset(self.spark, self.data_dir, name)
 
+    @cached_property
+    def trips(self) -> DataFrame:
+        """All trips of the dataset."""
+        return self.read("trips")
+
+    def read_file(self, file_month: str) -> DataFrame:
+        """The trips that came in one monthly file."""
+        return self.trips.where(F.col("file_month") == file_month).select(*self.table_columns)
+
     def table(self, name: str) -> Table:
         """The latest version of a table in the workspace, which need not exist yet."""
         return Table.open(self.spark, self.path(name))
 
     def monthly_files(self, months: Collection[str]) -> dict[str, str]:
         """Write the named monthly files into the raw folder, and return their paths."""
-        return export_monthly_files(self.read("trips"), self.raw_folder, months)
+        return export_monthly_files(self.trips, self.raw_folder, months)
 
     def lookup_csv(self) -> str:
         """Write the zone lookup as CSV and return its path."""
@@ -61,10 +78,11 @@ class Workspace:
 
     def trip_table(self) -> Table:
         """Create the month-partitioned table from all trips, in one pass."""
-        return trip_table.create_from_trips(self.spark, self.table_location, self.read("trips"))
+        trips = self.trips.select(*self.table_columns)
+        return trip_table.create_from_trips(self.spark, self.table_location, trips)
 
     def trip_table_by_file(self) -> Table:
         """Create the same table file by file, which gives each file folders of its own."""
-        months = file_months(self.read("trips"))
+        months = file_months(self.trips)
         table = trip_table.append_files(self.table("trips"), self.read_file, *months)
         return table if table.exists else self.trip_table()

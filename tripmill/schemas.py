@@ -3,6 +3,9 @@
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 
+# Trips have no id, so these columns identify one. The most telling come first, for quick sorts.
+TRIP_KEY = [PICKUP, DROPOFF, "pulocationid", "dolocationid", "vendorid", "file_month"]
+
 # The four daily jobs, as the scheduler and the ledger name them.
 JOB_TYPES = ("job_a_joins", "job_b_scaling", "job_c_skew", "job_d_memory")
 
@@ -21,6 +24,8 @@ TRIP_SCHEMA = """
     total_amount double
 """
 
+ZONE_SCHEMA = "locationid bigint, borough string, zone string, service_zone string"
+
 TASK_RESULT_SCHEMA = """
     deployment_id bigint, run_id string, task_id string, try_number int,
     pushed_at timestamp_ntz, return_value string

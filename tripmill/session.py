@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task meets few months, so it can keep a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Recording the Python line of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A daily run or a micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
@@ -72,7 +76,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run ``action`` on all items at once, so that their Spark jobs share the cluster.
 

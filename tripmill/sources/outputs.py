@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.dates import checked_run_date
 from tripmill.errors import ArgumentError, MissingInputError
+from tripmill.operators.combine import labelled, union_all
 from tripmill.sources import storage
 
 # Some clusters turn the _SUCCESS file off, but it is how a finished output is recognised.
@@ -42,10 +43,13 @@ class Outputs:
         """One date's output. A partly written one is refused."""
         return self.spark.read.parquet(self._finished_path(name, run_date))
 
-    def read_runs(self, name: str, run_dates: Sequence[str]) -> dict[str, DataFrame]:
-        """The output of each of several dates, all in the layout of the latest."""
+    def read_runs(self, name: str, run_dates: Sequence[str]) -> DataFrame:
+        """The outputs of several dates with their ``run_date``, in the layout of the latest."""
         reader = self.spark.read.schema(self.read(name, max(run_dates)).schema)
-        return {date: reader.parquet(self._finished_path(name, date)) for date in run_dates}
+        return union_all(
+            labelled(reader.parquet(self._finished_path(name, run_date)), run_date=run_date)
+            for run_date in run_dates
+        )
 
     def _finished_path(self, name: str, run_date: str) -> str:
         if not self.is_complete(name, run_date):

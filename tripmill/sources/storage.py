@@ -1,7 +1,7 @@
 """Listing folders and keeping small records on any file system that Spark can reach.
 
-Data is read and written by Spark jobs. This module handles only names, sizes and records of a
-few lines, and it removes nothing.
+Data is read and written by Spark jobs. This module handles only names and records of a few
+lines, and it removes nothing.
 """
 
 from __future__ import annotations
@@ -27,13 +27,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> dict[str, int]:
-    """Name and size in bytes of each visible entry, sorted; empty if the folder is absent."""
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's visible entries, sorted; none if the folder is absent."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
-        return {}
-    sizes = {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
-    return {name: sizes[name] for name in sorted(sizes) if not name.startswith(("_", "."))}
+        return []
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -56,7 +56,10 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise ConcurrentChangeError(f"{path} was written by someone else.")
-    if not file_system.rename(_resolve(spark, draft)[1], location):
+    renamed = file_system.rename(_resolve(spark, draft)[1], location)
+    # If a folder took the name just now, the rename has put the draft inside it.
+    inside = f"{path}/{posixpath.basename(draft)}"
+    if not renamed or (file_system.isDirectory(location) and exists(spark, inside)):
         raise ConcurrentChangeError(f"{draft} could not be published as {path}.")
 
 

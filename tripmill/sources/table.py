@@ -25,12 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmill.errors import MissingInputError
+from tripmill.session import side_by_side
 from tripmill.sources import storage
 from tripmill.sources.frames import literal_rows
 
 # Spark's folder name for a null partition value.
 _NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
+# What Spark's binaryFile source gives. It opens no file as long as ``content`` is not selected.
+_FILE_LISTING = (
+    "path string, modificationTime timestamp, length bigint, content binary, write string"
+)
+
 
 class Folder(NamedTuple):
     """The rows that one write put into one month."""
@@ -146,6 +152,15 @@ class Table:
         notes = [F.when(written_now, F.col(name)).alias(name) for name in self.annotations.names]
         return self._scan(self.folders).select(*self.schema.names, *notes)
 
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` in bytes, ``write`` and ``month`` of each data file."""
+        if _partition_columns(self.required().schema):
+            files = self._load("binaryFile", f"{_FILE_LISTING}, month string", self.folders)
+        else:
+            files = self._load("binaryFile", _FILE_LISTING, self.folders)
+            files = files.withColumn("month", F.lit(None).cast("string"))
+        return files.select("path", "length", "write", "month")
+
     def obsolete_paths(self, oldest_kept: int) -> list[str]:
         """The folders that only versions before ``oldest_kept`` read, for the owner to remove."""
         needed = self.at(oldest_kept).folders
@@ -153,7 +168,7 @@ class Table:
         return sorted({old.path_of(folder) for old in expired for folder in old.folders - needed})
 
     def marking(self, name: str, value: int | None = None) -> Table:
-        """This version with a mark for the next commit to save; by default that commit's version."""
+        """This version with a mark for the next commit to save; by default its version."""
         value = self.version + 1 if value is None else value
         return replace(self, marks={**self.marks, name: value})
 
@@ -198,13 +213,29 @@ class Table:
         storage.publish_text(self.spark, self._version_path(self.version + 1), json.dumps(saved))
         return self.at(self.version + 1)
 
+    def append_once(self, deliveries: Mapping[str, DataFrame]) -> Table:
+        """Add each named delivery by a commit of its own, unless that name was added before.
+
+        They are written side by side, and then committed in the order given.
+        """
+        pending = {name: rows for name, rows in deliveries.items() if name not in self.marks}
+        writes = side_by_side(self.spark, self.write, pending.values())
+        table = self
+        for name, write in zip(pending, writes, strict=True):
+            table = table.marking(name).commit(write)
+        return table
+
     def _scan(self, folders: Collection[Folder]) -> DataFrame:
-        columns = [*self.required().schema, *self.annotations]
-        schema = StructType([*columns, StructField("write", StringType())])
+        columns = [*self.required().schema, *self.annotations, StructField("write", StringType())]
+        return self._load("parquet", StructType(columns), folders)
+
+    def _load(
+        self, source: str, schema: StructType | str, folders: Collection[Folder]
+    ) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/data")
-        return reader.parquet(*sorted(map(self.path_of, folders)))
+        paths = sorted(map(self.path_of, folders))
+        return self.spark.read.load(paths, source, schema, basePath=f"{self.location}/data")
 
     def _write_path(self, write_id: str) -> str:
         return f"{self.location}/data/write={write_id}"

@@ -1,7 +1,7 @@
 """The streaming jobs, run end to end on a dataset folder.
 
-Each job gets the dataset's first monthly file, is stopped, and is started again from its
-checkpoint once the other files have landed. The result is read from the tables that it wrote.
+The dataset's monthly files land in order. A job stops once it has caught up, and starts again
+from its checkpoint when the next file is there. The result is read from the tables that it wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession

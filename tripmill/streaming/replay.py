@@ -33,23 +33,23 @@ class Inbox:
         if not storage.list_folder(self._spark, staging):
             # A job creates its tables when the first file arrives, so there must be one.
             rows.drop("arrival").write.parquet(f"{staging}/empty")
-        self._pending = [f"{staging}/{file}" for file in storage.list_folder(self._spark, staging)]
+        self.pending = [f"{staging}/{file}" for file in storage.list_folder(self._spark, staging)]
 
     def land_next(self) -> None:
-        """Let the earliest outstanding file arrive."""
-        path = self._pending.pop(0)
+        """Let the earliest pending file arrive."""
+        path = self.pending.pop(0)
         storage.publish(self._spark, path, f"{self._folder}/{posixpath.basename(path)}")
 
     def land_rest(self) -> None:
-        """Let all outstanding files arrive."""
-        while self._pending:
+        """Let all pending files arrive."""
+        while self.pending:
             self.land_next()
 
 
 def replay_trips(
     work: Workspace, build: Callable[[DataFrame], StreamJob], columns: Sequence[str] | None = None
 ) -> None:
-    """Run a job on the first monthly file of trips, stop it, and let it catch up on the others.
+    """Give a job the monthly files of trips one by one. It stops after each and starts again.
 
     Naming the ``columns`` that the job reads saves copying the others into its inbox.
     """
@@ -57,8 +57,7 @@ def replay_trips(
     if columns is not None:
         schema = StructType([schema[name] for name in columns])
     inbox = Inbox(work, "trips", schema, F.col("file_month"))
-    job, checkpoint = build(inbox.stream), work.path("checkpoint")
-    inbox.land_next()
-    job.catch_up(checkpoint)
-    inbox.land_rest()
-    job.catch_up(checkpoint)
+    job = build(inbox.stream)
+    while inbox.pending:
+        inbox.land_next()
+        job.catch_up(work.path("checkpoint"))

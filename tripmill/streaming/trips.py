@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.combine import MAX_BROADCAST_ROWS, labelled
+from tripmill.operators.combine import labelled, narrowed_to
 from tripmill.plans.daily.jobs import join_pickup_borough
 from tripmill.plans.table.trip_table import append_trips, with_month
 from tripmill.schemas import PICKUP
@@ -29,7 +29,8 @@ def enriching(
     def append_unmatched(table: Table, batch: DataFrame) -> Table:
         return table.commit(join_pickup_borough(batch, lookup, "left_anti"))
 
-    return StreamJob(trips, {enriched_location: append_matched, unmatched_location: append_unmatched})
+    updates = {enriched_location: append_matched, unmatched_location: append_unmatched}
+    return StreamJob(trips, updates)
 
 
 def dropping_repeats(trips: DataFrame, table_location: str) -> StreamJob:
@@ -58,16 +59,7 @@ def append_first_sightings(table: Table, trips: DataFrame) -> Table:
 
 
 def _possible_originals(table: Table, arriving: DataFrame, content: list[str]) -> DataFrame:
-    """The stored rows of the arriving months, since a repeat has the month of its original.
-
-    If few enough rows arrive for stored months, their hashes are broadcast to narrow that down
-    before the shuffle.
-    """
-    rows_per_month = dict(arriving.groupBy("month").count().collect())
-    months = table.months & rows_per_month.keys()
-    stored = table.read(table.folders_of(months))
-    if sum(rows_per_month[month] for month in months) > MAX_BROADCAST_ROWS:
-        return stored
-    in_stored_month = F.coalesce("month", F.lit("")).isin([month or "" for month in months])
-    hashes = arriving.where(in_stored_month).select(F.xxhash64(*content).alias("hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(*content) == F.col("hash"), "left_semi")
+    """The stored rows that an arriving one may repeat. A repeat has the month of its original."""
+    stored_months = [month or "" for month in table.months]
+    suspects = arriving.where(F.coalesce("month", F.lit("")).isin(stored_months))
+    return narrowed_to(table.read(table.folders_sharing_months(suspects)), suspects, content)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.combine import labelled, union_all
+from tripmill.operators.combine import labelled, narrowed_to, union_all
 from tripmill.plans.ledger.entries import batch_figures, job_tries
 from tripmill.schemas import JOB_RUN_KEY
 from tripmill.sources.table import Table
@@ -21,32 +21,37 @@ def usage_ledger(
 
     Without a bound on the delay, a stream-stream join would hold both streams in executor state
     for ever. Two narrow tables under ``state_folder`` hold instead what is still needed: the known
-    batches, and the tries that are waiting for theirs.
+    batches, and the tries that are waiting for theirs. A small micro-batch scans the stored
+    batches and entries, but shuffles only those that concern it.
     """
     tries = job_tries(task_results)
     batches = batch_figures(batch_usage)
     stream = union_all([labelled(tries, is_try=True), labelled(batches, is_try=False)])
     batches_location, waiting_location = f"{state_folder}/batches", f"{state_folder}/waiting"
 
-    def known_batches(arrived: DataFrame) -> DataFrame:
-        return Table.open(arrived.sparkSession, batches_location).read()
-
     def open_tries(arrived: DataFrame) -> DataFrame:
         rows = arrived.where(F.col("is_try") & F.isnotnull("batch_id")).select(tries.columns)
         waiting = Table.open(arrived.sparkSession, waiting_location)
-        return (rows.unionByName(waiting.read()) if waiting.exists else rows).distinct()
+        return rows.unionByName(waiting.read()) if waiting.exists else rows
+
+    def batches_of(pending: DataFrame) -> DataFrame:
+        known = Table.open(pending.sparkSession, batches_location).read()
+        return narrowed_to(known, pending, ["batch_id"])
 
     def remember_batches(table: Table, arrived: DataFrame) -> Table:
         return table.commit(arrived.where(~F.col("is_try")).select(batches.columns))
 
     def log_matches(ledger: Table, arrived: DataFrame) -> Table:
-        entries = open_tries(arrived).join(known_batches(arrived), "batch_id")
+        pending = open_tries(arrived)
+        entries = pending.distinct().join(batches_of(pending), "batch_id")
         if ledger.exists:
-            entries = entries.join(ledger.read(), _TRY_KEY, "left_anti")
+            logged = narrowed_to(ledger.read(), pending, ["batch_id"])
+            entries = entries.join(logged, _TRY_KEY, "left_anti")
         return ledger.commit(entries.select(*_TRY_KEY, *batches.columns))
 
     def keep_waiting(waiting: Table, arrived: DataFrame) -> Table:
-        unmatched = open_tries(arrived).join(known_batches(arrived), "batch_id", "left_anti")
+        pending = open_tries(arrived)
+        unmatched = pending.join(batches_of(pending), "batch_id", "left_anti").distinct()
         return waiting.commit(unmatched, replacing=waiting.folders)
 
     # A try leaves the waiting table last, so a stop between two commits cannot lose it.
