@@ -1,4 +1,4 @@
-"""Unions, size-checked broadcasts, and joins and merges in which null is a key like any other."""
+"""Unions, size-checked broadcasts, and joins in which null is a key like any other."""
 
 from __future__ import annotations
 
@@ -53,17 +53,3 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let all stored rows of each incoming key give way to all its incoming rows.
-
-    Adds ``merge_action``: ``kept``, ``replaced`` or ``inserted``. Each side meets only the other
-    side's distinct keys, so repeats never multiply and adaptive execution can split a hot key.
-    """
-    kept = join_null_safe(stored, incoming.select(*keys).distinct(), keys, "left_anti")
-    stored_keys = stored.select(*keys).distinct().withColumn("merge_action", F.lit("replaced"))
-    arrived = join_null_safe(incoming, stored_keys, keys, "left")
-    return kept.withColumn("merge_action", F.lit("kept")).unionByName(
-        arrived.fillna({"merge_action": "inserted"})
-    )

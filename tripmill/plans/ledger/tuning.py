@@ -11,8 +11,8 @@ from tripmill.functions.times import seconds_between
 from tripmill.operators.combine import join_null_safe
 from tripmill.operators.quantiles import exact_quantiles
 from tripmill.operators.split_window import SplitWindow, total
-from tripmill.plans.ledger.entries import MILLI_DCU_SECONDS, sized_lines
-from tripmill.schemas import JOB_KEY, JOB_RUN_KEY
+from tripmill.plans.ledger.entries import MILLI_DCU_SECONDS, reported_lines, sized_lines
+from tripmill.schemas import JOB_KEY, JOB_RUN_KEY, RUN_KEY
 
 
 def cost_by_tuning(lines: DataFrame, daily_runs: DataFrame) -> DataFrame:
@@ -46,17 +46,17 @@ def learning_curve(lines: DataFrame, daily_runs: DataFrame) -> DataFrame:
     geometric mean and standard deviation of that ratio over the deployments.
     """
     tuned, log_cost = F.col("tuned"), F.col("log_cost")
+    sizes = daily_runs.where((F.col("input_rows") > 0) & tuned.isNotNull())
     runs = (
-        sized_lines(lines, daily_runs)
-        .where(tuned.isNotNull())
-        .groupBy(*JOB_RUN_KEY, "run_date", "tuned")
-        .agg(
-            F.avg(F.log(F.col("duration_seconds") / F.col("input_rows"))).alias("log_cost"),
-            F.min("line_no").alias("first_line"),
-        )
+        reported_lines(lines)
+        .groupBy(*JOB_RUN_KEY)
+        .agg(F.avg(F.log("duration_seconds")).alias("log_usage"), F.min("line_no").alias("line_no"))
+        .join(sizes, RUN_KEY)
+        .withColumn("log_cost", F.col("log_usage") - F.log("input_rows"))
+        .select(*JOB_KEY, "run_date", "line_no", tuned, log_cost)
     )
     # Untuned runs have a null order, which puts all of them before every tuned run.
-    order = F.when(tuned, F.struct("run_date", "first_line"))
+    order = F.when(tuned, F.struct("run_date", "line_no"))
     numbered = SplitWindow.over(runs, JOB_KEY, order, source=lines).up_to(
         tuned_run=total(F.when(tuned, 1)),
         untuned_runs=total(F.when(~tuned, 1)),

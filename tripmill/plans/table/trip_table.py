@@ -18,7 +18,8 @@ from tripmill.dates import checked_month
 from tripmill.errors import ArgumentError
 from tripmill.functions.amounts import exact_sum
 from tripmill.functions.times import month_of, start_of_month
-from tripmill.operators.combine import union_all, upsert
+from tripmill.operators.combine import union_all
+from tripmill.operators.groups import upsert
 from tripmill.schemas import PICKUP, TRIP_KEY
 from tripmill.sources.layout import NewColumns, conform
 from tripmill.sources.raw_files import FileReader, file_months, read_monthly_file

@@ -32,13 +32,14 @@ def read_arrivals(
 class StreamJob:
     """A stream, and by table location the update that each micro-batch makes, in that order.
 
-    ``cache_batches`` is for a stream whose rows cost more to compute again than to keep.
+    Work that the updates share goes into ``prepare``, whose result they get as their rows. Spark
+    reads all columns of a micro-batch each time it is used, so streams select theirs beforehand.
     """
 
     stream: DataFrame
     updates: Mapping[str, Update]
     output_mode: str = "append"
-    cache_batches: bool = False
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an ``interval`` like "1 minute".
@@ -63,15 +64,12 @@ class StreamJob:
         spark = rows.sparkSession
         # Numbers start again with a new checkpoint, so they are kept per query id.
         mark = "stream " + json.loads(storage.read_text(spark, f"{checkpoint}/metadata"))["id"]
-        if self.cache_batches:
-            rows.persist()
-        try:
-            for location, update in self.updates.items():
-                table = Table.open(spark, location)
-                if table.marks.get(mark, -1) < number:
-                    update(table.marking(mark, number), rows)
-                elif self.output_mode != "append":
-                    # An aggregation's state advances only when its rows are consumed.
-                    rows.write.format("noop").mode("append").save()
-        finally:
-            rows.unpersist()
+        if self.prepare is not None:
+            rows = self.prepare(rows)
+        for location, update in self.updates.items():
+            table = Table.open(spark, location)
+            if table.marks.get(mark, -1) < number:
+                update(table.marking(mark, number), rows)
+            elif self.output_mode != "append":
+                # An aggregation's state advances only when its rows are consumed.
+                rows.write.format("noop").mode("append").save()

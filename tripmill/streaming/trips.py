@@ -9,6 +9,7 @@ from tripmill.operators.combine import labelled, narrowed_to
 from tripmill.plans.daily.jobs import join_pickup_borough
 from tripmill.plans.table.trip_table import append_trips, with_month
 from tripmill.schemas import PICKUP
+from tripmill.session import checkpointed
 from tripmill.sources.table import Table
 from tripmill.streaming.runner import StreamJob
 
@@ -60,6 +61,8 @@ def append_first_sightings(table: Table, trips: DataFrame) -> Table:
 
 def _possible_originals(table: Table, arriving: DataFrame, content: list[str]) -> DataFrame:
     """The stored rows that an arriving one may repeat. A repeat has the month of its original."""
-    stored_months = [month or "" for month in table.months]
-    suspects = arriving.where(F.coalesce("month", F.lit("")).isin(stored_months))
-    return narrowed_to(table.read(table.folders_sharing_months(suspects)), suspects, content)
+    digest = F.xxhash64(*content).alias("digest")
+    in_stored_month = F.coalesce("month", F.lit("")).isin([month or "" for month in table.months])
+    suspects = checkpointed(arriving.where(in_stored_month).select("month", digest))
+    stored = table.read(table.folders_sharing_months(suspects)).select("*", digest)
+    return narrowed_to(stored, suspects, ["digest"]).drop("digest")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.operators.combine import labelled, narrowed_to, union_all
 from tripmill.plans.ledger.entries import batch_figures, job_tries
 from tripmill.schemas import JOB_RUN_KEY
+from tripmill.session import checkpointed
 from tripmill.sources.table import Table
 from tripmill.streaming.runner import StreamJob
 
@@ -21,46 +22,47 @@ def usage_ledger(
 
     Without a bound on the delay, a stream-stream join would hold both streams in executor state
     for ever. Two narrow tables under ``state_folder`` hold instead what is still needed: the known
-    batches, and the tries that are waiting for theirs. A small micro-batch scans the stored
-    batches and entries, but shuffles only those that concern it.
+    batches, and the tries that are waiting for theirs.
     """
-    tries = job_tries(task_results)
-    batches = batch_figures(batch_usage)
-    stream = union_all([labelled(tries, is_try=True), labelled(batches, is_try=False)])
+    tries, batches, kind = job_tries(task_results), batch_figures(batch_usage), F.col("kind")
+    stream = union_all([labelled(tries, kind="try"), labelled(batches, kind="batch")])
     batches_location, waiting_location = f"{state_folder}/batches", f"{state_folder}/waiting"
 
-    def open_tries(arrived: DataFrame) -> DataFrame:
-        rows = arrived.where(F.col("is_try") & F.isnotnull("batch_id")).select(tries.columns)
+    def match(arrived: DataFrame) -> DataFrame:
+        """Each new ``batch``, and each new or waiting try as an ``entry`` or still ``waiting``."""
+        arrived = checkpointed(arrived)
+        pending = arrived.where((kind == "try") & F.isnotnull("batch_id")).select(tries.columns)
         waiting = Table.open(arrived.sparkSession, waiting_location)
-        return rows.unionByName(waiting.read()) if waiting.exists else rows
+        if waiting.exists:
+            pending = pending.unionByName(waiting.read())
 
-    def batches_of(pending: DataFrame) -> DataFrame:
-        known = Table.open(pending.sparkSession, batches_location).read()
-        return narrowed_to(known, pending, ["batch_id"])
+        candidates = new_batches = arrived.where(kind == "batch").select(batches.columns)
+        known = Table.open(arrived.sparkSession, batches_location)
+        if known.exists:
+            candidates = new_batches.unionByName(narrowed_to(known.read(), pending, ["batch_id"]))
 
-    def remember_batches(table: Table, arrived: DataFrame) -> Table:
-        return table.commit(arrived.where(~F.col("is_try")).select(batches.columns))
+        matched = pending.distinct().join(labelled(candidates, kind="entry"), "batch_id", "left")
+        matched = checkpointed(matched.fillna({"kind": "waiting"}))
+        return union_all([matched, labelled(new_batches, kind="batch")])
 
-    def log_matches(ledger: Table, arrived: DataFrame) -> Table:
-        pending = open_tries(arrived)
-        entries = pending.distinct().join(batches_of(pending), "batch_id")
+    def log_entries(ledger: Table, rows: DataFrame) -> Table:
+        entries = rows.where(kind == "entry").select(*_TRY_KEY, *batches.columns)
         if ledger.exists:
-            logged = narrowed_to(ledger.read(), pending, ["batch_id"])
+            logged = narrowed_to(ledger.read(), entries, _TRY_KEY)
             entries = entries.join(logged, _TRY_KEY, "left_anti")
-        return ledger.commit(entries.select(*_TRY_KEY, *batches.columns))
+        return ledger.commit(entries)
 
-    def keep_waiting(waiting: Table, arrived: DataFrame) -> Table:
-        pending = open_tries(arrived)
-        unmatched = pending.join(batches_of(pending), "batch_id", "left_anti").distinct()
+    def keep_waiting(waiting: Table, rows: DataFrame) -> Table:
+        unmatched = rows.where(kind == "waiting").select(tries.columns)
         return waiting.commit(unmatched, replacing=waiting.folders)
 
-    # A try leaves the waiting table last, so a stop between two commits cannot lose it.
-    return StreamJob(
-        stream,
-        {
-            batches_location: remember_batches,
-            ledger_location: log_matches,
-            waiting_location: keep_waiting,
-        },
-        cache_batches=True,
-    )
+    def remember_batches(known: Table, rows: DataFrame) -> Table:
+        return known.commit(rows.where(kind == "batch").select(batches.columns))
+
+    # No update changes what a later one rests on, so a stop between two of them loses nothing.
+    updates = {
+        ledger_location: log_entries,
+        waiting_location: keep_waiting,
+        batches_location: remember_batches,
+    }
+    return StreamJob(stream, updates, prepare=match)
