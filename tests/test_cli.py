@@ -158,3 +158,10 @@ def test_a_broken_schedule_is_refused(run, tmp_path, capsys, text):
 def test_a_mistyped_month_is_refused_instead_of_matching_nothing(run, capsys):
     run("delete-month", "table", month="2023-1", status=1)
     assert "YYYY-MM" in capsys.readouterr().err
+
+
+def test_every_query_is_listed_with_its_purpose(run, capsys):
+    run("list-queries")
+    listing = capsys.readouterr().out
+    for name, query in all_queries().items():
+        assert f"{name}\n    {query.__doc__.splitlines()[0]}\n" in listing

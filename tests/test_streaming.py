@@ -95,6 +95,15 @@ def test_undated_and_too_late_trips_are_set_aside(spark, tmp_path):
     )
 
 
+def test_a_trip_from_a_file_without_a_month_is_counted(spark, tmp_path):
+    landing = Landing(spark, tmp_path)
+    landing.land(trip("2023-01-05 10:30", file_month=None))
+    job = totals.hourly_demand(landing.stream, landing.location, f"{tmp_path}/aside")
+    job.catch_up(landing.checkpoint)
+    hours = totals.read_hourly_demand(landing.table())
+    assert_rows(hours, [(at("2023-01-05 10:00"), 1, 1, 10.0, 0)])
+
+
 def test_a_try_is_logged_as_soon_as_both_sides_are_in(spark, tmp_path):
     schemas = {"tasks": TASK_RESULT_SCHEMA, "batches": BATCH_USAGE_SCHEMA}
     for name in schemas:

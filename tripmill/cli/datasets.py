@@ -1,10 +1,19 @@
-"""The command that runs the ready-made queries on an archived dataset."""
+"""Commands for the ready-made queries, which run on an archived dataset."""
+
+import inspect
+import textwrap
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.catalog import all_queries
 
 
+def list_queries() -> None:
+    """Print what each ready-made query gives and what it is for."""
+    for name, query in all_queries().items():
+        print(name, textwrap.indent(inspect.getdoc(query), "    "), "", sep="\n")
+
+
 def run_query(spark: SparkSession, *, query: str, data: str) -> DataFrame:
     """Run a ready-made query on a dataset folder."""
     return all_queries()[query](spark, data)

@@ -59,8 +59,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command, save_to = options.pop("command"), options.pop("save_to", None)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tripmill").setLevel(logging.INFO)
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = SparkSession.getActiveSession() or build_session()
     try:
-        result = command(SparkSession.getActiveSession() or build_session(), **options)
+        result = command(**options)
     except TripmillError as error:
         print(f"tripmill: {error}", file=sys.stderr)
         return 1
@@ -87,9 +89,9 @@ def _parser() -> argparse.ArgumentParser:
                 name.replace("_", "-"), help=summary, description=summary
             )
             subparser.set_defaults(command=command)
-            _spark, *options = signature.parameters.values()
-            for option in options:
-                _add_option(subparser, option, choices.get(option.name))
+            for option in signature.parameters.values():
+                if option.kind is option.KEYWORD_ONLY:
+                    _add_option(subparser, option, choices.get(option.name))
             if signature.return_annotation is DataFrame:
                 subparser.add_argument(
                     "--save-to", help="new Parquet folder for the result; else its start is shown"

@@ -10,12 +10,19 @@ from tripmill.sources.frames import read_dataset
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and tail fares for every pickup zone."""
+    """Approximate median and tail fares for every pickup zone.
+
+    One pass with a small sketch per zone does it, where exact quantiles need a sort.
+    """
     return sketches.fare_quantiles(read_dataset(spark, data_dir, "trips"))
 
 
 def approx_distinct_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct routes and zone-time keys after each change, from stored sketches."""
+    """Estimated distinct routes and zone-time keys after each change, from stored sketches.
+
+    These are the sizes that groupings and joins on those keys will have. Each file is read once,
+    however many runs are asked about.
+    """
     work = Workspace(spark, data_dir)
     files = DEFAULT_SCHEDULE.files
     stored = sketches.store_sketches(work.table("sketches"), work.read_file, *files)
@@ -23,13 +30,20 @@ def approx_distinct_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that dominate each monthly file, with approximate counts."""
+    """The routes that dominate each monthly file, with approximate counts.
+
+    A route that is new here is an early sign of skew. One row per file and frequent route.
+    """
     return sketches.hot_routes(read_dataset(spark, data_dir, "trips"))
 
 
 def approx_tip_from_sample(
     spark: SparkSession, data_dir: str, size: int = 2000, seed: int = 0
 ) -> DataFrame:
-    """The average tip per payment type, from a written sample in which rare types survive."""
+    """The average tip per payment type, from a written sample in which rare types survive.
+
+    A uniform sample would be nearly all card trips. About ``size`` trips are drawn per type, the
+    same ones for the same ``seed``.
+    """
     work = Workspace(spark, data_dir)
     return estimate_tips(write_tip_sample(work.trips, work.path("sample"), size, seed))

@@ -14,30 +14,48 @@ from tripmill.sources.frames import literal_rows
 
 
 def enrich_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The join job: every trip with its pickup borough from the zone lookup CSV."""
+    """The join job: every trip with its pickup borough from the zone lookup CSV.
+
+    Reports go by borough, but trips name only a zone id. One row per trip and matching lookup row;
+    ``audit_join_coverage`` shows where that is not exactly one.
+    """
     return _run_on_all_trips(Workspace(spark, data_dir), JOINS)
 
 
 def revenue_by_zone_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume job: revenue and trips per pickup zone and payment type."""
+    """The volume job: revenue and trips per pickup zone and payment type.
+
+    Its cost follows the size of the table. Refunds count, and null is a zone or type of its own.
+    """
     work = Workspace(spark, data_dir, (PICKUP, "pulocationid", "payment_type", "total_amount"))
     return _run_on_all_trips(work, SCALING)
 
 
 def tip_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skew job: average tip and trips per payment type."""
+    """The skew job: average tip and trips per payment type.
+
+    Most trips are paid by card, so one group dwarfs the others. A trip without a tip amount is
+    counted but not averaged.
+    """
     work = Workspace(spark, data_dir, (PICKUP, "payment_type", "tip_amount"))
     return _run_on_all_trips(work, SKEW)
 
 
 def running_fare_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The memory job: the running total of fares per pickup zone, in pickup order."""
+    """The memory job: the running total of fares per pickup zone, in pickup order.
+
+    It is the one daily job that sorts the whole table. One row per trip.
+    """
     work = Workspace(spark, data_dir, (PICKUP, "pulocationid", "fare_amount"))
     return _run_on_all_trips(work, MEMORY)
 
 
 def overwrite_run_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two dates' revenue outputs, after the later one was redone on the trips without January."""
+    """Two dates' revenue outputs, after the later one was redone on the trips without January.
+
+    A rerun must leave nothing of its first attempt, and must not touch other dates. One row per run
+    date, zone and payment type.
+    """
     work = Workspace(spark, data_dir)
     trips = trip_table.with_month(work.trips)
     runs = [
@@ -51,7 +69,11 @@ def overwrite_run_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five whole daily runs, with the rows and a control total of each output they wrote."""
+    """Five whole daily runs, with the rows and a control total of each output they wrote.
+
+    The table is created, grows twice, loses January and then stays as it is. One row per run date
+    and output.
+    """
     work = Workspace(spark, data_dir)
     deployment = _deploy(work)
     for run_date in RUN_DATES:
@@ -60,7 +82,11 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the third run is stopped while it writes its third output, and resumed."""
+    """A recovery drill: the third run is stopped while it writes its third output, and resumed.
+
+    One row per output, with its control totals, whether the restart had to write it, and its number
+    of ledger lines.
+    """
     work = Workspace(spark, data_dir)
     deployment, run_date = _deploy(work), "20230103"
     trip_table.append_files(work.table("trips"), work.read_file, "2023-01", "2023-02")

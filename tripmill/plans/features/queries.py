@@ -16,12 +16,18 @@ def zone_day_features(
     first_day: date = date(2023, 1, 1),
     last_day: date = date(2023, 3, 31),
 ) -> DataFrame:
-    """Write the feature table per zone and day, with trailing-week figures and no day missing."""
+    """Write the feature table per zone and day, with trailing-week figures and no day missing.
+
+    Models need quiet days as zeros, not as gaps. No figure looks beyond its own day.
+    """
     work = Workspace(spark, data_dir)
     features = day_features(work.trips, work.read("zones"), first_day, last_day)
     return work.outputs.write("zone_day_features", f"{last_day:%Y%m%d}", features)
 
 
 def trip_trailing_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every trip, the hour before it in its pickup zone."""
+    """For every trip, the hour before it in its pickup zone.
+
+    These features say how busy the zone was when the trip began, using nothing from that moment on.
+    """
     return past_hour_features(read_dataset(spark, data_dir, "trips"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.parsing import finite_number
-from tripmill.session import checkpointed, shuffle_tasks
+from tripmill.session import checkpointed
 from tripmill.sources.ledger_csv import LEDGER_FILE_COLUMNS
 from tripmill.sources.table import Table
 
@@ -51,7 +51,7 @@ def split_lines(files: DataFrame) -> DataFrame:
     ]
     lines = F.posexplode(F.split("csv_text", r"\r?\n")).alias("place", "text")
     return (
-        files.repartition(shuffle_tasks(files.sparkSession), "deployment_id")
+        files.repartition("deployment_id")
         .select("deployment_id", lines)
         .where(F.col("text") != "")
         .withColumn("line_no", F.col("place").cast("bigint") + 1)

@@ -9,7 +9,11 @@ from tripmill.sources.frames import read_dataset
 
 
 def log_run_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV ledger after each job's batch was found and its usage logged, retry included."""
+    """The CSV ledger after each job's batch was found and its usage logged, retry included.
+
+    Every report on cost starts from this ledger. One row per deployment, run and job whose last try
+    names a known batch.
+    """
     work = Workspace(spark, data_dir)
     jobs = entries.resolve_jobs(work.read("task_results"), work.read("batch_usage"))
     for _attempt in range(2):
@@ -18,68 +22,109 @@ def log_run_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's series of durations over runs, from the raw ledger files, ready to plot."""
+    """Each job's series of durations over runs, from the raw ledger files, ready to plot.
+
+    It shows at a glance whether a job is getting cheaper. One row per logged line of a daily job.
+    """
     ledger_files = read_dataset(spark, data_dir, "log_files")
     files.report_missing(ledger_files)
     return trends.file_duration_series(ledger_files)
 
 
 def import_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse raw ledger files into a typed table and a quarantine; every line with its verdict."""
+    """Parse raw ledger files into a typed table and a quarantine; every line with its verdict.
+
+    It brings the ledgers of retired deployments within reach of the other reports, without losing
+    sight of damaged lines.
+    """
     work = Workspace(spark, data_dir)
     return files.import_files(work.read("log_files"), work.path("lines"), work.path("quarantine"))
 
 
 def merge_late_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ledger, rid of retried lines and updated with usage that was reported late."""
+    """The stored ledger, rid of retried lines and updated with usage that was reported late.
+
+    A run is often logged before the service has worked out its usage, which leaves a misleading 0.
+    One row per run, job and batch.
+    """
     work = Workspace(spark, data_dir)
     ledger = work.table("lines").commit(work.read("performance_log"))
     return entries.refresh_ledger(ledger, work.read("batch_usage")).read_annotated()
 
 
 def job_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's usage run by run, against its first run and its previous run."""
+    """Each job's usage run by run, against its first run and its previous run.
+
+    Runs are put in order by their ids, since lines can be logged out of order. One row per
+    deployment, job and run.
+    """
     return trends.usage_trend(read_dataset(spark, data_dir, "performance_log"))
 
 
 def job_trend_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usage of the four daily jobs side by side, one row per run."""
+    """The usage of the four daily jobs side by side, one row per run.
+
+    A rise in all four points to the data, and a rise in one to that job.
+    """
     return trends.usage_matrix(read_dataset(spark, data_dir, "performance_log"))
 
 
 def job_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each job's later runs are cheaper and steadier than its first."""
+    """Whether each job's later runs are cheaper and steadier than its first.
+
+    That is what automatic tuning promises. One row per deployment and job; unreported usage is left
+    out.
+    """
     return trends.stability(read_dataset(spark, data_dir, "performance_log"))
 
 
 def usage_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches that used more than twice the median of the same job's last five."""
+    """Batches that used more than twice the median of the same job's last five.
+
+    The median follows slow growth and ignores a single spike, so what is flagged is worth an alert.
+    """
     return trends.regressions(read_dataset(spark, data_dir, "performance_log"))
 
 
 def audit_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jobs that were never logged, logged several times, or logged without a successful run."""
+    """Jobs that were never logged, logged several times, or logged without a successful run.
+
+    Totals from the ledger are only as good as its coverage. One row per run and job with a finding.
+    """
     lines = read_dataset(spark, data_dir, "performance_log")
     return ledger_findings(lines, read_dataset(spark, data_dir, "daily_runs"))
 
 
 def tuning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's usage per million input rows with tuning off and on."""
+    """Each job's usage per million input rows with tuning off and on.
+
+    Dividing by the rows keeps a growing table from hiding a saving. One row per deployment and job.
+    """
     lines = read_dataset(spark, data_dir, "performance_log")
     return tuning.cost_by_tuning(lines, read_dataset(spark, data_dir, "daily_runs"))
 
 
 def tuning_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each job's cost falls with every tuned run, against its own untuned runs."""
+    """How each job's cost falls with every tuned run, against its own untuned runs.
+
+    It tells a new deployment how many runs to wait before judging the tuning. One row per job type
+    and number of the tuned run.
+    """
     lines = read_dataset(spark, data_dir, "performance_log")
     return tuning.learning_curve(lines, read_dataset(spark, data_dir, "daily_runs"))
 
 
 def setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settings that changed between a job's successive batches, and how usage moved."""
+    """The settings that changed between a job's successive batches, and how usage moved.
+
+    It is the record of what the tuning actually did. One row per batch and changed setting.
+    """
     return tuning.changes_between_batches(read_dataset(spark, data_dir, "batch_usage"))
 
 
 def daily_usage_and_wall_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and job: compute used, the share lost to failed tries, and real elapsed time."""
+    """Per day and job: compute used, the share lost to failed tries, and real elapsed time.
+
+    The ledger's durations are a cost, so this is the place to see how long people really wait.
+    """
     return tuning.usage_per_day(read_dataset(spark, data_dir, "batch_usage"))

@@ -16,7 +16,11 @@ _TRIP = ("pulocationid", PICKUP, "fare_amount")
 
 
 def predict_card_tip(spark: SparkSession, data_dir: str, file_month: str = "2023-03") -> DataFrame:
-    """Predict the card tips of one file with a saved model learnt from the files before it."""
+    """Predict the card tips of one file with a saved model learnt from the files before it.
+
+    Only card tips are recorded, so only they can be learnt. One row per plausible card trip, with
+    its real tip beside the prediction.
+    """
     work = Workspace(spark, data_dir)
     trips = work.trips
     tips.train_tip_model(work.table("model"), trips.where(F.col("file_month") < file_month))
@@ -27,7 +31,11 @@ def predict_card_tip(spark: SparkSession, data_dir: str, file_month: str = "2023
 def predict_cash_payment(
     spark: SparkSession, data_dir: str, file_month: str = "2023-03"
 ) -> DataFrame:
-    """The chance of cash for one file's card, cash and unrecorded trips, from the files before."""
+    """The chance of cash for one file's card, cash and unrecorded trips, from the files before.
+
+    It lets revenue without a payment type be shared out. The recorded trips are scored too, as a
+    check.
+    """
     trips = read_dataset(spark, data_dir, "trips")
     model = cash.train_cash_model(trips.where(F.col("file_month") < file_month))
     card_cash_or_unrecorded = F.coalesce("payment_type", F.lit(0)).isin(0, 1, 2)
@@ -37,12 +45,19 @@ def predict_cash_payment(
 
 
 def fit_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard tariff as each vendor's meters charged it in each file."""
+    """The standard tariff as each vendor's meters charged it in each file.
+
+    A price that moves for all vendors is a new tariff, and one that moves for a single vendor is a
+    faulty meter.
+    """
     return tariff.fit_tariffs(read_dataset(spark, data_dir, "trips"))
 
 
 def flag_off_tariff_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard-rate trips whose fare is far from the tariff for their miles and minutes."""
+    """The standard-rate trips whose fare is far from the tariff for their miles and minutes.
+
+    Either the fare or a meter reading is wrong, and a few such rows can distort a zone's revenue.
+    """
     return tariff.off_tariff_trips(read_dataset(spark, data_dir, "trips"))
 
 
@@ -52,25 +67,41 @@ def forecast_zone_demand(
     history_start: date = date(2023, 1, 1),
     first_day: date = date(2023, 3, 25),
 ) -> DataFrame:
-    """Forecast each zone's daily trips for one week, beside the trips that it really had."""
+    """Forecast each zone's daily trips for one week, beside the trips that it really had.
+
+    The forecast leans on recent days, because demand shifts between zones. One row per zone and
+    day.
+    """
     trips, zones = (read_dataset(spark, data_dir, name) for name in ("trips", "zones"))
     return demand.forecast_demand(trips, zones, history_start, first_day)
 
 
 def cluster_zones_by_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickup zones in four kinds, by how their trips spread over the hours of the day."""
+    """Pickup zones in four kinds, by how their trips spread over the hours of the day.
+
+    Zones of one kind need cabs at the same hours, whatever their size. Those with too few trips to
+    tell are left out.
+    """
     return demand.cluster_zones(read_dataset(spark, data_dir, "trips"))
 
 
 def fit_usage_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each job's usage grows with table size, with tuning off and on."""
+    """How each job's usage grows with table size, with tuning off and on.
+
+    A ``growth_exponent`` above 1 marks a job that will outgrow its budget faster than the data
+    does.
+    """
     return usage.fit_scaling(_sized_lines(spark, data_dir))
 
 
 def predict_job_usage(
     spark: SparkSession, data_dir: str, first_date: str = "20230320"
 ) -> DataFrame:
-    """Predict the daily jobs' usage from ``first_date`` on, from the runs before it."""
+    """Predict the daily jobs' usage from ``first_date`` on, from the runs before it.
+
+    It uses only what is known before a run starts, so it can serve for a budget. One row per later
+    batch, with its real usage beside the prediction.
+    """
     lines = _sized_lines(spark, data_dir).where(F.col("job_type").isin(*JOB_TYPES))
     is_history = F.col("run_date") < first_date
     predicted = usage.with_predicted_usage(lines.where(~is_history), lines.where(is_history))
@@ -78,7 +109,11 @@ def predict_job_usage(
 
 
 def explain_usage_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's change in usage since its baseline, split over growth, settings and chance."""
+    """Each job's change in usage since its baseline, split over growth, settings and chance.
+
+    It answers whether a job costs more because there is more data or because of how it is run. One
+    row per deployment, job and cause.
+    """
     tables = ("performance_log", "daily_runs", "batch_usage")
     return explain_change(*(read_dataset(spark, data_dir, name) for name in tables))
 

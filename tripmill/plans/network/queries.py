@@ -7,15 +7,25 @@ from tripmill.sources.frames import read_dataset
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's long-run share of cabs, if each takes its next trip where the last ended."""
+    """Each zone's long-run share of cabs, if each takes its next trip where the last ended.
+
+    Set against its pickups, the share shows where cabs pile up and where they run short.
+    """
     return flows.flow_rank(read_dataset(spark, data_dir, "trips"))
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fastest typical travel time between zones, over any number of observed routes."""
+    """The fastest typical travel time between zones, over any number of observed routes.
+
+    Chaining routes gives a time even for two zones that no trip has linked. One row per start and
+    reachable end.
+    """
     return flows.travel_times(read_dataset(spark, data_dir, "trips"))
 
 
 def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones grouped into areas by their strongest trip flows."""
+    """Zones grouped into areas by their strongest trip flows.
+
+    Boroughs are drawn on a map; these areas follow where people go. One row per zone.
+    """
     return flows.catchments(read_dataset(spark, data_dir, "trips"))

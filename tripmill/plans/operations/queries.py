@@ -8,38 +8,62 @@ from tripmill.sources.frames import read_dataset
 
 
 def retry_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usage that each job spent on earlier tries, which the ledger never shows."""
+    """The usage that each job spent on earlier tries, which the ledger never shows.
+
+    A job that fails late and is retried can look cheap in the ledger and still drive the bill. One
+    row per deployment and job.
+    """
     task_results = read_dataset(spark, data_dir, "task_results")
     return tries.cost_of_retries(task_results, read_dataset(spark, data_dir, "batch_usage"))
 
 
 def run_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the four jobs keeps each deployment's runs waiting, and for how long."""
+    """Which of the four jobs keeps each deployment's runs waiting, and for how long.
+
+    It names the job to speed up first. One row per deployment and job.
+    """
     task_results = read_dataset(spark, data_dir, "task_results")
     return tries.last_to_finish(task_results, read_dataset(spark, data_dir, "batch_usage"))
 
 
 def failure_rate_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each job fails, and runs out of memory, under each value of each setting."""
+    """How often each job fails, and runs out of memory, under each value of each setting.
+
+    A value that saves compute is no saving if it makes the job fail.
+    """
     return choices.failures_by_setting(read_dataset(spark, data_dir, "batch_usage"))
 
 
 def recommend_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per job and table size, the value of each setting that has cost least, failures included."""
+    """Per job and table size, the value of each setting that has cost least, failures included.
+
+    It gives a new deployment a starting point from the experience of all others.
+    """
     tables = ("task_results", "batch_usage", "daily_runs")
     return choices.cheapest_values(*(read_dataset(spark, data_dir, name) for name in tables))
 
 
 def peak_concurrent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the most batches that ran at once over all deployments."""
+    """Per day, the most batches that ran at once over all deployments.
+
+    Most runs start at midnight, so a quota has to allow for far more than the average.
+    """
     return daily_peaks(read_dataset(spark, data_dir, "batch_usage"))
 
 
 def missed_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of dates on which a deployment had no successful run, to be backfilled."""
+    """The stretches of dates on which a deployment had no successful run, to be backfilled.
+
+    The scheduler does not make up for them, and a missed day may have been one that changes the
+    table.
+    """
     return runs.days_without_success(read_dataset(spark, data_dir, "daily_runs"))
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs that began before an earlier run of the same deployment had ended."""
+    """Runs that began before an earlier run of the same deployment had ended.
+
+    Tables and ledgers expect one writer at a time, so these are the runs to check first after a
+    conflict.
+    """
     return runs.runs_begun_too_early(read_dataset(spark, data_dir, "daily_runs"))

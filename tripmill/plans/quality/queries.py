@@ -14,66 +14,109 @@ from tripmill.sources.zone_csv import read_zone_lookup
 
 
 def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the trips into usable rows and a quarantine; trips and revenue per file and verdict."""
+    """Split the trips into usable rows and a quarantine; trips and revenue per file and verdict.
+
+    The daily jobs take whatever they are given, so this is where to learn how much revenue rests on
+    doubtful rows.
+    """
     work = Workspace(spark, data_dir)
     return validate(work.trips, work.read("zones"), work.path("validated")).summary
 
 
 def validate_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the rows of the zone CSV that would drop trips from the join or multiply them."""
+    """Flag the rows of the zone CSV that would drop trips from the join or multiply them.
+
+    One id listed twice is enough to double a zone's trips. One row per row of the CSV.
+    """
     return lookup_verdicts(read_zone_lookup(spark, Workspace(spark, data_dir).lookup_csv()))
 
 
 def audit_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones whose trips the borough join loses or multiplies, and listed zones without trips."""
+    """Zones whose trips the borough join loses or multiplies, and listed zones without trips.
+
+    It accounts for every row by which the join's output differs from the table. One row per zone
+    with a finding.
+    """
     trips = read_dataset(spark, data_dir, "trips")
     return join_coverage(trips, read_dataset(spark, data_dir, "zone_lookup"))
 
 
 def audit_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per monthly file, the rows of other months, the repeated rows and those sent before."""
+    """Per monthly file, the rows of other months, the repeated rows and those sent before.
+
+    It shows how long a month's figures keep changing, and how much double counting they hold. One
+    row per file and pickup month.
+    """
     return delivery_audit(read_dataset(spark, data_dir, "trips"))
 
 
 def audit_billed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file and meter vendor, the trips whose total is not the sum of its eight parts."""
+    """Per file and meter vendor, the trips whose total is not the sum of its eight parts.
+
+    A gap that recurs with one vendor points to a charge that its meters leave out or add twice.
+    """
     return billing_audit(read_dataset(spark, data_dir, "trips"))
 
 
 def diff_reissued_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly the rows that differ between a loaded file and its corrected edition."""
+    """Exactly the rows that differ between a loaded file and its corrected edition.
+
+    Run it before a replacement to see what that will do. A corrected trip shows twice, in its old
+    and its new form.
+    """
     trips = read_dataset(spark, data_dir, "trips")
     return editions.edition_difference(trips, read_dataset(spark, data_dir, "trips_reissued"))
 
 
 def reissue_changes_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns a file's corrected edition has changed, and in how many trips."""
+    """Which columns a file's corrected edition has changed, and in how many trips.
+
+    It tells which outputs the correction makes stale. One row per file and column.
+    """
     trips = read_dataset(spark, data_dir, "trips")
     return editions.changes_by_column(trips, read_dataset(spark, data_dir, "trips_reissued"))
 
 
 def profile_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, negatives, distinct values and range of each numeric column of each file."""
+    """Nulls, negatives, distinct values and range of each numeric column of each file.
+
+    A column that has gone empty or changed its unit stands out here before the file is loaded.
+    """
     return profiles.column_profile(read_dataset(spark, data_dir, "trips"))
 
 
 def volume_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table's size after each daily change, and how much it grew or shrank."""
+    """The table's size after each daily change, and how much it grew or shrank.
+
+    A job's cost can only be judged against the rows that it had to read. One row per run.
+    """
     return profiles.volume_per_run(read_dataset(spark, data_dir, "trips"), len(RUN_DATES))
 
 
 def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly trips spread over the keys that the daily jobs join, group and order by."""
+    """How unevenly trips spread over the keys that the daily jobs join, group and order by.
+
+    It warns of a hot key before a job meets it. One row per key, for each file and for all
+    together.
+    """
     return profiles.skew_profile(read_dataset(spark, data_dir, "trips"))
 
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each file's keys and amounts have moved from the file before it."""
+    """How far each file's keys and amounts have moved from the file before it.
+
+    Settings and models that suited one month may not suit a month that looks different. One row per
+    file and column.
+    """
     return profiles.drift_between_files(read_dataset(spark, data_dir, "trips"))
 
 
 def reconcile_job_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the join, revenue and running-total outputs and cross-check them zone by zone."""
+    """Write the join, revenue and running-total outputs and cross-check them zone by zone.
+
+    The three jobs read the same trips, so counts that disagree mean that one has lost or multiplied
+    rows.
+    """
     work = Workspace(spark, data_dir)
     table, lookup_path, run_date = work.trip_table(), work.lookup_csv(), RUN_DATES[0]
     side_by_side(

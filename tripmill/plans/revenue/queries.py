@@ -14,12 +14,20 @@ from tripmill.sources.frames import read_dataset
 
 
 def running_fare_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running total of fares per payment type, where one key holds most of the table."""
+    """The running total of fares per payment type, where one key holds most of the table.
+
+    A plain window would sort all card trips in one task; here they are split over many. One row per
+    trip.
+    """
     return running_fare(read_dataset(spark, data_dir, "trips"), key="payment_type")
 
 
 def refresh_revenue_and_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored revenue and tip summary after each daily change, each refresh retried once."""
+    """The stored revenue and tip summary after each daily change, each refresh retried once.
+
+    A refresh reads only the rows that came or went, not the table. One row per run, zone and
+    payment type.
+    """
     summed = (PICKUP, "pulocationid", "payment_type", "total_amount", "tip_amount")
     work = Workspace(spark, data_dir, summed)
     states = []
@@ -32,7 +40,10 @@ def refresh_revenue_and_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_running_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend stored running totals by the newest file, correcting those its late rows change."""
+    """Extend stored running totals by the newest file, correcting those its late rows change.
+
+    The earlier files are not read again. One row per trip, with its total before and after.
+    """
     work = Workspace(spark, data_dir)
     trips = work.trips
     newest = trips.agg(F.max("file_month")).first()[0]
@@ -43,28 +54,45 @@ def refresh_running_fare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_change_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue groups that appeared, vanished or changed from each run to the next."""
+    """The revenue groups that appeared, vanished or changed from each run to the next.
+
+    It tells the users of the revenue output which of their figures have moved. One row per run,
+    zone and payment type that differs.
+    """
     run_numbers = [run_number_of(run_date) for run_date in CHANGE_DATES[1:]]
     return reports.changes_between_runs(read_dataset(spark, data_dir, "trips"), run_numbers)
 
 
 def net_revenue_after_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and trips per zone and payment type, with reversals cancelled against charges."""
+    """Revenue and trips per zone and payment type, with reversals cancelled against charges.
+
+    A refunded trip is recorded twice, once negated, so plain counts overstate the business.
+    Reversals without a charge are counted apart.
+    """
     return reports.net_of_reversals(read_dataset(spark, data_dir, "trips"))
 
 
 def borough_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, tips and trips by month, borough and payment type, with subtotals and a total."""
+    """Revenue, tips and trips by month, borough and payment type, with subtotals and a total.
+
+    One table serves every level of a drill-down. Trips of unknown zones are left out.
+    """
     trips = read_dataset(spark, data_dir, "trips")
     return reports.borough_rollup(trips, read_dataset(spark, data_dir, "zones"))
 
 
 def top_routes_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten routes with most revenue from each pickup borough, with both ends named."""
+    """The ten routes with most revenue from each pickup borough, with both ends named.
+
+    Ranking within boroughs keeps the centre's routes from crowding out all others.
+    """
     trips = read_dataset(spark, data_dir, "trips")
     return reports.top_routes(trips, read_dataset(spark, data_dir, "zones"))
 
 
 def tip_percentiles_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of the tip rate per payment type."""
+    """Exact percentiles of the tip rate per payment type.
+
+    A few absurd tips move an average a long way, but not these.
+    """
     return reports.tip_rate_percentiles(read_dataset(spark, data_dir, "trips"))

@@ -13,14 +13,22 @@ from tripmill.sources.raw_files import file_months, raw_file_reader
 
 
 def create_trip_table(spark: SparkSession, data_dir: str, file_month: str = "2023-01") -> DataFrame:
-    """Load the first monthly file into a new trip table, partitioned by pickup month."""
+    """Load the first monthly file into a new trip table, partitioned by pickup month.
+
+    This is the baseline that every daily run builds on. Nothing is cleaned, so the result is the
+    file's rows with their ``month``.
+    """
     work = Workspace(spark, data_dir)
     path = work.monthly_files([file_month])[file_month]
     return trip_table.create_from_file(spark, work.table_location, path, file_month).read()
 
 
 def append_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow the table by February and March; February's second delivery changes nothing."""
+    """Grow the table by February and March; February's second delivery changes nothing.
+
+    Schedulers retry and publishers resend, so a load has to be safe to repeat. The result is the
+    whole table.
+    """
     work = Workspace(spark, data_dir)
     work.monthly_files(DEFAULT_SCHEDULE.files)
     read_file = raw_file_reader(spark, work.raw_folder)
@@ -29,17 +37,28 @@ def append_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_month(spark: SparkSession, data_dir: str, month: str = "2023-01") -> DataFrame:
-    """Delete one pickup month from the table of all trips, whichever files its rows came in."""
+    """Delete one pickup month from the table of all trips, whichever files its rows came in.
+
+    This is how old data leaves the table. Undated trips belong to no month and stay. The result is
+    what remains.
+    """
     return trip_table.delete_months(Workspace(spark, data_dir).trip_table(), {month}).read()
 
 
 def read_month_slice(spark: SparkSession, data_dir: str, month: str = "2023-02") -> DataFrame:
-    """Read one pickup month of the table of all trips without touching the others."""
+    """Read one pickup month of the table of all trips without touching the others.
+
+    It is the read that the partitioning exists for: its cost follows the month, not the table.
+    """
     return trip_table.read_month(Workspace(spark, data_dir).trip_table(), month)
 
 
 def apply_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and revenue per month after each of five daily changes, each of them retried once."""
+    """Trips and revenue per month after each of five daily changes, each of them retried once.
+
+    The changes let the daily jobs meet a table that grows and shrinks. One row per run date and
+    stored month.
+    """
     work = Workspace(spark, data_dir)
     work.monthly_files(DEFAULT_SCHEDULE.files)
     states = []
@@ -52,7 +71,11 @@ def apply_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_drifted_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a file with another column order, other number types and one new column."""
+    """Append a file with another column order, other number types and one new column.
+
+    Publishers change their layout without notice. The result is the whole table, in which the new
+    column is null for the older rows.
+    """
     work = Workspace(spark, data_dir)
     first_file = work.read_file(DEFAULT_SCHEDULE.first_file)
     deliveries = {"first file": first_file, "drifted file": work.read("trips_reissued")}
@@ -60,20 +83,32 @@ def append_drifted_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_reissued_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Swap a loaded file for its corrected edition, keeping other files' rows in its months."""
+    """Swap a loaded file for its corrected edition, keeping other files' rows in its months.
+
+    Use it when the new edition is complete, so that a trip it lacks was withdrawn. The result is
+    the whole table.
+    """
     work = Workspace(spark, data_dir)
     return trip_table.replace_files(work.trip_table_by_file(), work.read("trips_reissued")).read()
 
 
 def upsert_reissued_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge corrected and new trips into the table by natural key, and label every row."""
+    """Merge corrected and new trips into the table by natural key, and label every row.
+
+    Use it when the correction may be partial, so that a trip it lacks must stay. The result is the
+    whole table with a ``merge_action``.
+    """
     work = Workspace(spark, data_dir)
     merged = trip_table.merge_trips(work.trip_table_by_file(), work.read("trips_reissued"))
     return trip_table.merge_outcome(merged)
 
 
 def slide_month_window(spark: SparkSession, data_dir: str, window_months: int = 2) -> DataFrame:
-    """Trips and revenue per month after each file of a table kept as a sliding window."""
+    """Trips and revenue per month after each file of a table kept as a sliding window.
+
+    The window keeps the table, and with it the daily jobs' cost, from growing for ever. One row per
+    file and month stored after it.
+    """
     work = Workspace(spark, data_dir)
     table, states = work.table("trips"), []
     for file_month in file_months(work.trips) or [DEFAULT_SCHEDULE.first_file]:
@@ -83,7 +118,11 @@ def slide_month_window(spark: SparkSession, data_dir: str, window_months: int =
 
 
 def rebuild_past_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tip output of each past run, from the table's history after all changes are made."""
+    """The tip output of each past run, from the table's history after all changes are made.
+
+    It settles doubts about an old figure when the raw files and outputs are gone. One row per run
+    and payment type.
+    """
     work = Workspace(spark, data_dir)
     for run_date in CHANGE_DATES:
         apply_change(spark, work.table_location, work.trip_archive, run_date)
@@ -95,7 +134,10 @@ def rebuild_past_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact a table loaded by one append per file and vendor; totals and files per month."""
+    """Compact a table loaded by one append per file and vendor; totals and files per month.
+
+    Small files slow every later scan. One row per month, with its file counts before and after.
+    """
     work = Workspace(spark, data_dir)
     trips = work.trips
     deliveries = {
@@ -117,7 +159,10 @@ def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the current zone CSV into the stored zone table and tell what changed."""
+    """Upsert the current zone CSV into the stored zone table and tell what changed.
+
+    Zones that the CSV has dropped are kept, because old trips still name them. One row per zone.
+    """
     work = Workspace(spark, data_dir)
     zones = work.table("zones").commit(work.read("zones"))
     merged = zone_table.merge_lookup(zones, work.lookup_csv(), work.path("quarantine"))

@@ -33,6 +33,8 @@ def conform(rows: DataFrame, schema: StructType, new_columns: NewColumns = "refu
     A missing column is refused, because it would be filled with nulls unnoticed. Numbers may
     come in another type, but a value that the conversion would change fails the job.
     """
+    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
+        return rows
     kinds = {
         field.name: NumericType if isinstance(field.dataType, NumericType) else type(field.dataType)
         for field in schema

@@ -19,14 +19,21 @@ _FARE = ("pulocationid", PICKUP, "fare_amount")
 
 
 def stream_load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load trip files into the month-partitioned table as they land, each row exactly once."""
+    """Load trip files into the month-partitioned table as they land, each row exactly once.
+
+    The table is then current without waiting for the daily run. The result is the whole table.
+    """
     work = Workspace(spark, data_dir)
     replay_trips(work, lambda arriving: trips.loading(arriving, work.path("trips")))
     return work.table("trips").read()
 
 
 def stream_enrich_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the pickup borough to arriving trips, and set aside those the lookup does not know."""
+    """Add the pickup borough to arriving trips, and set aside those the lookup does not know.
+
+    Unlike the daily join, it loses no trip. The result is both tables together, told apart by
+    ``matched``.
+    """
     work = Workspace(spark, data_dir)
     lookup, locations = work.read("zone_lookup"), (work.path("enriched"), work.path("unmatched"))
     replay_trips(work, lambda arriving: trips.enriching(arriving, lookup, *locations))
@@ -39,14 +46,21 @@ def stream_enrich_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each trip on once, although cabs send some again in the same or a later file."""
+    """Pass each trip on once, although cabs send some again in the same or a later file.
+
+    Readers of its table can count rows without further care. One row per distinct trip, from the
+    first file that had it.
+    """
     work = Workspace(spark, data_dir)
     replay_trips(work, lambda arriving: trips.dropping_repeats(arriving, work.path("distinct")))
     return work.table("distinct").read().drop("month")
 
 
 def stream_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep revenue and trips per zone and payment type current while trips arrive."""
+    """Keep revenue and trips per zone and payment type current while trips arrive.
+
+    At any stop, the table equals the daily volume job's output for the trips so far.
+    """
     work = Workspace(spark, data_dir)
     needed = ("pulocationid", "payment_type", "total_amount")
     replay_trips(work, lambda arriving: totals.revenue_totals(arriving, work.path("sums")), needed)
@@ -54,7 +68,11 @@ def stream_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_tip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the average tip per payment type over seven-day windows that slide by a day."""
+    """Keep the average tip per payment type over seven-day windows that slide by a day.
+
+    A whole week evens out the weekdays, so a real change in tipping shows. One row per window and
+    payment type.
+    """
     work = Workspace(spark, data_dir)
     needed = (PICKUP, "payment_type", "tip_amount")
     replay_trips(work, lambda arriving: totals.sliding_tips(arriving, work.path("tips")), needed)
@@ -62,14 +80,20 @@ def stream_sliding_tip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_running_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each zone's running fare total, correcting it when late trips come in."""
+    """Keep each zone's running fare total, correcting it when late trips come in.
+
+    The totals do not depend on the order of arrival. One row per zone and pickup time.
+    """
     work = Workspace(spark, data_dir)
     replay_trips(work, lambda arriving: totals.running_fares(arriving, work.path("fares")), _FARE)
     return read_timeline(work.table("fares"))
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly trips and fares per zone, setting aside trips more than a day late."""
+    """Keep hourly trips and fares per zone, setting aside trips more than a day late.
+
+    The limit keeps old hours from changing, and ``late_count`` shows what that leaves out.
+    """
     work = Workspace(spark, data_dir)
     locations = (work.path("hours"), work.path("set_aside"))
     replay_trips(work, lambda arriving: totals.hourly_demand(arriving, *locations))
@@ -77,7 +101,11 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each zone's unbroken spells of pickups, joining those that a late trip bridges."""
+    """Keep each zone's unbroken spells of pickups, joining those that a late trip bridges.
+
+    A spell is a time in which a waiting cab could count on a fare within ten minutes. One row per
+    spell.
+    """
     work = Workspace(spark, data_dir)
     replay_trips(work, lambda arriving: spells.busy_spells(arriving, work.path("spells")), _FARE)
     return spells.read_spells(work.table("spells"))
@@ -86,7 +114,8 @@ def stream_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_usage_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every try of a job as soon as both its task result and its usage record are in.
 
-    The first month's task results land before any usage record, and all other files after a stop.
+    Failed tries cost money too, and this ledger has them. The first month's task results land
+    before any usage record, and all other files after a stop.
     """
     work = Workspace(spark, data_dir)
     tasks = Inbox(work, "task_results", TASK_RESULT_SCHEMA, month_of("pushed_at"))

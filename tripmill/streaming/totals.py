@@ -93,11 +93,13 @@ def hourly_demand(
     """Keep trips and fares per hour and zone; undated and too late trips go to a side table.
 
     A trip is too late if it was picked up more than ``lateness`` before its file's month began.
-    Unlike a watermark, that lets no trip dated in the future make others late.
+    Unlike a watermark, that lets no trip dated in the future make others late. A trip whose file
+    does not name its month is in time.
     """
     keys = ["month", "hour_start", "pulocationid"]
     file_start = F.concat("file_month", F.lit("-01")).cast("timestamp_ntz")
-    too_late = F.col(PICKUP) < file_start - F.make_dt_interval(secs=F.lit(lateness.total_seconds()))
+    earliest = file_start - F.make_dt_interval(secs=F.lit(lateness.total_seconds()))
+    too_late = F.isnotnull("file_month") & (F.col(PICKUP) < earliest)
 
     def add_hours(table: Table, batch: DataFrame) -> Table:
         hours = (
