@@ -4,7 +4,8 @@ from tests.support import assert_rows, at, rows_of, trip, trips_frame
 from tripmill.plans.daily.jobs import revenue_per_zone_and_payment
 from tripmill.plans.revenue import running_totals
 from tripmill.plans.revenue.summary import read_summary, refresh_summary
-from tripmill.plans.table import compaction, trip_table
+from tripmill.plans.table import trip_table
+from tripmill.sources import compaction
 from tripmill.sources.table import Table
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, physical_plan
+from tripmill.operators import split_window
 from tripmill.operators.quantiles import exact_quantiles
 from tripmill.operators.split_window import SLICE_ROWS_SETTING, SplitWindow, highest, lowest, total
 
@@ -114,6 +115,17 @@ def test_keys_are_split_beyond_a_tasks_share(spark, configure, key_count, tasks,
     assert (SplitWindow.over(data, ["key"], F.col("id")).most_cuts > 0) == is_split
 
 
+@pytest.mark.parametrize("key_count", [2, 500])
+def test_a_large_input_gets_more_tasks_but_no_second_shuffle(spark, monkeypatch, key_count):
+    monkeypatch.setattr(split_window, "_MOST_ROWS_PER_TASK", 10_000)
+    data = spark.range(230_000).withColumn("key", F.col("id") % key_count)
+    numbered = SplitWindow.over(data, ["key"], F.col("id")).numbered("n")
+
+    above_the_scan = physical_plan(numbered).partition("Range (")[0]
+    assert above_the_scan.count("Exchange") == 1 and ", 23), REPARTITION" in above_the_scan
+    assert numbered.where(f"n != id DIV {key_count} + 1").isEmpty()
+
+
 @pytest.mark.parametrize(
     "place",
     ["id", "if(id % 2 = 0, 5, id)", "if(id % 2 = 0, null, id)"],

@@ -1,5 +1,7 @@
 """Streams must give the same tables wherever they are stopped and however arrivals are cut."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -64,6 +66,15 @@ def test_a_running_stream_takes_files_one_by_one(spark, tmp_path):
     assert landing.table().version == landing.table().read().count() == 3
 
 
+def test_a_stream_compacts_its_table_as_it_goes(spark, tmp_path):
+    landing = Landing(spark, tmp_path, files_per_batch=1)
+    for _ in range(4):
+        landing.land(trip("2023-01-01"))
+    replace(loading(landing.stream, landing.location), compact_every=3).catch_up(landing.checkpoint)
+    loaded = landing.table().read()
+    assert (loaded.count(), len(loaded.inputFiles())) == (4, 2)
+
+
 def test_a_late_trip_bridges_spells_across_a_months_edge(spark, tmp_path):
     landing = Landing(spark, tmp_path)
     job = spells.busy_spells(landing.stream, landing.location)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from tripmill.errors import ConcurrentChangeError, MissingInputError
-from tripmill.plans.table.compaction import compact
+from tripmill.sources.compaction import compact
 from tripmill.sources.table import Table
 
 SCHEMA = "n int, month string"

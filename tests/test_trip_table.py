@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, dataset, rows_of, trip, trips_frame
 from tripmill.errors import MissingInputError, SchemaError
-from tripmill.plans.table import compaction, queries, trip_table
+from tripmill.plans.table import queries, trip_table
 from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, Schedule, apply_change, as_of_run
-from tripmill.sources import storage
+from tripmill.sources import compaction, storage
 from tripmill.sources.frames import read_dataset
 from tripmill.sources.raw_files import FILE_NAME, export_monthly_files, raw_file_reader
 from tripmill.sources.table import Table

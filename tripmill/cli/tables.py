@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.dates import checked_month
 from tripmill.errors import ArgumentError
 from tripmill.plans.quality.trips import validate
-from tripmill.plans.table import compaction, trip_table, zone_table
+from tripmill.plans.table import trip_table, zone_table
 from tripmill.plans.table.schedule import as_of_run
+from tripmill.sources import compaction
 from tripmill.sources.raw_files import read_monthly_file
 from tripmill.sources.table import Table
 

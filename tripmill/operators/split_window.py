@@ -39,6 +39,9 @@ MAX_CUTS = 65_536
 
 # A key of up to this many rows is sorted in no time, whatever its share of the input.
 _NEVER_SPLIT_ROWS = 50_000
+
+# About what one task can sort without spilling. A larger input gets more tasks than the session's.
+_MOST_ROWS_PER_TASK = 20_000_000
 _SLICES_PER_TASK = 8
 _SAMPLE_ROWS_PER_CUT = 16
 
@@ -71,7 +74,8 @@ class SplitWindow:
     """``rows`` partitioned by ``keys`` and ordered by ``order``, nulls first; null is a key.
 
     ``cuts`` holds a sorted array for each key that is split, and ``most_cuts`` is the length of
-    the longest. Use ``over`` to find them.
+    the longest. ``tasks`` overrides the session's number of shuffle tasks. Use ``over`` to find
+    all three.
     """
 
     rows: DataFrame
@@ -79,6 +83,7 @@ class SplitWindow:
     order: Column
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    tasks: int | None = None
 
     @classmethod
     def over(
@@ -91,10 +96,12 @@ class SplitWindow:
         and only if it has an oversized key are they checkpointed.
         """
         sizes = (rows if source is None else source).groupBy(*keys).count()
-        row_count, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-        fair_share, slice_rows = _share_and_slice_rows(rows.sparkSession, row_count or 0)
-        if (largest or 0) <= max(fair_share, slice_rows):
-            return cls(rows, keys, order)
+        row_count, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
+        usual, needed = shuffle_tasks(rows.sparkSession), row_count // _MOST_ROWS_PER_TASK
+        tasks = needed if needed > usual else None
+        fair_share, slice_rows = _share_and_slice_rows(rows.sparkSession, row_count, tasks or usual)
+        if largest <= max(fair_share, slice_rows):
+            return cls(rows, keys, order, tasks=tasks)
 
         if source is not None:
             rows = checkpointed(rows)
@@ -109,8 +116,8 @@ class SplitWindow:
         )
         most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
         if most_cuts is None:
-            return cls(rows, keys, order)
-        return cls(rows, keys, order, cuts, most_cuts)
+            return cls(rows, keys, order, tasks=tasks)
+        return cls(rows, keys, order, cuts, most_cuts, tasks)
 
     def up_to(self, **columns: Running) -> DataFrame:
         """Add aggregates over the key's rows up to this one, all rows tied with it included."""
@@ -143,7 +150,7 @@ class SplitWindow:
 
         ordered = self.rows.withColumn("_order", self.order)
         if self.cuts is None:
-            return ordered.select(*self.rows.columns, lags(*self.keys).alias(name))
+            return self._windowed(ordered, self.keys, {name: lags(*self.keys)}).drop("_order")
 
         sliced, slice_key = self._sliced(ordered), [*self.keys, "_slice"]
         backwards = Window.partitionBy(*slice_key).orderBy(F.desc("_order"))
@@ -158,7 +165,8 @@ class SplitWindow:
             .agg(F.max_by("_carried", "_from_end").alias("_carried"))
         )
         in_slice = F.row_number().over(_in_order(*slice_key)) - 1
-        local = sliced.withColumn("_local", F.slice(lags(*slice_key), 1, in_slice))
+        local_lags = F.slice(lags(*slice_key), 1, in_slice)
+        local = self._windowed(sliced, slice_key, {"_local": local_lags})
         earlier = F.concat("_local", F.coalesce("_carried", F.array_repeat(F.lit(None), count)))
         joined = join_null_safe(local, F.broadcast(carried), slice_key, "left")
         return joined.select(*self.rows.columns, F.slice(earlier, 1, count).alias(name))
@@ -178,13 +186,15 @@ class SplitWindow:
 
         ordered = self.rows.withColumn("_order", self.order)
         if self.cuts is None:
-            return ordered.withColumns(so_far(*self.keys)).drop("_order")
+            return self._windowed(ordered, self.keys, so_far(*self.keys)).drop("_order")
 
         sliced, slice_key, tied = self._sliced(ordered), [*self.keys, "_slice"], _in_tied_slice()
         # Tied rows need nothing of each other, so they are salted apart. The salt does not depend
         # on the order in which rows are read, so a retried task assigns it alike.
-        local = sliced.withColumn("_salt", F.when(tied, F.spark_partition_id())).withColumns(
-            {name: F.when(~tied, result) for name, result in so_far(*slice_key, "_salt").items()}
+        local = self._windowed(
+            sliced.withColumn("_salt", F.when(tied, F.spark_partition_id())),
+            [*slice_key, "_salt"],
+            {name: F.when(~tied, result) for name, result in so_far(*slice_key, "_salt").items()},
         )
         carried = self._carried(sliced.where("_is_split"), columns, inclusive)
         results = [
@@ -194,6 +204,13 @@ class SplitWindow:
         joined = join_null_safe(local, F.broadcast(carried), slice_key, "left")
         return joined.select(*self.rows.columns, *results)
 
+    def _windowed(
+        self, rows: DataFrame, keys: Sequence[str], columns: dict[str, Column]
+    ) -> DataFrame:
+        """Add ``columns``, which are windows partitioned by ``keys``."""
+        spread = rows if self.tasks is None else rows.repartition(self.tasks, *keys)
+        return spread.withColumns(columns)
+
     def _carried(
         self, sliced: DataFrame, columns: Mapping[str, Running], inclusive: bool
     ) -> DataFrame:
@@ -232,12 +249,12 @@ class SplitWindow:
         return rows.select(*ordered.columns, is_split.alias("_is_split"), number.alias("_slice"))
 
 
-def _share_and_slice_rows(spark: SparkSession, row_count: int) -> tuple[int, int]:
+def _share_and_slice_rows(spark: SparkSession, row_count: int, tasks: int) -> tuple[int, int]:
     """How many rows a key may have before any is split, and how many go into a slice."""
     if fixed := spark.conf.get(SLICE_ROWS_SETTING, None):
         fair_share = slice_rows = int(fixed)
     else:
-        fair_share = max(row_count // shuffle_tasks(spark), _NEVER_SPLIT_ROWS)
+        fair_share = max(row_count // tasks, _NEVER_SPLIT_ROWS)
         slice_rows = fair_share // _SLICES_PER_TASK
     return fair_share, max(slice_rows, row_count // MAX_CUTS)
 

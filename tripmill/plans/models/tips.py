@@ -12,6 +12,7 @@ from tripmill.sources.table import Table
 
 _HIGHEST_PLAUSIBLE_FARE = 500
 _TRIPS_FOR_OWN_RATE = 200
+_RATE_STEPS = 2000
 
 
 def card_trips(trips: DataFrame) -> DataFrame:
@@ -23,11 +24,15 @@ def card_trips(trips: DataFrame) -> DataFrame:
 
 def train_tip_model(model: Table, trips: DataFrame) -> Table:
     """Save a new version of the model: a rate per busy zone, and under a null zone for the rest."""
-    rate = F.percentile_approx(F.col("tip_amount") / F.col("fare_amount"), 0.5, 1000)
+    # Rates are counted in steps up to 100%, so a median is taken over few values at any size.
+    step = F.rint(F.least(F.col("tip_amount") / F.col("fare_amount"), F.lit(1.0)) * _RATE_STEPS)
+    rate = F.percentile("step", 0.5, F.col("count")) / _RATE_STEPS
     rates = (
         card_trips(trips)
+        .groupBy("pulocationid", step.alias("step"))
+        .count()
         .rollup("pulocationid")
-        .agg(rate.alias("rate"), F.count("*").alias("trips"), F.grouping_id().alias("level"))
+        .agg(rate.alias("rate"), F.sum("count").alias("trips"), F.grouping_id().alias("level"))
     )
     is_busy_zone = F.isnotnull("pulocationid") & (F.col("trips") >= _TRIPS_FOR_OWN_RATE)
     return model.cleared().commit(rates.where(is_busy_zone | (F.col("level") == 1)).drop("level"))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tripmill.operators.combine import labelled, union_all
 from tripmill.operators.summary import add_up
 from tripmill.plans.daily.jobs import tip_per_payment
-from tripmill.plans.table import compaction, trip_table, zone_table
+from tripmill.plans.table import trip_table, zone_table
 from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, apply_change, as_of_run, run_number_of
 from tripmill.plans.workspace import CHANGE_DATES, RUN_DATES, Workspace
+from tripmill.sources import compaction
 from tripmill.sources.raw_files import file_months, raw_file_reader
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmill.sources import storage
+from tripmill.sources.compaction import compact
 from tripmill.sources.table import Table
 
 # Changes a table by the rows of one micro-batch, in a single commit.
@@ -34,12 +35,14 @@ class StreamJob:
 
     Work that the updates share goes into ``prepare``, whose result they get as their rows. Spark
     reads all columns of a micro-batch each time it is used, so streams select theirs beforehand.
+    The tables are compacted after every ``compact_every`` micro-batches.
     """
 
     stream: DataFrame
     updates: Mapping[str, Update]
     output_mode: str = "append"
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    compact_every: int = 50
 
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an ``interval`` like "1 minute".
@@ -69,7 +72,9 @@ class StreamJob:
         for location, update in self.updates.items():
             table = Table.open(spark, location)
             if table.marks.get(mark, -1) < number:
-                update(table.marking(mark, number), rows)
+                table = update(table.marking(mark, number), rows)
             elif self.output_mode != "append":
                 # An aggregation's state advances only when its rows are consumed.
                 rows.write.format("noop").mode("append").save()
+            if (number + 1) % self.compact_every == 0:
+                compact(table)
