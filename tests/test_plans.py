@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import dataset, physical_plan
 from tripmill.plans.daily.jobs import JOINS, MEMORY, SCALING, SKEW
+from tripmill.plans.features.trailing import past_hour_features
 from tripmill.plans.features.zone_days import day_features
 from tripmill.plans.ledger.files import judged_lines
 from tripmill.plans.ledger.trends import file_duration_series
@@ -67,6 +68,11 @@ def test_split_running_totals_join_nothing_but_broadcasts(table):
     assert columns_read(plan) == {"pulocationid", "tpep_pickup_datetime", "fare_amount"}
 
 
+def test_a_window_shuffles_no_column_that_follows_from_others(work):
+    plan = physical_plan(past_hour_features(work.trips))
+    assert "rint(" in plan and "rint(" not in plan.partition("Exchange")[2]
+
+
 def test_a_month_filter_prunes_partitions(table):
     plan = physical_plan(table.read().where("month = '2023-02'"))
     assert re.search(r"PartitionFilters: \[.*month#\d+ = 2023-02", plan)

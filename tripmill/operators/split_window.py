@@ -39,12 +39,13 @@ MAX_CUTS = 65_536
 
 # A key of up to this many rows is sorted in no time, whatever its share of the input.
 _NEVER_SPLIT_ROWS = 50_000
-
-# About what one task can sort without spilling. A larger input gets more tasks than the session's.
-_MOST_ROWS_PER_TASK = 20_000_000
 _SLICES_PER_TASK = 8
 _SAMPLE_ROWS_PER_CUT = 16
 
+# From the least that is worth a task to about the most that one can sort without spilling.
+_FEWEST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 20_000_000
+
 
 class Running(NamedTuple):
     """An aggregate whose results for two runs of rows can be combined into that for both."""
@@ -73,17 +74,16 @@ def lowest(value: Column) -> Running:
 class SplitWindow:
     """``rows`` partitioned by ``keys`` and ordered by ``order``, nulls first; null is a key.
 
-    ``cuts`` holds a sorted array for each key that is split, and ``most_cuts`` is the length of
-    the longest. ``tasks`` overrides the session's number of shuffle tasks. Use ``over`` to find
-    all three.
+    They are sorted by ``tasks`` tasks. ``cuts`` holds a sorted array for each key that is split,
+    and ``most_cuts`` is the length of the longest. Use ``over`` to find all three.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Column
+    tasks: int
     cuts: DataFrame | None = None
     most_cuts: int = 0
-    tasks: int | None = None
 
     @classmethod
     def over(
@@ -97,11 +97,10 @@ class SplitWindow:
         """
         sizes = (rows if source is None else source).groupBy(*keys).count()
         row_count, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
-        usual, needed = shuffle_tasks(rows.sparkSession), row_count // _MOST_ROWS_PER_TASK
-        tasks = needed if needed > usual else None
-        fair_share, slice_rows = _share_and_slice_rows(rows.sparkSession, row_count, tasks or usual)
+        tasks = _tasks_for(rows.sparkSession, row_count)
+        fair_share, slice_rows = _share_and_slice_rows(rows.sparkSession, row_count, tasks)
         if largest <= max(fair_share, slice_rows):
-            return cls(rows, keys, order, tasks=tasks)
+            return cls(rows, keys, order, tasks)
 
         if source is not None:
             rows = checkpointed(rows)
@@ -116,8 +115,8 @@ class SplitWindow:
         )
         most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
         if most_cuts is None:
-            return cls(rows, keys, order, tasks=tasks)
-        return cls(rows, keys, order, cuts, most_cuts, tasks)
+            return cls(rows, keys, order, tasks)
+        return cls(rows, keys, order, tasks, cuts, most_cuts)
 
     def up_to(self, **columns: Running) -> DataFrame:
         """Add aggregates over the key's rows up to this one, all rows tied with it included."""
@@ -148,11 +147,10 @@ class SplitWindow:
             window = _in_order(*keys)
             return F.array(*[F.lag(value, step).over(window) for step in range(1, count + 1)])
 
-        ordered = self.rows.withColumn("_order", self.order)
         if self.cuts is None:
-            return self._windowed(ordered, self.keys, {name: lags(*self.keys)}).drop("_order")
+            return self._windowed(self.rows, self.keys, {name: lags(*self.keys)})
 
-        sliced, slice_key = self._sliced(ordered), [*self.keys, "_slice"]
+        sliced, slice_key = self._sliced(), [*self.keys, "_slice"]
         backwards = Window.partitionBy(*slice_key).orderBy(F.desc("_order"))
         # Spark applies this limit before the shuffle. Among the tails of all slices, the rows
         # just before one slice's tail are the last rows before that slice.
@@ -184,11 +182,10 @@ class SplitWindow:
                 results[name] = result if inclusive else F.when(F.isnotnull("_order"), result)
             return results
 
-        ordered = self.rows.withColumn("_order", self.order)
         if self.cuts is None:
-            return self._windowed(ordered, self.keys, so_far(*self.keys)).drop("_order")
+            return self._windowed(self.rows, self.keys, so_far(*self.keys))
 
-        sliced, slice_key, tied = self._sliced(ordered), [*self.keys, "_slice"], _in_tied_slice()
+        sliced, slice_key, tied = self._sliced(), [*self.keys, "_slice"], _in_tied_slice()
         # Tied rows need nothing of each other, so they are salted apart. The salt does not depend
         # on the order in which rows are read, so a retried task assigns it alike.
         local = self._windowed(
@@ -207,9 +204,13 @@ class SplitWindow:
     def _windowed(
         self, rows: DataFrame, keys: Sequence[str], columns: dict[str, Column]
     ) -> DataFrame:
-        """Add ``columns``, which are windows partitioned by ``keys``."""
-        spread = rows if self.tasks is None else rows.repartition(self.tasks, *keys)
-        return spread.withColumns(columns)
+        """Add ``columns``, which are windows partitioned by ``keys`` and ordered by ``_order``.
+
+        Left to itself, Spark would work out the order and the windows' inputs first, and shuffle
+        them along with the columns that they follow from.
+        """
+        shuffled = rows.drop("_order").repartition(self.tasks, *keys)
+        return shuffled.withColumn("_order", self.order).withColumns(columns).drop("_order")
 
     def _carried(
         self, sliced: DataFrame, columns: Mapping[str, Running], inclusive: bool
@@ -228,8 +229,9 @@ class SplitWindow:
             carried.append(value.alias(f"_carried_{name}"))
         return per_slice.select(*self.keys, "_slice", *carried)
 
-    def _sliced(self, ordered: DataFrame) -> DataFrame:
-        """Add ``_is_split`` and ``_slice``. A key that is not split lies whole in slice 0."""
+    def _sliced(self) -> DataFrame:
+        """The rows with ``_order``, ``_is_split`` and ``_slice``; an unsplit key is slice 0."""
+        ordered = self.rows.withColumn("_order", self.order)
         rows = join_null_safe(ordered, F.broadcast(self.cuts), self.keys, "left")
         # A binary search for the number of cuts below the row's order. With one projection per
         # step it stays in generated code, which reads the broadcast array without copying it.
@@ -249,6 +251,15 @@ class SplitWindow:
         return rows.select(*ordered.columns, is_split.alias("_is_split"), number.alias("_slice"))
 
 
+def _tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The session's shuffle tasks, unless that gives each far too few or too many rows.
+
+    A sort costs by the row. Adaptive execution would size it by compressed bytes instead.
+    """
+    worthwhile = min(shuffle_tasks(spark), 2 + row_count // _FEWEST_ROWS_PER_TASK)
+    return max(worthwhile, row_count // _MOST_ROWS_PER_TASK)
+
+
 def _share_and_slice_rows(spark: SparkSession, row_count: int, tasks: int) -> tuple[int, int]:
     """How many rows a key may have before any is split, and how many go into a slice."""
     if fixed := spark.conf.get(SLICE_ROWS_SETTING, None):

@@ -23,17 +23,16 @@ def past_hour_features(trips: DataFrame) -> DataFrame:
     a hot zone can be split.
     """
     at, move = F.col("at"), F.col("move")
-    placed = trips.select(
-        _ZONE, PICKUP, "fare_amount", F.when(F.isnotnull(_ZONE), epoch_micros(PICKUP)).alias("at")
-    )
+    is_placed = F.isnotnull(_ZONE) & F.isnotnull(PICKUP)
     moves = (
-        placed.withColumn("move", F.explode(F.lit([_ENTERS, _LEAVES])))
-        .where((move == _ENTERS) | at.isNotNull())
-        .withColumn("at", F.when(move == _LEAVES, at + _HOUR).otherwise(at))
+        trips.select(_ZONE, PICKUP, "fare_amount", epoch_micros(PICKUP).alias("at"))
+        .withColumn("move", F.explode(F.lit([_ENTERS, _LEAVES])))
+        .where((move == _ENTERS) | is_placed)
     )
-    sign = F.when(at.isNotNull(), move)
-    so_far = SplitWindow.over(moves, [_ZONE], at).before(
-        previous_pickup=highest(F.when(move == _ENTERS, at)),
+    moved_at = F.when(is_placed, F.when(move == _LEAVES, at + _HOUR).otherwise(at))
+    sign = F.when(is_placed, move)
+    so_far = SplitWindow.over(moves, [_ZONE], moved_at).before(
+        previous_pickup=highest(at),
         open_trips=total(sign),
         open_fares=total(F.when(F.isnotnull("fare_amount"), sign)),
         open_cents=total(sign * cents("fare_amount")),
@@ -42,7 +41,7 @@ def past_hour_features(trips: DataFrame) -> DataFrame:
         _ZONE,
         PICKUP,
         "fare_amount",
-        F.when(at.isNotNull(), F.coalesce("open_trips", F.lit(0))).alias("trips_past_hour"),
+        F.when(is_placed, F.coalesce("open_trips", F.lit(0))).alias("trips_past_hour"),
         F.when(F.col("open_fares") > 0, F.col("open_cents") / 100).alias("fare_past_hour"),
         ((at - F.col("previous_pickup")) / MICROS_PER_SECOND).alias("seconds_since_previous"),
     )

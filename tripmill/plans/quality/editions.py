@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.combine import labelled
-from tripmill.schemas import TRIP_KEY
+from tripmill.schemas import TRIP_KEY, pickup_first
 from tripmill.sources.layout import conform
 from tripmill.sources.raw_files import file_months
 
@@ -13,9 +13,10 @@ def edition_difference(trips: DataFrame, reissued: DataFrame) -> DataFrame:
     """The distinct rows whose number of copies differs between a file and its new edition."""
     return (
         _both_editions(trips, reissued)
-        .groupBy(*trips.columns)
+        .groupBy(*pickup_first(trips.columns))
         .agg(*_copies())
         .where(F.col("old_copies") != F.col("new_copies"))
+        .select(*trips.columns, "old_copies", "new_copies")
     )
 
 

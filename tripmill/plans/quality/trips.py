@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType, NumericType, StringType, TimestampNT
 
 from tripmill.functions.amounts import cents, exact_sum
 from tripmill.functions.times import month_index, month_of
-from tripmill.schemas import PICKUP
+from tripmill.schemas import PICKUP, pickup_first
 from tripmill.sources.layout import require_columns
 from tripmill.sources.raw_files import file_months
 
@@ -94,7 +94,7 @@ def delivery_audit(trips: DataFrame) -> DataFrame:
     the files are compared within that one row.
     """
     files = file_months(trips) or [None]
-    content = [name for name in trips.columns if name != "file_month"]
+    content = pickup_first(name for name in trips.columns if name != "file_month")
     copies = F.array(*[F.count_if(F.col("file_month") == file) for file in files])
     per_file = (
         trips.groupBy(*content)

@@ -11,7 +11,7 @@ from tripmill.functions.amounts import cents, exact_sum
 from tripmill.operators.quantiles import exact_quantiles
 from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, Schedule
 from tripmill.plans.table.trip_table import per_month
-from tripmill.schemas import DROPOFF, PICKUP
+from tripmill.schemas import DROPOFF, PICKUP, pickup_first
 
 _GROUP = ("pulocationid", "payment_type")
 _TIP_PERCENTILES = {"rate_p25": 0.25, "rate_p50": 0.5, "rate_p90": 0.9, "rate_p99": 0.99}
@@ -67,17 +67,11 @@ def net_of_reversals(trips: DataFrame) -> DataFrame:
     amount are interchangeable, so counting both gives the number of pairs without a join.
     """
     amount = F.col("total_amount")
+    same_trip = pickup_first([*_GROUP, "vendorid", PICKUP, DROPOFF, "dolocationid"])
     pairs = F.least("charges", "reversals")
     return (
         trips.where(amount != 0)
-        .groupBy(
-            *_GROUP,
-            "vendorid",
-            PICKUP,
-            DROPOFF,
-            "dolocationid",
-            F.abs(cents("total_amount")).alias("cents"),
-        )
+        .groupBy(*same_trip, F.abs(cents("total_amount")).alias("cents"))
         .agg(F.count_if(amount > 0).alias("charges"), F.count_if(amount < 0).alias("reversals"))
         .groupBy(*_GROUP)
         .agg(

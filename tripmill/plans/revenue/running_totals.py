@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.amounts import cents, exact_sum
 from tripmill.operators.combine import labelled, union_all
 from tripmill.operators.split_window import SplitWindow, total
-from tripmill.plans.table.trip_table import with_month
+from tripmill.plans.table.trip_table import per_month, with_month
 from tripmill.schemas import PICKUP
 from tripmill.session import checkpointed
 from tripmill.sources.table import Folder, Table
@@ -29,16 +29,14 @@ def add_trips(totals: Table, trips: DataFrame, delivery: str) -> Table:
     """
     if delivery in totals.marks:
         return totals
-    arrivals = with_month(trips.select(*_FARE))
+    arrivals = trips.select(*_FARE)
     stale = _folders_reached(totals, arrivals)
     rows = labelled(arrivals, is_new=True, previous_total=F.lit(None).cast("double"))
     if stale:
-        stored = totals.read(stale).withColumnRenamed(_TOTAL, "previous_total")
+        stored = totals.read(stale).select(*_FARE, F.col(_TOTAL).alias("previous_total"))
         rows = rows.unionByName(labelled(stored, is_new=False))
     return totals.marking(delivery).commit(
-        _with_totals(rows, totals, stale),
-        replacing=stale,
-        annotations=["is_new", "previous_total"],
+        _with_totals(rows, totals, stale), replacing=stale, annotations=["is_new", "previous_total"]
     )
 
 
@@ -54,17 +52,18 @@ def corrections(totals: Table) -> DataFrame:
 
 
 def add_to_timeline(timeline: Table, trips: DataFrame) -> Table:
-    """Add trips to totals kept once per zone and pickup time, with a ``trip_count``."""
-    rows = with_month(trips.select(*_FARE, F.lit(1).alias("trip_count")))
+    """Add trips to totals kept once per zone and pickup time, with a ``trip_count``.
+
+    Ties are merged before the window, so it grows with the calendar and not with the trips.
+    """
+    rows = trips.select(*_FARE, F.lit(1).alias("trip_count"))
     stale = _folders_reached(timeline, rows)
     if stale:
-        rows = rows.unionByName(timeline.read(stale).drop(_TOTAL))
-    points = (
-        _with_totals(rows.drop("month"), timeline, stale)
-        .groupBy(_ZONE, PICKUP, _TOTAL)
-        .agg(F.sum("trip_count").alias("trip_count"), exact_sum("fare_amount").alias("fare_amount"))
+        rows = rows.unionByName(timeline.read(stale).select(rows.columns))
+    points = rows.groupBy(PICKUP, _ZONE).agg(
+        F.sum("trip_count").alias("trip_count"), exact_sum("fare_amount").alias("fare_amount")
     )
-    return timeline.commit(with_month(points), replacing=stale)
+    return timeline.commit(_with_totals(points, timeline, stale, source=rows), replacing=stale)
 
 
 def read_timeline(timeline: Table) -> DataFrame:
@@ -76,20 +75,22 @@ def _folders_reached(totals: Table, arrivals: DataFrame) -> frozenset[Folder]:
     """The folders from the month of the earliest arrival on; undated trips come before all."""
     if not totals.folders:
         return frozenset()
-    first = arrivals.agg(F.min(F.coalesce("month", F.lit("")))).first()[0]
-    return totals.folders_of({m for m in totals.months if first is not None and (m or "") >= first})
+    arrived = {row.month or "" for row in per_month(arrivals, [], F.count("*")).collect()}
+    return totals.folders_of({m for m in totals.months if arrived and (m or "") >= min(arrived)})
 
 
-def _with_totals(rows: DataFrame, stored: Table, stale: frozenset[Folder]) -> DataFrame:
-    """Add running totals that continue from the stored months that are not ``stale``."""
+def _with_totals(
+    rows: DataFrame, stored: Table, stale: frozenset[Folder], source: DataFrame | None = None
+) -> DataFrame:
+    """Add the month, and totals that continue from the stored months that are not ``stale``."""
     fares = labelled(rows, is_balance=False)
     if settled := stored.folders - stale:
         # A balance has no pickup time, so it sorts before every trip of its zone.
         balance = exact_sum("fare_amount").alias("fare_amount")
         balances = checkpointed(stored.read(settled).groupBy(_ZONE).agg(balance))
         fares = union_all([fares, labelled(balances, is_balance=True)])
-    return (
-        SplitWindow.over(fares, [_ZONE], F.col(PICKUP))
+    return with_month(
+        SplitWindow.over(fares, [_ZONE], F.col(PICKUP), source)
         .up_to(running_cents=total(cents("fare_amount")))
         .where(~F.col("is_balance"))
         .select(*rows.columns, (F.col("running_cents") / 100).alias(_TOTAL))

@@ -1,5 +1,7 @@
 """Names and layouts of the records that the jobs read."""
 
+from collections.abc import Iterable
+
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 
@@ -41,3 +43,12 @@ BATCH_USAGE_SCHEMA = """
     settings array<struct<setting: string, chosen: string>>,
     state_message string
 """
+
+
+def pickup_first(columns: Iterable[str]) -> list[str]:
+    """Trip columns in the order to group by.
+
+    An aggregation that outgrows memory sorts, and does so quickly only if the first key tells
+    most rows apart.
+    """
+    return sorted(columns, key=lambda name: name.lower() != PICKUP)

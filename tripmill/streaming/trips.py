@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.operators.combine import labelled, narrowed_to
 from tripmill.plans.daily.jobs import join_pickup_borough
 from tripmill.plans.table.trip_table import append_trips, with_month
-from tripmill.schemas import PICKUP
+from tripmill.schemas import pickup_first
 from tripmill.session import checkpointed
 from tripmill.sources.table import Table
 from tripmill.streaming.runner import StreamJob
@@ -46,8 +46,7 @@ def append_first_sightings(table: Table, trips: DataFrame) -> Table:
     their possible originals both merges copies and finds the known trips.
     """
     arriving = with_month(trips)
-    # The aggregation sorts, which is quickest with the most telling column first.
-    content = [PICKUP, *(name for name in arriving.columns if name not in (PICKUP, "file_month"))]
+    content = pickup_first(name for name in arriving.columns if name != "file_month")
     rows = labelled(arriving, seen=False)
     if table.folders:
         rows = rows.unionByName(labelled(_possible_originals(table, arriving, content), seen=True))
