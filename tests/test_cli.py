@@ -1,11 +1,14 @@
 """The commands, run on files and tables the way a scheduler would run them."""
 
 import json
+import os
+import subprocess
+import sys
 
 import pytest
 
 from tests.awkward_data import write_dataset
-from tests.support import assert_matches_sql, assert_rows, trip, trips_frame
+from tests.support import assert_matches_sql, assert_rows, dataset, trip, trips_frame
 from tripmill.catalog import all_queries, plain_sql
 from tripmill.cli import main
 from tripmill.cli.streams import STREAMS
@@ -165,3 +168,15 @@ def test_every_query_is_listed_with_its_purpose(run, capsys):
     listing = capsys.readouterr().out
     for name, query in all_queries().items():
         assert f"{name}\n    {query.__doc__.splitlines()[0]}\n" in listing
+
+
+def test_a_new_process_needs_no_spark_configuration(tmp_path, pytestconfig):
+    query = ["run-query", "--query=import_log_files", f"--data={dataset('sf0.001')}"]
+    subprocess.run(
+        [sys.executable, "-m", "tripmill", *query, f"--save-to={tmp_path}/lines"],
+        cwd=pytestconfig.rootpath,
+        env=os.environ | {"SPARK_CONF_DIR": str(tmp_path)},
+        check=True,
+        timeout=300,
+    )
+    assert (tmp_path / "lines" / "_SUCCESS").exists()

@@ -1,5 +1,6 @@
 """Streams must give the same tables wherever they are stopped and however arrivals are cut."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -66,6 +67,18 @@ def test_a_running_stream_takes_files_one_by_one(spark, tmp_path):
     assert landing.table().version == landing.table().read().count() == 3
 
 
+def test_a_file_written_long_ago_is_loaded_when_it_lands(spark, tmp_path):
+    landing = Landing(spark, tmp_path)
+    job = loading(landing.stream, landing.location)
+    landing.land(trip("2023-02-01"))
+    job.catch_up(landing.checkpoint)
+    landing.land(trip("2023-01-01"))
+    for file in os.scandir(landing.inbox):
+        os.utime(file, (1_000_000_000, 1_000_000_000))
+    job.catch_up(landing.checkpoint)
+    assert landing.table().months == {"2023-01", "2023-02"}
+
+
 def test_a_stream_compacts_its_table_as_it_goes(spark, tmp_path):
     landing = Landing(spark, tmp_path, files_per_batch=1)
     for _ in range(4):

@@ -47,12 +47,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave it unset, and then gets a temporary folder.
     """
-    folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise TripmillError(f"Set {CHECKPOINT_DIR_SETTING} to a folder all executors share.")
-        folder = tempfile.mkdtemp(prefix="tripmill-")
-        spark.conf.set(CHECKPOINT_DIR_SETTING, folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmill-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -2,5 +2,5 @@
 
 Trips come any time late and some are dated years ahead, so a watermark would drop good rows.
 No job here uses one. State that grows with the data is kept in stored tables, of which a
-micro-batch touches only the months that it has rows for.
+micro-batch rewrites only the months that its rows can change.
 """

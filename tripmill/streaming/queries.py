@@ -114,14 +114,16 @@ def stream_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_usage_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every try of a job as soon as both its task result and its usage record are in.
 
-    Failed tries cost money too, and this ledger has them. The first month's task results land
-    before any usage record, and all other files after a stop.
+    Failed tries cost money too, and this ledger has them. So that each side has to wait for the
+    other, the earliest task results and the latest usage records land first, the rest after a stop.
     """
     work = Workspace(spark, data_dir)
     tasks = Inbox(work, "task_results", TASK_RESULT_SCHEMA, month_of("pushed_at"))
     batches = Inbox(work, "batch_usage", BATCH_USAGE_SCHEMA, month_of("create_time"))
     job = usage.usage_ledger(tasks.stream, batches.stream, work.path("tries"), work.path("state"))
 
+    batches.pending.reverse()
+    batches.land_next()
     tasks.land_next()
     job.catch_up(work.path("checkpoint"))
     batches.land_rest()

@@ -18,12 +18,15 @@ from tripmill.sources.table import Table
 # Changes a table by the rows of one micro-batch, in a single commit.
 Update = Callable[[Table, DataFrame], Table]
 
+# By default Spark silently skips a file that was written a week before the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that land anywhere under ``inbox``, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.amounts import cents
 from tripmill.functions.times import MICROS_PER_SECOND, epoch_micros, month_of
 from tripmill.schemas import PICKUP
+from tripmill.session import checkpointed
 from tripmill.sources.table import Table
 from tripmill.streaming.runner import StreamJob
 
@@ -45,7 +46,9 @@ def add_to_spells(spells: Table, trips: DataFrame, gap_minutes: int) -> Table:
 
     stale = frozenset()
     if spells.folders:
-        reach = trips.agg((F.min(PICKUP) - gap).alias("reach")).select(month_of("reach")).first()[0]
+        pieces = checkpointed(pieces)
+        earliest = pieces.agg((F.min("first_pickup") - gap).alias("reach"))
+        reach = earliest.select(month_of("reach")).first()[0]
         stale = spells.folders_of({month for month in spells.months if reach and month >= reach})
         pieces = pieces.unionByName(spells.read(stale).drop("month"))
 

@@ -51,8 +51,9 @@ def sliding_tips(trips: DataFrame, table_location: str, days: int = 7) -> Stream
     """Keep tips per payment type over windows of ``days`` days that start at every midnight.
 
     Trips are summed per day first, so only daily totals are repeated for each of their windows.
+    The table has a row per day and type however many trips there are, and is rewritten whole.
     """
-    keys = ["month", "window_start", "window_end", "payment_type"]
+    keys = ["window_start", "window_end", "payment_type"]
     start = F.date_sub("day", "days_in")
 
     def add_windows(table: Table, batch: DataFrame) -> Table:
@@ -62,7 +63,6 @@ def sliding_tips(trips: DataFrame, table_location: str, days: int = 7) -> Stream
             .withColumn("days_in", F.explode(F.lit(list(range(days)))))
             .withColumn("window_start", start.cast("timestamp_ntz"))
             .withColumn("window_end", F.date_add(start, days).cast("timestamp_ntz"))
-            .withColumn("month", month_of("window_start"))
             .drop("day", "days_in")
         )
         return merge_tallies(table, add_up(windows, keys), keys)
