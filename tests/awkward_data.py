@@ -87,6 +87,7 @@ def write_dataset(folder: Path, empty: bool = False) -> str:
     pick = random.Random(7).choice
     trips = [_trip(pick) for _ in range(250)]
     trips += [{**row, "file_month": pick(["2023-02", "2023-03"])} for row in trips[:40] * 2]
+    trips += [{**row, "pulocationid": 2**63 - 1 - n % 2} for n, row in enumerate(trips[:12])]
     trips += [{**row, "total_amount": -(row["total_amount"] or 1)} for row in trips[20:60]]
     february = [row for row in trips if row["file_month"] == "2023-02"]
     reissued = february[10:] + [{**row, "tip_amount": 9.99} for row in february[5:15]]

@@ -67,17 +67,20 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """The least ``cost`` from each ``source`` to each other ``target``, and its fewest ``legs``.
 
     ``links`` has one row per ``source`` and ``target``, with a positive ``cost``. Pass k extends
-    only the paths that improved in the pass before, which all have k - 1 legs.
+    only the paths that improved in the pass before, which all have k - 1 legs, and only by the
+    links that no detour has beaten.
     """
     links = checkpointed(links.select("source", "target", "cost"))
-    onward = broadcast_if_small(links.toDF("target", "next_target", "next_cost"))
+    are_few = links.count() <= MAX_BROADCAST_ROWS
     tasks = links.sparkSession.sparkContext.defaultParallelism
     best = improved = links.withColumn("legs", F.lit(1))
     for legs in count(2):
+        unbeaten = best.where(F.col("legs") == 1).drop("legs")
+        onward = unbeaten.toDF("target", "next_target", "next_cost")
         # The join multiplies its input, so that is spread out however small it is.
         offers = (
             improved.repartition(tasks, "source")
-            .join(onward, "target")
+            .join(F.broadcast(onward) if are_few else onward, "target")
             .where(F.col("source") != F.col("next_target"))
             .select(
                 "source",

@@ -4,9 +4,10 @@ WITH files AS (
     QUALIFY previous_file IS NOT NULL
 ), cells AS (
     SELECT * FROM (
-        SELECT file_month AS source_file, pulocationid::DOUBLE AS pulocationid,
-            payment_type::DOUBLE AS payment_type,
-            fare_amount, tip_amount, total_amount, trip_distance
+        SELECT file_month AS source_file, COLUMNS([
+            'pulocationid', 'payment_type',
+            'fare_amount', 'tip_amount', 'total_amount', 'trip_distance'
+        ])::VARCHAR
         FROM trips
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (source_file))))
 ), counts AS (
@@ -26,7 +27,7 @@ WITH files AS (
         ) AS cumulative_gap
     FROM counts
     WINDOW whole AS (PARTITION BY file_month, column_name),
-        so_far AS (PARTITION BY file_month, column_name ORDER BY value)
+        so_far AS (PARTITION BY file_month, column_name ORDER BY value::DOUBLE)
 )
 SELECT file_month, previous_file, column_name,
     CASE WHEN column_name IN ('pulocationid', 'payment_type') THEN sum(share_gap) / 2
