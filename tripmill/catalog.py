@@ -11,17 +11,18 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tripmill
+from tripmill import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module, by name."""
+    """The public functions of the ``queries`` modules of all batch and streaming jobs, by name."""
     found = {}
-    for info in pkgutil.walk_packages(tripmill.__path__, "tripmill."):
-        if info.name.endswith(".queries"):
-            found |= public_functions(importlib.import_module(info.name))
+    for package in (plans, streaming):
+        for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            if info.name.endswith(".queries"):
+                found |= public_functions(importlib.import_module(info.name))
     return found
 
 
@@ -37,6 +38,7 @@ def public_functions(module: ModuleType) -> dict[str, Callable]:
 
 def plain_sql(query: Query) -> str | None:
     """DuckDB SQL over the dataset's tables with the same result, if SQL can state it."""
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
