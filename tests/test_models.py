@@ -115,19 +115,20 @@ def test_off_tariff_fares_equal_those_of_a_direct_fit(spark):
     trips = read_trips("sf0.01").query("ratecodeid == 1 and fare_amount > 0")
     trips = trips.assign(one=1, minutes=(trips[DROPOFF] - trips[PICKUP]).dt.total_seconds() / 60)
     terms, expected = ["one", "trip_distance", "minutes"], []
-    for _, group in trips.groupby(["file_month", "vendorid"], dropna=False):
-        usable = group.query("fare_amount <= 500 & 0 < trip_distance <= 100 & 0 < minutes <= 180")
-        if len(usable) >= 30:
-            prices, squares, *_ = np.linalg.lstsq(usable[terms], usable.fare_amount)
-            due = group[terms] @ prices
-            off = (group.fare_amount - due).abs() > max(5 * (squares[0] / len(usable)) ** 0.5, 5)
-            expected += zip(group.fare_amount[off], due[off])
+    plausible = "fare_amount <= 500 & 0 < trip_distance <= 100 & 0 < minutes <= 180"
+    for (file_month, _), group in trips.groupby(["file_month", "vendorid"], dropna=False):
+        pools = (group, trips[trips.file_month == file_month], trips)
+        usable = next(rows for pool in pools if len(rows := pool.query(plausible)) >= 30)
+        prices, squares, *_ = np.linalg.lstsq(usable[terms], usable.fare_amount)
+        due = group[terms] @ prices
+        off = (group.fare_amount - due).abs() > max(5 * (squares[0] / len(usable)) ** 0.5, 5)
+        expected += zip(group.fare_amount[off], due[off])
     result = queries.flag_off_tariff_fares(spark, dataset("sf0.01"))
     assert expected
     assert_rows(result.select("fare_amount", "tariff_fare"), expected)
 
 
-def test_only_standard_charges_with_readings_and_a_tariff_can_be_off_it(spark):
+def test_every_standard_charge_with_readings_is_checked_against_some_tariff(spark):
     usual = metered(None, 2.0, 10)
     oddities = [
         {"fare_amount": 900.0},
@@ -136,11 +137,17 @@ def test_only_standard_charges_with_readings_and_a_tariff_can_be_off_it(spark):
         {"fare_amount": -900.0},
         {"fare_amount": 900.0, "ratecodeid": 5.0},
         {"fare_amount": 900.0, "trip_distance": None},
-        {"fare_amount": 900.0, "vendorid": 7},
+        {"fare_amount": 901.0, "vendorid": 7},
+        {"fare_amount": 902.0, "vendorid": 8},
+        {"fare_amount": 903.0, "file_month": "2023-09"},
     ]
     trips = [metered(None, 1.0 + n % 7, n) for n in range(1, 60)]
+    trips += [metered(8, n * 0.3, n) for n in range(1, 40)]
     flagged = off_tariff_trips(trips_frame(spark, trips + [usual | odd for odd in oddities]))
-    assert_rows(flagged.select("fare_amount", "trip_distance"), [(900.0, 2.0), (12.0, 1000.0)])
+    assert_rows(
+        flagged.select("fare_amount", "pool"),
+        [(900.0, "vendor"), (12.0, "vendor"), (901.0, "file"), (902.0, "file"), (903.0, "all")],
+    )
 
 
 def test_tariff_is_exact_for_a_perfect_meter_and_null_where_not_unique(spark):
@@ -237,21 +244,31 @@ def test_causes_add_up_to_each_jobs_change(spark):
     assert np.allclose(jobs.share.sum()[jobs.change_seconds.first() != 0], 1)
     assert set(result.cause) == {"data_growth", "setting", "chance"}
     assert (result.setting.notna() == (result.cause == "setting")).all()
+    credited = result.setting[result.explained_seconds.abs() > 0]
+    assert {"executors", "executor_memory", "shuffle_partitions"} <= set(credited)
+    assert (result.settings_basis == "recorded").mean() > 0.8
 
     with_two_runs = """
         SELECT deployment_id, job_type
         FROM (
-            SELECT deployment_id, run_id, job_type, last(duration_seconds ORDER BY line_no) AS used
-            FROM performance_log GROUP BY deployment_id, run_id, job_type, batch_id
+            SELECT deployment_id, run_id, job_type, batch_id,
+                last(duration_seconds ORDER BY line_no) AS used
+            FROM performance_log GROUP BY ALL
         ) JOIN daily_runs USING (deployment_id, run_id)
-        WHERE used > 0 AND input_rows > 0
+        WHERE input_rows > 0 AND (used > 0 OR batch_id IN (
+            SELECT batch_id FROM (FROM batch_usage UNION ALL FROM batch_archive)
+            WHERE runtime_info.approximate_usage.milli_dcu_seconds > 0
+        ))
         GROUP BY ALL HAVING count(DISTINCT run_id) > 1
     """
     assert set(jobs.groups) == set(rows_of(run_sql(with_two_runs, dataset("sf0.01"))))
 
 
 def test_planted_causes_are_recovered(spark):
-    """Usage is proportional to rows; more memory halves it, and a new label does nothing."""
+    """Usage is proportional to rows; more memory halves it, and a new label does nothing.
+
+    Each job's last line was logged as 0, before the service knew its usage.
+    """
     lines, runs, batches = [], [], []
     for deployment in range(600):
         for run in (1, 2):
@@ -259,7 +276,7 @@ def test_planted_causes_are_recovered(spark):
             rows = 1000 * (4 if run == (2 if deployment < 300 else 1) else 1)
             batch = f"b-{deployment}-{run}"
             used = rows / (20 if more_memory else 10)
-            lines.append((deployment, run, f"run_{run}", "job", batch, used, None))
+            lines.append((deployment, run, f"run_{run}", "job", batch, used * (run == 1), None))
             runs.append((deployment, f"run_{run}", f"2023010{run}", rows, True))
             chosen = {"memory": "16g" if more_memory else "8g", "label": "b" if relabelled else "a"}
             batches.append(
@@ -269,6 +286,7 @@ def test_planted_causes_are_recovered(spark):
                     "job_type": "job",
                     "batch_state": "SUCCEEDED",
                     "create_time": datetime(2023, 1, 1) + timedelta(days=run),
+                    "runtime_info": {"approximate_usage": {"milli_dcu_seconds": int(used * 1000)}},
                     "settings": [{"setting": k, "chosen": v} for k, v in chosen.items()],
                 }
             )

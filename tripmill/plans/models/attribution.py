@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.parsing import run_order
 from tripmill.functions.settings import changed_settings, settings_in_force
 from tripmill.operators.combine import broadcast_if_small, labelled, union_all
-from tripmill.plans.ledger.entries import sized_lines
+from tripmill.plans.ledger.entries import sized_lines, with_late_usage
 from tripmill.schemas import JOB_KEY
 from tripmill.session import checkpointed
 
@@ -38,8 +38,12 @@ def explain_change(lines: DataFrame, daily_runs: DataFrame, batch_usage: DataFra
     A job's first and last runs with reported usage and a known size are compared. Its rows'
     ``explained_seconds`` add up to ``change_seconds``, and their ``share`` to 1; the share is null
     if nothing changed. Switching tuning on or off counts as a change of the setting ``tuned``.
+
+    Usage that the service reported only after a run was logged counts. ``settings_basis`` says
+    whether both compared batches have their settings ``recorded``, another batch is a ``stand_in``
+    for one of them, or the job's settings are ``unknown``.
     """
-    lines = checkpointed(sized_lines(lines, daily_runs))
+    lines = checkpointed(sized_lines(with_late_usage(lines, batch_usage), daily_runs))
     baseline, latest = F.col("baseline"), F.col("latest")
     log_change = F.log(latest["duration_seconds"] / baseline["duration_seconds"])
     log_growth = F.log(latest["input_rows"] / baseline["input_rows"])
@@ -55,6 +59,7 @@ def explain_change(lines: DataFrame, daily_runs: DataFrame, batch_usage: DataFra
             (latest["duration_seconds"] - baseline["duration_seconds"]).alias("change_seconds"),
             log_change.alias("log_change"),
             (log_change - growth).alias("beyond_growth"),
+            "settings_basis",
             "changes",
         )
     )
@@ -71,6 +76,7 @@ def explain_change(lines: DataFrame, daily_runs: DataFrame, batch_usage: DataFra
         "latest_run_id",
         "baseline_seconds",
         "change_seconds",
+        "settings_basis",
         "cause",
         "change.*",
         (F.col("effect") * scale).alias("explained_seconds"),
@@ -106,8 +112,8 @@ def _growth_exponents(lines: DataFrame) -> DataFrame:
 def _with_changes(jobs: DataFrame, batch_usage: DataFrame) -> DataFrame:
     """Add ``changes``, the settings that differ between a job's baseline and latest batch.
 
-    The service keeps recent batches only. Where the baseline's record is gone, the job's oldest
-    successful batch that remains stands in for it.
+    Where the settings of one of them are not on record, the job's oldest or newest successful batch
+    that has some stands in for it.
     """
     known = batch_usage.where(F.isnotnull("settings")).withColumn(
         "settings", settings_in_force(F.col("settings"))
@@ -115,10 +121,11 @@ def _with_changes(jobs: DataFrame, batch_usage: DataFrame) -> DataFrame:
     for end in ("baseline", "latest"):
         record = known.select("batch_id", "settings").toDF(f"{end}_batch", f"{end}_settings")
         jobs = jobs.join(record, F.col(f"{end}.batch_id") == F.col(f"{end}_batch"), "left")
-    oldest = (
+    age = F.struct("create_time", "batch_id")
+    stand_ins = (
         known.where(F.col("batch_state") == "SUCCEEDED")
         .groupBy(*JOB_KEY)
-        .agg(F.min_by("settings", F.struct("create_time", "batch_id")).alias("oldest_settings"))
+        .agg(F.min_by("settings", age).alias("oldest"), F.max_by("settings", age).alias("newest"))
     )
 
     def tuning(end: str) -> Column:
@@ -126,13 +133,17 @@ def _with_changes(jobs: DataFrame, batch_usage: DataFrame) -> DataFrame:
         entry = F.struct(F.lit("tuned").alias("setting"), state.alias("chosen"))
         return F.when(state.isNotNull(), F.array(entry))
 
-    first_settings = F.coalesce("baseline_settings", "oldest_settings")
+    first, last = F.coalesce("baseline_settings", "oldest"), F.coalesce("latest_settings", "newest")
     differences = F.array(
-        changed_settings(first_settings, F.col("latest_settings")),
-        changed_settings(tuning("baseline"), tuning("latest")),
+        changed_settings(first, last), changed_settings(tuning("baseline"), tuning("latest"))
+    )
+    basis = (
+        F.when(F.isnotnull("baseline_settings") & F.isnotnull("latest_settings"), "recorded")
+        .when(first.isNotNull() & last.isNotNull(), "stand_in")
+        .otherwise("unknown")
     )
-    return jobs.join(oldest, JOB_KEY, "left").withColumn(
-        "changes", F.flatten(F.array_compact(differences))
+    return jobs.join(stand_ins, JOB_KEY, "left").withColumns(
+        {"changes": F.flatten(F.array_compact(differences)), "settings_basis": basis}
     )
 
 
@@ -156,7 +167,10 @@ def _setting_and_chance_effects(jobs: DataFrame) -> DataFrame:
             # Spark divides the penalty by the label's spread, and the loss by the row count.
             regParam=_JOBS_TO_TRUST * spread / job_count,
         )
-        indicators = CountVectorizer(inputCol="tokens", outputCol="features")
+        change_count = examples.select(F.explode("tokens")).distinct().count()
+        indicators = CountVectorizer(
+            inputCol="tokens", outputCol="features", vocabSize=change_count
+        )
         rows = Pipeline(stages=[indicators, regression]).fit(examples).transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(0.0))

@@ -10,7 +10,8 @@ from tripmill.plans.models import cash, demand, tariff, tips, usage
 from tripmill.plans.models.attribution import explain_change
 from tripmill.plans.workspace import Workspace
 from tripmill.schemas import JOB_TYPES, PICKUP
-from tripmill.sources.frames import read_dataset
+from tripmill.sources import storage
+from tripmill.sources.frames import dataset_path, read_dataset
 
 _TRIP = ("pulocationid", PICKUP, "fare_amount")
 
@@ -112,10 +113,15 @@ def explain_usage_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's change in usage since its baseline, split over growth, settings and chance.
 
     It answers whether a job costs more because there is more data or because of how it is run. One
-    row per deployment, job and cause.
+    row per deployment, job and cause. The settings of old baselines come from ``batch_archive``, if
+    the dataset has one.
     """
     tables = ("performance_log", "daily_runs", "batch_usage")
-    return explain_change(*(read_dataset(spark, data_dir, name) for name in tables))
+    lines, runs, batches = (read_dataset(spark, data_dir, name) for name in tables)
+    if storage.exists(spark, dataset_path(data_dir, "batch_archive")):
+        archive = read_dataset(spark, data_dir, "batch_archive")
+        batches = batches.unionByName(archive.join(batches, "batch_id", "left_anti"))
+    return explain_change(lines, runs, batches)
 
 
 def _sized_lines(spark: SparkSession, data_dir: str) -> DataFrame:

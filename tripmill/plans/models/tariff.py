@@ -21,13 +21,44 @@ _COLLINEAR = 1e-12
 def fit_tariffs(trips: DataFrame) -> DataFrame:
     """Per file and vendor, the least-squares fit of fare = base + per_mile + per_minute terms.
 
-    One aggregation gives each group's means and covariances, and the two normal equations are
-    solved from them in place. The fit is null where miles and minutes cannot be told apart.
+    It takes 30 plausible trips, and is null where miles and minutes cannot be told apart.
     """
-    plausible = _metered(trips)
-    for name, highest in _PLAUSIBLE_UP_TO.items():
-        plausible = plausible.where((F.col(name) > 0) & (F.col(name) <= highest))
+    fits = _plausible(trips).groupBy(*_METER).agg(*_fit())
+    return fits.where(F.col("trip_count") >= _FEWEST_TRIPS)
+
+
+def off_tariff_trips(trips: DataFrame, errors: float = 5.0, least_gap: float = 5.0) -> DataFrame:
+    """The standard-rate trips whose fare does not fit their miles and minutes.
+
+    A fare must differ from ``tariff_fare`` by more than ``errors`` times the fit's typical error
+    and by more than the amount ``least_gap``. Readings too absurd to enter the fit are checked
+    against it like all others.
+
+    ``pool`` says which fit was used: that of the ``vendor`` in the trip's file, or if that has
+    too few trips or is not unique, that of the whole ``file``, or else that of ``all`` files.
+    """
+    pool = F.get(F.lit(["vendor", "file", "all"]), F.bit_count(F.grouping_id()))
+    fits = _plausible(trips).rollup(*_METER).agg(F.struct(pool.alias("pool"), *_fit()).alias("fit"))
+    fits = broadcast_if_small(fits.where(F.isnotnull("fit.rmse")))
+    checked = metered = _metered(trips)
+    for name, keys in {"vendor": _METER, "file": _METER[:1]}.items():
+        sound = fits.where((F.col("fit.pool") == name) & (F.col("fit.trip_count") >= _FEWEST_TRIPS))
+        tariffs = sound.select(*keys, F.col("fit").alias(name))
+        checked = join_null_safe(checked, tariffs, keys, "left")
+    overall = fits.where(F.col("fit.pool") == "all").select("fit").scalar()
+
+    tariff_fare = F.expr(f"base_fare + per_mile * {_MILES} + per_minute * {_MINUTES}")
+    allowed = F.greatest(errors * F.col("rmse"), F.lit(least_gap))
+    return (
+        checked.withColumn("tariff", F.coalesce("vendor", "file", overall))
+        .select(*metered.columns, "tariff.*")
+        .where(F.abs(F.col(_FARE) - tariff_fare) > allowed)
+        .select(*metered.columns, tariff_fare.alias("tariff_fare"), "pool")
+    )
 
+
+def _fit() -> list[Column]:
+    """Aggregates that solve the two normal equations from a group's means and covariances."""
     both = F.covar_pop(_MILES, _MINUTES)
     spread = F.var_pop(_MILES) * F.var_pop(_MINUTES)
     determinant = F.when(spread - both * both > _COLLINEAR * spread, spread - both * both)
@@ -39,36 +70,21 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
     per_mile, per_minute = price_of(_MILES, _MINUTES), price_of(_MINUTES, _MILES)
     base_fare = F.avg(_FARE) - per_mile * F.avg(_MILES) - per_minute * F.avg(_MINUTES)
     explained = per_mile * F.covar_pop(_FARE, _MILES) + per_minute * F.covar_pop(_FARE, _MINUTES)
-    return (
-        plausible.groupBy(*_METER)
-        .agg(
-            F.count("*").alias("trip_count"),
-            base_fare.alias("base_fare"),
-            per_mile.alias("per_mile"),
-            per_minute.alias("per_minute"),
-            # A perfect fit can leave a variance a hair below zero.
-            F.sqrt(F.abs(F.var_pop(_FARE) - explained)).alias("rmse"),
-        )
-        .where(F.col("trip_count") >= _FEWEST_TRIPS)
-    )
-
+    return [
+        F.count("*").alias("trip_count"),
+        base_fare.alias("base_fare"),
+        per_mile.alias("per_mile"),
+        per_minute.alias("per_minute"),
+        # A perfect fit can leave a variance a hair below zero.
+        F.sqrt(F.abs(F.var_pop(_FARE) - explained)).alias("rmse"),
+    ]
 
-def off_tariff_trips(trips: DataFrame, errors: float = 5.0, least_gap: float = 5.0) -> DataFrame:
-    """The standard-rate trips whose fare does not fit their miles and minutes.
 
-    A fare must differ from ``tariff_fare``, what its vendor's meters charge in that file, by more
-    than ``errors`` times the fit's typical error and by more than the amount ``least_gap``.
-    Readings too absurd to enter the fit are checked against it like all others.
-    """
-    tariffs = broadcast_if_small(fit_tariffs(trips))
-    tariff_fare = F.expr(f"base_fare + per_mile * {_MILES} + per_minute * {_MINUTES}")
-    allowed = F.greatest(errors * F.col("rmse"), F.lit(least_gap))
-    metered = _metered(trips)
-    return (
-        join_null_safe(metered, tariffs, _METER)
-        .where(F.abs(F.col(_FARE) - tariff_fare) > allowed)
-        .select(*metered.columns, tariff_fare.alias("tariff_fare"))
-    )
+def _plausible(trips: DataFrame) -> DataFrame:
+    plausible = _metered(trips)
+    for name, highest in _PLAUSIBLE_UP_TO.items():
+        plausible = plausible.where((F.col(name) > 0) & (F.col(name) <= highest))
+    return plausible
 
 
 def _metered(trips: DataFrame) -> DataFrame:
