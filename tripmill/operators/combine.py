@@ -53,3 +53,10 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join on a text ``key``. Rows without one match nothing and do not meet in one task."""
+    stand_in = F.xxhash64(*left.columns).cast("string")
+    matches = (F.coalesce(key, stand_in) == F.col("_right_key")) & F.isnotnull(key)
+    return left.join(right.withColumnRenamed(key, "_right_key"), matches, "left").drop("_right_key")

@@ -7,7 +7,7 @@ from tripmill.operators.split_window import SplitWindow, total
 
 
 def daily_peaks(batch_usage: DataFrame) -> DataFrame:
-    """Per day on which a batch began or ended: the most running at once, and first since when.
+    """For every day from the first record to the last: the most running at once, and since when.
 
     A batch runs from ``create_time`` until just before ``end_time``, and for good if it has none.
     One that ends no later than it began is left out.
@@ -39,14 +39,28 @@ def daily_peaks(batch_usage: DataFrame) -> DataFrame:
         )
     )
 
+    date, by_date = F.col("usage_date"), Window.orderBy("usage_date")
     net, rise = F.col("started") - F.col("ended"), F.col("rise")
-    opening = F.sum(net).over(Window.orderBy("usage_date")) - net
-    midnight = F.col("usage_date").cast("timestamp_ntz")
+    opening = F.sum(net).over(by_date) - net
+    midnight = date.cast("timestamp_ntz")
     opens_at_peak = (rise <= 0) & (F.col("first_event") > midnight)
-    return days.select(
-        "usage_date",
+    busy_days = days.select(
+        date.alias("busy_date"),
+        F.coalesce(F.datediff(F.lead(date).over(by_date), date), F.lit(1)).alias("days_to_next"),
         "started",
         "ended",
         (opening + F.when(opens_at_peak, 0).otherwise(rise)).alias("peak_batches"),
         F.when(opens_at_peak, midnight).otherwise(F.col("risen_at")).alias("peak_time"),
+        (opening + net).alias("closing"),
+    )
+
+    # On a day without a start or an end, the level stays where the last busy day left it.
+    quiet = {"started": 0, "ended": 0, "peak_batches": F.col("closing"), "peak_time": midnight}
+    is_quiet = F.col("days_on") > 0
+    figures = {name: F.when(is_quiet, quiet[name]).otherwise(F.col(name)) for name in quiet}
+    return (
+        busy_days.withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("days_to_next") - 1)))
+        .withColumn("usage_date", F.date_add("busy_date", "days_on"))
+        .withColumns(figures)
+        .select("usage_date", *figures)
     )

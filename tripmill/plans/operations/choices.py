@@ -45,8 +45,9 @@ def cheapest_values(
     """Per job type, table size and setting, the value that has got the work done most cheaply.
 
     Sizes are classed by power of ten, from ``min_input_rows`` up. A value's ``cost`` is the usage
-    of all its tries, failed ones too, per million input rows of those that succeeded. Values with
-    fewer than ``min_successes`` are not ``candidates``. ``saving`` is the share by which the cost
+    of all its tries, failed ones too, per million input rows of those that succeeded; it is null
+    if none did. A value with fewer than ``min_successes`` is chosen only if all ``candidates`` have
+    so few, and is then marked as ``thin_evidence``. ``saving`` is the share by which the cost
     undercuts that of all candidates together.
     """
     batches = _finished(batch_usage).select(
@@ -78,16 +79,17 @@ def cheapest_values(
             F.sum("millis").alias("millis"),
             F.sum(rows_done).alias("rows"),
         )
-        .where(F.col("successes") >= min_successes)
+        .withColumn("thin_evidence", F.col("successes") < min_successes)
         .withColumn("cost", cost(F.col("millis"), F.col("rows")))
     )
-    best = F.min(F.struct("cost", "chosen", "successes"))
+    best = F.min(F.struct("thin_evidence", F.isnull("cost"), "cost", "chosen", "successes"))
     return candidates.groupBy(*situation).agg(
         best["chosen"].alias("chosen"),
         best["successes"].alias("successes"),
         best["cost"].alias("cost"),
         F.count("*").alias("candidates"),
         (1 - best["cost"] / cost(F.sum("millis"), F.sum("rows"))).alias("saving"),
+        best["thin_evidence"].alias("thin_evidence"),
     )
 
 

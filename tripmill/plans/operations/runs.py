@@ -9,47 +9,54 @@ from tripmill.schemas import RUN_KEY
 
 
 def days_without_success(daily_runs: DataFrame) -> DataFrame:
-    """Each stretch of run dates without a successful run, between two that have one.
+    """Each stretch of dates without a successful run, from a deployment's first run to its last.
 
     ``attempted_days`` of the ``missed_days`` had runs that failed or never ended; on the others
-    none was started. The window holds one row per date, however many runs a deployment has.
+    none was started. A stretch is ``ongoing`` if no success has followed it. The window holds one
+    row per date, however many runs a deployment has.
     """
-    day = F.try_to_date("run_date", "yyyyMMdd")
+    day, succeeded = F.col("day"), F.col("succeeded")
     in_order = Window.partitionBy("deployment_id").orderBy("day")
+    # Each date stands for itself, unless it succeeded, and for the dates before the next one.
+    first_missed = F.min(F.when(succeeded, F.date_add(day, 1)).otherwise(day))
+    last_missed = F.max(F.coalesce(F.date_sub("next_day", 1), day))
     return (
-        daily_runs.groupBy("deployment_id", day.alias("day"))
+        daily_runs.groupBy("deployment_id", F.try_to_date("run_date", "yyyyMMdd").alias("day"))
         .agg(F.bool_or(F.col("run_state") == "success").alias("succeeded"))
-        .where(F.isnotnull("day"))
-        .withColumn("place", F.row_number().over(in_order))
-        .where("succeeded")
-        .select(
-            "deployment_id",
-            F.date_add(F.lag("day").over(in_order), 1).alias("first_missed"),
-            F.date_sub("day", 1).alias("last_missed"),
-            (F.datediff("day", F.lag("day").over(in_order)) - 1).alias("missed_days"),
-            (F.col("place") - F.lag("place").over(in_order) - 1).alias("attempted_days"),
+        .where(day.isNotNull())
+        .withColumn("successes", F.count_if(succeeded).over(in_order))
+        .withColumn("next_day", F.lead(day).over(in_order))
+        .groupBy("deployment_id", "successes")
+        .agg(
+            first_missed.alias("first_missed"),
+            last_missed.alias("last_missed"),
+            (F.datediff(last_missed, first_missed) + 1).alias("missed_days"),
+            F.count_if(~succeeded).cast("int").alias("attempted_days"),
+            F.bool_or(F.isnull("next_day")).alias("ongoing"),
         )
         .where(F.col("missed_days") > 0)
+        .drop("successes")
     )
 
 
 def runs_begun_too_early(daily_runs: DataFrame) -> DataFrame:
-    """Each finished run that began while an earlier one of its deployment was still going.
+    """Each run that began while an earlier one of its deployment was still going.
 
-    Such runs race for one table and one ledger. ``overlapped_run_id`` is the earlier run that
-    ended last; a running maximum finds it without comparing runs in pairs.
+    Such runs race for one table and one ledger. A run without an end is still going.
+    ``overlapped_run_id`` is the earlier run that ends last; a running maximum finds it without
+    comparing runs in pairs. ``overlap_seconds`` is null while neither of the two has ended.
     """
     start, end, latest = F.col("started_at"), F.col("ended_at"), F.col("latest")
-    finished = daily_runs.where(end > start).select(*RUN_KEY, start, end)
+    begun = daily_runs.where(start.isNotNull()).select(*RUN_KEY, start, end)
     overlap = micros_between(start, F.least(end, latest["ended_at"])) / MICROS_PER_SECOND
     return (
-        SplitWindow.over(finished, ["deployment_id"], F.struct(start, "run_id"))
-        .preceding(latest=highest(F.struct(end, "run_id")))
-        .where(latest["ended_at"] > start)
+        SplitWindow.over(begun, ["deployment_id"], F.struct(start, "run_id"))
+        .preceding(latest=highest(F.struct(end.isNull().alias("is_open"), end, "run_id")))
+        .where(latest["is_open"] | (latest["ended_at"] > start))
         .select(
             *RUN_KEY,
             start,
             latest["run_id"].alias("overlapped_run_id"),
-            overlap.alias("overlap_seconds"),
+            F.when(end < start, 0.0).otherwise(overlap).alias("overlap_seconds"),
         )
     )

@@ -1,16 +1,20 @@
 WITH runs AS (
-    SELECT deployment_id, try_strptime(run_date, '%Y%m%d')::DATE AS day, run_state FROM daily_runs
-), successes AS (
-    SELECT DISTINCT deployment_id, day FROM runs WHERE run_state = 'success' AND day IS NOT NULL
-), gaps AS (
-    SELECT deployment_id, day - 1 AS last_missed,
-        lag(day) OVER (PARTITION BY deployment_id ORDER BY day) + 1 AS first_missed
-    FROM successes
-    QUALIFY first_missed <= last_missed
+    SELECT deployment_id, try_strptime(run_date, '%Y%m%d')::DATE AS day,
+        bool_or(run_state = 'success') AS succeeded
+    FROM daily_runs
+    GROUP BY ALL
+), calendar AS (
+    SELECT deployment_id, max(day) AS last_day,
+        unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM runs
+    GROUP BY deployment_id
+), missed AS (
+    SELECT *, day - row_number() OVER (PARTITION BY deployment_id ORDER BY day)::INT AS stretch
+    FROM calendar LEFT JOIN runs USING (deployment_id, day)
+    WHERE succeeded IS NOT TRUE
 )
-SELECT gaps.deployment_id, first_missed, last_missed,
-    (last_missed - first_missed + 1)::INT AS missed_days, count(DISTINCT day)::INT AS attempted_days
-FROM gaps
-LEFT JOIN runs
-    ON runs.deployment_id = gaps.deployment_id AND day BETWEEN first_missed AND last_missed
-GROUP BY ALL
+SELECT deployment_id, min(day) AS first_missed, max(day) AS last_missed,
+    count(*)::INT AS missed_days, count(succeeded)::INT AS attempted_days,
+    bool_or(day = last_day) AS ongoing
+FROM missed
+GROUP BY deployment_id, stretch

@@ -7,7 +7,8 @@ WITH batches AS (
 ), with_midnights AS (
     SELECT * FROM events
     UNION ALL
-    SELECT DISTINCT moment::DATE::TIMESTAMP, 0 FROM events
+    SELECT unnest(generate_series(min(moment)::DATE, max(moment)::DATE, INTERVAL 1 DAY)), 0
+    FROM events
 ), levels AS (
     SELECT *, sum(change) OVER (ORDER BY moment) AS running FROM with_midnights
 )

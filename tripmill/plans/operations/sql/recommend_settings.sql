@@ -26,11 +26,11 @@ WITH tries AS (
     WHERE input_rows > 0 AND batch_state IN ('SUCCEEDED', 'FAILED')
         AND runtime_info.approximate_usage.milli_dcu_seconds > 0
     GROUP BY ALL
-    HAVING successes >= 5
 )
 SELECT job_type, min_input_rows, setting, chosen, successes, 1000 * millis / rows_done AS cost,
     count(*) OVER situation AS candidates,
-    1 - cost / (1000 * sum(millis) OVER situation / sum(rows_done) OVER situation) AS saving
+    1 - cost / (1000 * sum(millis) OVER situation / sum(rows_done) OVER situation) AS saving,
+    successes < 5 AS thin_evidence
 FROM candidates
 WINDOW situation AS (PARTITION BY job_type, min_input_rows, setting)
-QUALIFY row_number() OVER (situation ORDER BY cost, chosen) = 1
+QUALIFY row_number() OVER (situation ORDER BY thin_evidence, cost NULLS LAST, chosen) = 1

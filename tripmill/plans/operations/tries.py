@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import MICROS_PER_SECOND, micros_between
+from tripmill.operators.combine import left_join_spreading_nulls
 from tripmill.plans.ledger.entries import MILLI_DCU_SECONDS, job_tries, last_tries
 from tripmill.schemas import JOB_KEY, JOB_RUN_KEY, JOB_TYPES, RUN_KEY
 
@@ -16,9 +17,7 @@ def cost_of_retries(task_results: DataFrame, batch_usage: DataFrame) -> DataFram
     """
     usage = batch_usage.select("batch_id", F.col(MILLI_DCU_SECONDS).alias("millis"))
     per_run = (
-        job_tries(task_results)
-        .distinct()
-        .join(usage, "batch_id", "left")
+        left_join_spreading_nulls(job_tries(task_results).distinct(), usage, "batch_id")
         .fillna({"millis": 0})
         .groupBy(*JOB_RUN_KEY)
         .agg(
