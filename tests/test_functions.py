@@ -34,7 +34,9 @@ def test_json_strings(spark):
     good = {' {"x": {"name": "no"}, "name": "a\\/b"} ': "a/b", '{"name": ""}': ""}
     bad = [None, "", "null", "{}", '{"name": 5}', '{"name": null}', '{"Name": "a"}', '{"name": "a"']
     bad += ['[{"name": "a"}]', "{'name': 'a'}", '{"name": "a"} x', '{"name": "a"}, 1']
-    bad += ['{"name": "a"}]', '{"name": ["a"]}']
+    bad += ['{"name": "a"}]', '{"name": ["a"]}', '{"name": "a"},"end"', '{"name": "a"},{"_end":1}]']
+    bad += ['{"name": "a", "x": NaN}', '{"name": "a", "x": [1,]}', '{"name": "a"},{"name": "b"}']
+    good |= {'{"name": "a", "labels": {"k": 1, "k": 2}}': "a", '{"name": "a", "name": "b"}': "b"}
     assert_reads(
         spark, lambda text: parsing.json_string(text, "name"), {**good, **dict.fromkeys(bad)}
     )

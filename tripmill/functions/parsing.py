@@ -13,6 +13,7 @@ _TRAILING_DIGITS = r"(?<![0-9])[0-9]++\z"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _TIME_WITHOUT_SECONDS = r"T\d\d:\d\d(?!:)"
 _LARGEST_BIGINT = 2**63 - 1
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def whole_number(text: Column) -> Column:
@@ -54,18 +55,24 @@ def run_order(run_id: Column) -> Column:
 
 
 def json_string(text: Column, field: str) -> Column:
-    """The top-level string ``field`` of ``text``, null unless ``text`` is one JSON object."""
+    """The top-level string ``field`` of ``text``, null unless ``text`` is one JSON object.
 
-    def read(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, "$[1]", "string") == "end"
-        value = F.try_variant_get(parsed, f"$[0].{field}", "variant")
+    Of a key that is repeated, the last value holds.
+    """
+    # The parser stops at the end of the first value. Inside a list, with a marker after it,
+    # anything that trails the object either breaks the list or displaces the marker. The marker is
+    # a hash of the text, so the text cannot bring its own.
+    marker = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
+
+    def read(items: Column) -> Column:
+        complete = (F.size(items) == 2) & (F.get(items, 1)["_end"] == marker)
+        value = F.get(items, 0)[field]
         return F.when(complete & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
 
-    # The parser stops at the end of the first value. Inside a list, with a marker after it,
-    # anything that trails the object either breaks the list or displaces the marker.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    parsed = F.from_json(wrapped, f"array<struct<`{field}`: variant, _end: long>>", _STRICT_JSON)
     # Spark would parse the text again for each use; as a function's argument it is parsed once.
-    return F.transform(F.array(wrapped), read)[0]
+    return F.transform(F.array(parsed), read)[0]
 
 
 def last_path_segment(path: Column) -> Column:
