@@ -27,11 +27,13 @@ _OPTION_HELP = {
     "inbox": "folder in which Parquet files of trips land",
     "interval": "keep running at this interval, such as '1 minute'; else stop once caught up",
     "job": "the daily job to run",
+    "keep_runs": "how many of the latest daily runs' states must stay readable",
     "keep_versions": "how many of the latest versions must stay readable",
     "ledger": "location of the performance ledger",
     "ledger_files": "Parquet path of raw ledger files, as deployment_id and csv_text",
     "lookup": "path of the zone lookup CSV",
     "month": "pickup month, YYYY-MM",
+    "name": "name of the table in the catalog, as namespace.table",
     "one_by_one": "run the jobs in turn, so that each logged duration is that job's alone",
     "output": "folder that holds <output name>/<run date> for each job",
     "progress": "folder in which finished jobs are recorded",
@@ -41,13 +43,13 @@ _OPTION_HELP = {
     "run_date": "date of the run, YYYYMMDD",
     "schedule": "JSON file with first_file, and appends and deletes by run number",
     "side_table": "location of the table for the rows that the stream sets aside",
-    "state": "folder for the tables of known batches and waiting tries",
     "stream": "the streaming job to run",
     "summary": "location of the stored revenue and tip summary",
     "table": "location of the stored table",
     "task_results": "Parquet path of the scheduler's task results",
     "validated": "new folder for the accepted and the quarantined trips",
     "view": "which report to give, by default the series",
+    "warehouse": "folder that holds the named tables",
     "window_months": "how many months the table keeps, the file's own included",
     "zones": "location of the stored zone table",
 }

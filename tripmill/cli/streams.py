@@ -53,10 +53,9 @@ def stream_usage(
     batch_usage: str,
     checkpoint: str,
     table: str,
-    state: str,
     interval: str | None = None,
 ) -> None:
     """Log every try of a job from the task results and usage records that land in two folders."""
     tasks = read_arrivals(spark, task_results, TASK_RESULT_SCHEMA)
     batches = read_arrivals(spark, batch_usage, BATCH_USAGE_SCHEMA)
-    usage_ledger(tasks, batches, table, state).start(checkpoint, interval).awaitTermination()
+    usage_ledger(tasks, batches, table).start(checkpoint, interval).awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.dates import checked_month
 from tripmill.errors import ArgumentError
 from tripmill.plans.quality.trips import validate
-from tripmill.plans.table import trip_table, zone_table
+from tripmill.plans.table import history, trip_table, zone_table
 from tripmill.plans.table.schedule import as_of_run
 from tripmill.sources import compaction
 from tripmill.sources.raw_files import read_monthly_file
@@ -75,8 +75,24 @@ def compact(spark: SparkSession, *, table: str) -> None:
     compaction.compact(Table.open(spark, table))
 
 
+def name_table(spark: SparkSession, *, warehouse: str, name: str) -> None:
+    """Let SQL read the table at <warehouse>/<namespace>/<table> by name, through all changes."""
+    Table.named(spark, name, warehouse).required().commit()
+
+
+def roll_back(spark: SparkSession, *, table: str, run_date: str) -> None:
+    """Make the state that the daily run of a date left current again."""
+    history.roll_back(spark, table, as_of_run(Table.open(spark, table), run_date).version)
+
+
+def expire_history(spark: SparkSession, *, table: str, keep_runs: int) -> None:
+    """Give up the states before the latest runs, and print the paths that can now be removed."""
+    for path in history.expire_runs(spark, table, keep_runs):
+        print(path)
+
+
 def list_obsolete(spark: SparkSession, *, table: str, keep_versions: int) -> None:
-    """Print a table's folders that none of its latest versions reads. Nothing is removed."""
+    """Print a table's paths that none of its latest versions reads. Nothing is removed."""
     if keep_versions < 1:
         raise ArgumentError("At least the latest version must be kept.")
     latest = Table.open(spark, table)

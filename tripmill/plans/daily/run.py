@@ -54,6 +54,9 @@ def run_day(
     the progress folder, the logging in the ledger. So a run that stopped anywhere is resumed by
     calling this again. Its remaining jobs read the same table version as the finished ones, and
     the ledger gets its lines only once all jobs have succeeded.
+
+    Jobs that run ``concurrent`` end sooner together, but each logged duration then includes time
+    spent waiting for the others' tasks.
     """
     table = apply_change(
         spark, deployment.table_location, deployment.raw_location, run_date, deployment.schedule

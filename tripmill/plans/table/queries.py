@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from tripmill.operators.combine import labelled, union_all
 from tripmill.operators.summary import add_up
 from tripmill.plans.daily.jobs import tip_per_payment
-from tripmill.plans.table import trip_table, zone_table
+from tripmill.plans.table import history, trip_table, zone_table
 from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, apply_change, as_of_run, run_number_of
 from tripmill.plans.workspace import CHANGE_DATES, RUN_DATES, Workspace
+from tripmill.session import checkpointed
 from tripmill.sources import compaction
+from tripmill.sources.frames import literal_rows
 from tripmill.sources.raw_files import file_months, raw_file_reader
+from tripmill.sources.table import Table
 
 
 def create_trip_table(spark: SparkSession, data_dir: str, file_month: str = "2023-01") -> DataFrame:
@@ -134,6 +137,77 @@ def rebuild_past_output(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def roll_back_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo an append and a delete by restoring the state before them, and go on loading files.
+
+    It mends a mistaken change without the raw files. Trips and revenue per file and month after the
+    delete (step 4), the rollback (5), and a new delivery of February and March (6).
+    """
+    work = Workspace(spark, data_dir)
+    good = trip_table.append_files(work.table("trips"), work.read_file, "2023-01", "2023-02")
+    grown = trip_table.append_files(good, work.read_file, "2023-03")
+    states = {4: trip_table.delete_months(grown, {"2023-01"})}
+    states[5] = history.roll_back(spark, work.table_location, good.version)
+    states[6] = trip_table.append_files(states[5], work.read_file, "2023-02", "2023-03")
+    return union_all(
+        labelled(trip_table.month_totals(table, "file_month"), step_no=step)
+        for step, table in states.items()
+    )
+
+
+def expire_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible and stored rows per month, after keeping only the last two runs and then the last.
+
+    Deleted months and stopped writes take up storage until their states expire. Here the third of
+    four runs first stops between writing its rows and showing them.
+    """
+    work = Workspace(spark, data_dir)
+    for run_date in CHANGE_DATES:
+        if run_number_of(run_date) == 3:
+            work.table("trips").write(trip_table.with_month(work.read_file("2023-03")))
+        table = apply_change(spark, work.table_location, work.trip_archive, run_date)
+    held = [(month,) for month in as_of_run(table, CHANGE_DATES[2]).months]
+    months = literal_rows(spark, held, "month string")
+
+    states = []
+    for kept_runs in (2, 1):
+        history.expire_runs(spark, work.table_location, kept_runs)
+        table = work.table("trips")
+        visible = labelled(table.read(), visible=True)
+        stored = labelled(history.stored_trips(table), stored=True)
+        counts = [F.count("visible").alias("trip_count"), F.count("stored").alias("stored_rows")]
+        figures = union_all([months, visible, stored]).groupBy("month").agg(*counts)
+        states.append(labelled(checkpointed(figures), kept_runs=kept_runs))
+    return union_all(states)
+
+
+def query_table_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What plain SQL sees under the name ``taxis`` after each of five changes to the table.
+
+    Readers need neither this library nor the table's location. The table is created, grows twice,
+    loses January and is replaced. Trips and revenue per step, file and month.
+    """
+    work = Workspace(spark, data_dir)
+    name = f"{work.namespace}.taxis"
+    changes = [
+        lambda table: trip_table.append_files(table, work.read_file, "2023-01"),
+        lambda table: trip_table.append_files(table, work.read_file, "2023-02"),
+        lambda table: trip_table.append_files(table, work.read_file, "2023-03"),
+        lambda table: trip_table.delete_months(table, {"2023-01"}),
+        lambda table: trip_table.append_files(table.cleared(), work.read_file, "2023-01"),
+    ]
+    report = f"""
+        SELECT file_month, month, count(*) AS trip_count,
+            cast(sum(cast(total_amount AS decimal(28, 2))) AS double) AS total_revenue
+        FROM {name} GROUP BY file_month, month
+    """
+    states = []
+    for step, change in enumerate(changes, 1):
+        change(Table.named(spark, name, warehouse=work.path("warehouse") if step == 1 else None))
+        states.append(labelled(checkpointed(spark.sql(report)), step_no=step))
+    return union_all(states)
+
+
 def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a table loaded by one append per file and vendor; totals and files per month.
 

@@ -114,5 +114,10 @@ def as_of_run(table: Table, run_date: str) -> Table:
     return table.at(table.marks[_run_mark(run_date)])
 
 
+def run_versions(table: Table) -> list[int]:
+    """The version that each run left, in the order in which the runs took place."""
+    return sorted(value for name, value in table.marks.items() if name.startswith(_run_mark("")))
+
+
 def _run_mark(run_date: str) -> str:
     return f"run {run_date}"

@@ -143,11 +143,11 @@ def merge_outcome(merged: Table) -> DataFrame:
     return merged.read_annotated().fillna({"merge_action": "kept"})
 
 
-def month_totals(table: Table) -> DataFrame:
-    """Trips and revenue per stored month."""
+def month_totals(table: Table, *keys: str) -> DataFrame:
+    """Trips and revenue per stored month and any further ``keys``."""
     return (
         table.read()
-        .groupBy("month")
+        .groupBy(*keys, "month")
         .agg(F.count("*").alias("trip_count"), exact_sum("total_amount").alias("total_revenue"))
     )
 

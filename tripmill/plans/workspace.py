@@ -7,7 +7,8 @@ in a fresh folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import posixpath
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +29,13 @@ RUN_DATES = (*CHANGE_DATES, "20230105")
 
 
 class Workspace:
-    """Fresh locations for one run of some jobs on the dataset in ``data_dir``.
+    """Fresh locations for one run of some jobs on the dataset in ``data_dir``."""
 
-    Jobs that only read the trip table can name its ``table_columns``, the pickup time among them,
-    which saves copying the others.
-    """
-
-    def __init__(
-        self, spark: SparkSession, data_dir: str, table_columns: Sequence[str] = ("*",)
-    ) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self.table_columns = table_columns
         self.folder = scratch_folder(spark)
+        self.namespace = posixpath.basename(self.folder).replace("-", "_")
         self.trip_archive = dataset_path(data_dir, "trips")
         self.raw_folder = self.path("raw")
         self.table_location = self.path("trips")
@@ -62,7 +57,7 @@ class Workspace:
 
     def read_file(self, file_month: str) -> DataFrame:
         """The trips that came in one monthly file."""
-        return self.trips.where(F.col("file_month") == file_month).select(*self.table_columns)
+        return self.trips.where(F.col("file_month") == file_month)
 
     def table(self, name: str) -> Table:
         """The latest version of a table in the workspace, which need not exist yet."""
@@ -78,8 +73,7 @@ class Workspace:
 
     def trip_table(self) -> Table:
         """Create the month-partitioned table from all trips, in one pass."""
-        trips = self.trips.select(*self.table_columns)
-        return trip_table.create_from_trips(self.spark, self.table_location, trips)
+        return trip_table.create_from_trips(self.spark, self.table_location, self.trips)
 
     def trip_table_by_file(self) -> Table:
         """Create the same table file by file, which gives each file folders of its own."""

@@ -1,7 +1,7 @@
 """Listing folders and keeping small records on any file system that Spark can reach.
 
 Data is read and written by Spark jobs. This module handles only names and records of a few
-lines, and it removes nothing.
+lines. It removes nothing but what lies at a fresh path that this process chose itself.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 from tripmill.errors import ConcurrentChangeError
 
+_DRAFT = "_draft-"
+_own_paths: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder stands at ``path``."""
@@ -27,12 +30,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The names of a folder's visible entries, sorted; none if the folder is absent."""
+def list_folder(spark: SparkSession, path: str, drafts: bool = False) -> list[str]:
+    """The sorted names of a folder's visible entries, or of its drafts; none if it is absent."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    if drafts:
+        return sorted(name for name in names if name.startswith(_DRAFT))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -46,9 +51,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def fresh_path(folder: str, prefix: str) -> str:
+    """A path in ``folder`` that nothing has used, and that this process may later remove."""
+    path = posixpath.join(folder, prefix + uuid.uuid4().hex)
+    _own_paths.add(path)
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a ``fresh_path`` of this process or an entry of one, and tell whether it was such."""
+    if _own_paths.isdisjoint([path, posixpath.dirname(path)]):
+        return False
+    file_system, location = _resolve(spark, path)
+    return file_system.delete(location, True)
+
+
 def draft_path(path: str) -> str:
     """A fresh, hidden path beside ``path``, to write to before publishing."""
-    return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+    return fresh_path(posixpath.dirname(path), _DRAFT)
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:

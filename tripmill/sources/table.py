@@ -8,15 +8,14 @@ change writes a new folder, and then a small version file that lists the folders
 
 Until that file appears, readers see the previous version. A table that has a ``month`` column
 is partitioned by it. All rows are read and written by Spark's Parquet source, and no data file
-is ever changed or removed.
+is ever changed.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -26,7 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmill.errors import MissingInputError
 from tripmill.session import side_by_side
-from tripmill.sources import storage
+from tripmill.sources import storage, views
 from tripmill.sources.frames import literal_rows
 
 # Spark's folder name for a null partition value.
@@ -63,6 +62,8 @@ class Table:
             they have applied (a file, a run, a micro-batch), which makes a retry harmless.
         annotations: Columns that say what this version's change did to each row it wrote.
         last_write: The id of the write that made this version, empty if it added no rows.
+        oldest_version: Versions before this one have expired, and their files may be gone.
+        name: The catalog view that every commit keeps current, empty if there is none.
     """
 
     spark: SparkSession
@@ -73,6 +74,8 @@ class Table:
     marks: Mapping[str, int] = field(default_factory=dict)
     annotations: StructType = field(default_factory=StructType)
     last_write: str = ""
+    oldest_version: int = 1
+    name: str = ""
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Table:
@@ -89,8 +92,27 @@ class Table:
         latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
         return table.at(latest) if latest else table
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str, warehouse: str | None = None) -> Table:
+        """The latest version of the table that SQL knows as ``namespace.table``.
+
+        With a ``warehouse``, the table lies or is to be created there, and gets that name.
+        """
+        if warehouse is None:
+            location = views.location_of(spark, name)
+        else:
+            location = "/".join([warehouse.rstrip("/"), *views.name_parts(name)])
+        table = replace(cls.open(spark, location), name=name)
+        table._update_view()
+        return table
+
     def at(self, version: int) -> Table:
         """The same table at another version."""
+        if 0 < version < self.oldest_version:
+            raise MissingInputError(
+                f"Version {version} of the table at {self.location} has expired."
+                f" The oldest that can still be read is {self.oldest_version}."
+            )
         path = self._version_path(version)
         if not storage.exists(self.spark, path):
             raise MissingInputError(f"The table at {self.location} has no version {version}.")
@@ -103,6 +125,8 @@ class Table:
             marks=saved["marks"],
             annotations=StructType.fromJson(saved["annotations"]),
             last_write=saved["last_write"],
+            oldest_version=max(self.oldest_version, saved.get("oldest_version", 1)),
+            name=self.name or saved.get("name", ""),
         )
 
     @property
@@ -131,8 +155,12 @@ class Table:
 
     def folders_where(self, condition: Column) -> frozenset[Folder]:
         """The folders with a matching row, found by a scan of the condition's columns only."""
+        return self.folders_holding(lambda rows: rows.where(condition))
+
+    def folders_holding(self, choose: Callable[[DataFrame], DataFrame]) -> frozenset[Folder]:
+        """The folders of the rows that ``choose`` keeps, such as by a semi-join."""
         names = ["write", *_partition_columns(self.schema)]
-        found = self._scan(self.folders).where(condition).select(names).distinct()
+        found = choose(self._scan(self.folders)).select(names).distinct()
         return frozenset(Folder(*row) for row in found.collect())
 
     def path_of(self, folder: Folder) -> str:
@@ -162,10 +190,20 @@ class Table:
         return files.select("path", "length", "write", "month")
 
     def obsolete_paths(self, oldest_kept: int) -> list[str]:
-        """The folders that only versions before ``oldest_kept`` read, for the owner to remove."""
-        needed = self.at(oldest_kept).folders
-        expired = map(self.at, range(1, oldest_kept))
-        return sorted({old.path_of(folder) for old in expired for folder in old.folders - needed})
+        """What no version from ``oldest_kept`` on reads: expired folders and stopped writes.
+
+        A write that is still under way looks like a stopped one, so ask when there is no writer.
+        """
+        kept = map(self.at, range(max(oldest_kept, self.oldest_version), self.version + 1))
+        needed = {version.path_of(folder) for version in kept for folder in version.folders}
+        data, versions = f"{self.location}/data", f"{self.location}/versions"
+        drafts = storage.list_folder(self.spark, versions, drafts=True)
+        obsolete = [f"{versions}/{name}" for name in drafts]
+        names = storage.list_folder(self.spark, data)
+        for write in {f"{data}/{name}" for name in names if name.startswith("write=")} - needed:
+            entries = {f"{write}/{name}" for name in storage.list_folder(self.spark, write)}
+            obsolete += entries - needed if entries & needed else [write]
+        return sorted(obsolete)
 
     def marking(self, name: str, value: int | None = None) -> Table:
         """This version with a mark for the next commit to save; by default its version."""
@@ -174,12 +212,26 @@ class Table:
 
     def cleared(self) -> Table:
         """This version without columns, rows or marks, so that the next commit starts afresh."""
-        return Table(self.spark, self.location, self.version)
+        lasting = {"oldest_version": self.oldest_version, "name": self.name}
+        return Table(self.spark, self.location, self.version, **lasting)
+
+    def restore(self, version: int) -> Table:
+        """Make the rows, columns and marks of an earlier version current again, as a new version.
+
+        No data is copied, and the versions in between stay readable.
+        """
+        return replace(self.at(version), version=self.version).commit()
+
+    def expire(self, oldest_kept: int) -> Table:
+        """Refuse from now on to read the versions before ``oldest_kept``."""
+        if oldest_kept <= self.oldest_version:
+            return self
+        return replace(self, oldest_version=self.at(oldest_kept).version).commit()
 
     def write(self, rows: DataFrame) -> Write:
         """Store ``rows`` for a later commit. Several writes may run at the same time."""
-        write_id, partition_columns = uuid.uuid4().hex, _partition_columns(rows.schema)
-        path = self._write_path(write_id)
+        path = storage.fresh_path(f"{self.location}/data", "write=")
+        write_id, partition_columns = path.rpartition("=")[2], _partition_columns(rows.schema)
         rows.write.partitionBy(partition_columns).parquet(path)
         months: list[str | None] = [None]
         if partition_columns:
@@ -209,9 +261,13 @@ class Table:
             "marks": self.marks,
             "annotations": notes.jsonValue(),
             "last_write": added.id,
+            "oldest_version": self.oldest_version,
+            "name": self.name,
         }
         storage.publish_text(self.spark, self._version_path(self.version + 1), json.dumps(saved))
-        return self.at(self.version + 1)
+        committed = self.at(self.version + 1)
+        committed._update_view()
+        return committed
 
     def append_once(self, deliveries: Mapping[str, DataFrame]) -> Table:
         """Add each named delivery by a commit of its own, unless that name was added before.
@@ -225,6 +281,12 @@ class Table:
             table = table.marking(name).commit(write)
         return table
 
+    def _update_view(self) -> None:
+        if self.name and self.exists:
+            keys = ["write", *_partition_columns(self.schema)]
+            partitions = {self.path_of(folder): folder[: len(keys)] for folder in self.folders}
+            views.publish(self.spark, self.name, self.location, self.schema, keys, partitions)
+
     def _scan(self, folders: Collection[Folder]) -> DataFrame:
         columns = [*self.required().schema, *self.annotations, StructField("write", StringType())]
         return self._load("parquet", StructType(columns), folders)
