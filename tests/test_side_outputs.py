@@ -57,7 +57,8 @@ def test_every_job_is_logged_or_reported_as_skipped(work, caplog):
 
 def test_imported_lines_go_to_the_ledger_or_the_quarantine(work, caplog):
     lines = files.import_files(work.read("log_files"), work.path("lines"), work.path("quarantine"))
-    assert_rows(work.table("lines").read(), rows_of(lines.where("verdict = 'ok'").drop("verdict")))
+    stored = work.table("lines").read().drop("month")
+    assert_rows(stored, rows_of(lines.where("verdict = 'ok'").drop("verdict")))
 
     quarantine = work.table("quarantine").read()
     rejected = lines.where("verdict NOT IN ('ok', 'header')")

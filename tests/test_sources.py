@@ -48,7 +48,7 @@ def test_the_ledgers_files_make_one_csv_with_one_header(spark, tmp_path):
     ledger = CsvLedger(spark, str(tmp_path))
     for run_id in ("run_1", "run_2"):
         ledger.append(frame(spark, LEDGER_SCHEMA, [(1, run_id, "job", "b", 1.5, None)]))
-    paths = [tmp_path / "header.csv", *sorted(tmp_path.glob("entries-*/*.csv"))]
+    paths = [tmp_path / "header.csv", *sorted(tmp_path.glob("entries-*/*/*.csv"))]
     assert "".join(path.read_text() for path in paths).splitlines() == [
         ",".join(LEDGER_COLUMNS),
         "1,run_1,job,b,1.5,",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.parsing import json_string, last_path_segment
+from tripmill.operators.combine import broadcast_if_small, left_join_spreading_nulls, union_all
 from tripmill.schemas import JOB_RUN_KEY, JOB_TYPES, RUN_KEY
 from tripmill.session import checkpointed
 from tripmill.sources.ledger_csv import CsvLedger
@@ -24,6 +25,8 @@ DCU_HOURS = "runtime_info.usage_metrics.total_dcu_hours"
 ENTRY_KEY = [*JOB_RUN_KEY, "batch_id"]
 FIGURES = ("duration_seconds", "total_dcu_hours")
 
+_MERGED = "merged"
+
 
 def job_tries(task_results: DataFrame) -> DataFrame:
     """Each try of a daily job with the ``batch_id`` it handed back, null if it named none."""
@@ -60,11 +63,9 @@ def resolve_jobs(task_results: DataFrame, batch_usage: DataFrame) -> DataFrame:
     skip_reason = F.when(F.isnull("batch_id"), "no_batch_name").when(
         F.isnull("duration_seconds"), "unknown_batch"
     )
-    return checkpointed(
-        last_tries(task_results)
-        .join(batch_figures(batch_usage), "batch_id", "left")
-        .select(*ENTRY_KEY, *FIGURES, skip_reason.alias("skip_reason"))
-    )
+    figures = batch_figures(batch_usage)
+    jobs = left_join_spreading_nulls(last_tries(task_results), figures, "batch_id")
+    return checkpointed(jobs.select(*ENTRY_KEY, *FIGURES, skip_reason.alias("skip_reason")))
 
 
 def log_usage(ledger: CsvLedger, jobs: DataFrame) -> DataFrame:
@@ -114,7 +115,42 @@ def with_late_usage(lines: DataFrame, batch_usage: DataFrame) -> DataFrame:
     )
 
 
+def store_lines(ledger: Table, lines: DataFrame) -> Table:
+    """Append lines to a ledger table, which is partitioned by the month that their run id names."""
+    return ledger.commit(_with_run_month(lines))
+
+
 def refresh_ledger(ledger: Table, batch_usage: DataFrame) -> Table:
-    """Apply ``with_late_usage`` to a stored ledger in one commit, annotated with ``refreshed``."""
-    lines = with_late_usage(ledger.read(), batch_usage)
-    return ledger.commit(lines, replacing=ledger.folders, annotations=["refreshed"])
+    """Apply ``with_late_usage`` to a stored ledger in one commit; ``merged_lines`` reads it.
+
+    Only entries that have several lines or a reported batch are shuffled, and only the folders that
+    hold them are rewritten. Retried lines are sought in the months that grew since the last merge.
+    """
+    entry = F.xxhash64(*ENTRY_KEY).alias("entry")
+    last_merge = ledger.marks.get(_MERGED, 0)
+    settled = ledger.at(last_merge).folders if last_merge >= ledger.oldest_version else frozenset()
+    grown = ledger.folders_of({folder.month for folder in ledger.folders - settled})
+    retried = ledger.read(grown).groupBy(entry).count().where(F.col("count") > 1).select("entry")
+    reported = batch_figures(batch_usage).where(F.greatest(*FIGURES) > 0).select("batch_id")
+    matched = ledger.read().join(broadcast_if_small(reported), "batch_id", "left_semi")
+    touched = broadcast_if_small(retried.union(matched.select(entry)))
+
+    def touched_lines(lines: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lines.select("*", entry).join(touched, "entry", how).drop("entry")
+
+    stale = ledger.folders_holding(touched_lines)
+    stored = ledger.read(stale)
+    merged = with_late_usage(touched_lines(stored), batch_usage)
+    rows = _with_run_month(union_all([touched_lines(stored, "left_anti"), merged]))
+    rows = rows.select(*ledger.schema.names, "refreshed")
+    return ledger.marking(_MERGED).commit(rows, replacing=stale, annotations=["refreshed"])
+
+
+def merged_lines(ledger: Table) -> DataFrame:
+    """The lines of a version made by ``refresh_ledger``, and whether that ``refreshed`` each."""
+    lines = ledger.read_annotated().fillna({"refreshed": False})
+    return lines.select(*ENTRY_KEY, "line_no", *FIGURES, "refreshed")
+
+
+def _with_run_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("month", F.regexp_substr("run_id", F.lit("[0-9]{4}-[0-9]{2}")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.parsing import finite_number
+from tripmill.plans.ledger.entries import store_lines
 from tripmill.session import checkpointed
 from tripmill.sources.ledger_csv import LEDGER_FILE_COLUMNS
 from tripmill.sources.table import Table
@@ -93,5 +94,5 @@ def import_files(files: DataFrame, ledger_location: str, quarantine_location: st
     rejected = lines.where(~verdict.isin("ok", "header")).select(*_LINE_KEY, "verdict", "text")
     Table.open(spark, quarantine_location).cleared().commit(rejected)
     entries = lines.where(verdict == "ok").select(*_LINE_KEY, *LEDGER_FILE_COLUMNS)
-    Table.open(spark, ledger_location).cleared().commit(entries)
+    store_lines(Table.open(spark, ledger_location).cleared(), entries)
     return lines.drop("text")

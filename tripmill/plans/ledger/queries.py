@@ -48,8 +48,8 @@ def merge_late_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per run, job and batch.
     """
     work = Workspace(spark, data_dir)
-    ledger = work.table("lines").commit(work.read("performance_log"))
-    return entries.refresh_ledger(ledger, work.read("batch_usage")).read_annotated()
+    ledger = entries.store_lines(work.table("lines"), work.read("performance_log"))
+    return entries.merged_lines(entries.refresh_ledger(ledger, work.read("batch_usage")))
 
 
 def job_trend(spark: SparkSession, data_dir: str) -> DataFrame:

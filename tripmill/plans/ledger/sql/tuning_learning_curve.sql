@@ -3,9 +3,10 @@ WITH latest AS (
     QUALIFY line_no = max(line_no) OVER (PARTITION BY deployment_id, run_id, job_type, batch_id)
 ), runs AS (
     SELECT deployment_id, job_type, run_id, run_date, tuned, min(line_no) AS first_line,
-        avg(ln(duration_seconds / input_rows)) AS log_cost
+        avg(ln(CASE WHEN duration_seconds > 0 AND input_rows > 0
+            THEN duration_seconds / input_rows END)) AS log_cost
     FROM latest JOIN daily_runs USING (deployment_id, run_id)
-    WHERE duration_seconds > 0 AND input_rows > 0 AND tuned IS NOT NULL
+    WHERE tuned IS NOT NULL
     GROUP BY ALL
 ), untuned AS (
     SELECT deployment_id, job_type, avg(log_cost) AS usual FROM runs WHERE NOT tuned GROUP BY ALL
@@ -20,4 +21,5 @@ WITH latest AS (
 SELECT job_type, tuned_run, count(*) AS deployment_count, exp(avg(log_ratio)) AS cost_ratio,
     exp(stddev_samp(log_ratio)) AS spread_factor
 FROM compared
+WHERE log_ratio IS NOT NULL
 GROUP BY ALL

@@ -11,7 +11,7 @@ from tripmill.functions.times import seconds_between
 from tripmill.operators.combine import join_null_safe
 from tripmill.operators.quantiles import exact_quantiles
 from tripmill.operators.split_window import SplitWindow, total
-from tripmill.plans.ledger.entries import MILLI_DCU_SECONDS, reported_lines, sized_lines
+from tripmill.plans.ledger.entries import MILLI_DCU_SECONDS, latest_lines, sized_lines
 from tripmill.schemas import JOB_KEY, JOB_RUN_KEY, RUN_KEY
 
 
@@ -44,14 +44,17 @@ def learning_curve(lines: DataFrame, daily_runs: DataFrame) -> DataFrame:
     Cost is usage per input row. Each run is compared with the untuned runs of the same job in the
     same deployment, so jobs without any are left out. ``cost_ratio`` and ``spread_factor`` are the
     geometric mean and standard deviation of that ratio over the deployments.
+
+    All of a job's logged tuned runs are numbered. One whose usage or size is unknown has no cost
+    to compare, but keeps its number.
     """
     tuned, log_cost = F.col("tuned"), F.col("log_cost")
-    sizes = daily_runs.where((F.col("input_rows") > 0) & tuned.isNotNull())
+    # The logarithm of a figure that is missing or not above 0 is null.
     runs = (
-        reported_lines(lines)
+        latest_lines(lines)
         .groupBy(*JOB_RUN_KEY)
         .agg(F.avg(F.log("duration_seconds")).alias("log_usage"), F.min("line_no").alias("line_no"))
-        .join(sizes, RUN_KEY)
+        .join(daily_runs.where(tuned.isNotNull()), RUN_KEY)
         .withColumn("log_cost", F.col("log_usage") - F.log("input_rows"))
         .select(*JOB_KEY, "run_date", "line_no", tuned, log_cost)
     )
@@ -59,12 +62,12 @@ def learning_curve(lines: DataFrame, daily_runs: DataFrame) -> DataFrame:
     order = F.when(tuned, F.struct("run_date", "line_no"))
     numbered = SplitWindow.over(runs, JOB_KEY, order, source=lines).up_to(
         tuned_run=total(F.when(tuned, 1)),
-        untuned_runs=total(F.when(~tuned, 1)),
+        untuned_runs=total(F.when(~tuned & log_cost.isNotNull(), 1)),
         untuned_log_costs=total(F.when(~tuned, log_cost)),
     )
     log_ratio = log_cost - F.col("untuned_log_costs") / F.col("untuned_runs")
     return (
-        numbered.where(tuned & F.isnotnull("untuned_runs"))
+        numbered.where(tuned & log_ratio.isNotNull())
         .groupBy("job_type", "tuned_run")
         .agg(
             F.count("*").alias("deployment_count"),

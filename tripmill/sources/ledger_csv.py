@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.errors import MissingInputError
@@ -26,6 +26,7 @@ LEDGER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LEDGER_COLUMNS.item
 
 # Left to guess, the reader takes a carriage return inside a quoted value for the line end.
 _LINE_END = "\n"
+_GROUPS_OF_UNDATED_RUNS = 32
 
 
 class LedgerEntry(NamedTuple):
@@ -44,7 +45,8 @@ class CsvLedger:
     """The ledger of any number of deployments, as a folder that Spark appends to in parallel.
 
     The header is written once, as ``header.csv``. Each append adds a folder of header-less
-    files, so earlier entries are never rewritten and an append that stops leaves no trace.
+    files, so earlier entries are never rewritten and an append that stops is never seen.
+    Inside it, entries are grouped by their run, so a retry is noticed without reading other runs.
     """
 
     spark: SparkSession
@@ -60,12 +62,24 @@ class CsvLedger:
         if not self.exists:
             header = ",".join(LEDGER_COLUMNS) + "\n"
             storage.publish_text(self.spark, f"{self.folder}/header.csv", header)
-        earlier = self._appends()
-        new = entries.join(self._read(earlier), JOB_RUN_KEY, "left_anti").select(*LEDGER_COLUMNS)
+        new = entries.select(*LEDGER_COLUMNS, _run_group().alias("runs"))
+        if earlier := self._appends():
+            groups = {f"runs={row.runs}" for row in new.select("runs").distinct().collect()}
+            related = [
+                f"{append}/{name}"
+                for append in earlier
+                for name in storage.list_folder(self.spark, append)
+                if name in groups or not name.startswith("runs=")
+            ]
+            new = new.join(self._read(related), JOB_RUN_KEY, "left_anti")
         path = f"{self.folder}/entries-{len(earlier) + 1:08d}"
         draft = storage.draft_path(path)
-        new.write.options(**csv_format.WRITE_OPTIONS).csv(draft, lineSep=_LINE_END)
-        storage.publish(self.spark, draft, path)
+        writer = new.write.partitionBy("runs").options(**csv_format.WRITE_OPTIONS)
+        writer.csv(draft, lineSep=_LINE_END)
+        if storage.list_folder(self.spark, draft):
+            storage.publish(self.spark, draft, path)
+        else:
+            storage.remove_if_own(self.spark, draft)
 
     def read(self) -> DataFrame:
         """All entries."""
@@ -80,9 +94,9 @@ class CsvLedger:
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return literal_rows(self.spark, [], LEDGER_SCHEMA)
-        reader = self.spark.read.options(**csv_format.READ_OPTIONS).schema(LEDGER_SCHEMA)
+        reader = self.spark.read.options(**csv_format.READ_OPTIONS, recursiveFileLookup=True)
         # The text columns are never null, but CSV reads an empty text as null.
-        return reader.csv(paths, mode="FAILFAST", lineSep=_LINE_END).fillna("")
+        return reader.csv(paths, LEDGER_SCHEMA, mode="FAILFAST", lineSep=_LINE_END).fillna("")
 
 
 def read_ledger_file(spark: SparkSession, path: str, deployment_id: int = 0) -> DataFrame:
@@ -94,5 +108,11 @@ def read_ledger_file(spark: SparkSession, path: str, deployment_id: int = 0) ->
     )
 
 
+def _run_group() -> Column:
+    """The date that a run id names, or else one of a fixed number of groups of ids."""
+    date = F.regexp_substr("run_id", F.lit("[0-9]{4}-[0-9]{2}-[0-9]{2}"))
+    return F.coalesce(date, F.concat(F.lit("id-"), F.crc32("run_id") % _GROUPS_OF_UNDATED_RUNS))
+
+
 def _missing_ledger(path: str) -> MissingInputError:
     return MissingInputError(f"There is no ledger at {path}. The first daily run creates it.")
