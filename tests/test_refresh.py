@@ -1,7 +1,10 @@
 """Stored results that are updated in place must equal a full recomputation."""
 
+from unittest.mock import patch
+
 from tests.support import assert_rows, at, rows_of, trip, trips_frame
-from tripmill.plans.daily.jobs import revenue_per_zone_and_payment
+from tripmill.operators.split_window import SplitWindow
+from tripmill.plans.daily.jobs import revenue_per_zone_and_payment, running_fare
 from tripmill.plans.revenue import running_totals
 from tripmill.plans.revenue.summary import read_summary, refresh_summary
 from tripmill.plans.table import trip_table
@@ -56,3 +59,22 @@ def test_late_trips_correct_later_totals_and_leave_earlier_months_alone(spark, t
     )
     assert first.folders & second.folders == first.folders_of({None, "2023-01"})
     assert running_totals.add_trips(second, trips_frame(spark, late), "b") == second
+
+
+def test_an_undated_trip_sends_only_its_own_cell_through_the_window(spark, tmp_path):
+    stored = [trip(None), trip("2023-01-05", fare_amount=None), *[trip("2023-02-09")] * 2]
+    stored += [trip(pickup, pulocationid=2) for pickup in (None, "2023-01-07", "2023-03-01")]
+    late = [trip(None, fare_amount=0.07)]
+    recomputed = running_fare(trips_frame(spark, stored + late)).drop("fare_amount")
+    updates = {
+        "trips": lambda table, trips: running_totals.add_trips(table, trips, str(table.version)),
+        "times": running_totals.add_to_timeline,
+    }
+    for name, update in updates.items():
+        first = update(Table.open(spark, f"{tmp_path}/{name}"), trips_frame(spark, stored))
+        with patch.object(SplitWindow, "over", wraps=SplitWindow.over) as over:
+            second = update(first, trips_frame(spark, late))
+        assert_rows(over.call_args.args[0].select("pulocationid", "month").distinct(), [(1, None)])
+        assert first.folders & second.folders == first.folders_of({"2023-03"})
+        expected = recomputed if name == "trips" else recomputed.distinct()
+        assert_rows(second.read().select(expected.columns), rows_of(expected))

@@ -166,7 +166,8 @@ class SplitWindow:
         local_lags = F.slice(lags(*slice_key), 1, in_slice)
         local = self._windowed(sliced, slice_key, {"_local": local_lags})
         earlier = F.concat("_local", F.coalesce("_carried", F.array_repeat(F.lit(None), count)))
-        joined = join_null_safe(local, F.broadcast(carried), slice_key, "left")
+        # The values may be wide, so whether they are broadcast is left to their measured size.
+        joined = join_null_safe(local, carried, slice_key, "left")
         return joined.select(*self.rows.columns, F.slice(earlier, 1, count).alias(name))
 
     def _running(

@@ -1,23 +1,27 @@
 """Stored running totals of fares per zone, extended as trips arrive and corrected for late ones.
 
-The totals are kept by pickup month. A trip changes no total before its own time, so months
-before the earliest arrival stay as they are, and only hand on each zone's closing total.
+The totals are kept by pickup month, and a *cell* is one zone's rows of one month. Only cells that
+receive trips are sorted again. In any other cell all totals move by the same amount, the fares
+that arrived for the zone's earlier months, so its rows are corrected where they are read. Months in
+which nothing moves are left as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.amounts import cents, exact_sum
-from tripmill.operators.combine import labelled, union_all
+from tripmill.operators.combine import broadcast_if_small, join_null_safe, labelled, union_all
 from tripmill.operators.split_window import SplitWindow, total
-from tripmill.plans.table.trip_table import per_month, with_month
+from tripmill.plans.table.trip_table import with_month
 from tripmill.schemas import PICKUP
-from tripmill.session import checkpointed
 from tripmill.sources.table import Folder, Table
 
 _ZONE = "pulocationid"
+_CELL = [_ZONE, "month"]
 _FARE = (_ZONE, PICKUP, "fare_amount")
 _TOTAL = "running_total_fare"
 
@@ -29,15 +33,10 @@ def add_trips(totals: Table, trips: DataFrame, delivery: str) -> Table:
     """
     if delivery in totals.marks:
         return totals
-    arrivals = trips.select(*_FARE)
-    stale = _folders_reached(totals, arrivals)
-    rows = labelled(arrivals, is_new=True, previous_total=F.lit(None).cast("double"))
-    if stale:
-        stored = totals.read(stale).select(*_FARE, F.col(_TOTAL).alias("previous_total"))
-        rows = rows.unionByName(labelled(stored, is_new=False))
-    return totals.marking(delivery).commit(
-        _with_totals(rows, totals, stale), replacing=stale, annotations=["is_new", "previous_total"]
-    )
+    rows, stale = _updated(totals, with_month(trips.select(*_FARE)))
+    notes = ["is_new", "previous_total"]
+    rows = rows.select(*_FARE, _TOTAL, *notes, "month")
+    return totals.marking(delivery).commit(rows, replacing=stale, annotations=notes)
 
 
 def corrections(totals: Table) -> DataFrame:
@@ -56,14 +55,15 @@ def add_to_timeline(timeline: Table, trips: DataFrame) -> Table:
 
     Ties are merged before the window, so it grows with the calendar and not with the trips.
     """
-    rows = trips.select(*_FARE, F.lit(1).alias("trip_count"))
-    stale = _folders_reached(timeline, rows)
-    if stale:
-        rows = rows.unionByName(timeline.read(stale).select(rows.columns))
-    points = rows.groupBy(PICKUP, _ZONE).agg(
-        F.sum("trip_count").alias("trip_count"), exact_sum("fare_amount").alias("fare_amount")
-    )
-    return timeline.commit(_with_totals(points, timeline, stale, source=rows), replacing=stale)
+
+    def merge_ties(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(PICKUP, *_CELL).agg(
+            F.sum("trip_count").alias("trip_count"), exact_sum("fare_amount").alias("fare_amount")
+        )
+
+    arrivals = with_month(trips.select(*_FARE, F.lit(1).alias("trip_count")))
+    rows, stale = _updated(timeline, arrivals, merge_ties)
+    return timeline.commit(rows.select(*_FARE, "trip_count", _TOTAL, "month"), replacing=stale)
 
 
 def read_timeline(timeline: Table) -> DataFrame:
@@ -71,27 +71,51 @@ def read_timeline(timeline: Table) -> DataFrame:
     return timeline.read().select(_ZONE, PICKUP, "trip_count", _TOTAL)
 
 
-def _folders_reached(totals: Table, arrivals: DataFrame) -> frozenset[Folder]:
-    """The folders from the month of the earliest arrival on; undated trips come before all."""
-    if not totals.folders:
-        return frozenset()
-    arrived = {row.month or "" for row in per_month(arrivals, [], F.count("*")).collect()}
-    return totals.folders_of({m for m in totals.months if arrived and (m or "") >= min(arrived)})
-
-
-def _with_totals(
-    rows: DataFrame, stored: Table, stale: frozenset[Folder], source: DataFrame | None = None
-) -> DataFrame:
-    """Add the month, and totals that continue from the stored months that are not ``stale``."""
-    fares = labelled(rows, is_balance=False)
-    if settled := stored.folders - stale:
-        # A balance has no pickup time, so it sorts before every trip of its zone.
-        balance = exact_sum("fare_amount").alias("fare_amount")
-        balances = checkpointed(stored.read(settled).groupBy(_ZONE).agg(balance))
-        fares = union_all([fares, labelled(balances, is_balance=True)])
-    return with_month(
-        SplitWindow.over(fares, [_ZONE], F.col(PICKUP), source)
-        .up_to(running_cents=total(cents("fare_amount")))
-        .where(~F.col("is_balance"))
-        .select(*rows.columns, (F.col("running_cents") / 100).alias(_TOTAL))
+def _updated(
+    totals: Table, arrivals: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, frozenset[Folder]]:
+    """The rows to write, with their new totals, and the stored folders that they replace."""
+    arrivals = labelled(arrivals, is_new=True, previous_total=F.lit(None).cast("double"))
+    cells = _cells(totals, arrivals)
+    receiving, shifted, stale = arrivals, [], frozenset()
+    if totals.folders:
+        moving = cells.where(F.col("receives") | F.isnotnull("shift_cents"))
+        stale = totals.folders_sharing_months(moving)
+    if stale:
+        stored = labelled(totals.read(stale), is_new=False)
+        stored = join_null_safe(stored.withColumnRenamed(_TOTAL, "previous_total"), cells, _CELL)
+        receiving = arrivals.unionByName(stored.where("receives").select(arrivals.columns))
+        moved = _in_money(cents("previous_total"), F.col("shift_cents"))
+        shifted = [stored.where(~F.col("receives")).withColumn(_TOTAL, moved)]
+
+    if merge is None:
+        window = SplitWindow.over(receiving, _CELL, F.col(PICKUP))
+    else:
+        window = SplitWindow.over(merge(receiving), _CELL, F.col(PICKUP), source=receiving)
+    resorted = join_null_safe(window.up_to(cell_cents=total(cents("fare_amount"))), cells, _CELL)
+    resorted = resorted.withColumn(_TOTAL, _in_money(F.col("opening_cents"), F.col("cell_cents")))
+    return union_all([resorted, *shifted]), stale
+
+
+def _cells(totals: Table, arrivals: DataFrame) -> DataFrame:
+    """Whether each cell ``receives`` trips, and all and the new fares of the zone's earlier cells.
+
+    Undated trips have no month, which sorts them first. The window has one row per month.
+    """
+    rows = arrivals
+    if totals.folders:
+        rows = union_all([arrivals, labelled(totals.read(), is_new=False)])
+    earlier = Window.partitionBy(_ZONE).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    fares = cents("fare_amount")
+    return broadcast_if_small(
+        rows.groupBy(*_CELL).agg(
+            F.bool_or("is_new").alias("receives"),
+            F.sum(F.sum(fares)).over(earlier).alias("opening_cents"),
+            F.sum(F.sum(F.when(F.col("is_new"), fares))).over(earlier).alias("shift_cents"),
+        )
     )
+
+
+def _in_money(some_cents: Column, more_cents: Column) -> Column:
+    """The sum of two amounts, null only if both are."""
+    return F.coalesce(some_cents + more_cents, some_cents, more_cents) / 100
