@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import dataset, physical_plan
 from tripmill.plans.daily.jobs import JOINS, MEMORY, SCALING, SKEW
@@ -47,8 +48,9 @@ def shuffles(plan: str) -> list[str]:
         (SKEW, {"payment_type", "tip_amount"}),
     ],
 )
-def test_aggregations_prune_columns_and_combine_before_their_one_shuffle(table, job, columns):
+def test_aggregations_prune_columns_and_combine_before_their_one_shuffle(work, table, job, columns):
     plan = physical_plan(job.result(table))
+    assert table.schema.names == [*work.trips.columns, "month"]
     assert columns_read(plan) == columns
     assert len(shuffles(plan)) == 1 and plan.index("Exchange") < plan.index("partial_sum")
 
@@ -89,6 +91,16 @@ def test_whole_rows_are_shuffled_once_in_audits(work):
         assert sum("total_amount" in keys for keys in shuffles(physical_plan(audit))) == 1
 
 
+def test_the_delivery_audit_has_the_same_aggregates_for_any_number_of_files(work):
+    def aggregates(files):
+        number = F.pmod(F.hash("fare_amount"), files)
+        trips = work.trips.withColumn("file_month", F.format_string("%d-01", 1900 + number))
+        plan = re.sub(r"#\d+", "", physical_plan(delivery_audit(trips)))
+        return re.findall(r"functions=\[(.*?)\]", plan)
+
+    assert aggregates(3) == aggregates(120) != []
+
+
 def test_rankings_are_cut_before_their_shuffle(work):
     plan = physical_plan(top_routes(work.read("trips"), work.read("zones")))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

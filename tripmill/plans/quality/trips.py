@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, TimestampNTZType
 
 from tripmill.functions.amounts import cents, exact_sum
+from tripmill.functions.digests import row_digest
 from tripmill.functions.times import month_index, month_of
 from tripmill.schemas import PICKUP, pickup_first
 from tripmill.sources.layout import require_columns
-from tripmill.sources.raw_files import file_months
 
 _AMOUNTS = ("fare_amount", "tip_amount", "total_amount")
 _PARTS_OF_TOTAL = (
@@ -90,30 +90,23 @@ def delivery_audit(trips: DataFrame) -> DataFrame:
     """Per file and pickup month: how late the rows are, and how many are repeats.
 
     ``repeated_rows`` are surplus copies within the file; ``resent_rows`` equal a row of an
-    earlier file. Whole rows are shuffled once: each distinct trip gets a count per file, and
-    the files are compared within that one row.
+    earlier file. Whole rows are shuffled once, to count their copies in each file. The files are
+    then compared by digest, in a window that has one row per file at most.
     """
-    files = file_months(trips) or [None]
     content = pickup_first(name for name in trips.columns if name != "file_month")
-    copies = F.array(*[F.count_if(F.col("file_month") == file) for file in files])
+    first_file = F.min("file_month").over(Window.partitionBy("digest"))
     per_file = (
-        trips.groupBy(*content)
-        .agg(copies.alias("copies_per_file"))
-        .select(
-            month_of(PICKUP).alias("month"),
-            _first_positive(F.col("copies_per_file")).alias("first_file_no"),
-            F.posexplode("copies_per_file").alias("file_no", "copies"),
-        )
-        .where(F.col("copies") > 0)
+        trips.groupBy(*content, "file_month")
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"month": month_of(PICKUP), "digest": row_digest(trips, content)})
+        .withColumn("is_resent", F.col("file_month") > first_file)
     )
-    resent = F.when(F.col("file_no") > F.col("first_file_no"), F.col("copies")).otherwise(0)
-    totals = per_file.groupBy("file_no", "month").agg(
+    totals = per_file.groupBy("file_month", "month").agg(
         F.sum("copies").alias("trip_count"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        F.sum(resent).alias("resent_rows"),
+        F.sum(F.when(F.col("is_resent"), F.col("copies")).otherwise(0)).alias("resent_rows"),
     )
-    file_month = F.get(F.lit(files).cast("array<string>"), "file_no")
-    return totals.withColumn("file_month", file_month).select(
+    return totals.select(
         "file_month",
         "month",
         (month_index("file_month") - month_index("month")).alias("months_late"),
@@ -148,7 +141,3 @@ def billing_audit(trips: DataFrame) -> DataFrame:
             (F.min_by(gap, F.when(gap != 0, F.struct(-count, gap))) / 100).alias("usual_gap"),
         )
     )
-
-
-def _first_positive(counts: Column) -> Column:
-    return F.array_position(F.transform(counts, lambda count: count > 0), True) - 1
