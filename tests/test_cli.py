@@ -129,7 +129,7 @@ def test_the_ledger_commands_give_what_the_queries_state(spark, run, result, tmp
         spark.read.parquet(f"{data_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}")
 
     assert not result("log-usage", "ledger", *records).isEmpty()
-    run("stream-usage", "checkpoint", "table", "state", *records)
+    run("stream-usage", "checkpoint", "table", *records)
     assert_like("stream_usage_ledger", result("read-table", "table"))
     assert_like("job_trend", result("run-query", query="job_trend", data=data_dir))
 

@@ -1,19 +1,30 @@
 """Streams must give the same tables wherever they are stopped and however arrivals are cut."""
 
 import os
+import re
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import write_dataset
-from tests.support import assert_matches_sql, assert_rows, at, frame, trip, trips_frame
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    physical_plan,
+    trip,
+    trips_frame,
+)
 from tripmill.catalog import all_queries, plain_sql
+from tripmill.operators import combine
 from tripmill.schemas import BATCH_USAGE_SCHEMA, PICKUP, TASK_RESULT_SCHEMA, TRIP_SCHEMA
 from tripmill.sources.table import Table
 from tripmill.streaming import spells, totals, usage
 from tripmill.streaming.runner import StreamJob, read_arrivals
-from tripmill.streaming.trips import loading
+from tripmill.streaming.trips import append_first_sightings, loading
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 
@@ -133,7 +144,7 @@ def test_a_try_is_logged_as_soon_as_both_sides_are_in(spark, tmp_path):
     for name in schemas:
         (tmp_path / name).mkdir()
     streams = [read_arrivals(spark, f"{tmp_path}/{name}", schemas[name]) for name in schemas]
-    job = usage.usage_ledger(*streams, f"{tmp_path}/ledger", f"{tmp_path}/state")
+    job = usage.usage_ledger(*streams, f"{tmp_path}/ledger")
 
     def task(number):
         return (1, "run_1", "run_spark_job_c_skew", number, None, f'{{"name": "x/b{number}"}}')
@@ -148,4 +159,20 @@ def test_a_try_is_logged_as_soon_as_both_sides_are_in(spark, tmp_path):
     assert logged_after("tasks", task(1), task(2)) == ["b1"]
     assert logged_after("tasks", task(1), task(2)) == ["b1"]
     assert logged_after("batches", {"batch_id": "b2"}) == ["b1", "b2"]
-    assert Table.open(spark, f"{tmp_path}/state/waiting").read().isEmpty()
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_of_stored_trips_only_digests_are_shuffled(
+    spark, tmp_path, monkeypatch, configure, max_broadcast_rows
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(combine, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    known, new = trip("2023-01-01"), trip("2023-01-01 00:00:00.000001")
+    table = append_first_sightings(Table.open(spark, str(tmp_path)), trips_frame(spark, [known]))
+    with patch.object(Table, "write", autospec=True, side_effect=Table.write) as write:
+        table = append_first_sightings(table, trips_frame(spark, [known, new, new]))
+    assert_rows(table.read().select(PICKUP), [(known[PICKUP],), (new[PICKUP],)])
+    above_scan = physical_plan(write.call_args.args[1]).partition("FileScan")[0]
+    shuffled = above_scan.rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"Project \[xxhash64.* AS quick_hash#\w+, .* AS digest#\d+\]", shuffled)

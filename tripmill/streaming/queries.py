@@ -11,12 +11,10 @@ from tripmill.functions.times import month_of
 from tripmill.operators.combine import union_all
 from tripmill.plans.revenue.running_totals import read_timeline
 from tripmill.plans.workspace import Workspace
-from tripmill.schemas import BATCH_USAGE_SCHEMA, PICKUP, TASK_RESULT_SCHEMA
+from tripmill.schemas import BATCH_USAGE_SCHEMA, TASK_RESULT_SCHEMA
 from tripmill.streaming import spells, totals, trips, usage
 from tripmill.streaming.replay import Inbox, replay_trips
 
-_FARE = ("pulocationid", PICKUP, "fare_amount")
-
 
 def stream_load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load trip files into the month-partitioned table as they land, each row exactly once.
@@ -62,8 +60,7 @@ def stream_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     At any stop, the table equals the daily volume job's output for the trips so far.
     """
     work = Workspace(spark, data_dir)
-    needed = ("pulocationid", "payment_type", "total_amount")
-    replay_trips(work, lambda arriving: totals.revenue_totals(arriving, work.path("sums")), needed)
+    replay_trips(work, lambda arriving: totals.revenue_totals(arriving, work.path("sums")))
     return work.table("sums").read()
 
 
@@ -74,8 +71,7 @@ def stream_sliding_tip(spark: SparkSession, data_dir: str) -> DataFrame:
     payment type.
     """
     work = Workspace(spark, data_dir)
-    needed = (PICKUP, "payment_type", "tip_amount")
-    replay_trips(work, lambda arriving: totals.sliding_tips(arriving, work.path("tips")), needed)
+    replay_trips(work, lambda arriving: totals.sliding_tips(arriving, work.path("tips")))
     return totals.read_sliding_tips(work.table("tips"))
 
 
@@ -85,7 +81,7 @@ def stream_running_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     The totals do not depend on the order of arrival. One row per zone and pickup time.
     """
     work = Workspace(spark, data_dir)
-    replay_trips(work, lambda arriving: totals.running_fares(arriving, work.path("fares")), _FARE)
+    replay_trips(work, lambda arriving: totals.running_fares(arriving, work.path("fares")))
     return read_timeline(work.table("fares"))
 
 
@@ -107,7 +103,7 @@ def stream_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     spell.
     """
     work = Workspace(spark, data_dir)
-    replay_trips(work, lambda arriving: spells.busy_spells(arriving, work.path("spells")), _FARE)
+    replay_trips(work, lambda arriving: spells.busy_spells(arriving, work.path("spells")))
     return spells.read_spells(work.table("spells"))
 
 
@@ -120,7 +116,7 @@ def stream_usage_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     tasks = Inbox(work, "task_results", TASK_RESULT_SCHEMA, month_of("pushed_at"))
     batches = Inbox(work, "batch_usage", BATCH_USAGE_SCHEMA, month_of("create_time"))
-    job = usage.usage_ledger(tasks.stream, batches.stream, work.path("tries"), work.path("state"))
+    job = usage.usage_ledger(tasks.stream, batches.stream, work.path("tries"))
 
     batches.pending.reverse()
     batches.land_next()

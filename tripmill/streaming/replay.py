@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,17 +46,9 @@ class Inbox:
             self.land_next()
 
 
-def replay_trips(
-    work: Workspace, build: Callable[[DataFrame], StreamJob], columns: Sequence[str] | None = None
-) -> None:
-    """Give a job the monthly files of trips one by one. It stops after each and starts again.
-
-    Naming the ``columns`` that the job reads saves copying the others into its inbox.
-    """
-    schema = StructType.fromDDL(TRIP_SCHEMA)
-    if columns is not None:
-        schema = StructType([schema[name] for name in columns])
-    inbox = Inbox(work, "trips", schema, F.col("file_month"))
+def replay_trips(work: Workspace, build: Callable[[DataFrame], StreamJob]) -> None:
+    """Give a job the monthly files of trips one by one. It stops after each and starts again."""
+    inbox = Inbox(work, "trips", TRIP_SCHEMA, F.col("file_month"))
     job = build(inbox.stream)
     while inbox.pending:
         inbox.land_next()

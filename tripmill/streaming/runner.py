@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripmill.session import session_settings
 from tripmill.sources import storage
 from tripmill.sources.compaction import compact
 from tripmill.sources.table import Table
@@ -21,6 +22,20 @@ Update = Callable[[Table, DataFrame], Table]
 # By default Spark silently skips a file that was written a week before the newest it has seen.
 _ANY_AGE = "36500d"
 
+_STORE = "spark.sql.streaming.stateStore"
+# For state that grows with the data: RocksDB, with a fixed amount of memory per executor.
+STATE_ON_DISK = {
+    f"{_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise each partition's store reserves megabytes of disk before it holds a row.
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
@@ -38,7 +53,8 @@ class StreamJob:
 
     Work that the updates share goes into ``prepare``, whose result they get as their rows. Spark
     reads all columns of a micro-batch each time it is used, so streams select theirs beforehand.
-    The tables are compacted after every ``compact_every`` micro-batches.
+    The tables are compacted after every ``compact_every`` micro-batches. A stream with a state
+    store may bring ``state_settings``, which apply wherever the session has none of its own.
     """
 
     stream: DataFrame
@@ -46,6 +62,7 @@ class StreamJob:
     output_mode: str = "append"
     prepare: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = 50
+    state_settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an ``interval`` like "1 minute".
@@ -54,13 +71,16 @@ class StreamJob:
         number of its last micro-batch together with the rows, so it is skipped where it is done.
         """
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(partial(self._apply, checkpoint))
-            .start()
         )
+        spark = self.stream.sparkSession
+        wanted = {name: spark.conf.get(name, value) for name, value in self.state_settings.items()}
+        with session_settings(spark, wanted):
+            return writer.start()
 
     def catch_up(self, checkpoint: str) -> None:
         """Process everything that has arrived since the checkpoint, and wait for that."""
@@ -76,8 +96,8 @@ class StreamJob:
             table = Table.open(spark, location)
             if table.marks.get(mark, -1) < number:
                 table = update(table.marking(mark, number), rows)
-            elif self.output_mode != "append":
-                # An aggregation's state advances only when its rows are consumed.
+            elif self.state_settings or self.output_mode != "append":
+                # A stream's state advances only when its rows are consumed.
                 rows.write.format("noop").mode("append").save()
             if (number + 1) % self.compact_every == 0:
                 compact(table)

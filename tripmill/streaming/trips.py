@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.combine import labelled, narrowed_to
+from tripmill.functions.digests import row_digest
+from tripmill.operators.combine import narrowed_to
 from tripmill.plans.daily.jobs import join_pickup_borough
 from tripmill.plans.table.trip_table import append_trips, with_month
 from tripmill.schemas import pickup_first
@@ -42,26 +43,23 @@ def dropping_repeats(trips: DataFrame, table_location: str) -> StreamJob:
 def append_first_sightings(table: Table, trips: DataFrame) -> Table:
     """Append the trips that the table lacks; rows that differ only in ``file_month`` are one trip.
 
-    The table is its own memory of what has been seen. One aggregation of the arriving rows with
-    their possible originals both merges copies and finds the known trips.
+    The table is its own memory of what has been seen. Only the months that arrive are read, and of
+    their rows only digests are shuffled, however large the batch.
     """
     arriving = with_month(trips)
     content = pickup_first(name for name in arriving.columns if name != "file_month")
-    rows = labelled(arriving, seen=False)
+    distinct = arriving.groupBy(*content).agg(F.min("file_month").alias("file_month"))
     if table.folders:
-        rows = rows.unionByName(labelled(_possible_originals(table, arriving, content), seen=True))
-    return table.commit(
-        rows.groupBy(*content)
-        .agg(F.min("file_month").alias("file_month"), F.bool_or("seen").alias("seen"))
-        .where(~F.col("seen"))
-        .select(*arriving.columns)
-    )
-
-
-def _possible_originals(table: Table, arriving: DataFrame, content: list[str]) -> DataFrame:
-    """The stored rows that an arriving one may repeat. A repeat has the month of its original."""
-    digest = F.xxhash64(*content).alias("digest")
-    in_stored_month = F.coalesce("month", F.lit("")).isin([month or "" for month in table.months])
-    suspects = checkpointed(arriving.where(in_stored_month).select("month", digest))
-    stored = table.read(table.folders_sharing_months(suspects)).select("*", digest)
-    return narrowed_to(stored, suspects, ["digest"]).drop("digest")
+        # A repeat has the month of its original, so other rows are spared the costly digest.
+        is_suspect = F.coalesce("month", F.lit("")).isin([month or "" for month in table.months])
+        keys = {
+            "quick_hash": F.xxhash64(*content),
+            "digest": F.when(is_suspect, row_digest(arriving, content)),
+        }
+        suspects = arriving.where(is_suspect).withColumns(keys).select("month", "quick_hash")
+        suspects = checkpointed(suspects)
+        stored = table.read(table.folders_sharing_months(suspects))
+        stored = stored.withColumn("quick_hash", keys["quick_hash"])
+        seen = narrowed_to(stored, suspects, ["quick_hash"]).withColumns(keys).select(*keys)
+        distinct = distinct.withColumns(keys).join(seen, list(keys), "left_anti")
+    return table.commit(distinct.select(*arriving.columns))

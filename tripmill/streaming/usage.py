@@ -5,64 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.combine import labelled, narrowed_to, union_all
 from tripmill.plans.ledger.entries import batch_figures, job_tries
 from tripmill.schemas import JOB_RUN_KEY
-from tripmill.session import checkpointed
 from tripmill.sources.table import Table
-from tripmill.streaming.runner import StreamJob
+from tripmill.streaming.runner import STATE_ON_DISK, StreamJob
 
 _TRY_KEY = [*JOB_RUN_KEY, "try_number"]
 
 
-def usage_ledger(
-    task_results: DataFrame, batch_usage: DataFrame, ledger_location: str, state_folder: str
-) -> StreamJob:
+def usage_ledger(task_results: DataFrame, batch_usage: DataFrame, table_location: str) -> StreamJob:
     """Append one entry per try to the ledger table, whichever side comes first and by any delay.
 
-    Without a bound on the delay, a stream-stream join would hold both streams in executor state
-    for ever. Two narrow tables under ``state_folder`` hold instead what is still needed: the known
-    batches, and the tries that are waiting for theirs.
+    Both sides are kept in Spark's state store on disk, keyed by batch, as a few narrow columns. A
+    micro-batch looks up only the batches that arrive in it, and the ledger is never read.
     """
-    tries, batches, kind = job_tries(task_results), batch_figures(batch_usage), F.col("kind")
-    stream = union_all([labelled(tries, kind="try"), labelled(batches, kind="batch")])
-    batches_location, waiting_location = f"{state_folder}/batches", f"{state_folder}/waiting"
-
-    def match(arrived: DataFrame) -> DataFrame:
-        """Each new ``batch``, and each new or waiting try as an ``entry`` or still ``waiting``."""
-        arrived = checkpointed(arrived)
-        pending = arrived.where((kind == "try") & F.isnotnull("batch_id")).select(tries.columns)
-        waiting = Table.open(arrived.sparkSession, waiting_location)
-        if waiting.exists:
-            pending = pending.unionByName(waiting.read())
-
-        candidates = new_batches = arrived.where(kind == "batch").select(batches.columns)
-        known = Table.open(arrived.sparkSession, batches_location)
-        if known.exists:
-            candidates = new_batches.unionByName(narrowed_to(known.read(), pending, ["batch_id"]))
-
-        matched = pending.distinct().join(labelled(candidates, kind="entry"), "batch_id", "left")
-        matched = checkpointed(matched.fillna({"kind": "waiting"}))
-        return union_all([matched, labelled(new_batches, kind="batch")])
-
-    def log_entries(ledger: Table, rows: DataFrame) -> Table:
-        entries = rows.where(kind == "entry").select(*_TRY_KEY, *batches.columns)
-        if ledger.exists:
-            logged = narrowed_to(ledger.read(), entries, _TRY_KEY)
-            entries = entries.join(logged, _TRY_KEY, "left_anti")
-        return ledger.commit(entries)
-
-    def keep_waiting(waiting: Table, rows: DataFrame) -> Table:
-        unmatched = rows.where(kind == "waiting").select(tries.columns)
-        return waiting.commit(unmatched, replacing=waiting.folders)
-
-    def remember_batches(known: Table, rows: DataFrame) -> Table:
-        return known.commit(rows.where(kind == "batch").select(batches.columns))
-
-    # No update changes what a later one rests on, so a stop between two of them loses nothing.
-    updates = {
-        ledger_location: log_entries,
-        waiting_location: keep_waiting,
-        batches_location: remember_batches,
-    }
-    return StreamJob(stream, updates, prepare=match)
+    tries = job_tries(task_results).where(F.isnotnull("batch_id")).dropDuplicates(_TRY_KEY)
+    batches = batch_figures(batch_usage).dropDuplicates(["batch_id"])
+    entries = tries.join(batches, "batch_id").select(*_TRY_KEY, *batches.columns)
+    return StreamJob(entries, {table_location: Table.commit}, state_settings=STATE_ON_DISK)
