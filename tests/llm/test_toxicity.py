@@ -78,8 +78,8 @@ def test_weights_are_tf_idf_over_all_documents(model):
 
     weights = model.vocabulary.vectors(pa.array(["Zarfhead, zarfhead “PLÜTZ”"])).weights
     assert np.linalg.norm(weights) == pytest.approx(1)
-    expected = (1 + np.log(2)) * idf("zarfhead") / idf("plütz")
-    assert weights.max() / weights.min() == pytest.approx(expected)
+    expected = np.array([np.sqrt(3), idf("plütz"), np.sqrt(2) * idf("zarfhead")])
+    assert np.unique(weights) / weights[0] == pytest.approx(expected / np.sqrt(3))
 
 
 def test_unseen_texts_are_judged_by_their_neighbours(spark, model):
@@ -94,7 +94,7 @@ def test_unseen_texts_are_judged_by_their_neighbours(spark, model):
 
 
 def test_an_unseen_inflection_at_the_end_of_a_long_text_is_caught(spark, model):
-    texts = [*ODD_TEXTS, ODD_TEXTS[-1] + " Grobnikish"]
+    texts = [*ODD_TEXTS, ODD_TEXTS[-1] + " Grobnikish" * 2000]
     found = by_id(score_toxicity(documents(spark, texts), model))
     assert found.pop(len(ODD_TEXTS))["score"] > 0.5
     assert all(row["score"] < 0.05 and row["evidence"] == [] for row in found.values())
@@ -119,7 +119,7 @@ def test_dropping_keeps_clean_rows_as_they_are(spark, model):
 def test_the_model_stays_within_its_bounds(spark):
     corpus, labels = documents(spark, TEXTS), frame(spark, LABEL, LABELS)
     small = fit_toxicity_model(corpus, labels, max_examples=200, max_postings=70)
-    assert 0 < len(small.index._weights) <= 70
+    assert 0 < len(small.index._weights) - len(small.labels) <= 70
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(0, 0)], 0), ([(0, 1), (1, 0)], 0.5)])

@@ -72,14 +72,15 @@ def fit_toxicity_model(
     max_examples: int = 200_000,
     max_terms: int = 100_000,
     max_postings: int = 2_000_000,
-    min_evidence: float = 20.0,
+    min_evidence: float = 10.83,
     min_lift: float = 4.0,
 ) -> ToxicityModel:
     """Index the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names as examples.
 
     The model is broadcast, so its size is bounded: by a sample of ``max_examples`` labelled ids,
     and by taking the most telling terms only until there are ``max_terms`` of them or they occur
-    ``max_postings`` times in the examples. Term weights come from all ``documents``.
+    ``max_postings`` times in the examples. Term weights come from all ``documents``. The default
+    ``min_evidence`` for a term is what chance reaches once in a thousand times.
 
     Null labels and ids are ignored. An id or a text that is given several times is one example,
     toxic if any of its labels says so. Without any telling term, every text gets the toxic share
@@ -108,7 +109,7 @@ def fit_toxicity_model(
         return replace(model, intercept=-np.inf)
 
     tallies = _leave_one_out_tallies(examples, model, vectors)
-    # Examples without any term of the vocabulary are in no posting list, and get no vote.
+    # Examples without a telling term are in no posting list, and get no vote.
     tallies[:, 0] += np.array([n_clean, n_toxic]) - tallies.sum(axis=1)
     intercept, slope = _platt_scaling(*tallies)
     return replace(model, intercept=intercept, slope=slope)
@@ -117,8 +118,8 @@ def fit_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """A row per input row: ``doc_id``, ``score`` from 0 to 1, and the nearest examples.
 
-    ``evidence`` lists each neighbour's id, cosine and label, nearest first. A text that shares no
-    term with any example, such as a null or empty one, has none and gets the score of a zero vote.
+    ``evidence`` lists each neighbour's id, cosine and label, nearest first. A text without a
+    telling term, such as a null or empty one, has none and gets the score of a zero vote.
     """
     judged = documents.select("doc_id", _judgement(documents, model).alias("judgement"))
     return judged.select("doc_id", "judgement.*")
@@ -156,7 +157,7 @@ def _choose_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
 
 
 def _example_vectors(examples: DataFrame, vocabulary: Vocabulary) -> pa.Table:
-    """The examples that have terms, those with the same heaviest term together.
+    """The examples that have telling terms, in the order of how dense those are.
 
     The order depends on the texts alone, and so does the choice among equally near examples.
     """
@@ -168,16 +169,14 @@ def _example_vectors(examples: DataFrame, vocabulary: Vocabulary) -> pa.Table:
         return struct_array(terms=list_array(terms, offsets), weights=list_array(weights, offsets))
 
     vector = per_text(spark, vectorise, "struct<terms: array<long>, weights: array<double>>")
-    heaviest = F.array_max(F.arrays_zip("weights", "terms"))
     vectors = (
         examples.select(F.col("doc_id").cast("long"), "toxic", "text_hash", vector.alias("vector"))
         .select("doc_id", "toxic", "text_hash", "vector.*")
         .where(F.size("terms") > 0)
         .dropDuplicates(["text_hash"])
-        .withColumns({"top_term": heaviest.terms, "top_weight": heaviest.weights})
+        .withColumn("any_word_weight", F.get("weights", 0))
     )
-    order = [(name, "ascending") for name in ("top_term", "top_weight", "text_hash")]
-    return vectors.toArrow().sort_by(order)
+    return vectors.toArrow().sort_by([("any_word_weight", "ascending"), ("text_hash", "ascending")])
 
 
 def _leave_one_out_tallies(

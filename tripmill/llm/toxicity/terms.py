@@ -1,13 +1,15 @@
 """The terms of a text, the choice of a vocabulary, and TF-IDF vectors over it.
 
-A text's terms are its lower-cased words and their stems, which are their first 4, 6 and 8 bytes.
-Stems let one inflection of an insult vouch for another. Terms are held as 64-bit hashes.
+A text's terms are its lower-cased words and their stems: the first 4 to 12 bytes of a longer word.
+Stems let one inflection of an insult vouch for another. Every word also counts towards the one term
+``ANY_WORD``, so that a vector tells a stray word in a long text from a text that is full of them.
+Terms are held as 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.arrays import HashSet, distinct_per_piece, mix, owners
+from tripmill.llm.arrays import GOLDEN, HashSet, distinct_per_piece, offsets_of, owners, ranges
 from tripmill.llm.runtime import ship_library, whole_text
 from tripmill.llm.words import Words, portions
 
-STEM_BYTES = (4, 6, 8)
+STEM_BYTES = range(4, 13)
+ANY_WORD = np.uint64(0)
 
 _WORD_BYTE = rb"[0-9a-z\x80-\xFF]"
 _OTHER_SEPARATORS = r"[^\p{L}\p{M}\p{N}\x00-\x7F]"
@@ -42,9 +45,11 @@ class Vocabulary:
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> Vectors:
-        """Each text's ``(1 + log tf) * idf`` per term, scaled to unit length."""
+        """Each text's ``sqrt(tf) * idf`` per term at unit length; zero without a telling term."""
         text, terms, counts = _known_terms(texts, self.terms)
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        is_telling = np.bincount(text)[text] > 1
+        text, terms, counts = text[is_telling], terms[is_telling], counts[is_telling]
+        weights = np.sqrt(counts) * self.idf[terms]
         weights /= np.sqrt(np.bincount(text, weights**2))[text]
         return Vectors(terms, weights, np.searchsorted(text, np.arange(len(texts) + 1)))
 
@@ -78,7 +83,7 @@ def weighted_vocabulary(term_hashes: np.ndarray, documents: DataFrame) -> Vocabu
     """These terms with their smoothed inverse document frequencies in all ``documents``."""
     spark = documents.sparkSession
     ship_library(spark)
-    terms = HashSet(np.sort(term_hashes.view(np.uint64)))
+    terms = HashSet(np.union1d(term_hashes.view(np.uint64), [ANY_WORD]))
     shared = spark.sparkContext.broadcast(terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,33 +95,37 @@ def weighted_vocabulary(term_hashes: np.ndarray, documents: DataFrame) -> Vocabu
 
     counts = documents.select(whole_text().alias("text")).mapInArrow(count, "term long, n long")
     table = counts.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    holders = np.bincount(table["term"].to_numpy(), table["n"].to_numpy(), len(term_hashes))
+    holders = np.bincount(table["term"].to_numpy(), table["n"].to_numpy(), len(terms.hashes))
     return Vocabulary(terms, 1 + np.log((1 + documents.count()) / (1 + holders)))
 
 
-def _terms_by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of terms per word, with 0 where it is too short for a stem, and the words' offsets."""
+def _words(texts: pa.Array) -> Words:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
-    words = Words.split(plain, _WORD_BYTE)
-    terms = np.zeros((len(words.starts), 1 + len(STEM_BYTES)), np.uint64)
-    terms[:, 0] = words.hashes()
-    for column, size in enumerate(STEM_BYTES, 1):
-        long_enough = np.flatnonzero(words.sizes >= size)
-        terms[long_enough, column] = mix(words.heads[long_enough] & np.uint64(256**size - 1))
-    return terms, words.offsets
+    return Words.split(plain, _WORD_BYTE)
 
 
-def _all_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    terms, word_offsets = _terms_by_word(texts)
-    present = np.flatnonzero(terms != 0)
-    return terms.ravel()[present], np.searchsorted(present, word_offsets * terms.shape[1])
+def _own_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word followed by those of its stems, and the offsets that part the texts."""
+    counts = 1 + np.clip(words.sizes - STEM_BYTES.start, 0, len(STEM_BYTES))
+    firsts = offsets_of(counts)
+    ends = ranges(words.starts + STEM_BYTES.start - 1, counts)
+    ends[firsts[:-1]] = words.ends
+    hashes = replace(words, starts=np.repeat(words.starts, counts), ends=ends).hashes()
+    # A whole word is another term than the stem that is spelled alike.
+    hashes[firsts[:-1]] += GOLDEN
+    return hashes, firsts[words.offsets]
 
 
 def _known_terms(texts: pa.Array, known: HashSet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text number, term number and count of each known term in each text."""
-    hashes, offsets = _all_terms(texts)
+    words = _words(texts)
+    hashes, offsets = _own_terms(words)
     positions, terms = known.find(hashes)
-    pairs, counts = np.unique(owners(offsets, positions) << 32 | terms, return_counts=True)
+    # ANY_WORD sorts before all other terms, and so has the number 0.
+    with_words = np.flatnonzero(n_words := np.diff(words.offsets))
+    pairs = np.append(owners(offsets, positions) << 32 | terms, with_words << 32)
+    pairs, counts = np.unique(pairs, return_counts=True)
+    counts[pairs & 0xFFFFFFFF == 0] = n_words[with_words]
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
@@ -125,7 +134,7 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for label in (0, 1):
             texts = batch["text"].filter(pc.equal(batch["toxic"], label))
             for share in portions(texts, 16 << 20):
-                held = [distinct_per_piece(*_all_terms(part))[0] for part in portions(share)]
+                held = [distinct_per_piece(*_own_terms(_words(few)))[0] for few in portions(share)]
                 terms, n = np.unique(np.concatenate(held).view(np.int64), return_counts=True)
                 yield pa.record_batch({"term": terms, "toxic": n * label, "clean": n * (1 - label)})
 
