@@ -84,12 +84,17 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that readers see either whole or not at all."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
     draft = draft_path(path)
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)
