@@ -4,6 +4,7 @@ import json
 import os
 import subprocess
 import sys
+from pathlib import Path
 
 import pytest
 
@@ -76,7 +77,8 @@ def test_a_table_through_its_life(spark, run, result, files, tmp_path, capsys):
     assert ids() == [5]
 
     run("list-obsolete", "table", keep_versions=2)
-    obsolete = capsys.readouterr().out
+    listed = map(Path, capsys.readouterr().out.splitlines())
+    obsolete = {file.parent.name for path in listed for file in path.rglob("*.parquet")}
     assert "month=2023-05" in obsolete and "month=2023-07" not in obsolete
 
 
