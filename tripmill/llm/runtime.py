@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -20,6 +20,7 @@ from tripmill.llm.words import PORTION_BYTES, portions
 from tripmill.session import checkpointed, scratch_folder
 
 _NARROW_ROWS_PER_TASK = 250_000
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
@@ -78,6 +79,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark drops an action's shuffle files as soon as that action is done."""
+    return session_settings(spark, {_FREE_SHUFFLES: "true"})
+
+
 @cache
 def _ship_once(context: SparkContext) -> None:
     spark = SparkSession.builder.getOrCreate()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tripmill.errors import ArgumentError, TripmillError
 from tripmill.llm import task_io
 from tripmill.llm.arrays import bounded_slices, list_array, offsets_of, ranges, run_offsets
-from tripmill.llm.runtime import ship_library, stored, whole_text
+from tripmill.llm.runtime import freeing_shuffles, ship_library, stored, whole_text
 from tripmill.llm.tokens.tokenizer import (
     NO_IDS,
     NO_WORDS,
@@ -47,6 +47,8 @@ BLOCK_WORD_BYTES = 32 << 20
 _WORD = r"\s*+[^\s.,]++(?<=\p{L})|(?U:\s*+\S++|\s++)"
 # The larger a block, the fewer slots per byte. Smaller input partitions are taken together.
 _TASK_INPUT_BYTES = 128 << 20
+# The words are joined a share at a time, so that only that share's shuffles take up disk at once.
+_JOIN_PASSES = 2
 _SEVEN_BIT_SHIFTS = np.arange(0, 28, 7, dtype=np.int32)
 _BLOCK_SCHEMA = "block long, doc_id long, slots binary, first_slot int, words array<string>"
 
@@ -74,10 +76,13 @@ def encode_documents(
 
     slots = blocks.select("block", "first_slot", F.posexplode("words").alias("place", "word"))
     slots = slots.select("block", (F.col("first_slot") + F.col("place")).alias("slot"), "word")
-    word_table = slots.select("word").distinct().withColumn("ids", encode("word"))
     folder = scratch_folder(spark)
-    slot_ids = slots.join(word_table, "word").drop("word").repartition("block")
-    slot_ids.write.parquet(folder, partitionBy="block", compression="zstd")
+    with freeing_shuffles(spark):
+        for number in range(_JOIN_PASSES):
+            share = slots.where(F.pmod(F.xxhash64("word"), _JOIN_PASSES) == number)
+            word_table = share.select("word").distinct().withColumn("ids", encode("word"))
+            slot_ids = share.join(word_table, "word").drop("word").repartition("block")
+            slot_ids.write.parquet(folder, "append", partitionBy="block", compression="zstd")
 
     sequences = blocks.where(F.col("slots").isNotNull()).select("block", "doc_id", "slots")
     fill = partial(_fill_slots, folder=task_io.qualified(spark, folder))
