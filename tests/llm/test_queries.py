@@ -13,6 +13,7 @@ from tests.llm.test_pii import plain_spans
 from tests.support import assert_matches_sql, assert_rows, dataset
 from tripmill.catalog import plain_sql
 from tripmill.llm import queries
+from tripmill.llm.__main__ import main
 from tripmill.llm.tokens.tokenizer import read_tokenizer
 from tripmill.sources.frames import read_dataset
 
@@ -59,13 +60,14 @@ def test_token_store_round_trip(spark, texts):
     assert_rows(queries.token_store_round_trip(spark, dataset("sf0.01")), expected)
 
 
-def test_personal_data(spark, texts):
+def test_personal_data_from_the_command_line(spark, texts, tmp_path):
     expected = []
     for doc_id, text in texts.items():
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text))
         counts = [listed.count(f"{kind}:") for kind in ("email", "ip", "card", "phone")]
         expected.append((doc_id, *counts, sha256(listed.encode()), listed))
-    assert_rows(queries.personal_data(spark, dataset("sf0.01")).drop("top_score"), expected)
+    main(["personal_data", dataset("sf0.01"), f"{tmp_path}/found"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/found").drop("top_score"), expected)
 
 
 def test_languages_of_held_out_documents(spark):
