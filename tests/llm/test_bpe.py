@@ -31,7 +31,7 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(
     texts = tricky_texts()
     rows = with_clashing_columns(documents(spark, texts))
     encoded = encode_documents(rows, BYTE_TOKENIZER, block_word_bytes)
-    found = by_id(decode_documents(encoded, BYTE_TOKENIZER))
+    found = by_id(decode_documents(encoded, BYTE_TOKENIZER, keep_ids=True))
     for number, text in enumerate(texts):
         assert found[number]["ids"] == library.encode(text or "", add_special_tokens=False).ids
         assert found[number]["text"] == (text or "")
@@ -45,19 +45,20 @@ def test_any_ids_decode_as_in_the_library_without_a_shuffle(spark, library):
     decoded = decode_documents(rows, BYTE_TOKENIZER)
     assert "Exchange hashpartitioning" not in physical_plan(decoded)
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists]
-    assert_rows(decoded.select("doc_id", "text"), enumerate(expected))
+    assert_rows(decoded, enumerate(expected))
 
 
 def test_null_lists_and_null_ids_spell_nothing(spark):
     rows = frame(spark, "doc_id long, ids array<int>", [(1, None), (2, [64, None, 65])])
-    assert_rows(decode_documents(rows, BYTE_TOKENIZER), [(1, [], ""), (2, [64, 65], "ab")])
+    decoded = decode_documents(rows, BYTE_TOKENIZER, keep_ids=True)
+    assert_rows(decoded, [(1, [], ""), (2, [64, 65], "ab")])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a"), (1, "a"), (None, "a"), (None, "")]])
 def test_every_row_comes_back(spark, library, rows):
     encoded = encode_documents(frame(spark, DOCUMENT, rows), BYTE_TOKENIZER)
     expected = [(doc_id, library.encode(text or "").ids, text or "") for doc_id, text in rows]
-    assert_rows(decode_documents(encoded, BYTE_TOKENIZER), expected)
+    assert_rows(decode_documents(encoded, BYTE_TOKENIZER, keep_ids=True), expected)
 
 
 def test_unsuitable_and_missing_tokenizers_are_refused(spark):

@@ -52,7 +52,8 @@ def per_text(
 def stored(rows: DataFrame) -> DataFrame:
     """Compute bulky ``rows`` once, into compressed Parquet in the shared folder."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path, compression="zstd")
+    # Small row groups let many tasks share a file that one task wrote.
+    rows.write.option("parquet.block.size", 8 << 20).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

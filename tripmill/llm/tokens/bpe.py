@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.errors import ArgumentError, TripmillError
+from tripmill.errors import ArgumentError
 from tripmill.llm import task_io
 from tripmill.llm.arrays import bounded_slices, list_array, offsets_of, ranges, run_offsets
 from tripmill.llm.runtime import freeing_shuffles, ship_library, stored, whole_text
@@ -89,20 +89,26 @@ def encode_documents(
     return sequences.mapInArrow(fill, "doc_id long, ids array<int>")
 
 
-def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """A row per input row: its ``doc_id`` and ``ids``, and the ``text`` that they spell.
+def decode_documents(encoded: DataFrame, tokenizer_file: str, keep_ids: bool = False) -> DataFrame:
+    """A row per input row: ``doc_id``, with ``keep_ids`` its ``ids``, and the ``text`` they spell.
 
     Special tokens are spelled out, ids that the tokenizer does not know spell nothing, and bytes
     that are no UTF-8 give U+FFFD. Null in place of the list, or inside it, counts as no id.
 
-    The pieces are broadcast, so the joined rows stay in their task and in order.
+    The pieces are broadcast, so the joined rows stay in their task and in order. Only the row that
+    ``opens`` a document has to name it.
     """
     spark = encoded.sparkSession
     ship_library(spark)
-    ids = F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id")
-    tokens = encoded.select(F.col("doc_id").cast("long"), ids)
-    pieces = tokens.join(F.broadcast(piece_table(spark, tokenizer_file)), "id", "left")
-    return pieces.mapInArrow(_concatenate_pieces, "doc_id long, ids array<int>, text string")
+    name = F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")).alias("name")
+    tokens = encoded.select(name, F.posexplode_outer(F.col("ids").cast("array<int>")))
+    tokens = tokens.toDF("name", "position", "id")
+    joined = tokens.join(F.broadcast(piece_table(spark, tokenizer_file)), "id", "left")
+    opens = F.when(F.zeroifnull("position") == 0, F.col("name")).alias("opens")
+    pieces = joined.select(opens, "piece", "id")
+    if keep_ids:
+        return pieces.mapInArrow(_concatenate_pieces, "doc_id long, ids array<int>, text string")
+    return pieces.drop("id").mapInArrow(_concatenate_pieces, "doc_id long, text string")
 
 
 def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
@@ -207,7 +213,7 @@ def _concatenate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     """Gather the rows of each document, which may go on over any number of batches."""
     waiting, n_waiting = [], 0
     for batch in batches:
-        if n_waiting > 1 << 18 and len(starts := np.flatnonzero(_positions(batch) == 0)):
+        if n_waiting > 1 << 18 and len(starts := np.flatnonzero(batch["opens"].is_valid())):
             yield _whole_documents(pa.concat_batches([*waiting, batch[: starts[-1]]]))
             waiting, n_waiting, batch = [], 0, batch[starts[-1] :]
         waiting.append(batch)
@@ -216,22 +222,14 @@ def _concatenate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield _whole_documents(pa.concat_batches(waiting))
 
 
-def _positions(tokens: pa.RecordBatch) -> np.ndarray:
-    return tokens["position"].fill_null(0).to_numpy()
-
-
 def _whole_documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    positions = _positions(tokens)
-    offsets = run_offsets(np.arange(len(positions)) - positions)
-    if positions[offsets[:-1]].any():
-        raise TripmillError("The join with the pieces did not keep the tokens in order.")
+    offsets = np.append(np.flatnonzero(tokens["opens"].is_valid()), len(tokens))
+    names = tokens["opens"].take(offsets[:-1]).to_pylist()
+    columns = {"doc_id": pa.array([int(name) if name else None for name in names], pa.int64())}
+    if "id" in tokens.column_names:
+        id_offsets = offsets_of(np.asarray(tokens["id"].is_valid()))[offsets]
+        columns["ids"] = list_array(tokens["id"].drop_null(), id_offsets)
     data, piece_offsets = text_bytes(tokens["piece"])
     contents = binary_array(data, piece_offsets[offsets]).to_pylist()
-    id_offsets = offsets_of(np.asarray(tokens["id"].is_valid()))[offsets]
-    return pa.record_batch(
-        {
-            "doc_id": tokens["doc_id"].take(offsets[:-1]),
-            "ids": list_array(tokens["id"].drop_null(), id_offsets),
-            "text": [content.decode(errors="replace") for content in contents],
-        }
-    )
+    columns["text"] = [content.decode(errors="replace") for content in contents]
+    return pa.record_batch(columns)
