@@ -7,6 +7,8 @@ and empty texts, repeated rows and null ids are treated as each operator describ
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tripmill.llm.queries import BYTE_TOKENIZER, toxicity_model
 from tripmill.llm.runtime import stored
 from tripmill.llm.tokens.bpe import decode_documents, encode_documents
 from tripmill.llm.toxicity import drop_toxic
+from tripmill.session import build_session
 from tripmill.sources.frames import read_dataset
 
 
@@ -42,8 +45,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and a digest of the text that they decode to. Null text has none."""
-    decoded = decode_documents(encode_documents(docs, BYTE_TOKENIZER), BYTE_TOKENIZER)
-    return decoded.select(
+    encoded = encode_documents(docs, BYTE_TOKENIZER)
+    return decode_documents(encoded, BYTE_TOKENIZER, keep_ids=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", help="dataset folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
