@@ -1,9 +1,9 @@
 """Exact deduplication as a stateful stream, in Spark's built-in functions alone.
 
 Parquet files of documents are read as they land. For every digest, RocksDB state that never
-expires keeps the id of the first document seen with it and that document's *locator*: its file and
-row. No text is held in the state. When a digest comes again, both texts are fetched through their
-locators and compared byte by byte, so even a digest collision merges nothing.
+expires keeps the id of the first document seen with it and that document's *locator*: a hash of its
+file's path, and its row. No text is held in the state. When a digest comes again, both texts are
+fetched through their locators and compared byte by byte, so a digest collision merges nothing.
 
 Texts are equal if they are identical once A-Z is in lower case. A null text equals the empty one.
 """
@@ -18,30 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.llm.runtime import session_settings
-from tripmill.operators.combine import broadcast_if_small
+from tripmill.operators.combine import broadcast_if_small, union_all
 from tripmill.operators.groups import with_group_aggregates
 from tripmill.session import checkpointed, scratch_folder
 from tripmill.sources.frames import literal_rows
 from tripmill.sources.table import Table
-from tripmill.streaming.runner import StreamJob, read_arrivals
-
-_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STORE}.rocksdb.maxMemoryUsageMB": "256",
-    # Otherwise each partition's store reserves megabytes of disk before it holds a row.
-    f"{_STORE}.rocksdb.allowFAllocate": "false",
-    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+from tripmill.streaming.runner import STATE_ON_DISK, StreamJob, read_arrivals
 
 # The copies of one text are compared with it in lots of about this size, in different tasks.
 _LOT_SIZE = 32
-_LOCATOR = "struct<file: string, row: long>"
+_LOCATOR = "struct<file: long, row: long>"
 _SIGHTING = (
     f"doc_id long, digest string, locator {_LOCATOR},"
     f" first_id long, first_locator {_LOCATOR}, differing_text string"
@@ -71,17 +57,20 @@ class ExactDeduplicator:
         """Take in all files that have landed, each exactly once even across a stop."""
         files = read_arrivals(self.spark, self.source, self.schema, files_per_batch)
         digest = self.digest(_normalised_text()).alias("digest")
-        arrivals = files.select(F.col("doc_id").cast("long"), digest, _locator(files))
-        # Both branches below read this one shuffle, so that each text is digested once.
-        arrivals = arrivals.withColumn("time", F.current_timestamp()).repartition("locator")
+        digests = files.select(F.col("doc_id").cast("long"), digest, _locator(files))
+        # The stateful stream reads its input twice, so the texts are digested ahead of it.
+        digest_folder = f"{self.folder}/digests"
+        writer = digests.writeStream.option("checkpointLocation", f"{self.folder}/progress")
+        writer.trigger(availableNow=True).start(digest_folder, "parquet").awaitTermination()
+
+        arrivals = read_arrivals(self.spark, digest_folder, digests.schema, files_per_batch)
         # A later micro-batch has a later time, so the first document never gives way.
-        first = F.min(F.struct("time", "doc_id", "locator"))
-        states = arrivals.groupBy("digest").agg(first.alias("first"))
-        stream = arrivals.unionByName(states, allowMissingColumns=True)
-        job = StreamJob(stream, {self._table: self._record}, "update", checkpointed)
-        with session_settings(self.spark, _STATE_ON_DISK):
-            query = job.start(f"{self.folder}/state")
-        query.awaitTermination()
+        timed = arrivals.withColumn("time", F.current_timestamp())
+        first = F.min(F.struct("time", "doc_id", "locator")).alias("first")
+        stream = union_all([arrivals, timed.groupBy("digest").agg(first)])
+        updates = {self._table: self._record}
+        job = StreamJob(stream, updates, "update", checkpointed, state_settings=STATE_ON_DISK)
+        job.catch_up(f"{self.folder}/state")
         return self
 
     def groups(self) -> DataFrame:
@@ -148,7 +137,7 @@ class ExactDeduplicator:
         wanted = broadcast_if_small(hits.select(*lot, both).distinct())
         files = [row.file for row in wanted.select("locator.file").distinct().collect()]
         source = self._read_source()
-        source = source.where(source.metadataColumn("_metadata").file_path.isin(files))
+        source = source.where(_file_hash(source).isin(files))
         fetched = wanted.join(source.select(_locator(source), "text"), "locator")
         fetched = fetched.withColumn("text", _normalised_text())
         original = F.when(F.col("locator") == F.col("first_locator"), F.col("text"))
@@ -175,8 +164,12 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def _locator(rows: DataFrame) -> Column:
-    origin = rows.metadataColumn("_metadata")
-    return F.struct(origin.file_path.alias("file"), origin.row_index.alias("row")).alias("locator")
+    row = rows.metadataColumn("_metadata").row_index
+    return F.struct(_file_hash(rows).alias("file"), row.alias("row")).alias("locator")
+
+
+def _file_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(rows.metadataColumn("_metadata").file_path)
 
 
 def _normalised_text() -> Column:
