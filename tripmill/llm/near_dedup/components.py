@@ -48,9 +48,13 @@ def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _flattened(parents: DataFrame) -> DataFrame:
-    """Let each document of a forest point at its root."""
+    """Let each document of a forest point at its root. Each pass quarters the depth."""
     while True:
-        jumped, _ = counted(with_component(parents, parents, "component_id", "above"))
-        parents = jumped.select("doc_id", F.col("above").alias("component_id"))
-        if jumped.where(F.col("above") != F.col("component_id")).isEmpty():
+        jumped = parents
+        for _ in range(3):
+            jumped = jumped.withColumn("below", F.col("component_id"))
+            jumped = with_component(jumped, parents, of="below")
+        jumped, _ = counted(jumped)
+        parents = jumped.select("doc_id", "component_id")
+        if jumped.where(F.col("below") != F.col("component_id")).isEmpty():
             return parents

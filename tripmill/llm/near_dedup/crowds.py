@@ -7,6 +7,9 @@ what is left of either after that shingle bounds their overlap.
 
 A *posting* says that a ``shingle`` comes early in the set of a ``doc_id`` of some ``size``. Its
 ``reach`` is the size of the largest set that could still be similar if they first met there.
+
+Aggregates are stored before they are joined back, because adaptive execution splits a hot key only
+in a join whose sides both come straight from a shuffle.
 """
 
 from __future__ import annotations
@@ -15,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.near_dedup.components import ordered_pairs, with_component
+from tripmill.llm.runtime import counted
 
 
 def unsettled_documents(placed: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``doc_id`` of each document that shares a region with another component."""
     members = with_component(placed.select("tree", "region", "doc_id"), labels)
-    regions = members.groupBy("tree", "region").agg(_spans_components()).where("is_mixed")
-    return members.join(regions, ["tree", "region"], "left_semi").select("doc_id").distinct()
+    mixed = _as_table(members.groupBy("tree", "region").agg(_spans_components()).where("is_mixed"))
+    return members.join(mixed, ["tree", "region"], "left_semi").select("doc_id").distinct()
 
 
 def prefix_postings(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
@@ -37,7 +41,7 @@ def prefix_postings(sets: DataFrame, labels: DataFrame, percent: int) -> DataFra
     )
     shared = holdings.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_components())
     ranked = (
-        holdings.join(shared.where("is_mixed"), "shingle")
+        holdings.join(_as_table(shared.where("is_mixed")), "shingle")
         .groupBy("doc_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
         .withColumn("n_shared", F.size("ranked").cast("long"))
@@ -69,17 +73,22 @@ def remaining_pairs(postings: DataFrame, labels: DataFrame) -> DataFrame:
         F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
     )
     has_partner = (F.col("size") <= F.col("most_reach")) & (F.col("reach") >= F.col("least_size"))
-    members = _members(postings.join(limits, "shingle").where(has_partner), labels)
+    viable = postings.join(_as_table(limits), "shingle").where(has_partner)
+    members = _as_table(_members(viable, labels))
     largest = (
         members.groupBy("shingle", "member.component_id")
         .count()
         .groupBy("shingle")
         .agg(F.max(F.struct("count", "component_id")).component_id.alias("largest"))
     )
-    outsiders = members.join(largest, "shingle").where("member.component_id != largest")
+    outsiders = members.join(_as_table(largest), "shingle").where("member.component_id != largest")
     return _admissible_pairs(members, outsiders.select("shingle", F.col("member").alias("other")))
 
 
+def _as_table(rows: DataFrame) -> DataFrame:
+    return counted(rows)[0]
+
+
 def _spans_components() -> Column:
     return (F.min("component_id") != F.max("component_id")).alias("is_mixed")
 
@@ -91,7 +100,7 @@ def _members(postings: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _admissible_pairs(members: DataFrame, others: DataFrame) -> DataFrame:
-    pairs = members.join(others, "shingle").where(
+    pairs = members.join(_as_table(others), "shingle").where(
         "member.component_id != other.component_id"
         " AND member.size <= other.reach AND other.size <= member.reach"
     )

@@ -48,7 +48,9 @@ def nearest_neighbours(placed: DataFrame, per_document: int) -> DataFrame:
     """Candidate pairs ``low`` < ``high``: each document with the neighbours it shares most with."""
     shared = (
         placed.where(F.col("neighbour") < F.col("doc_id"))
-        .groupBy(F.col("neighbour").alias("low"), F.col("doc_id").alias("high"))
+        .select(F.col("neighbour").alias("low"), F.col("doc_id").alias("high"), "depth")
+        .repartition("high")
+        .groupBy("low", "high")
         .agg(F.sum("depth").alias("labels"))
     )
     rank = F.row_number().over(Window.partitionBy("high").orderBy(F.desc("labels"), "low"))

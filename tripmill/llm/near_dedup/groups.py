@@ -9,12 +9,14 @@ from tripmill.errors import ArgumentError
 from tripmill.llm.near_dedup import crowds, forest, minhash
 from tripmill.llm.near_dedup.components import merged, no_labels, with_component
 from tripmill.llm.runtime import counted
-from tripmill.operators.combine import broadcast_if_small
+from tripmill.operators.combine import MAX_BROADCAST_ROWS
 from tripmill.operators.groups import with_group_aggregates
 from tripmill.session import checkpointed
 
 # More neighbours leave less to the exact check, and change no result.
 _NEIGHBOURS = 2
+_SIGNATURES_PER_TASK = 20_000
+_PLACEMENTS_PER_TASK = 100_000
 
 
 def find_near_duplicates(
@@ -38,15 +40,15 @@ def find_near_duplicates(
     # Documents with equal sets enter the forest as one.
     distinct_sets = sketches.where(can_link).groupBy("digest")
     signatures = distinct_sets.agg(F.min("doc_id"), F.first("signature")).drop("digest")
-    signatures = checkpointed(signatures.toDF("doc_id", "signature"))
-    placed, _ = counted(forest.placements(signatures, trees))
+    signatures, _ = counted(signatures.toDF("doc_id", "signature"), _SIGNATURES_PER_TASK)
+    placed, _ = counted(forest.placements(signatures, trees), _PLACEMENTS_PER_TASK)
     sets = checkpointed(minhash.shingle_sets(_among(documents, placed), shingle_words))
     labels = _components(placed, sets, percent)
 
     sizes = sketches.drop("signature")
-    linkable = with_group_aggregates(sizes.where(can_link), ["digest"], first=F.min("doc_id"))
-    alone = sizes.where(~can_link).withColumn("component_id", F.col("doc_id"))
-    rows = with_component(linkable, labels, "first").drop("first").unionByName(alone)
+    linkable, _ = counted(with_component(sizes.where(can_link), labels))
+    linkable = with_group_aggregates(linkable, ["digest"], component_id=F.min("component_id"))
+    rows = linkable.unionByName(sizes.where(~can_link).withColumn("component_id", F.col("doc_id")))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return rows.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
@@ -83,10 +85,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = both.join(sets.toDF("low", "low_set"), "low")
     common = F.size(F.array_intersect("low_set", "high_set")).cast("long")
     total = F.size("low_set").cast("long") + F.size("high_set")
-    return both.where((100 + percent) * common >= percent * total).select("low", "high")
+    links = both.where((100 + percent) * common >= percent * total).select("low", "high")
+    return counted(links)[0]
 
 
 def _among(rows: DataFrame, named: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose ``doc_id`` is named, or with ``left_anti`` the others."""
-    ids = broadcast_if_small(named.select("doc_id").distinct())
+    ids, count = counted(named.select("doc_id").distinct())
+    ids = F.broadcast(ids) if count <= MAX_BROADCAST_ROWS else ids
     return rows.alias("rows").join(ids.alias("ids"), F.expr("rows.doc_id = ids.doc_id"), how)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm import task_io
 from tripmill.llm.words import PORTION_BYTES, portions
-from tripmill.session import checkpointed, scratch_folder
+from tripmill.session import scratch_folder, session_settings
 
 _NARROW_ROWS_PER_TASK = 250_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -57,27 +57,14 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint and count narrow ``rows``, which are then read by no more tasks than they fill."""
-    rows = checkpointed(rows)
+def counted(rows: DataFrame, rows_per_task: int = _NARROW_ROWS_PER_TASK) -> tuple[DataFrame, int]:
+    """Store and count ``rows``, which are then read by no more tasks than they fill.
+
+    This suits loops. A checkpoint would hand on its estimated size, which every join multiplies.
+    """
+    rows = stored(rows)
     count = rows.count()
-    return rows.coalesce(count // _NARROW_ROWS_PER_TASK + 1), count
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return rows.coalesce(count // rows_per_task + 1), count
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
