@@ -47,13 +47,14 @@ class Landing:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stop_after_every_commit_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, name):
-    commit, catch_up, stops = Table.commit, StreamJob.catch_up, []
+    commit, catch_up, stops, due = Table.commit, StreamJob.catch_up, [], []
 
     def commit_and_stop(table, *arguments, **options):
         stops.append(commit(table, *arguments, **options))
         raise RuntimeError("stopped after a commit")
 
     def catch_up_with_restarts(job, checkpoint):
+        due.extend(job.updates)
         for _ in job.updates:
             with pytest.raises(StreamingQueryException, match="stopped after a commit"):
                 catch_up(job, checkpoint)
@@ -63,7 +64,7 @@ def test_a_stop_after_every_commit_loses_and_doubles_nothing(spark, tmp_path, mo
     monkeypatch.setattr(StreamJob, "catch_up", catch_up_with_restarts)
     data_dir = write_dataset(tmp_path)
     assert_matches_sql(STREAMS[name](spark, data_dir), plain_sql(STREAMS[name]), data_dir)
-    assert len(stops) >= 4
+    assert len(due) > 1 and [table.location for table in stops] == due
 
 
 def test_a_running_stream_takes_files_one_by_one(spark, tmp_path):
