@@ -6,9 +6,9 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
-from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from tripmill.llm import task_io
 from tripmill.llm.words import PORTION_BYTES, portions
 from tripmill.session import scratch_folder, session_settings
+from tripmill.sources import storage
 
 _NARROW_ROWS_PER_TASK = 250_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_supplied_contexts: WeakSet[SparkContext] = WeakSet()
+
 
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, with null as empty."""
@@ -30,7 +33,17 @@ def whole_text() -> Column:
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed there."""
-    _ship_once(spark.sparkContext)
+    context = spark.sparkContext
+    if context in _supplied_contexts:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, module in _modules(resources.files("tripmill"), "tripmill"):
+            archive.writestr(name, module.read_bytes())
+    path = f"{scratch_folder(spark)}.zip"
+    storage.publish_bytes(spark, path, content.getvalue())
+    context.addPyFile(task_io.qualified(spark, path))
+    _supplied_contexts.add(context)
 
 
 def per_text(
@@ -72,19 +85,6 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {_FREE_SHUFFLES: "true"})
 
 
-@cache
-def _ship_once(context: SparkContext) -> None:
-    spark = SparkSession.builder.getOrCreate()
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, module in _modules(resources.files("tripmill"), "tripmill"):
-            archive.writestr(name, module.read_bytes())
-    uri = task_io.qualified(spark, f"{scratch_folder(spark)}.zip")
-    with task_io.create(uri) as file:
-        file.write(content.getvalue())
-    context.addPyFile(uri)
-
-
 def _modules(package: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
     for entry in package.iterdir():
         if entry.is_dir():
