@@ -81,6 +81,12 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def release_memory() -> None:
+    """Hand freed arrays back to the system, since a Python worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class HashSet:
     """Sorted 64-bit hashes behind a table of their low bits, which turns most misses away."""
 

@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from tripmill.errors import ArgumentError
 from tripmill.llm import task_io
-from tripmill.llm.arrays import bounded_slices, list_array, offsets_of, ranges, run_offsets
+from tripmill.llm.arrays import (
+    bounded_slices,
+    list_array,
+    offsets_of,
+    ranges,
+    release_memory,
+    run_offsets,
+)
 from tripmill.llm.runtime import freeing_shuffles, ship_library, stored, whole_text
 from tripmill.llm.tokens.tokenizer import (
     NO_IDS,
@@ -37,7 +44,7 @@ from tripmill.llm.tokens.tokenizer import (
 )
 from tripmill.llm.words import binary_array, text_bytes
 from tripmill.operators.combine import MAX_BROADCAST_ROWS
-from tripmill.session import scratch_folder
+from tripmill.session import scratch_folder, session_settings
 
 # A task begins a new block once the distinct words of its present one take this much memory.
 BLOCK_WORD_BYTES = 32 << 20
@@ -50,7 +57,7 @@ _TASK_INPUT_BYTES = 128 << 20
 # The words are joined a share at a time, so that only that share's shuffles take up disk at once.
 _JOIN_PASSES = 2
 _SEVEN_BIT_SHIFTS = np.arange(0, 28, 7, dtype=np.int32)
-_BLOCK_SCHEMA = "block long, doc_id long, slots binary, first_slot int, words array<string>"
+_BLOCK_ROW = "block long, doc_id long, slots binary, first_slot int, words array<string>"
 
 
 def encode_documents(
@@ -68,7 +75,8 @@ def encode_documents(
     words = F.regexp_extract_all(whole_text(), F.lit(_WORD), 0)
     split = documents.select(F.col("doc_id").cast("long"), words.alias("words"))
     to_blocks = partial(_number_slots, block_word_bytes=block_word_bytes)
-    blocks = stored(split.coalesce(_block_tasks(documents)).mapInArrow(to_blocks, _BLOCK_SCHEMA))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}):
+        blocks = stored(split.coalesce(_block_tasks(documents)).mapInArrow(to_blocks, _BLOCK_ROW))
 
     @F.arrow_udf("array<int>")
     def encode(words: pa.Array) -> pa.Array:
@@ -171,13 +179,16 @@ def _number_slots(
                 }
             )
             known = pa.concat_arrays([known, new])
+        release_memory()
 
 
 def _fill_slots(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     @lru_cache(maxsize=1)
     def ids_by_slot(block: int) -> pa.ListArray:
-        table = task_io.read_parquet(f"{folder}/block={block}")
-        return table.sort_by("slot")["ids"].combine_chunks().cast(NO_IDS.type)
+        ids = task_io.read_parquet(f"{folder}/block={block}").sort_by("slot")["ids"]
+        ids = ids.combine_chunks().cast(NO_IDS.type)
+        release_memory()
+        return ids
 
     for batch in batches:
         blocks = batch["block"].to_numpy()
@@ -188,6 +199,8 @@ def _fill_slots(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
                 word_ids = ids_by_slot(blocks[start]) if len(numbers) else NO_IDS
                 ids = spelled_out(word_ids, numbers, offsets)
                 yield pa.record_batch({"doc_id": rows["doc_id"][part], "ids": ids})
+    ids_by_slot.cache_clear()
+    release_memory()
 
 
 def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
