@@ -10,7 +10,7 @@ from tripmill.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tripmill.llm.tokens.bpe import decode_documents, encode_documents
 from tripmill.llm.tokens.tokenizer import read_tokenizer
 
-FRAGMENTS = [*" \n\t.,'a7é! \x85\x1c ́語😀", "  ", "the", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'a7é! \x85\x1c ́語😀", "  ", "the", ".\nÄß", "'s", "<|endoftext|>"]
 
 
 def tricky_texts():
@@ -40,7 +40,7 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(
 def test_any_ids_decode_as_in_the_library_without_a_shuffle(spark, library):
     chance = random.Random(2)
     lists = [chance.choices([*range(90, 260), 50256, 60000], k=12) for _ in range(300)]
-    lists += [[], [15496] * 300_000, [995] * 300_000, [0]]
+    lists += [[], [15496] * 300_000, list(range(50_257)), [0]]
     rows = frame(spark, "doc_id long, ids array<int>", enumerate(lists)).coalesce(1)
     decoded = decode_documents(rows, BYTE_TOKENIZER)
     assert "Exchange hashpartitioning" not in physical_plan(decoded)
@@ -51,7 +51,7 @@ def test_any_ids_decode_as_in_the_library_without_a_shuffle(spark, library):
 def test_null_lists_and_null_ids_spell_nothing(spark):
     rows = frame(spark, "doc_id long, ids array<int>", [(1, None), (2, [64, None, 65])])
     decoded = decode_documents(rows, BYTE_TOKENIZER, keep_ids=True)
-    assert_rows(decoded, [(1, [], ""), (2, [64, 65], "ab")])
+    assert_rows(decoded, [(1, [], ""), (2, [64, None, 65], "ab")])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a"), (1, "a"), (None, "a"), (None, "")]])

@@ -100,23 +100,20 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, tokenizer_file: str, keep_ids: bool = False) -> DataFrame:
     """A row per input row: ``doc_id``, with ``keep_ids`` its ``ids``, and the ``text`` they spell.
 
-    Special tokens are spelled out, ids that the tokenizer does not know spell nothing, and bytes
-    that are no UTF-8 give U+FFFD. Null in place of the list, or inside it, counts as no id.
+    Special tokens are spelled out, null and unknown ids spell nothing, and bytes that are no UTF-8
+    give U+FFFD. A null list is an empty one.
 
-    The pieces are broadcast, so the joined rows stay in their task and in order. Only the row that
-    ``opens`` a document has to name it.
+    Each distinct id of a document is joined with its piece once, and the first of those rows
+    carries the whole list. The pieces are broadcast, so the rows stay in their task and in order.
     """
     spark = encoded.sparkSession
     ship_library(spark)
-    name = F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")).alias("name")
-    tokens = encoded.select(name, F.posexplode_outer(F.col("ids").cast("array<int>")))
-    tokens = tokens.toDF("name", "position", "id")
-    joined = tokens.join(F.broadcast(piece_table(spark, tokenizer_file)), "id", "left")
-    opens = F.when(F.zeroifnull("position") == 0, F.col("name")).alias("opens")
-    pieces = joined.select(opens, "piece", "id")
-    if keep_ids:
-        return pieces.mapInArrow(_concatenate_pieces, "doc_id long, ids array<int>, text string")
-    return pieces.drop("id").mapInArrow(_concatenate_pieces, "doc_id long, text string")
+    ids = F.coalesce("ids", F.array()).cast("array<int>")
+    uses = F.inline(F.arrays_zip(F.array_distinct(ids), F.array(ids)))
+    uses = encoded.select(F.col("doc_id").cast("long"), uses).toDF("doc_id", "id", "ids")
+    pieces = uses.join(F.broadcast(piece_table(spark, tokenizer_file)), "id", "left")
+    schema = f"doc_id long, {'ids array<int>, ' if keep_ids else ''}text string"
+    return pieces.mapInArrow(partial(_concatenate_pieces, keep_ids=keep_ids), schema)
 
 
 def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
@@ -222,27 +219,26 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.add.reduceat(parts, starts[:-1]), np.searchsorted(starts, byte_offsets)
 
 
-def _concatenate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather the rows of each document, which may go on over any number of batches."""
-    waiting, n_waiting = [], 0
+def _concatenate_pieces(
+    batches: Iterator[pa.RecordBatch], keep_ids: bool
+) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_documents(batches):
+        documents = rows.select(["doc_id", "ids"]).filter(rows["ids"].is_valid())
+        pieces = rows["piece"].take(pc.index_in(documents["ids"].flatten(), rows["id"]))
+        data, offsets = text_bytes(pieces)
+        offsets = offsets[offsets_of(documents["ids"].value_lengths().to_numpy())]
+        texts = [each.decode(errors="replace") for each in binary_array(data, offsets).to_pylist()]
+        documents = documents.append_column("text", pa.array(texts))
+        yield documents if keep_ids else documents.drop_columns("ids")
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that part no document."""
+    waiting = []
     for batch in batches:
-        if n_waiting > 1 << 18 and len(starts := np.flatnonzero(batch["opens"].is_valid())):
-            yield _whole_documents(pa.concat_batches([*waiting, batch[: starts[-1]]]))
-            waiting, n_waiting, batch = [], 0, batch[starts[-1] :]
+        if waiting and len(starts := np.flatnonzero(batch["ids"].is_valid())):
+            yield pa.concat_batches([*waiting, batch[: starts[-1]]])
+            waiting, batch = [], batch[starts[-1] :]
         waiting.append(batch)
-        n_waiting += len(batch)
     if waiting:
-        yield _whole_documents(pa.concat_batches(waiting))
-
-
-def _whole_documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    offsets = np.append(np.flatnonzero(tokens["opens"].is_valid()), len(tokens))
-    names = tokens["opens"].take(offsets[:-1]).to_pylist()
-    columns = {"doc_id": pa.array([int(name) if name else None for name in names], pa.int64())}
-    if "id" in tokens.column_names:
-        id_offsets = offsets_of(np.asarray(tokens["id"].is_valid()))[offsets]
-        columns["ids"] = list_array(tokens["id"].drop_null(), id_offsets)
-    data, piece_offsets = text_bytes(tokens["piece"])
-    contents = binary_array(data, piece_offsets[offsets]).to_pylist()
-    columns["text"] = [content.decode(errors="replace") for content in contents]
-    return pa.record_batch(columns)
+        yield pa.concat_batches(waiting)
