@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Iterator
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +63,11 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a token store, and read each document's place and checksum back through its index."""
     documents = read_dataset(spark, data_dir, "documents")
     store = write_token_store(documents, scratch_folder(spark), WORD_TOKENIZER, STORE_END_ID)
-    return store.fetch(store.keys(spark)).select(
+    return store.fetch(store.keys(spark), packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_crc32, "long")("ids").alias("ids_crc32"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -149,13 +146,6 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ids_sha256(ids: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(each).hexdigest() for each in _as_uint32(ids)], pa.string())
-
-
-def _ids_crc32(ids: pa.Array) -> pa.Array:
-    return pa.array(map(zlib.crc32, _as_uint32(ids)), pa.int64())
-
-
-def _as_uint32(ids: pa.ListArray) -> Iterator[np.ndarray]:
     values = ids.values.to_numpy()
-    return (values[start:end].astype("<u4") for start, end in pairwise(ids.offsets.to_pylist()))
+    packed = (values[start:end].astype("<u4") for start, end in pairwise(ids.offsets.to_pylist()))
+    return pa.array([hashlib.sha256(each).hexdigest() for each in packed], pa.string())

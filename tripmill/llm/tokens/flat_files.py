@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.errors import ArgumentError
-from tripmill.llm.arrays import bounded_slices, offsets_of
+from tripmill.llm.arrays import bounded_slices, offsets_of, release_memory
 from tripmill.llm.binary_files import write_parts
 from tripmill.llm.runtime import whole_text
 from tripmill.llm.tokens.tokenizer import (
@@ -76,6 +76,7 @@ def write_token_files(
                 yield pa.record_batch(
                     {"doc_id": batch["doc_id"][part], "offset": offsets[:-1], "n_tokens": sizes + 1}
                 )
+            release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return write_parts(texts, folder, SUFFIX, write, "doc_id long, offset long, n_tokens long")

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +33,7 @@ from tripmill.llm.binary_files import part_name, write_parts
 from tripmill.llm.runtime import ship_library
 from tripmill.llm.tokens import flat_files
 from tripmill.llm.tokens.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
+from tripmill.llm.words import binary_array
 from tripmill.session import shuffle_tasks
 from tripmill.sources import storage
 
@@ -89,21 +90,23 @@ class TokenStore:
         """Every ``doc_id`` in the store, once."""
         return spark.read.schema("doc_id long").parquet(task_io.spark_path(f"{self.uri}/keys"))
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
+    def fetch(self, wanted: DataFrame, packed: bool = False) -> DataFrame:
         """The ``doc_id``, ``start`` and ``ids`` of each distinct wanted id that the store has.
 
-        ``start`` counts the ids of all documents before it, over all shards.
+        ``start`` counts the ids of all documents before it, over all shards. The ids are an array,
+        or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
         """
         ship_library(wanted.sparkSession)
         keys = wanted.select(F.col("doc_id").cast("long")).dropna().distinct()
         keys = _with_index_part(keys, self.n_parts).repartition("part").sortWithinPartitions("part")
         place_schema = ", ".join(f"{name} long" for name in ["doc_id", *_PLACE])
         stretch = F.floor(F.col("start") / _READ_TOKENS)
+        schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
         return (
             keys.mapInArrow(self._look_up, place_schema)
             .repartition(shuffle_tasks(wanted.sparkSession), stretch)
             .sortWithinPartitions("start")
-            .mapInArrow(self._read_documents, "doc_id long, start long, ids array<int>")
+            .mapInArrow(partial(self._read_documents, packed=packed), schema)
         )
 
     def _look_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,13 +124,19 @@ class TokenStore:
                 rows = pa.record_batch({"doc_id": batch["doc_id"][start:end], **places})
                 yield rows.filter(found["fingerprint"] == fingerprints)
 
-    def _read_documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _read_documents(
+        self, batches: Iterator[pa.RecordBatch], packed: bool
+    ) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shards, offsets, sizes, starts = (batch[name].to_numpy() for name in _PLACE)
             gaps = starts - offsets_of(sizes)[:-1]
             for first, end in pairwise(run_offsets(shards, gaps, starts // _READ_TOKENS).tolist()):
                 ids = self._read_ids(shards[first], offsets[first], sizes[first:end].sum())
-                ids = list_array(ids.astype(np.int32), offsets_of(sizes[first:end]))
+                ids, cuts = ids.astype("<i4"), offsets_of(sizes[first:end])
+                if packed:
+                    ids = binary_array(ids, cuts * ids.itemsize).cast(pa.binary())
+                else:
+                    ids = list_array(ids, cuts)
                 yield batch[first:end].select(["doc_id", "start"]).append_column("ids", ids)
 
     def _load_part(self, part: int) -> tuple[np.ndarray, np.ndarray]:
