@@ -21,6 +21,7 @@ from tripmill.llm.tokens.tokenizer import (
     NO_IDS,
     NO_WORDS,
     encode_each,
+    encode_words,
     load_tokenizer,
     number_words,
     read_tokenizer,
@@ -36,7 +37,7 @@ CACHE_BYTES = 64 << 20
 # bytes of characters outside the four blocks of UTF-8 that hold white space.
 _STARTS_WORD = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 _STARTS_WORD[0xC3:0xE1] = _STARTS_WORD[0xE4:] = True
-_PROBE = "It's one,  two.\n\n 3rd \u00a0 E\u0301té, b... \t we'll x.y,z \u03a3\u0391\u03a3 語 ! a  "
+_PROBE = "It's one,  two.\nA.\n\n 3rd \u00a0 E\u0301té, b... \t we'll x.y,z ΣΑΣ 語 ! a  "
 
 
 def id_type(tokenizer_file: str, end_id: int) -> str:
@@ -112,7 +113,7 @@ class CachingEncoder:
         numbers, new = number_words(words, self._words)
         self._words, self._ids = (
             pa.concat_arrays([self._words, new]),
-            pa.concat_arrays([self._ids, encode_each(self._tokenizer, new)]),
+            pa.concat_arrays([self._ids, encode_words(self._tokenizer, new)]),
         )
         return spelled_out(self._ids, numbers, offsets)
 
@@ -130,13 +131,14 @@ def _stays_inside_word(token: dict) -> bool:
 
 
 def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before a space that leads a word, and before a full stop or comma that ends one."""
+    """Cut before a word's leading space, before its full stop or comma, and between sentences."""
     data, offsets = text_bytes(texts)
     left, right = data[:-1], data[1:]
     in_word = np.frombuffer(data.tobytes().translate(_STARTS_WORD.tobytes()), bool)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (left == ord(" ")) & in_word[1:]
     is_cut[1:-1] |= in_word[:-1] & ((right == ord(".")) | (right == ord(",")))
+    is_cut[2:-1] |= (data[:-2] == ord(".")) & (data[1:-1] == ord("\n")) & in_word[2:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts).view(pa.large_string()), np.searchsorted(cuts, offsets)

@@ -22,6 +22,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 NO_WORDS = pa.array([], pa.large_string())
 NO_IDS = pa.array([], pa.list_(pa.int32()))
 
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+
 
 def read_tokenizer(file: str) -> str:
     """The JSON of a tokenizer. A relative path starts at ``$TOKENIZER_DIR``, if that is set."""
@@ -57,6 +59,19 @@ def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
+def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Like ``encode_each``, but plain Latin words go straight to the model, which is far faster."""
+    if not (spellings := _spellings(tokenizer)):
+        return encode_each(tokenizer, words)
+    is_plain = np.asarray(pc.match_substring_regex(words, f"^ ?[{_LATIN_LETTERS}]+$"))
+    parts, tokenize = [encode_each(tokenizer, words.filter(~is_plain))], tokenizer.model.tokenize
+    for portion in portions(words.filter(is_plain), 1 << 15):
+        spelled = (word.translate(spellings) for word in portion.to_numpy(zero_copy_only=False))
+        ids = [[token.id for token in tokenize(word)] for word in spelled]
+        parts.append(pa.array(ids, NO_IDS.type))
+    return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+
 def number_words(words: pa.Array, known: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Each word's place in ``known`` once the new words are appended, and those new words.
 
@@ -77,3 +92,20 @@ def spelled_out(word_ids: pa.ListArray, numbers: np.ndarray, offsets: np.ndarray
     """The ids of texts that are given as word ``numbers``, parted by ``offsets``."""
     per_word = word_ids.take(numbers)
     return list_array(per_word.values, per_word.offsets.to_numpy()[offsets])
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each letter and a leading space reach the model; empty if that depends on context."""
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(text.isalpha() or not text for text in added):
+        return {}
+
+    def pieces(text: str) -> list[str]:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    table = {ord(letter): "".join(pieces(letter)) for letter in _LATIN_LETTERS}
+    table[ord(" ")] = "".join(pieces(" a")).removesuffix(table[ord("a")])
+    trials = (_LATIN_LETTERS, f" {_LATIN_LETTERS[::-1]}")
+    return table if all(pieces(word) == [word.translate(table)] for word in trials) else {}
