@@ -24,19 +24,12 @@ from pyspark.sql import functions as F
 
 from tripmill.errors import ArgumentError
 from tripmill.llm import task_io
-from tripmill.llm.arrays import (
-    bounded_slices,
-    list_array,
-    offsets_of,
-    ranges,
-    release_memory,
-    run_offsets,
-)
+from tripmill.llm.arrays import bounded_slices, list_array, offsets_of, release_memory, run_offsets
 from tripmill.llm.runtime import freeing_shuffles, ship_library, stored, whole_text
 from tripmill.llm.tokens.tokenizer import (
     NO_IDS,
     NO_WORDS,
-    encode_each,
+    encode_words,
     load_tokenizer,
     number_words,
     read_tokenizer,
@@ -56,7 +49,6 @@ _WORD = r"\s*+[^\s.,]++(?<=\p{L})|(?U:\s*+\S++|\s++)"
 _TASK_INPUT_BYTES = 128 << 20
 # The words are joined a share at a time, so that only that share's shuffles take up disk at once.
 _JOIN_PASSES = 2
-_SEVEN_BIT_SHIFTS = np.arange(0, 28, 7, dtype=np.int32)
 _BLOCK_ROW = "block long, doc_id long, slots binary, first_slot int, words array<string>"
 
 
@@ -80,7 +72,7 @@ def encode_documents(
 
     @F.arrow_udf("array<int>")
     def encode(words: pa.Array) -> pa.Array:
-        return encode_each(load_tokenizer(definition.value), words)
+        return encode_words(load_tokenizer(definition.value), words)
 
     slots = blocks.select("block", "first_slot", F.posexplode("words").alias("place", "word"))
     slots = slots.select("block", (F.col("first_slot") + F.col("place")).alias("slot"), "word")
@@ -176,7 +168,7 @@ def _number_slots(
                 }
             )
             known = pa.concat_arrays([known, new])
-        release_memory()
+    release_memory()
 
 
 def _fill_slots(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -202,21 +194,25 @@ def _fill_slots(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
 
 def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Each piece's numbers at seven bits a byte, lowest first; a high bit says that more follow."""
-    rests = numbers[:, None] >> _SEVEN_BIT_SHIFTS
-    is_used = rests > 0
-    is_used[:, 0] = True
-    used = np.flatnonzero(is_used)
-    rests = rests.ravel()[used]
-    data = np.where(rests > 127, rests | 128, rests).astype(np.uint8)
-    return binary_array(data, np.searchsorted(used, offsets * is_used.shape[1])).cast(pa.binary())
+    starts = offsets_of(sum((numbers >> bits > 0 for bits in (7, 14, 21, 28)), np.int8(1)))
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(numbers):
+        data[places] = numbers | 128
+        longer = np.flatnonzero(numbers > 127)
+        numbers, places = numbers[longer] >> 7, places[longer] + 1
+    data[starts[1:] - 1] &= 127
+    return binary_array(data, starts[offsets]).cast(pa.binary())
 
 
 def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, byte_offsets = text_bytes(packed)
-    starts = np.flatnonzero(np.append(True, data < 128))
-    sizes = np.diff(starts)
-    parts = (data & 127).astype(np.int64) << 7 * ranges(np.zeros_like(sizes), sizes)
-    return np.add.reduceat(parts, starts[:-1]), np.searchsorted(starts, byte_offsets)
+    places = ends = np.flatnonzero(data < 128)
+    numbers, unfinished = data[ends].astype(np.int32), np.arange(len(ends))
+    # Numbers are read from their last byte. Before the very first byte comes the very last one.
+    while len(longer := np.flatnonzero(data[places - 1] > 127)):
+        places, unfinished = places[longer] - 1, unfinished[longer]
+        numbers[unfinished] = numbers[unfinished] << 7 | data[places] & 127
+    return numbers, np.searchsorted(ends, byte_offsets)
 
 
 def _concatenate_pieces(
