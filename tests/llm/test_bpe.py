@@ -54,6 +54,12 @@ def test_null_lists_and_null_ids_spell_nothing(spark):
     assert_rows(decoded, [(1, [], ""), (2, [64, None, 65], "ab")])
 
 
+def test_packed_ids_are_little_endian_with_all_bits_set_for_null(spark):
+    rows = frame(spark, "doc_id long, ids array<int>", [(1, None), (2, [15496, None])])
+    decoded = decode_documents(rows, BYTE_TOKENIZER, keep_ids=True, packed=True)
+    assert_rows(decoded.selectExpr("hex(ids)", "text"), [("", ""), ("883C0000FFFFFFFF", "Hello")])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a"), (1, "a"), (None, "a"), (None, "")]])
 def test_every_row_comes_back(spark, library, rows):
     encoded = encode_documents(frame(spark, DOCUMENT, rows), BYTE_TOKENIZER)

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tests.llm.corpus import DOCUMENT
 from tests.llm.test_pii import plain_spans
-from tests.support import assert_matches_sql, assert_rows, dataset
+from tests.support import assert_matches_sql, assert_rows, dataset, frame
 from tripmill.catalog import plain_sql
 from tripmill.llm import queries
 from tripmill.llm.__main__ import main
@@ -53,6 +54,17 @@ def test_bpe_round_trip(spark, texts):
     assert_rows(queries.bpe_round_trip(spark, dataset("sf0.01")), expected)
 
 
+def test_bpe_round_trip_gives_one_row_each_for_repeated_and_null_ids(spark, tmp_path):
+    rows = [(1, "one"), (1, "one"), (1, "another"), (None, "no id"), (2, None)]
+    frame(spark, DOCUMENT, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    whole = {place: text or "" for place, (_, text) in enumerate(rows)}
+    expected = [
+        (doc_id, len(ids), sha256(ids), sha256((text or "").encode()))
+        for (doc_id, text), ids in zip(rows, library_ids(queries.BYTE_TOKENIZER, whole))
+    ]
+    assert_rows(queries.bpe_round_trip(spark, str(tmp_path)), expected)
+
+
 def test_token_store_round_trip(spark, texts):
     ids = [np.append(each, 2).astype("<u4") for each in library_ids(queries.WORD_TOKENIZER, texts)]
     sizes = list(map(len, ids))

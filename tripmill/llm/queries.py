@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +46,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     encoded = bpe.encode_documents(read_dataset(spark, data_dir, "documents"), BYTE_TOKENIZER)
-    ids = encoded.select(
+    return bpe.decode_documents(encoded, BYTE_TOKENIZER, keep_ids=True, packed=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    texts = bpe.decode_documents(encoded, BYTE_TOKENIZER)
-    return ids.join(texts.select("doc_id", F.sha2("text", 256).alias("decoded_sha256")), "doc_id")
 
 
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +138,3 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         F.array_max("spans.score").alias("top_score"),
     )
-
-
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    values = ids.values.to_numpy()
-    packed = (values[start:end].astype("<u4") for start, end in pairwise(ids.offsets.to_pylist()))
-    return pa.array([hashlib.sha256(each).hexdigest() for each in packed], pa.string())

@@ -89,11 +89,14 @@ def encode_documents(
     return sequences.mapInArrow(fill, "doc_id long, ids array<int>")
 
 
-def decode_documents(encoded: DataFrame, tokenizer_file: str, keep_ids: bool = False) -> DataFrame:
+def decode_documents(
+    encoded: DataFrame, tokenizer_file: str, keep_ids: bool = False, packed: bool = False
+) -> DataFrame:
     """A row per input row: ``doc_id``, with ``keep_ids`` its ``ids``, and the ``text`` they spell.
 
     Special tokens are spelled out, null and unknown ids spell nothing, and bytes that are no UTF-8
-    give U+FFFD. A null list is an empty one.
+    give U+FFFD. A null list is an empty one. With ``packed``, the ids that are kept come as bytes:
+    little-endian unsigned 32-bit integers, with all bits set for a null id.
 
     Each distinct id of a document is joined with its piece once, and the first of those rows
     carries the whole list. The pieces are broadcast, so the rows stay in their task and in order.
@@ -104,8 +107,9 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str, keep_ids: bool = F
     uses = F.inline(F.arrays_zip(F.array_distinct(ids), F.array(ids)))
     uses = encoded.select(F.col("doc_id").cast("long"), uses).toDF("doc_id", "id", "ids")
     pieces = uses.join(F.broadcast(piece_table(spark, tokenizer_file)), "id", "left")
-    schema = f"doc_id long, {'ids array<int>, ' if keep_ids else ''}text string"
-    return pieces.mapInArrow(partial(_concatenate_pieces, keep_ids=keep_ids), schema)
+    kept = f"ids {'binary' if packed else 'array<int>'}, " if keep_ids else ""
+    concatenate = partial(_concatenate_pieces, keep_ids=keep_ids, packed=packed)
+    return pieces.mapInArrow(concatenate, f"doc_id long, {kept}text string")
 
 
 def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
@@ -216,7 +220,7 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _concatenate_pieces(
-    batches: Iterator[pa.RecordBatch], keep_ids: bool
+    batches: Iterator[pa.RecordBatch], keep_ids: bool, packed: bool
 ) -> Iterator[pa.RecordBatch]:
     for rows in _whole_documents(batches):
         documents = rows.select(["doc_id", "ids"]).filter(rows["ids"].is_valid())
@@ -225,9 +229,16 @@ def _concatenate_pieces(
         offsets = offsets[offsets_of(documents["ids"].value_lengths().to_numpy())]
         texts = [each.decode(errors="replace") for each in binary_array(data, offsets).to_pylist()]
         documents = documents.append_column("text", pa.array(texts))
+        if packed:
+            documents = documents.set_column(1, "ids", _as_bytes(documents["ids"]))
         yield documents if keep_ids else documents.drop_columns("ids")
 
 
+def _as_bytes(ids: pa.ListArray) -> pa.BinaryArray:
+    data = ids.flatten().fill_null(-1).to_numpy().astype("<u4").view(np.uint8)
+    return binary_array(data, 4 * offsets_of(ids.value_lengths().to_numpy())).cast(pa.binary())
+
+
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that part no document."""
     waiting = []
