@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+import tempfile
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -82,6 +85,28 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def task_metrics(spark: SparkSession) -> Iterator[list[dict]]:
+    """A list that holds, once the block has ended, the event log's metrics of each task in it."""
+    context, jvm, metrics = spark.sparkContext._jsc.sc(), spark._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings = settings.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield metrics
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+        metrics += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result if isinstance(result, pa.Table) else result.toArrow()
 

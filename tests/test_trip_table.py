@@ -4,7 +4,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, dataset, rows_of, trip, trips_frame
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    dataset,
+    rows_of,
+    task_metrics,
+    trip,
+    trips_frame,
+)
 from tripmill.errors import MissingInputError, SchemaError
 from tripmill.plans.table import queries, trip_table
 from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, Schedule, apply_change, as_of_run
@@ -183,6 +191,22 @@ def test_compaction_meets_the_target_and_changes_no_row(fragmented):
     assert compaction.compact(whole) == whole
 
 
+def test_compaction_does_not_gather_a_files_rows_before_writing_them(spark, fragmented):
+    with task_metrics(spark) as tasks:
+        compaction.compact(fragmented)
+    writers = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert {task["Peak Execution Memory"] for task in writers} == {0}
+
+
+def test_compaction_follows_the_sessions_settings_and_changes_none(spark, fragmented, configure):
+    configure("spark.sql.parquet.compression.codec", "gzip")
+    settings = spark.conf.getAll
+    compacted = compaction.compact(fragmented)
+    (february,) = trip_table.read_month(compacted, "2023-02").inputFiles()
+    assert february.endswith(".gz.parquet")
+    assert compacted.spark is spark and spark.conf.getAll == settings
+
+
 def test_a_stop_after_the_rewrite_loses_and_doubles_nothing(spark, fragmented, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt

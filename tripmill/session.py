@@ -6,10 +6,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.errors import TripmillError
@@ -59,6 +60,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session with the settings of ``spark``, overridden by ``settings``.
+
+    Unlike ``session_settings``, it leaves alone the jobs that other threads run meanwhile.
+    """
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            # Spark refuses settings of the whole application, which hold for every session anyway.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.session import session_with
 from tripmill.sources.table import Folder, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -15,6 +17,10 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # A folder whose files average this share of the target is not worth rewriting.
 _GOOD_ENOUGH = 0.5
 
+# Unless it may open a second file, Spark first sorts a task's rows by month, even if they all have
+# the same. That holds a whole file in memory, uncompressed.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def files_per_month(table: Table, name: str = "file_count") -> DataFrame:
     """The number of data files of each month."""
@@ -26,6 +32,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
 
     All months are rewritten by one job with a task per new file, and swapped in by one commit,
     so a stop at any point leaves the table as it was. A table without months counts as one.
+    A task passes its rows straight on to its file.
     """
     small_folders = (
         table.files()
@@ -45,7 +52,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
 
     stale = [Folder(each.write, each.month) for each in small_folders if each.month in wanted]
     month = F.col("month") if "month" in table.schema.names else F.lit(None)
-    rows = table.read(stale).withColumn("_new_file", _new_file_number(month, wanted))
+    rows = replace(table, spark=session_with(table.spark, _WITHOUT_SORTING)).read(stale)
+    rows = rows.withColumn("_new_file", _new_file_number(month, wanted))
     rows = rows.repartitionById(sum(wanted.values()), "_new_file").drop("_new_file")
     return table.commit(rows, replacing=stale)
 
