@@ -3,14 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, trip, trips_frame
+from tests.support import assert_rows, at, frame, task_metrics, trip, trips_frame
 from tripmill.plans.features.trailing import past_hour_features
 from tripmill.plans.features.zone_days import day_features
 from tripmill.plans.quality import profiles
 from tripmill.plans.quality.trips import delivery_audit
 from tripmill.plans.revenue import reports
-from tripmill.schemas import ZONE_SCHEMA
+from tripmill.schemas import PICKUP, ZONE_SCHEMA
 
 JAN, FEB, MAR = "2023-01", "2023-02", "2023-03"
 THREE_FILES = [
@@ -71,6 +72,39 @@ def test_deliveries_tell_repeats_from_resent_rows_to_the_microsecond(spark):
     assert_rows(audit, [(JAN, JAN, 0, 2, 1, 0), (MAR, JAN, 2, 4, 1, 2)])
 
 
+def undated_trips(spark, count, vendor):
+    """One input split of trips that come in January's and March's file by turns."""
+    return spark.range(0, count, numPartitions=1).select(
+        F.when(F.col("id") % 2 == 0, JAN).otherwise(MAR).alias("file_month"),
+        F.lit(None).cast("timestamp_ntz").alias(PICKUP),
+        F.expr(vendor).alias("vendorid"),
+    )
+
+
+def test_a_task_of_the_delivery_audit_needs_no_more_memory_for_more_trips(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+
+    def peak_memory(count):
+        with task_metrics(spark) as tasks:
+            audit, half = delivery_audit(undated_trips(spark, count, "id div 2")), count // 2
+            assert_rows(audit, [(JAN, None, None, half, 0, 0), (MAR, None, None, half, 0, half)])
+        scans = [task for task in tasks if task["Input Metrics"]["Records Read"]]
+        assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 550_000
+        return max(task["Peak Execution Memory"] for task in scans)
+
+    assert peak_memory(800_000) <= peak_memory(100_000)
+
+
+def test_many_copies_of_one_trip_are_counted_without_meeting_in_one_task(spark):
+    trips = undated_trips(spark, 100_008, "if(id < 100000, null, id div 4)")
+    with task_metrics(spark) as tasks:
+        assert_rows(
+            delivery_audit(trips),
+            [(JAN, None, None, 50_004, 50_001, 0), (MAR, None, None, 50_004, 50_001, 50_004)],
+        )
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= 10
+
+
 def test_revenue_groups_appear_change_and_vanish(spark):
     assert_rows(
         reports.changes_between_runs(trips_frame(spark, THREE_FILES), [2, 3, 4]),

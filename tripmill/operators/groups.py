@@ -7,6 +7,7 @@ millions of copies of one row. Here large groups are found first, and their rows
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from tripmill.session import shuffle_tasks
 
 _LARGE_GROUP_ROWS = 10_000
 _SAMPLE_FRACTION = 0.001
+_TASK_ROWS = 500_000
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -38,6 +40,27 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     return rows.where(~is_large).withColumns(windowed).unionByName(large)
 
 
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring rows with the same ``keys`` together, in tasks whose size does not follow the input's.
+
+    It suits keys that nearly tell all rows apart, where an aggregation would hold a whole input
+    split in memory and combine next to nothing. Only large groups have their equal rows combined
+    before the shuffle; ``copies`` says how many rows each one stands for. A window by ``key_hash``
+    and ``keys`` needs no further shuffle. ``rows`` are read several times.
+    """
+    key_hash = F.xxhash64(*keys)
+    counted = rows.withColumn("copies", F.lit(1).cast("bigint"))
+    large_hashes = _most_frequent(rows, key_hash)
+    if large_hashes:
+        is_large = key_hash.isin(large_hashes)
+        combined = rows.where(is_large).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        counted = counted.where(~is_large).unionByName(combined)
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(rows.count() / _TASK_ROWS))
+    return counted.repartition(tasks, key_hash).withColumn("key_hash", key_hash)
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let all stored rows of each incoming key give way to all its incoming rows.
 

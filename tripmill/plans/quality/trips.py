@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, TimestampNTZType
 
 from tripmill.functions.amounts import cents, exact_sum
-from tripmill.functions.digests import row_digest
 from tripmill.functions.times import month_index, month_of
-from tripmill.schemas import PICKUP, pickup_first
+from tripmill.operators.groups import gathered
+from tripmill.schemas import PICKUP
 from tripmill.sources.layout import require_columns
 
 _AMOUNTS = ("fare_amount", "tip_amount", "total_amount")
@@ -90,20 +90,20 @@ def delivery_audit(trips: DataFrame) -> DataFrame:
     """Per file and pickup month: how late the rows are, and how many are repeats.
 
     ``repeated_rows`` are surplus copies within the file; ``resent_rows`` equal a row of an
-    earlier file. Whole rows are shuffled once, to count their copies in each file. The files are
-    then compared by digest, in a window that has one row per file at most.
+    earlier file. Whole rows are shuffled once, and one window compares them across all files.
     """
-    content = pickup_first(name for name in trips.columns if name != "file_month")
-    first_file = F.min("file_month").over(Window.partitionBy("digest"))
-    per_file = (
-        trips.groupBy(*content, "file_month")
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"month": month_of(PICKUP), "digest": row_digest(trips, content)})
-        .withColumn("is_resent", F.col("file_month") > first_file)
+    content = [name for name in trips.columns if name != "file_month"]
+    by_file = Window.partitionBy("key_hash", *content).orderBy("file_month")
+    sightings = gathered(trips, content).withColumns(
+        {
+            "month": month_of(PICKUP),
+            "is_first_in_file": F.row_number().over(by_file) == F.rank().over(by_file),
+            "is_resent": F.col("file_month") > F.min("file_month").over(by_file),
+        }
     )
-    totals = per_file.groupBy("file_month", "month").agg(
+    totals = sightings.groupBy("file_month", "month").agg(
         F.sum("copies").alias("trip_count"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        (F.sum("copies") - F.count_if("is_first_in_file")).alias("repeated_rows"),
         F.sum(F.when(F.col("is_resent"), F.col("copies")).otherwise(0)).alias("resent_rows"),
     )
     return totals.select(
