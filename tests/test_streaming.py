@@ -15,6 +15,8 @@ from tests.support import (
     at,
     frame,
     physical_plan,
+    rows_of,
+    task_metrics,
     trip,
     trips_frame,
 )
@@ -24,7 +26,7 @@ from tripmill.schemas import BATCH_USAGE_SCHEMA, PICKUP, TASK_RESULT_SCHEMA, TRI
 from tripmill.sources.table import Table
 from tripmill.streaming import spells, totals, usage
 from tripmill.streaming.runner import StreamJob, read_arrivals
-from tripmill.streaming.trips import append_first_sightings, loading
+from tripmill.streaming.trips import append_first_sightings, dropping_repeats, loading
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 
@@ -177,3 +179,54 @@ def test_of_stored_trips_only_digests_are_shuffled(
     above_scan = physical_plan(write.call_args.args[1]).partition("FileScan")[0]
     shuffled = above_scan.rpartition("Exchange hashpartitioning")[2]
     assert re.search(r"Project \[xxhash64.* AS quick_hash#\w+, .* AS digest#\d+\]", shuffled)
+
+
+def test_a_large_batch_is_read_once_and_shuffled_once(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(combine, "MAX_BROADCAST_ROWS", 8000)
+    january, february = (
+        [trip(day, vendorid=number) for number in range(10_000)]
+        for day in ("2023-01-09", "2023-02-09")
+    )
+    landing = Landing(spark, tmp_path)
+    job = dropping_repeats(landing.stream, landing.location)
+    landing.land(*january, february[0])
+    job.catch_up(landing.checkpoint)
+    landing.land(*february, january[0])
+    with task_metrics(spark) as tasks:
+        job.catch_up(landing.checkpoint)
+
+    assert landing.table().read().count() == 20_000
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == 2 * 10_001
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 10_100
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100, 6000, 10_000])
+def test_repeats_are_told_from_lookalikes_at_any_size(
+    spark, tmp_path, monkeypatch, max_broadcast_rows
+):
+    monkeypatch.setattr(combine, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    times = (None, "2023-01-09", "2023-02-09")
+    known = [trip(time, extra=1.0) for time in times]
+    known += [trip("2023-01-09", vendorid=number) for number in range(5)]
+    # Spark's hash skips nulls, so these have the hashes of known trips.
+    new = [trip(time, mta_tax=1.0, file_month="2023-02") for time in times]
+    new += [trip("2023-02-09", vendorid=number, file_month="2023-02") for number in range(2000)]
+    new += [trip("2023-03-09", file_month="2023-02"), {"file_month": "2023-02"}]
+    again = [{**each, "file_month": "2023-03"} for each in known[:3] + new]
+
+    table = Table.open(spark, str(tmp_path))
+    for batch in (known, [], new + again):
+        table = append_first_sightings(table, trips_frame(spark, batch))
+    assert_rows(table.read().drop("month"), rows_of(trips_frame(spark, known + new)))
+
+
+def test_only_trips_with_matching_hashes_are_digested(spark, tmp_path):
+    trips = trips_frame(spark, [trip("2023-01-01")])
+    table = append_first_sightings(Table.open(spark, str(tmp_path)), trips)
+    with patch.object(Table, "write", autospec=True, side_effect=Table.write) as write:
+        append_first_sightings(table, trips)
+    plan = physical_plan(write.call_args.args[1])
+    steps = [re.search(r"\w+", line)[0] for line in plan.splitlines() if "sha2" in line]
+    assert steps == ["BroadcastHashJoin", "Project"]
+    assert plan.index("LeftAnti") < plan.index("sha2")

Read each batch once when dropping repeated trips

Symptom: stream_drop_repeats scanned and shuffled every batch after the first twice, and digested nearly all arriving trips, and for a large batch all stored ones, to find a few repeats.
Evidence: On 3 million trips it read 13,811,281 rows in 9 file scans and 25 stages. A few early trips stored for the batch's own month made the whole batch suspect, so one stage digested and shuffled 1,834,936 stored rows.
Fix: Checkpoint the batch's distinct rows, and get their months and counts in one pass. Narrow full months by the late trips alone, broadcast the candidates while they are few, and digest an arriving trip only if its hash matches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2682 -> 1755 s, shuffle 5.50 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.43 GB, longest task 67 -> 39 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10934 -> 7021 s, shuffle 32.82 -> 19.13 GB, spill 5.11 -> 6.21 GB, read 17.96 -> 15.13 GB, longest task 98 -> 61 s, peak JVM execution memory of a task 1275 -> 1174 MB; with hot keys, at 1 GB of input CPU 2831 -> 1313 s, shuffle 5.50 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.43 GB, longest task 67 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.session import checkpointed
@@ -34,16 +34,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def narrowed_to(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed_to(
+    stored: DataFrame,
+    arrivals: DataFrame,
+    keys: Sequence[str],
+    arrival_count: int | None = None,
+    keep: Column | bool = False,
+) -> DataFrame:
     """At least the ``stored`` rows whose keys occur in ``arrivals``, for an exact match to follow.
 
     If the arrivals are few, their hashes are broadcast, so that a long history is scanned but not
-    shuffled. Otherwise all stored rows are returned.
+    shuffled. Otherwise all stored rows are returned. Those that meet ``keep`` always are. A known
+    ``arrival_count`` saves a pass over the arrivals.
     """
-    if arrivals.count() > MAX_BROADCAST_ROWS:
+    if arrival_count is None:
+        arrival_count = arrivals.count()
+    if arrival_count > MAX_BROADCAST_ROWS:
         return stored
-    hashes = F.broadcast(arrivals.select(F.xxhash64(*keys).alias("_hash")))
-    return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    key_hash = F.xxhash64(*keys)
+    return stored.where(key_hash.isin(F.broadcast(arrivals.select(key_hash))) | keep)
 
 
 def join_null_safe(

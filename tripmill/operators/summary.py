@@ -50,7 +50,7 @@ def merge_tallies(summary: Table, change: DataFrame, keys: Sequence[str]) -> Tab
     stale = summary.folders
     if "month" in keys:
         change = checkpointed(change)
-        stale = summary.folders_sharing_months(change)
+        stale = frozenset(summary.folders_sharing_months(change))
     merged = add_up(summary.read(stale).unionByName(change), keys)
     in_use = [F.col(name) != 0 for name in merged.columns if name not in keys]
     return summary.commit(merged.where(F.array_contains(F.array(*in_use), True)), replacing=stale)

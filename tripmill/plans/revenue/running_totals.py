@@ -80,7 +80,7 @@ def _updated(
     receiving, shifted, stale = arrivals, [], frozenset()
     if totals.folders:
         moving = cells.where(F.col("receives") | F.isnotnull("shift_cents"))
-        stale = totals.folders_sharing_months(moving)
+        stale = frozenset(totals.folders_sharing_months(moving))
     if stale:
         stored = labelled(totals.read(stale), is_new=False)
         stored = join_null_safe(stored.withColumnRenamed(_TOTAL, "previous_total"), cells, _CELL)

@@ -41,6 +41,12 @@ def list_folder(spark: SparkSession, path: str, drafts: bool = False) -> list[st
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)

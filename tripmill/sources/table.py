@@ -149,9 +149,10 @@ class Table:
         """The folders of the given months; None stands for undated rows."""
         return frozenset(folder for folder in self.folders if folder.month in months)
 
-    def folders_sharing_months(self, rows: DataFrame) -> frozenset[Folder]:
-        """The folders of every ``month`` that occurs in ``rows``."""
-        return self.folders_of({row.month for row in rows.select("month").distinct().collect()})
+    def folders_sharing_months(self, rows: DataFrame) -> dict[Folder, int]:
+        """The folders of every ``month`` that occurs in ``rows``, and how often it occurs there."""
+        counts = dict(rows.groupBy("month").count().collect())
+        return {folder: counts[folder.month] for folder in self.folders_of(counts)}
 
     def folders_where(self, condition: Column) -> frozenset[Folder]:
         """The folders with a matching row, found by a scan of the condition's columns only."""
@@ -170,6 +171,11 @@ class Table:
             return f"{path}/month={folder.month or _NULL_MONTH}"
         return path
 
+    def bytes_of(self, month: str | None) -> int:
+        """The size of a month's files, none of which is opened."""
+        paths = map(self.path_of, self.folders_of({month}))
+        return sum(storage.folder_bytes(self.spark, path) for path in paths)
+
     def read(self, folders: Collection[Folder] | None = None) -> DataFrame:
         """All rows, or those of the given folders, in which case no other is even listed."""
         return self._scan(self.folders if folders is None else folders).select(self.schema.names)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.digests import row_digest
-from tripmill.operators.combine import narrowed_to
+from tripmill.operators import combine
 from tripmill.plans.daily.jobs import join_pickup_borough
 from tripmill.plans.table.trip_table import append_trips, with_month
 from tripmill.schemas import pickup_first
@@ -14,6 +16,9 @@ from tripmill.session import checkpointed
 from tripmill.sources.table import Table
 from tripmill.streaming.runner import StreamJob
 
+# A low estimate of a stored trip's size, one of its 64-bit values, so that rows are overestimated.
+_LEAST_TRIP_BYTES = 8
+
 
 def loading(trips: DataFrame, table_location: str) -> StreamJob:
     """Append every arriving trip to the month-partitioned trip table."""
@@ -44,22 +49,39 @@ def append_first_sightings(table: Table, trips: DataFrame) -> Table:
     """Append the trips that the table lacks; rows that differ only in ``file_month`` are one trip.
 
     The table is its own memory of what has been seen. Only the months that arrive are read, and of
-    their rows only digests are shuffled, however large the batch.
+    their rows only digests are shuffled, however large the batch. ``trips`` are read once.
     """
     arriving = with_month(trips)
     content = pickup_first(name for name in arriving.columns if name != "file_month")
     distinct = arriving.groupBy(*content).agg(F.min("file_month").alias("file_month"))
     if table.folders:
-        # A repeat has the month of its original, so other rows are spared the costly digest.
-        is_suspect = F.coalesce("month", F.lit("")).isin([month or "" for month in table.months])
-        keys = {
-            "quick_hash": F.xxhash64(*content),
-            "digest": F.when(is_suspect, row_digest(arriving, content)),
-        }
-        suspects = arriving.where(is_suspect).withColumns(keys).select("month", "quick_hash")
-        suspects = checkpointed(suspects)
-        stored = table.read(table.folders_sharing_months(suspects))
-        stored = stored.withColumn("quick_hash", keys["quick_hash"])
-        seen = narrowed_to(stored, suspects, ["quick_hash"]).withColumns(keys).select(*keys)
-        distinct = distinct.withColumns(keys).join(seen, list(keys), "left_anti")
+        distinct = _without_stored(table, checkpointed(distinct), content)
     return table.commit(distinct.select(*arriving.columns))
+
+
+def _without_stored(table: Table, trips: DataFrame, content: Sequence[str]) -> DataFrame:
+    """The ``trips`` whose ``content`` the table lacks. A repeat has the month of its original."""
+    # A digest is four times as wide as the hashes that the limit is meant for.
+    few = combine.MAX_BROADCAST_ROWS // 4
+    folders = table.folders_sharing_months(trips)
+    arrivals = {folder.month: rows for folder, rows in folders.items()}
+
+    # A large batch fills a month of which little is stored, and brings late trips for full months.
+    # The former is taken whole, so only the late trips' hashes are needed to narrow the latter.
+    busy = [month for month, rows in arrivals.items() if rows > few]
+    held = {month: table.bytes_of(month) // _LEAST_TRIP_BYTES for month in busy}
+    filling = {month: rows for month, rows in held.items() if rows < arrivals[month]}
+    late = {month: rows for month, rows in arrivals.items() if month not in filling}
+    is_late = F.coalesce("month", F.lit("")).isin([month or "" for month in late])
+    stored = combine.narrowed_to(
+        table.read(folders), trips.where(is_late), content, sum(late.values()), keep=~is_late
+    )
+
+    quick_hash, digest = F.xxhash64(*content), row_digest(trips, content)
+    seen = stored.select(quick_hash.alias("quick_hash"), digest.alias("digest"))
+    if sum(late.values()) + sum(filling.values()) <= few:
+        seen = F.broadcast(seen)
+    # Different trips can share a hash, so digests decide where the hashes match. Compared by "==",
+    # the costly digest would become a join key, which Spark works out for every row.
+    is_repeat = (quick_hash == F.col("quick_hash")) & F.array_contains(F.array("digest"), digest)
+    return trips.join(seen, is_repeat, "left_anti")
