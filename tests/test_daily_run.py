@@ -2,8 +2,9 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import ArithmeticException
 
-from tests.support import assert_rows, at, trip, trips_frame
+from tests.support import assert_rows, at, rows_of, task_metrics, trip, trips_frame
 from tripmill.cli import main
 from tripmill.errors import MissingInputError
 from tripmill.plans.daily.jobs import DAILY_JOBS, JOINS, MEMORY, SCALING, SKEW, running_fare
@@ -44,6 +45,10 @@ def failing(job):
     return replace(job, compute=stop)
 
 
+def store(spark, deployment, trips):
+    return trip_table.create_from_trips(spark, deployment.table_location, trips_frame(spark, trips))
+
+
 def test_running_fares_tie_skip_nulls_and_start_with_undated_trips(spark):
     fares = [(None, None), ("2023-01-01", 0.1), ("2023-01-01", 0.2), ("2023-02-01", None)]
     trips = trips_frame(spark, [trip(time, fare_amount=fare) for time, fare in fares])
@@ -92,6 +97,40 @@ def test_a_failing_job_does_not_hold_up_those_beside_it(spark, deployment, ledge
     assert run_day(spark, deployment, "20230101") == [JOINS]
 
 
+def test_the_four_jobs_read_the_table_three_times(spark, deployment):
+    store(spark, deployment, [trip("2023-01-09")] * 1000)
+    with task_metrics(spark) as tasks:
+        run_day(spark, deployment, "20230101")
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) // 1000 == 3
+
+
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("copies", [0, 3])
+def test_jobs_write_the_same_together_as_alone(spark, deployment, outputs, copies):
+    trips = [
+        trip("2023-01-01", tip_amount=0.1),
+        trip("2023-01-02", tip_amount=None, total_amount=-12.0),
+        trip("2023-01-02", pulocationid=2, tip_amount=0.29, total_amount=None),
+        trip(None, pulocationid=None, tip_amount=1_000_000_000.07),
+        trip(None, payment_type=2, tip_amount=None),
+        {"file_month": "2023-01"},
+    ]
+    table = store(spark, deployment, trips * copies)
+    run_day(spark, deployment, "20230101")
+    for job in DAILY_JOBS:
+        together = outputs.read(job.output_name, "20230101")
+        alone = job.result(table, deployment.lookup_path)
+        assert (together.dtypes, rows_of(together)) == (alone.dtypes, rows_of(alone))
+
+
+def test_an_impossible_tip_stops_only_the_tip_job(spark, deployment, outputs):
+    store(spark, deployment, [trip("2023-01-09", tip_amount=float("inf"))])
+    with pytest.raises(ArithmeticException):
+        run_day(spark, deployment, "20230101")
+    finished = [job for job in DAILY_JOBS if outputs.is_complete(job.output_name, "20230101")]
+    assert finished == [JOINS, SCALING, MEMORY]
+
+
 @pytest.mark.parametrize("run_date", ["", "..", "2023-01-01", "2023011", "20230230"])
 def test_only_a_real_date_names_an_output_folder(spark, run_date):
     with pytest.raises(ValueError):

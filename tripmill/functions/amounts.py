@@ -24,6 +24,9 @@ def exact_sum(amount: str) -> Column:
     return F.sum(cents(amount)) / 100
 
 
-def exact_mean(amount: str) -> Column:
-    """Aggregate: the exact sum over the number of non-null amounts, null if there are none."""
-    return F.try_divide(exact_sum(amount), F.count(amount))
+def exact_mean(amount: str, count: str | None = None) -> Column:
+    """Aggregate: the exact sum over the number of non-null amounts, null if there are none.
+
+    For rows that are sums themselves, the column ``count`` says how many amounts are in each.
+    """
+    return F.try_divide(exact_sum(amount), F.count(amount) if count is None else F.sum(count))

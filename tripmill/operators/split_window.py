@@ -87,15 +87,22 @@ class SplitWindow:
 
     @classmethod
     def over(
-        cls, rows: DataFrame, keys: Sequence[str], order: Column, source: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Column,
+        source: DataFrame | None = None,
+        sizes: DataFrame | None = None,
     ) -> SplitWindow:
         """Measure the keys of ``rows``, and choose cuts if one exceeds a task's fair share.
 
         That reads ``rows`` several times, which suits a plain scan or a checkpoint. For costlier
         rows, name the ``source`` scan that they were reduced from. It is measured in their place,
-        and only if it has an oversized key are they checkpointed.
+        and only if it has an oversized key are they checkpointed. If the keys have been counted
+        already, pass their ``sizes``, one ``count`` per key, and neither is read to measure them.
         """
-        sizes = (rows if source is None else source).groupBy(*keys).count()
+        if sizes is None:
+            sizes = (rows if source is None else source).groupBy(*keys).count()
         row_count, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
         tasks = _tasks_for(rows.sparkSession, row_count)
         fair_share, slice_rows = _share_and_slice_rows(rows.sparkSession, row_count, tasks)

@@ -13,6 +13,7 @@ from tripmill.functions.amounts import cents, exact_mean, exact_sum
 from tripmill.operators.split_window import SplitWindow, total
 from tripmill.plans.table.zone_table import with_zone_id
 from tripmill.schemas import PICKUP
+from tripmill.session import checkpointed
 from tripmill.sources.outputs import Outputs
 from tripmill.sources.table import Table
 from tripmill.sources.zone_csv import read_zone_lookup
@@ -33,30 +34,57 @@ def with_pickup_borough(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     return join_pickup_borough(trips, lookup, "inner").drop("zone_id")
 
 
-def revenue_per_zone_and_payment(trips: DataFrame) -> DataFrame:
+def shared_sums(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and tips per pickup zone and payment type, computed once.
+
+    Each job that is given them as the ``sums`` of its ``trips`` is spared a pass over those.
+    """
+    sums = checkpointed(
+        trips.groupBy("pulocationid", "payment_type").agg(
+            F.count("*").alias("trip_count"),
+            exact_sum("total_amount").alias("total_revenue"),
+            exact_sum("tip_amount").alias("total_tips"),
+            F.count("tip_amount").alias("tip_count"),
+        )
+    )
+    # Once Spark is told that a checkpoint is a single partition, it groups it without a shuffle.
+    return sums.coalesce(1) if sums.rdd.getNumPartitions() == 1 else sums
+
+
+def revenue_per_zone_and_payment(trips: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """Revenue and trips per pickup zone and payment type."""
+    if sums is not None:
+        return sums.select("pulocationid", "payment_type", "total_revenue", "trip_count")
     return trips.groupBy("pulocationid", "payment_type").agg(
         exact_sum("total_amount").alias("total_revenue"), F.count("*").alias("trip_count")
     )
 
 
-def tip_per_payment(trips: DataFrame) -> DataFrame:
+def tip_per_payment(trips: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """Average tip and trips per payment type.
 
     Card payments hold most rows, but each task reduces them to one row before the shuffle.
     """
+    if sums is not None:
+        return sums.groupBy("payment_type").agg(
+            exact_mean("total_tips", count="tip_count").alias("average_tip"),
+            F.sum("trip_count").alias("trip_count"),
+        )
     return trips.groupBy("payment_type").agg(
         exact_mean("tip_amount").alias("average_tip"), F.count("*").alias("trip_count")
     )
 
 
-def running_fare(trips: DataFrame, key: str = "pulocationid") -> DataFrame:
+def running_fare(
+    trips: DataFrame, key: str = "pulocationid", sums: DataFrame | None = None
+) -> DataFrame:
     """Each trip with the sum of its key's fares up to its pickup, trips tied with it included.
 
     Undated trips come first. A key too large for one task is split over many.
     """
     fares = trips.select(key, PICKUP, "fare_amount")
-    window = SplitWindow.over(fares, [key], F.col(PICKUP))
+    sizes = None if sums is None else sums.groupBy(key).agg(F.sum("trip_count").alias("count"))
+    window = SplitWindow.over(fares, [key], F.col(PICKUP), sizes=sizes)
     totals = window.up_to(running_cents=total(cents("fare_amount")))
     return totals.select(*fares.columns, (F.col("running_cents") / 100).alias("running_total_fare"))
 
@@ -69,9 +97,14 @@ class Job:
     output_name: str
     compute: Callable[..., DataFrame]
     needs_lookup: bool = False
-
-    def result(self, table: Table, lookup_path: str | None = None) -> DataFrame:
-        """The job's output for one version of the trip table."""
+    takes_sums: bool = False
+
+    def result(
+        self, table: Table, lookup_path: str | None = None, sums: DataFrame | None = None
+    ) -> DataFrame:
+        """The job's output for one version of the trip table, whose ``shared_sums`` it may use."""
+        if self.takes_sums and sums is not None:
+            return self.compute(table.read(), sums=sums)
         if not self.needs_lookup:
             return self.compute(table.read())
         if lookup_path is None:
@@ -80,9 +113,9 @@ class Job:
 
 
 JOINS = Job("job_a_joins", "joins", with_pickup_borough, needs_lookup=True)
-SCALING = Job("job_b_scaling", "scaling", revenue_per_zone_and_payment)
-SKEW = Job("job_c_skew", "skew", tip_per_payment)
-MEMORY = Job("job_d_memory", "memory", running_fare)
+SCALING = Job("job_b_scaling", "scaling", revenue_per_zone_and_payment, takes_sums=True)
+SKEW = Job("job_c_skew", "skew", tip_per_payment, takes_sums=True)
+MEMORY = Job("job_d_memory", "memory", running_fare, takes_sums=True)
 DAILY_JOBS = (JOINS, SCALING, SKEW, MEMORY)
 
 

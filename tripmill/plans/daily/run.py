@@ -7,10 +7,12 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException, ArithmeticException
+from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.plans.daily.jobs import DAILY_JOBS, Job
+from tripmill.plans.daily.jobs import DAILY_JOBS, Job, shared_sums
 from tripmill.plans.table.schedule import DEFAULT_SCHEDULE, Schedule, apply_change
 from tripmill.session import side_by_side
 from tripmill.sources import storage
@@ -55,8 +57,8 @@ def run_day(
     calling this again. Its remaining jobs read the same table version as the finished ones, and
     the ledger gets its lines only once all jobs have succeeded.
 
-    Jobs that run ``concurrent`` end sooner together, but each logged duration then includes time
-    spent waiting for the others' tasks.
+    Jobs that run ``concurrent`` share one pass over the table for their sums and end sooner
+    together, but each logged duration then includes time spent waiting for the others' tasks.
     """
     table = apply_change(
         spark, deployment.table_location, deployment.raw_location, run_date, deployment.schedule
@@ -64,7 +66,7 @@ def run_day(
     attempt = _Attempt(spark, deployment, run_date, table)
     pending = [job for job in jobs if not attempt.has_finished(job)]
     if concurrent:
-        side_by_side(spark, attempt.run, pending)
+        attempt.run_together(pending)
     else:
         for job in pending:
             attempt.run(job)
@@ -85,9 +87,16 @@ class _Attempt:
     def has_finished(self, job: Job) -> bool:
         return self._has_record(job) and self._outputs.is_complete(job.output_name, self.run_date)
 
-    def run(self, job: Job) -> None:
+    def run_together(self, jobs: Sequence[Job]) -> None:
         started = time.monotonic()
-        result = job.result(self.table, self.deployment.lookup_path)
+        sums = self._sums_for(jobs)
+        run = partial(self.run, sums=sums, sums_seconds=time.monotonic() - started)
+        side_by_side(self.spark, run, jobs)
+
+    def run(self, job: Job, sums: DataFrame | None = None, sums_seconds: float = 0.0) -> None:
+        # The shared pass counts towards the duration of every job that it was made for.
+        started = time.monotonic() - (sums_seconds if job.takes_sums else 0.0)
+        result = job.result(self.table, self.deployment.lookup_path, sums)
         self._outputs.write(job.output_name, self.run_date, result)
         seconds = round(time.monotonic() - started, 3)
         log.info("Wrote %s for %s in %.1f s.", job.output_name, self.run_date, seconds)
@@ -109,6 +118,16 @@ class _Attempt:
     def _outputs(self) -> Outputs:
         return Outputs(self.spark, self.deployment.output_folder)
 
+    def _sums_for(self, jobs: Sequence[Job]) -> DataFrame | None:
+        if sum(job.takes_sums for job in jobs) < 2:
+            return None
+        try:
+            return shared_sums(self.table.read())
+        except (AnalysisException, ArithmeticException) as error:
+            # A missing column or an impossible amount must stop only the job that needs it.
+            log.warning("The jobs cannot share their sums and each read the table: %s", error)
+            return None
+
     def _has_record(self, job: Job) -> bool:
         return storage.exists(self.spark, self._record_path(job))
 
