@@ -47,6 +47,28 @@ class Landing:
         return Table.open(self.spark, self.location)
 
 
+class UsageLanding:
+    """Inboxes of task results and usage records, and the stream that logs them."""
+
+    SCHEMAS = {"tasks": TASK_RESULT_SCHEMA, "batches": BATCH_USAGE_SCHEMA}
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder = spark, folder
+        for name in self.SCHEMAS:
+            (folder / name).mkdir()
+        streams = [read_arrivals(spark, f"{folder}/{n}", s) for n, s in self.SCHEMAS.items()]
+        self.job = usage.usage_ledger(*streams, f"{folder}/ledger")
+
+    def logged_after(self, tries=(), batches=()):
+        tasks = [(1, None, "run_spark_job_c_skew", number, None, text) for number, text in tries]
+        for name, rows in {"tasks": tasks, "batches": [{"batch_id": b} for b in batches]}.items():
+            arriving = frame(self.spark, self.SCHEMAS[name], rows)
+            arriving.write.mode("append").parquet(f"{self.folder}/{name}")
+        self.job.catch_up(f"{self.folder}/checkpoint")
+        ledger = Table.open(self.spark, f"{self.folder}/ledger")
+        return rows_of(ledger.read().select("try_number", "batch_id"))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stop_after_every_commit_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, name):
     commit, catch_up, stops, due = Table.commit, StreamJob.catch_up, [], []
@@ -165,6 +187,21 @@ def test_a_try_is_logged_as_soon_as_both_sides_are_in(spark, tmp_path):
     assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
 
 
+def test_each_task_result_is_parsed_once(spark, tmp_path, capsys):
+    UsageLanding(spark, tmp_path).job.stream.explain()
+    assert capsys.readouterr().out.count("from_json") == 1
+
+
+def test_a_try_is_logged_with_the_first_batch_that_it_names(spark, tmp_path):
+    landing = UsageLanding(spark, tmp_path)
+    # Made-up broken return values, none of which names a batch.
+    broken = [None, "", "{}", '{"name": "a"', '{"name": "a"} x', '{"name": 1}', '{"name": "a/"}']
+    assert landing.logged_after(enumerate(broken), ["a", "a", "1", "", None]) == []
+    named = [(0, '{"name": "a"}'), (0, '{"name": "a"}'), (1, '{"name": "x/a"}')]
+    assert landing.logged_after(named) == [(0, "a"), (1, "a")]
+    assert landing.logged_after([(0, '{"name": "b"}')], ["a", "b"]) == [(0, "a"), (1, "a")]
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [0, 100])
 def test_of_stored_trips_only_digests_are_shuffled(
     spark, tmp_path, monkeypatch, configure, max_broadcast_rows

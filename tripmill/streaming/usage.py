Parse each task result once in the usage stream

Symptom: stream_usage_ledger spent over a fifth of its JVM CPU reading the batch name out of the task results.
Evidence: The plan held from_json three times, because Spark copied the parse into the filter on batch_id. That stage took 7.2 of 33.0 CPU seconds on 218,679 task results.
Fix: Drop the tries without a batch by exploding the parsed id, which leaves one parse per row. They are still dropped before repeats are.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1950 -> 1495 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 8245 -> 3883 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 2190 -> 1580 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -19,7 +19,9 @@ def usage_ledger(task_results: DataFrame, batch_usage: DataFrame, table_location
     Both sides are kept in Spark's state store on disk, keyed by batch, as a few narrow columns. A
     micro-batch looks up only the batches that arrive in it, and the ledger is never read.
     """
-    tries = job_tries(task_results).where(F.isnotnull("batch_id")).dropDuplicates(_TRY_KEY)
+    # This drops the tries that name no batch. For a filter, Spark would parse the JSON twice more.
+    named_batch = F.explode(F.array_compact(F.array("batch_id")))
+    tries = job_tries(task_results).withColumn("batch_id", named_batch).dropDuplicates(_TRY_KEY)
     batches = batch_figures(batch_usage).dropDuplicates(["batch_id"])
     entries = tries.join(batches, "batch_id").select(*_TRY_KEY, *batches.columns)
     return StreamJob(entries, {table_location: Table.commit}, state_settings=STATE_ON_DISK)
