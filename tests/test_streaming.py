@@ -23,9 +23,10 @@ from tests.support import (
 from tripmill.catalog import all_queries, plain_sql
 from tripmill.operators import combine
 from tripmill.schemas import BATCH_USAGE_SCHEMA, PICKUP, TASK_RESULT_SCHEMA, TRIP_SCHEMA
+from tripmill.session import session_settings
 from tripmill.sources.table import Table
 from tripmill.streaming import spells, totals, usage
-from tripmill.streaming.runner import StreamJob, read_arrivals
+from tripmill.streaming.runner import STATE_ON_DISK, StreamJob, read_arrivals
 from tripmill.streaming.trips import append_first_sightings, dropping_repeats, loading
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
@@ -202,6 +203,20 @@ def test_a_try_is_logged_with_the_first_batch_that_it_names(spark, tmp_path):
     assert landing.logged_after([(0, '{"name": "b"}')], ["a", "b"]) == [(0, "a"), (1, "a")]
 
 
+@pytest.mark.parametrize("is_older, stores", [(False, 3), (True, 6)])
+def test_usage_state_is_flushed_into_few_stores_and_older_state_resumes(
+    spark, tmp_path, configure, is_older, stores
+):
+    configure("spark.sql.shuffle.partitions", 1)
+    landing = UsageLanding(spark, tmp_path)
+    older = {**STATE_ON_DISK, "spark.sql.streaming.join.stateFormatVersion": "2"}
+    with session_settings(spark, older if is_older else {}):
+        assert landing.logged_after([(1, '{"name": "a"}')], ["b"]) == []
+    assert landing.logged_after([(2, '{"name": "b"}')], ["a"]) == [(1, "a"), (2, "b")]
+    saved = [file.name for file in (tmp_path / "checkpoint/state").rglob("*")]
+    assert saved.count("2.zip") == stores and "2.changelog" not in saved
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [0, 100])
 def test_of_stored_trips_only_digests_are_shuffled(
     spark, tmp_path, monkeypatch, configure, max_broadcast_rows

Keep the usage stream's state in fewer, flushed stores

Symptom: stream_usage_ledger spent most of its CPU in RocksDB.
Evidence: Each partition had six stores, whose unflushed write buffers shared one memory limit with the cache. The stateful stages took 21.0 of 31.2 JVM CPU seconds.
Fix: Flush state on commit instead of keeping a changelog, and give the join one store instead of four. Older checkpoints resume in their own format; the README says how to set them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1950 -> 1495 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 8245 -> 3883 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 2190 -> 1580 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -12,6 +12,16 @@ from tripmill.streaming.runner import STATE_ON_DISK, StreamJob
 
 _TRY_KEY = [*JOB_RUN_KEY, "try_number"]
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# All stores of an executor share one amount of memory. Where idle ones fill it, the busy ones keep
+# flushing and missing the cache.
+_LEAN_ROCKSDB = {
+    # With a changelog, a commit leaves the store's rows in its write buffer.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    # One store per partition for the join instead of four. A checkpoint keeps its first format.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def usage_ledger(task_results: DataFrame, batch_usage: DataFrame, table_location: str) -> StreamJob:
     """Append one entry per try to the ledger table, whichever side comes first and by any delay.
@@ -24,4 +34,7 @@ def usage_ledger(task_results: DataFrame, batch_usage: DataFrame, table_location
     tries = job_tries(task_results).withColumn("batch_id", named_batch).dropDuplicates(_TRY_KEY)
     batches = batch_figures(batch_usage).dropDuplicates(["batch_id"])
     entries = tries.join(batches, "batch_id").select(*_TRY_KEY, *batches.columns)
-    return StreamJob(entries, {table_location: Table.commit}, state_settings=STATE_ON_DISK)
+    settings = dict(STATE_ON_DISK)
+    if entries.sparkSession.conf.get(_PROVIDER, None) in (None, STATE_ON_DISK[_PROVIDER]):
+        settings |= _LEAN_ROCKSDB
+    return StreamJob(entries, {table_location: Table.commit}, state_settings=settings)
